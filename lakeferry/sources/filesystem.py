@@ -1,0 +1,63 @@
+"""Small metadata calls on any file system that the session can reach."""
+
+import uuid
+from typing import Self
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, addressed through Hadoop's file system client."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> Self:
+        """The location behind a percent-encoded URI, as `DataFrame.inputFiles` returns them."""
+        return cls(spark, unquote(uri))
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def contains(self, relative_path: str) -> bool:
+        return self._files.exists(self._new_path(self._path, relative_path))
+
+    def size(self) -> int:
+        """The length of the file in bytes."""
+        return self._files.getFileStatus(self._path).getLen()
+
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._path).isFile()
+
+    def revision(self) -> str:
+        """Text that changes whenever the file is replaced."""
+        status = self._files.getFileStatus(self._path)
+        return f"{status.getModificationTime()}-{status.getLen()}"
+
+    def file_count(self) -> int:
+        """The number of files at any depth below the folder."""
+        return self._files.getContentSummary(self._path).getFileCount()
+
+    def qualified(self) -> str:
+        """The absolute form with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
+    def names(self) -> list[str]:
+        """The names directly inside the folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+
+    def require_writable(self) -> None:
+        """Create and remove a probe file in the folder; raise `OSError` if that is refused."""
+        probe = self._new_path(self._path, f"_probe-{uuid.uuid4().hex}")
+        try:
+            self._files.create(probe, False).close()
+            self._files.delete(probe, False)
+        except Py4JJavaError as error:
+            raise OSError(f"Cannot write to {self._path}: {error.java_exception.getMessage()}") from error
