@@ -1,4 +1,4 @@
-"""Conditional aggregates for reports. Conditions are SQL expressions."""
+"""Counts and sums for reports. Amounts and conditions are SQL expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +11,8 @@ def total(amount: str, where: str = "true") -> Column:
 
 def count_where(condition: str) -> Column:
     return F.expr(f"count_if({condition})")
+
+
+def whole_units(amount: str, unit: int) -> Column:
+    """The amount divided by the unit and rounded down, in integer arithmetic."""
+    return F.expr(f"({amount} - pmod({amount}, {unit})) div {unit}")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.paths import enclosing_folders, parent_folder, slash_count
-from lakeferry.functions.totals import count_where, total
+from lakeferry.functions.totals import count_where, total, whole_units
 from lakeferry.operators.compare import union_all
 from lakeferry.run import Run
 from lakeferry.sources.estate import Estate
@@ -38,8 +38,8 @@ def size_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
         "workspace": containers.groupBy("workspace_id").agg(*sums),
         "total": containers.agg(*sums),
     }
-    return _stack_grains(grains).selectExpr(
-        "grain", *CONTAINER_KEY, *amounts, f"total_bytes div {MB} AS size_mb", f"total_bytes div {GB} AS size_gb"
+    return _stack_grains(grains).withColumns(
+        {"size_mb": whole_units("total_bytes", MB), "size_gb": whole_units("total_bytes", GB)}
     )
 
 

@@ -12,7 +12,7 @@ from lakeferry.functions.hashing import fingerprint
 from lakeferry.functions.paths import is_notebook
 from lakeferry.functions.text import is_given
 from lakeferry.functions.times import elapsed_text
-from lakeferry.functions.totals import count_where, total
+from lakeferry.functions.totals import count_where, total, whole_units
 from lakeferry.inventory.config import config_table, write_configs
 from lakeferry.migration.jobs import move_jobs
 from lakeferry.migration.notebooks import move_files
@@ -191,6 +191,7 @@ def _data_summary(estate: Estate, requests: DataFrame) -> DataFrame:
         latest_objects(estate.source("storage_objects"))
         .groupBy("workspace_id")
         .agg(F.count_distinct("container").alias("containers"), total("bytes").alias("bytes"))
+        .withColumn("gb", whole_units("bytes", GB))
     )
     status = (
         F.when(F.expr("sync_storage IS NOT TRUE"), "skipped")
@@ -211,6 +212,6 @@ def _data_summary(estate: Estate, requests: DataFrame) -> DataFrame:
             "jobs",
             "storage_status",
             "IF(storage_status = 'complete', containers, NULL) AS containers",
-            f"IF(storage_status = 'complete', bytes div {GB}, NULL) AS total_gb",
+            "IF(storage_status = 'complete', gb, NULL) AS total_gb",
         )
     )

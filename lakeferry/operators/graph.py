@@ -2,7 +2,8 @@
 
 An edge table has the columns `node` and `target`, plus the `scope` columns within which names have
 meaning. No graph is gathered in one task. Every algorithm runs until it is finished, however deep the
-graph, and shortcuts paths as it goes, so that a chain of n links takes about log n passes.
+graph, and shortcuts paths as it goes: a chain or ring of n links takes about log n passes. Only where
+long paths keep forking and rejoining can the passes approach the depth of the graph.
 """
 
 from collections.abc import Sequence
@@ -30,11 +31,10 @@ def reachable(seeds: DataFrame, edges: DataFrame, scope: Sequence[str] = WORKSPA
     A breadth-first search whose stride doubles: once all distances below d are known, hops of s edges
     from the last s of them give all distances below d + s.
     """
-    spark = edges.sparkSession
-    reached = seeds.selectExpr(*scope, "node AS origin", "node", "0 AS distance").distinct()
+    spark, pair = edges.sparkSession, [*scope, "origin", "node"]
     reached, (hops, edge_count) = concurrently(
         spark,
-        partial(materialize, reached),
+        partial(materialize, seeds.selectExpr(*scope, "node AS origin", "node", "0 AS distance").distinct()),
         partial(materialize_and_measure, edges.select(*scope, "node", "target").distinct(), "count(*)"),
     )
     hop_budget = max(_HOP_GROWTH * edge_count, _HOP_FLOOR)
@@ -45,7 +45,7 @@ def reachable(seeds: DataFrame, edges: DataFrame, scope: Sequence[str] = WORKSPA
             .join(hops, [*scope, "node"])
             .selectExpr(*scope, "origin", "target", f"distance + {stride}")
         )
-        grown = reached.union(further).groupBy(*scope, "origin", "node").agg(F.min("distance").alias("distance"))
+        grown = reached.union(further).groupBy(*pair).agg(F.min("distance").alias("distance"))
         (reached, farthest), longer_hops = concurrently(
             spark,
             partial(materialize_and_measure, grown, "coalesce(max(distance), 0)"),
@@ -66,8 +66,8 @@ def _doubled(hops: DataFrame, scope: Sequence[str], budget: int) -> DataFrame |
         return None
     via = [*scope, "via"]
     into, out_of = hops.withColumnRenamed("target", "via"), hops.withColumnRenamed("node", "via")
-    pairs = into.join(out_of.groupBy(*via).count(), via).agg(F.sum(F.col("count").cast("double"))).first()[0]
-    if (pairs or 0) > budget:
+    pairs = into.join(out_of.groupBy(*via).count(), via).selectExpr("coalesce(sum(double(count)), 0)").first()[0]
+    if pairs > budget:
         return None
     return materialize(into.join(out_of, via).select(*scope, "node", "target").distinct())
 
@@ -77,11 +77,11 @@ def levels(edges: DataFrame, scope: Sequence[str] = WORKSPACE) -> DataFrame:
 
     The graph is contracted: a link to a node with at most one open link is replaced by that node's own
     links, and a link that has arrived at the end of a path is closed (its target is null). The number
-    of open links never grows. When a pass finishes no further node, the others all lead into cycles.
+    of open links never grows. When a pass closes none, those that are left all lead into cycles.
     """
-    node, target = [*scope, "node"], [*scope, "target"]
-    links = materialize(edges.selectExpr(*node, "target", "1L AS length").distinct())
-    while True:
+    node = [*scope, "node"]
+    links, progress = edges.selectExpr(*node, "target", "1L AS length"), True
+    while progress:
         onward = (
             links.groupBy(*node)
             .agg(
@@ -92,33 +92,56 @@ def levels(edges: DataFrame, scope: Sequence[str] = WORKSPACE) -> DataFrame:
             )
             .withColumnRenamed("node", "target")
         )
-        contracted = (
-            links.join(onward, target, "left")
+        followed = (
+            links.where("target IS NOT NULL")
+            .join(onward, [*scope, "target"], "left")
             .selectExpr(
                 *node,
-                "target IS NOT NULL AND coalesce(open_links, 0) = 0 AS just_closed",
                 """inline(array(
-                    named_struct('target', string(NULL), 'length', length + coalesce(closed_length, 0)),
-                    CASE WHEN open_links > 1 THEN named_struct('target', target, 'length', length)
-                         WHEN open_links = 1
-                         THEN named_struct('target', next_target, 'length', length + next_length) END))""",
+                    struct(string(NULL) AS target, length + coalesce(closed_length, 0) AS length),
+                    CASE WHEN open_links = 1 THEN struct(next_target AS target, length + next_length AS length)
+                         WHEN open_links > 1 THEN struct(target, length) END))""",
+                "coalesce(open_links, 0) = 0 AS just_closed",
             )
-            .where("length IS NOT NULL")
+        )
+        contracted = (
+            followed.where("length IS NOT NULL")
+            .union(links.where("target IS NULL").selectExpr(*node, "target", "length", "false"))
             .groupBy(*node, "target")
             .agg(F.expr(f"least(max(length), {_ENDLESS}) AS length"), F.expr("bool_or(just_closed) AS just_closed"))
         )
-        links, progress = materialize_and_measure(
-            contracted, "bool_or(just_closed) AND bool_or(target IS NOT NULL)"
-        )
-        if not progress:
-            return links.groupBy(*node).agg(F.expr("int(IF(count(target) = 0, max(length), NULL)) AS level"))
-        links = links.drop("just_closed")
+        links, progress = materialize_and_measure(contracted, "bool_or(just_closed) AND bool_or(target IS NOT NULL)")
+    return links.groupBy(*node).agg(F.expr("int(IF(count(target) = 0, max(length), NULL)) AS level"))
 
 
 def components(edges: DataFrame, scope: Sequence[str] = WORKSPACE) -> DataFrame:
-    """A `label` for every `node` on an edge, shared by exactly the nodes connected to it either way."""
-    both_ways = _both_directions(edges, scope).drop("forward").distinct()
-    return _least_reachable(materialize(both_ways), scope)
+    """For every `node` that is connected, either way, to a smaller one, the smallest of those as `root`.
+
+    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
+    and Beyond" (2014), until every component is a star around its root.
+    """
+    node = [*scope, "node"]
+    links, moved = edges.where("node != target"), True
+    while moved:
+        around = _both_directions(links, scope)
+        large = (
+            around.where("target > node")
+            .join(around.groupBy(*node).agg(F.expr("least(node, min(target)) AS smallest")), node)
+            .selectExpr(*scope, "target AS node", "smallest AS target", "smallest != node AS moved")
+        )
+        small = (
+            large.join(large.groupBy(*node).agg(F.min("target").alias("smallest")), node)
+            .selectExpr(
+                *scope,
+                "IF(target = smallest, node, target) AS node",
+                "smallest AS target",
+                "moved OR target != smallest AS moved",
+            )
+            .groupBy(*node, "target")
+            .agg(F.bool_or("moved").alias("moved"))
+        )
+        links, moved = materialize_and_measure(small, "bool_or(moved)")
+    return links.selectExpr(*node, "target AS root")
 
 
 def nodes_on_cycles(edges: DataFrame, scope: Sequence[str] = WORKSPACE) -> DataFrame:
@@ -128,23 +151,25 @@ def nodes_on_cycles(edges: DataFrame, scope: Sequence[str] = WORKSPACE) -> DataF
     between nodes that disagree lie on no cycle. Where ahead and behind are the same node, a cycle is
     proven. Each pass settles some edges in one of these ways and goes on with the rest.
     """
-    undecided, remaining = materialize_and_measure(edges.select(*scope, "node", "target"), "count(*)")
-    proven = [undecided.where("node = target")]
-    while remaining:
+    node = [*scope, "node"]
+    undecided, proven = edges.select(*node, "target"), [edges.where("node = target")]
+    while True:
+        entered = undecided.selectExpr(*scope, "target AS node")
+        undecided, remaining = materialize_and_measure(undecided.join(entered, node, "left_semi"), "count(*)")
+        if not remaining:
+            return union_all(proven).select(*node).distinct()
         ends = (
             _least_reachable(_both_directions(undecided, scope), [*scope, "forward"])
-            .groupBy(*scope, "node")
+            .groupBy(*node)
             .agg(F.expr("array(max(IF(forward, label, NULL)), max(IF(forward, NULL, label))) AS ends"))
         )
-        agreeing = (
-            undecided.join(ends, [*scope, "node"])
+        agreeing = materialize(
+            undecided.join(ends, node)
             .join(ends.withColumnRenamed("node", "target"), [*scope, "target", "ends"])
-            .selectExpr(*scope, "node", "target", "ends[0] = ends[1] AS on_cycle")
+            .selectExpr(*node, "target", "ends[0] = ends[1] AS on_cycle")
         )
-        agreeing, remaining = materialize_and_measure(agreeing, "count_if(NOT on_cycle)")
         proven.append(agreeing.where("on_cycle"))
         undecided = agreeing.where("NOT on_cycle").drop("on_cycle")
-    return union_all(proven).select(*scope, "node").distinct()
 
 
 def _both_directions(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -154,20 +179,25 @@ def _both_directions(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _least_reachable(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Label every node with the least node that it reaches, itself included.
 
-    A node adopts the labels of its targets and of its own label. "Least" is by hash, so the speed does
-    not depend on how names are ordered along a path.
+    A node adopts the labels of its targets, of its own label, and of a node `ahead` that moves twice as
+    far away in every pass. "Least" is by hash, so nothing depends on how names are ordered along a path.
     """
     node = [*scope, "node"]
     least = F.expr("min(struct(xxhash64(label), label)).label AS label")
     offers = edges.selectExpr(*scope, "stack(3, node, node, node, target, target, target) AS (node, label)")
-    labels = materialize(offers.groupBy(*node).agg(least))
+    labels = materialize(offers.groupBy(*node).agg(least, F.expr("nvl(max(nullif(label, node)), node) AS ahead")))
     changed = True
     while changed:
-        asked = edges.select(*node, "target").union(labels.selectExpr(*node, "explode(array(node, label))"))
+        asked = labels.selectExpr(*node, "stack(3, node, false, label, false, ahead, true) AS (target, is_ahead)")
         adopted = (
-            asked.join(labels.selectExpr(*scope, "node AS target", "label"), [*scope, "target"])
+            asked.union(edges.selectExpr(*node, "target", "false"))
+            .join(labels.withColumnRenamed("node", "target"), [*scope, "target"])
             .groupBy(*node)
-            .agg(least, F.expr("max(IF(node = target, label, NULL)) AS previous"))
+            .agg(
+                least,
+                F.expr("max(IF(is_ahead, ahead, NULL)) AS ahead"),
+                F.expr("max(IF(node = target, label, NULL)) AS previous"),
+            )
         )
         labels, changed = materialize_and_measure(adopted, "bool_or(label != previous)")
-    return labels.drop("previous")
+    return labels.select(*node, "label")

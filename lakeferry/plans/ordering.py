@@ -21,7 +21,7 @@ def catalog_replay_order(spark: SparkSession, input_dir: str) -> DataFrame:
         .where("object_type IN ('MANAGED', 'EXTERNAL', 'VIEW', 'FUNCTION')")
         .selectExpr("workspace_id", "full_name AS node", "depends_on AS names")
     )
-    return _waves(objects, _known_edges(objects)).selectExpr(
+    return _waves(objects, materialize(_known_edges(objects))).selectExpr(
         "workspace_id",
         "node AS full_name",
         "needs",
@@ -37,7 +37,7 @@ def job_creation_waves(spark: SparkSession, input_dir: str) -> DataFrame:
     Jobs that cannot be ordered are `on_cycle`, where the cycle has to be broken, or only `blocked` by one.
     """
     jobs = _job_links(Estate(spark, input_dir))
-    calls = _known_edges(jobs)
+    calls = materialize(_known_edges(jobs))
     waves = materialize(_waves(jobs, calls))
     unordered = waves.where("wave IS NULL").withColumnRenamed("node", "target")
     cycles = nodes_on_cycles(calls.join(unordered, ["workspace_id", "target"], "left_semi"))
@@ -60,11 +60,11 @@ def job_cutover_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     uses = jobs.select(*_NODE, F.explode("clusters").alias("cluster"))
     first_users = uses.groupBy("workspace_id", "cluster").agg(F.min("node").alias("target"))
     shared = uses.join(first_users, ["workspace_id", "cluster"]).drop("cluster")
-    links = _known_edges(jobs).unionByName(shared).where("node != target")
-    labelled = jobs.join(components(links), _NODE, "left").selectExpr(*_NODE, "coalesce(label, node) AS label")
-    groups = labelled.groupBy("workspace_id", "label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return labelled.join(groups, ["workspace_id", "label"]).selectExpr(
-        "workspace_id", "node AS job_id", "group_id", "group_size"
+    roots = components(materialize(_known_edges(jobs).unionByName(shared)))
+    group = ["workspace_id", "group_id"]
+    grouped = jobs.join(roots, _NODE, "left").selectExpr(*_NODE, "coalesce(root, node) AS group_id")
+    return grouped.join(grouped.groupBy(*group).count(), group).selectExpr(
+        "workspace_id", "node AS job_id", "group_id", "count AS group_size"
     )
 
 
@@ -85,7 +85,7 @@ def _job_links(estate: Estate) -> DataFrame:
 def _known_edges(nodes: DataFrame) -> DataFrame:
     """An edge for each distinct one of a node's `names` that is a node itself."""
     named = nodes.select(*_NODE, F.explode(F.array_distinct(F.array_compact("names"))).alias("target"))
-    return materialize(named.join(nodes.withColumnRenamed("node", "target"), ["workspace_id", "target"], "left_semi"))
+    return named.join(nodes.withColumnRenamed("node", "target"), ["workspace_id", "target"], "left_semi")
 
 
 def _waves(nodes: DataFrame, edges: DataFrame) -> DataFrame:

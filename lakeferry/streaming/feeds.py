@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from lakeferry.operators.lineage import materialize
 from lakeferry.run import Run
 from lakeferry.sources.estate import INPUT_TABLES, Estate, table_path
 from lakeferry.sources.filesystem import Location
@@ -49,18 +50,18 @@ def drain(
     that it has already written skip the write. The checkpoint lies in the destination folder, since it
     and those tables only make sense together.
     """
+    checkpoint = f"{run.destination_dir}/checkpoints/{name}"
+    may_be_repeated = Location(run.spark, checkpoint).exists()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # State advances only when the batch is computed, which a skipped write would not do.
-            batch.count()
-            store(batch, run.next(f"{name}-{batch_id}"))
-        finally:
-            batch.unpersist()
+        nonlocal may_be_repeated
+        if may_be_repeated:
+            # The stream's state advances only when the batch is computed, which a skipped write would not do.
+            batch, may_be_repeated = materialize(batch), False
+        store(batch, run.next(f"{name}-{batch_id}"))
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
-    query = writer.option("checkpointLocation", f"{run.destination_dir}/checkpoints/{name}").start()
+    query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:

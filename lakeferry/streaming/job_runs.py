@@ -30,6 +30,7 @@ def stream_archive_events(spark: SparkSession, input_dir: str, run: Run | None =
     complete = "event_time IS NOT NULL AND run_state IS NOT NULL"
 
     def store(events: DataFrame, batch: Run) -> None:
+        events = materialize(events)
         archived = events.where(complete).selectExpr(
             "event_id",
             "workspace_id",
@@ -98,9 +99,10 @@ def stream_failure_alerts(spark: SparkSession, input_dir: str, run: Run | None =
     )
 
     def store(new_failures: DataFrame, batch: Run) -> None:
-        history = batch.destination("run_failures").append(new_failures).read()
-        recent = history.where(F.col("alert_date") >= new_failures.select(F.min("alert_date")).scalar())
-        touched = recent.join(new_failures.select(*_ALERT_KEY).distinct(), _ALERT_KEY, "left_semi")
+        history = batch.destination("run_failures").append(new_failures)
+        days = history.written().select(*_ALERT_KEY)
+        recent = history.read().where(F.col("alert_date") >= days.select(F.min("alert_date")).scalar())
+        touched = recent.join(days.distinct(), _ALERT_KEY, "left_semi")
         keyed_table(batch, "failure_alerts", _ALERT_KEY).upsert(failure_alerts(touched, threshold))
 
     drain(failures, run, "failure_alerts", store)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.times import time_slot
 from lakeferry.functions.totals import count_where, total
+from lakeferry.operators.lineage import materialize
 from lakeferry.run import Run
 from lakeferry.sources.copy_logs import parse_messages
 from lakeferry.sources.estate import Estate
@@ -22,8 +23,8 @@ _SESSION_AMOUNTS = ["log_lines", "copied", "failed", "copied_bytes"]
 def stream_catch_up(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
     """Keep the destination table `live_objects` current by upserting source changes as they arrive.
 
-    The table itself lets the newest row of an object stand, so a batch writes only its own rows and a
-    late, older row undoes nothing.
+    The table starts as the destination's listing at the time of the first run. It lets the newest row of
+    an object stand, so a batch writes only its own rows and a late, older row undoes nothing.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
 
@@ -63,7 +64,7 @@ def stream_copy_progress(
 
     def store(new_lines: DataFrame, batch: Run) -> None:
         table = keyed_table(batch, "copy_sessions", _SESSION_KEY)
-        spans = _spans(new_lines, gap_minutes)
+        spans = materialize(_spans(new_lines, gap_minutes))
         if (stored := table.before()) is None:
             table.upsert(_merge_spans(spans, gap_minutes))
         else:
