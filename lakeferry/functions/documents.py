@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.functions.columns import with_once
+
 
 class Leaf(NamedTuple):
     """How to read one JSON value: a SQL expression in which `{0}` stands for the value."""
@@ -49,11 +51,6 @@ def parse(text: str) -> Column:
     )
 
 
-def with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column such that later filters cannot be pushed below it and compute it again."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def with_document(rows: DataFrame, text: str = "body") -> DataFrame:
     """Add `document`, the parsed text, and `readable`, which says whether it is a JSON object."""
     return with_once(rows, "document", parse(text)).withColumn("readable", is_object("document"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
 
-from lakeferry.functions.text import quoted
+from lakeferry.functions.columns import quoted
 
 
 def row_hash(fields: Iterable[StructField]) -> Column:

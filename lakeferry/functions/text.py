@@ -10,11 +10,6 @@ ACCOUNT_NAME_LENGTH = 24
 ACCOUNT_NAME_SUFFIX = "adls"
 
 
-def quoted(name: str) -> str:
-    """A column, table or database name that is safe to use in SQL and in `col`."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def non_empty(text: Column | str) -> Column:
     """The text, or null if it is empty. Blanks are a value."""
     return F.nullif(text, F.lit(""))
@@ -70,4 +65,5 @@ def decode_unicode_escapes(text: Column | str) -> Column:
 
 def splice(text: Column | str, pattern: str, replacements: Column | str) -> Column:
     """The text with the n-th match of the pattern replaced by the n-th element of `replacements`."""
-    return F.array_join(F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new)), "")
+    pieces = F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new))
+    return F.array_join(pieces, "")

@@ -104,12 +104,28 @@ def build_configs(requests: DataFrame, resources: DataFrame) -> DataFrame:
                       s.networkSecurityGroup IS NOT NULL AS hasNsg)) AS subnets) AS network""",
         "struct(endpoints > 0 AS enabled, endpoint_subnet AS subnet, endpoint_group AS groupId) AS privateEndpoint",
         f"struct('{PRIVATE_DNS_ZONE}' AS zoneName) AS privateDns",
-        """struct(accounts IS NOT NULL AS hasAdlsGen2, coalesce(accounts, array()) AS storageAccounts,
-                  connectors IS NOT NULL AS hasAccessConnector,
+        """struct(has_accounts IS TRUE AS hasAdlsGen2, coalesce(accounts, array()) AS storageAccounts,
+                  has_connectors IS TRUE AS hasAccessConnector,
                   coalesce(connectors, array()) AS accessConnectors) AS storage""",
     )
 
 
+def configured_lakes(configs: DataFrame) -> DataFrame:
+    """The storage accounts of the configs, as the rows that `numbered_lakes` gives for `LAKE_SETTINGS`."""
+    lists = configs.selectExpr("workspace_id", "storage.storageAccounts AS accounts", "size(accounts) AS lake_count")
+    return lists.selectExpr("workspace_id", "lake_count", "posexplode(accounts) AS (account_index, lake)").selectExpr(
+        "workspace_id",
+        "lake.name AS account",
+        "account_index",
+        "lake.sku",
+        "lake.kind AS account_kind",
+        "lake.accessTier AS access_tier",
+        "lake.networkDefaultAction AS default_action",
+        "lake.containers",
+        "lake_count",
+    )
+
+
 def _account_lists(resources: DataFrame) -> DataFrame:
     """Open-ended parts travel as JSON text and are parsed after sorting, as VARIANT has no order."""
     accounts = """transform(
@@ -120,7 +136,8 @@ def _account_lists(resources: DataFrame) -> DataFrame:
             true AS isHnsEnabled, a.containers AS containers, parse_json(coalesce(a.cors_json, '[]')) AS cors,
             a.default_action AS networkDefaultAction,
             parse_json(coalesce(a.network_rules_json, '{}')) AS networkRules))"""
-    return lakes(resources).groupBy("workspace_id").agg(F.expr(accounts).alias("accounts"))
+    rows = lakes(resources)
+    return rows.groupBy("workspace_id").agg(F.expr(f"{accounts} AS accounts"), F.expr("true AS has_accounts"))
 
 
 def _connector_lists(resources: DataFrame) -> DataFrame:
@@ -134,4 +151,4 @@ def _connector_lists(resources: DataFrame) -> DataFrame:
         location=field("location"),
         identity=F.to_json(field("identity", RAW)),
     )
-    return rows.groupBy("workspace_id").agg(F.expr(connectors).alias("connectors"))
+    return rows.groupBy("workspace_id").agg(F.expr(f"{connectors} AS connectors"), F.expr("true AS has_connectors"))

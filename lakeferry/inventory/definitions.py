@@ -59,11 +59,14 @@ def load_definitions(spark: SparkSession, input_dir: str, run: Run | None = None
             F.when(F.col("readable"), read("settings", "$.tasks", LENGTH)).alias("task_count"),
         )
     )
-    documents = loaded.where("status = 'ok'").selectExpr("workspace_id", "job_id", "file_path", "string(content) AS body")
+    documents = loaded.where("status = 'ok'").selectExpr(
+        "workspace_id", "job_id", "file_path", "string(content) AS body"
+    )
+    unusable = loaded.where("status != 'ok'").drop("job_name", "task_count")
     concurrently(
         spark,
         lambda: run.export("definitions/jobs").replace(documents),
-        lambda: run.quarantine("definition_files").replace(loaded.where("status != 'ok'").drop("job_name", "task_count")),
+        lambda: run.quarantine("definition_files").replace(unusable),
     )
     return loaded.drop("file_path", "content")
 

@@ -35,8 +35,8 @@ def inventory_estate(spark: SparkSession, input_dir: str, run: Run | None = None
             assets("storage", objects, F.lit("container"), "container"),
             assets("storage", objects, F.lit("object"), F.concat_ws("/", "container", "object_path")),
         ]
-    )
-    inventory = names.distinct().groupBy("workspace_id", "area", "kind").agg(
+    ).distinct()
+    inventory = names.groupBy("workspace_id", "area", "kind").agg(
         F.count("*").alias("assets"),
         F.min("name").alias("first_name"),
         F.max("name").alias("last_name"),
@@ -50,7 +50,8 @@ def count_by_extension(spark: SparkSession, input_dir: str) -> DataFrame:
         Estate(spark, input_dir)
         .table("workspace_files")
         .withColumn("extension", extension("file_path"))
-        .groupBy("workspace_id", "side", "extension", F.col("extension").isin(*NOTEBOOK_EXTENSIONS).alias("is_notebook"))
+        .withColumn("is_notebook", F.col("extension").isin(*NOTEBOOK_EXTENSIONS))
+        .groupBy("workspace_id", "side", "extension", "is_notebook")
         .agg(
             F.count("*").alias("files"),
             count_where("file_text IS NULL").alias("unreadable"),

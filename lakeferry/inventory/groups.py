@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.operators.graph import reachable
+from lakeferry.operators.joins import lookup
 from lakeferry.operators.lineage import materialize
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.principals import memberships
@@ -18,9 +19,8 @@ def nested_group_members(spark: SparkSession, input_dir: str) -> DataFrame:
     names = identities.groupBy("workspace_id", F.lower("principal").alias("member")).agg(
         F.expr("bool_or(kind = 'group') AS is_group")
     )
-    direct = materialize(
-        memberships(identities).join(names, ["workspace_id", "member"], "left").withColumnRenamed("group_name", "node")
-    )
+    direct = lookup(memberships(identities), names, ["workspace_id", "member"], "left")
+    direct = materialize(direct.withColumnRenamed("group_name", "node"))
     subgroups = reachable(direct, direct.where("is_group").withColumnRenamed("member", "target"))
     return (
         subgroups.join(direct.where("is_group IS NOT TRUE"), ["workspace_id", "node"])

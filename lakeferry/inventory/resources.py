@@ -7,6 +7,7 @@ from lakeferry.functions.documents import LENGTH
 from lakeferry.functions.paths import last_segment
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.resources import (
+    LAKE_SETTINGS,
     PRIVATE_DNS_ZONE,
     field,
     networks,
@@ -19,9 +20,7 @@ from lakeferry.sources.resources import (
 
 def export_storage_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the source's data lake accounts, numbered by name, with defaults filled in and rules counted."""
-    resources = Estate(spark, input_dir).source("cloud_resources")
-    settings = ["sku", "account_kind", "access_tier", "default_action", "containers", "cors_rules", "ip_rules"]
-    return numbered_lakes(resources, *settings).drop("lake_count")
+    return numbered_lakes(Estate(spark, input_dir).source("cloud_resources"), *LAKE_SETTINGS).drop("lake_count")
 
 
 def export_private_endpoints(spark: SparkSession, input_dir: str) -> DataFrame:

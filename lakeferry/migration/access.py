@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.operators.compare import by_presence, pair_sides
+from lakeferry.operators.joins import lookup
 from lakeferry.run import Run
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.principals import lower_principals
@@ -50,7 +51,7 @@ def replicate_grants(spark: SparkSession, input_dir: str, run: Run | None = None
     statement = F.format_string("GRANT %s ON %s %s TO `%s`", "privilege", "object_type", "full_name", grantee)
     decisions = (
         pair_sides(lower_principals(estate.table("access_grants")), GRANT_KEY, stored=destination.before())
-        .join(principals, ["workspace_id", "principal"], "left")
+        .transform(lookup, principals, ["workspace_id", "principal"], "left")
         .join(objects, ["workspace_id", "full_name"], "left")
         .selectExpr(
             *GRANT_KEY,

@@ -6,17 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.documents import (
-    TEXT,
-    dropping,
-    edit,
-    members,
-    read,
-    sorted_keys,
-    unwrap,
-    with_document,
-    with_once,
-)
+from lakeferry.functions.columns import with_once
+from lakeferry.functions.documents import TEXT, dropping, edit, members, read, sorted_keys, unwrap, with_document
+from lakeferry.operators.joins import lookup
 from lakeferry.operators.lineage import materialize
 from lakeferry.run import Run
 from lakeferry.session import concurrently
@@ -52,7 +44,7 @@ def migrate_clusters(spark: SparkSession, input_dir: str, run: Run | None = None
     clusters = (
         with_document(estate.source("asset_definitions").where("kind = 'cluster'"))
         .withColumn("old_policy_id", read("document", "$.policy_id", TEXT))
-        .join(policies, ["workspace_id", "old_policy_id"], "left")
+        .transform(lookup, policies, ["workspace_id", "old_policy_id"], "left")
     )
     changes = {
         **dropping(READ_ONLY_CLUSTER_FIELDS),

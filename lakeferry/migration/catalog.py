@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.paths import mount_path, without_trailing_slashes
 from lakeferry.functions.text import non_empty
-from lakeferry.operators.joins import join_per_workspace
+from lakeferry.operators.joins import join_per_workspace, lookup
 from lakeferry.operators.lineage import materialize
 from lakeferry.operators.prefixes import longest_prefixes, replace_prefixes
 from lakeferry.plans.ordering import catalog_replay_order
@@ -72,7 +72,7 @@ def resolve_mount_locations(spark: SparkSession, input_dir: str) -> DataFrame:
 
     tables = objects.where("object_type = 'EXTERNAL'").withColumn("path", mount_path("url"))
     resolved = materialize(
-        tables.join(replace_prefixes(tables, mounts), ["workspace_id", "path"], "left").selectExpr(
+        lookup(tables, replace_prefixes(tables, mounts), ["workspace_id", "path"], "left").selectExpr(
             *_OBJECT,
             """CASE WHEN url IS NULL THEN 'no_url' WHEN path IS NULL THEN 'direct'
                     WHEN prefix IS NULL THEN 'broken' ELSE 'mounted' END AS status""",
@@ -80,6 +80,6 @@ def resolve_mount_locations(spark: SparkSession, input_dir: str) -> DataFrame:
             "IF(path IS NULL, url, replaced) AS path",
         )
     )
-    return resolved.join(longest_prefixes(resolved, locations), ["workspace_id", "path"], "left").selectExpr(
+    return lookup(resolved, longest_prefixes(resolved, locations), ["workspace_id", "path"], "left").selectExpr(
         *_OBJECT, "status", "mount_point", "path AS resolved_url", "target AS external_location"
     )

@@ -3,22 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.documents import RAW, TEXT, is_object, read, with_member
+from lakeferry.functions.documents import TEXT, read, with_member
 from lakeferry.functions.totals import count_where
 from lakeferry.migration.storage import listing_after
 from lakeferry.operators.joins import join_per_workspace
 from lakeferry.operators.lineage import materialize
 from lakeferry.run import Run
-from lakeferry.sources.definitions import edit_settings, job_definitions
+from lakeferry.sources.definitions import edit_settings, job_schedules
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.id_mapping import current_ids_of
 from lakeferry.sources.objects import OBJECT_KEY, object_pairs
-from lakeferry.sources.principals import lower_principals
+from lakeferry.sources.principals import is_write_grant, lower_principals
 from lakeferry.sources.requests import freeze_times
 
-# The privileges that change nothing; every other one is withdrawn.
-READ_PRIVILEGES = ("SELECT", "USE CATALOG", "USE SCHEMA", "EXECUTE")
-
 
 def cutover_storage(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
     """Run the last sync from the frozen source, and switch over only where the content then reconciles.
@@ -63,8 +60,8 @@ def cutover_schedules(spark: SparkSession, input_dir: str, run: Run | None = Non
     the destination's, to its table `scheduled_jobs`. A stop in between activates no job a second time.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
-    sources = _with_schedule(estate.source("asset_definitions"))
-    destinations = _with_schedule(estate.destination("asset_definitions"))
+    sources = job_schedules(estate.source("asset_definitions"))
+    destinations = job_schedules(estate.destination("asset_definitions"))
     handovers = materialize(_handovers(sources, destinations, current_ids_of(estate.table("mapping_lines"), "job")))
     run.export("cutover/source_jobs").replace(_rescheduled(sources, F.col("active"), F.col("schedule"), "PAUSED"))
 
@@ -84,14 +81,6 @@ def cutover_schedules(spark: SparkSession, input_dir: str, run: Run | None = Non
     return handovers.drop("source_schedule")
 
 
-def _with_schedule(definitions: DataFrame) -> DataFrame:
-    scheduled = is_object("settings", "$.schedule")
-    paused = read("settings", "$.schedule.pause_status", TEXT).eqNullSafe("PAUSED")
-    return job_definitions(definitions).withColumns(
-        {"schedule": read("settings", "$.schedule", RAW), "scheduled": scheduled, "active": scheduled & ~paused}
-    )
-
-
 def _handovers(sources: DataFrame, destinations: DataFrame, new_ids: DataFrame) -> DataFrame:
     counterparts = destinations.where("readable").selectExpr("workspace_id", "job_id AS new_id", "scheduled", "active")
     return (
@@ -131,7 +120,7 @@ def revoke_source_writes(spark: SparkSession, input_dir: str, run: Run | None =
     go to the export table `cutover/source_grants`.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
-    withdrawn = F.expr("freeze_at IS NOT NULL AND principal IS NOT NULL") & ~F.col("privilege").isin(*READ_PRIVILEGES)
+    withdrawn = F.isnotnull("freeze_at") & is_write_grant()
     remaining = F.expr("CASE WHEN revoked IS NULL THEN privilege WHEN revoked = 'ALL PRIVILEGES' THEN 'SELECT' END")
     grants = (
         join_per_workspace(estate.source("access_grants"), freeze_times(estate.requests()), "full_name", how="left")

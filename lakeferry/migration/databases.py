@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.text import quoted
+from lakeferry.functions.columns import quoted
 from lakeferry.operators.compare import union_all
 from lakeferry.run import Run
 from lakeferry.session import concurrently, small_table

@@ -13,7 +13,7 @@ from lakeferry.functions.paths import is_notebook
 from lakeferry.functions.text import is_given
 from lakeferry.functions.times import elapsed_text
 from lakeferry.functions.totals import count_where, total, whole_units
-from lakeferry.inventory.config import config_table, write_configs
+from lakeferry.inventory.config import config_table, configured_lakes, write_configs
 from lakeferry.migration.jobs import move_jobs
 from lakeferry.migration.notebooks import move_files
 from lakeferry.migration.secrets import move_secrets
@@ -42,7 +42,8 @@ class Stage:
 
 
 def _plan_exported_configs(estate: Estate, run: Run) -> DataFrame:
-    return write_infra_plan(estate, config_table(run).written(), run)
+    configs = config_table(run).written()
+    return write_infra_plan(estate, configs, configured_lakes(configs), run)
 
 
 EXPORT = Stage("export", write_configs, "cloud_resources")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.documents import TEXT, read
 from lakeferry.functions.totals import count_where
+from lakeferry.operators.joins import lookup
 from lakeferry.operators.lineage import materialize
 from lakeferry.operators.similarity import similar_sets
 from lakeferry.run import Run
@@ -73,7 +74,7 @@ def remap_run_history(spark: SparkSession, input_dir: str, run: Run | None = Non
         estate.source("run_events")
         .selectExpr(*unchanged, "job_id AS old_id")
         .distinct()
-        .join(current_job_ids(estate.table("mapping_lines")), ["workspace_id", "old_id"], "left")
+        .transform(lookup, current_job_ids(estate.table("mapping_lines")), ["workspace_id", "old_id"], "left")
         .selectExpr(
             *unchanged,
             "old_id AS old_job_id",
@@ -106,8 +107,7 @@ def match_unmapped_jobs(spark: SparkSession, input_dir: str, min_similarity: flo
         F.min("job_id").alias("new_id"), F.count("*").alias("clones")
     )
     best = (
-        similar_sets(sources, destinations, min_similarity)
-        .join(clones, ["workspace_id", "right_tokens"])
+        lookup(similar_sets(sources, destinations, min_similarity), clones, ["workspace_id", "right_tokens"])
         .groupBy("workspace_id", F.col("left_tokens").alias("tokens"))
         .agg(
             F.expr("min_by(new_id, struct(-similarity, new_id)) AS new_id"),
@@ -115,6 +115,6 @@ def match_unmapped_jobs(spark: SparkSession, input_dir: str, min_similarity: flo
             F.sum("clones").alias("candidates"),
         )
     )
-    return sources.join(best, ["workspace_id", "tokens"]).selectExpr(
+    return lookup(sources, best, ["workspace_id", "tokens"]).selectExpr(
         "workspace_id", "job_id AS old_id", "new_id", "similarity", "candidates"
     )

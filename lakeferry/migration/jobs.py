@@ -5,9 +5,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.documents import DIGITS, RAW, Leaf, at_path, edit, read, sorted_keys, with_once
+from lakeferry.functions.columns import with_once
+from lakeferry.functions.documents import DIGITS, RAW, Leaf, at_path, edit, read, sorted_keys
 from lakeferry.operators.compare import union_all
-from lakeferry.operators.joins import join_per_workspace
+from lakeferry.operators.joins import join_per_workspace, lookup
 from lakeferry.operators.lineage import materialize
 from lakeferry.operators.numbering import number_rows
 from lakeferry.run import Run
@@ -137,7 +138,7 @@ def remap_task_references(spark: SparkSession, input_dir: str, run: Run | None =
         job_tasks(jobs, RAW)
         .select("workspace_id", "job_id", "task_position", F.inline(F.array(*held)))
         .where("old_id != ''")
-        .join(current_ids(estate.table("mapping_lines")), ["workspace_id", "kind", "old_id"], "left")
+        .transform(lookup, current_ids(estate.table("mapping_lines")), ["workspace_id", "kind", "old_id"], "left")
     )
     run.export("jobs/remapped").replace(_with_new_references(jobs, references.where("new_id IS NOT NULL")))
     return references.selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.paths import is_notebook, mount_path, without_trailing_slashes
 from lakeferry.functions.text import occurrences, splice
 from lakeferry.operators.compare import pair_sides, stack_sides
-from lakeferry.operators.joins import join_per_workspace
+from lakeferry.operators.joins import join_per_workspace, lookup
 from lakeferry.operators.prefixes import replace_prefixes
 from lakeferry.run import Run
 from lakeferry.session import concurrently
@@ -85,7 +85,7 @@ def _resolved_references(files: DataFrame, mounts: DataFrame) -> DataFrame:
     references = files.select(*FILE_KEY, F.posexplode(found).alias("position", "reference"))
     references = references.withColumn("path", mount_path("reference"))
     return (
-        references.join(replace_prefixes(references, mounts), ["workspace_id", "path"], "left")
+        lookup(references, replace_prefixes(references, mounts), ["workspace_id", "path"], "left")
         .groupBy(*FILE_KEY)
         .agg(
             F.expr("sort_array(collect_list(struct(position, nvl(replaced, reference) AS new))).new AS replacements"),

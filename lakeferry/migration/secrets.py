@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.times import epoch_seconds
 from lakeferry.operators.compare import pair_sides
-from lakeferry.operators.joins import join_per_workspace
+from lakeferry.operators.joins import join_per_workspace, lookup
 from lakeferry.run import Run
 from lakeferry.session import concurrently
 from lakeferry.sources.estate import Estate
@@ -42,7 +42,7 @@ def move_secrets(estate: Estate, run: Run) -> DataFrame:
         listing_items(estate.source("api_listings"), "secrets")
         .selectExpr(*SCOPE_KEY, "item AS secret_key")
         .distinct()
-        .join(scopes.where("moves"), SCOPE_KEY)
+        .transform(lookup, scopes.where("moves"), SCOPE_KEY)
         .selectExpr(*SECRET_KEY, "placeholder", "in_destination AS scope_existed")
     )
     keys, _ = concurrently(

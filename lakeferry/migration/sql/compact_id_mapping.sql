@@ -7,5 +7,6 @@ WITH grouped AS (
     FROM parsed_lines WHERE old_id <> '' GROUP BY ALL
 )
 SELECT workspace_id, kind, old_id, IF(mapped, winner, NULL) AS new_id, name AS asset_name,
-       IF(mapped, 'mapped', 'failed') AS status, attempts, failures, [id FOR id IN created IF id <> winner] AS superseded
+       IF(mapped, 'mapped', 'failed') AS status, attempts, failures,
+       [id FOR id IN created IF id <> winner] AS superseded
 FROM grouped

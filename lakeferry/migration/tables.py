@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.functions.columns import quoted
 from lakeferry.functions.hashing import fingerprint
-from lakeferry.functions.text import quoted
 from lakeferry.functions.totals import count_where
 from lakeferry.operators.compare import by_presence, differs, pair_rows, sync_action
 from lakeferry.run import Run

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.text import quoted
+from lakeferry.functions.columns import quoted
 
 SIDES = ("source", "destination")
 

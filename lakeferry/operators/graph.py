@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.operators.compare import union_all
+from lakeferry.operators.joins import lookup
 from lakeferry.operators.lineage import materialize, materialize_and_measure
 from lakeferry.session import concurrently
 
@@ -66,7 +67,7 @@ def _doubled(hops: DataFrame, scope: Sequence[str], budget: int) -> DataFrame |
         return None
     via = [*scope, "via"]
     into, out_of = hops.withColumnRenamed("target", "via"), hops.withColumnRenamed("node", "via")
-    pairs = into.join(out_of.groupBy(*via).count(), via).selectExpr("coalesce(sum(double(count)), 0)").first()[0]
+    pairs = lookup(into, out_of.groupBy(*via).count(), via).selectExpr("coalesce(sum(double(count)), 0)").first()[0]
     if pairs > budget:
         return None
     return materialize(into.join(out_of, via).select(*scope, "node", "target").distinct())
@@ -92,17 +93,13 @@ def levels(edges: DataFrame, scope: Sequence[str] = WORKSPACE) -> DataFrame:
             )
             .withColumnRenamed("node", "target")
         )
-        followed = (
-            links.where("target IS NOT NULL")
-            .join(onward, [*scope, "target"], "left")
-            .selectExpr(
-                *node,
-                """inline(array(
-                    struct(string(NULL) AS target, length + coalesce(closed_length, 0) AS length),
-                    CASE WHEN open_links = 1 THEN struct(next_target AS target, length + next_length AS length)
-                         WHEN open_links > 1 THEN struct(target, length) END))""",
-                "coalesce(open_links, 0) = 0 AS just_closed",
-            )
+        followed = lookup(links.where("target IS NOT NULL"), onward, [*scope, "target"], "left").selectExpr(
+            *node,
+            """inline(array(
+                struct(string(NULL) AS target, length + coalesce(closed_length, 0) AS length),
+                CASE WHEN open_links = 1 THEN struct(next_target AS target, length + next_length AS length)
+                     WHEN open_links > 1 THEN struct(target, length) END))""",
+            "coalesce(open_links, 0) = 0 AS just_closed",
         )
         contracted = (
             followed.where("length IS NOT NULL")
@@ -124,13 +121,12 @@ def components(edges: DataFrame, scope: Sequence[str] = WORKSPACE) -> DataFrame:
     links, moved = edges.where("node != target"), True
     while moved:
         around = _both_directions(links, scope)
-        large = (
-            around.where("target > node")
-            .join(around.groupBy(*node).agg(F.expr("least(node, min(target)) AS smallest")), node)
-            .selectExpr(*scope, "target AS node", "smallest AS target", "smallest != node AS moved")
+        smallest_around = around.groupBy(*node).agg(F.expr("least(node, min(target)) AS smallest"))
+        large = lookup(around.where("target > node"), smallest_around, node).selectExpr(
+            *scope, "target AS node", "smallest AS target", "smallest != node AS moved"
         )
         small = (
-            large.join(large.groupBy(*node).agg(F.min("target").alias("smallest")), node)
+            lookup(large, large.groupBy(*node).agg(F.min("target").alias("smallest")), node)
             .selectExpr(
                 *scope,
                 "IF(target = smallest, node, target) AS node",
@@ -164,7 +160,7 @@ def nodes_on_cycles(edges: DataFrame, scope: Sequence[str] = WORKSPACE) -> DataF
             .agg(F.expr("array(max(IF(forward, label, NULL)), max(IF(forward, NULL, label))) AS ends"))
         )
         agreeing = materialize(
-            undecided.join(ends, node)
+            lookup(undecided, ends, node)
             .join(ends.withColumnRenamed("node", "target"), [*scope, "target", "ends"])
             .selectExpr(*node, "target", "ends[0] = ends[1] AS on_cycle")
         )

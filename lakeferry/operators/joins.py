@@ -1,4 +1,4 @@
-"""Join large tables with per-workspace data, although one workspace may hold a third of the rows."""
+"""Joins that stay balanced although one key may hold a third of the rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,16 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 SALTS = 64
 
 
+def lookup(rows: DataFrame, grouped: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """Join `rows` with a table that was grouped by the same `key`, such that a hot key is split over tasks.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and a side
+    that is already grouped by the key gets none. Passing its key through a generator gives it one.
+    """
+    regenerated = grouped.select(F.inline(F.array(F.struct(*key))), *grouped.drop(*key).columns)
+    return rows.join(regenerated, key, how)
+
+
 def join_per_workspace(
     rows: DataFrame,
     per_workspace: DataFrame,

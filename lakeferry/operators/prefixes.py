@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.paths import first_segments, slash_count
+from lakeferry.operators.joins import lookup
 
 
 def longest_prefixes(paths: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -14,6 +15,7 @@ def longest_prefixes(paths: DataFrame, prefixes: DataFrame) -> DataFrame:
     up. So no path is compared with every prefix. Paths that nothing covers give no row.
     """
     deepest = prefixes.select(F.max(slash_count("prefix"))).scalar()
+    targets = prefixes.groupBy("workspace_id", "prefix").agg(F.min("target").alias("target"))
     cuts = F.sequence(F.lit(1), F.least(slash_count("path"), deepest) + 1)
     return (
         paths.select("workspace_id", "path")
@@ -22,7 +24,7 @@ def longest_prefixes(paths: DataFrame, prefixes: DataFrame) -> DataFrame:
         .withColumn("cuts", cuts)
         .withColumn("segments", F.explode("cuts"))
         .withColumn("prefix", first_segments("path", F.col("segments")))
-        .join(prefixes.groupBy("workspace_id", "prefix").agg(F.min("target").alias("target")), ["workspace_id", "prefix"])
+        .transform(lookup, targets, ["workspace_id", "prefix"])
         .groupBy("workspace_id", "path")
         .agg(F.max_by("prefix", "segments").alias("prefix"), F.max_by("target", "segments").alias("target"))
     )

@@ -7,7 +7,9 @@ Detection" (2008), and the bitmap filter of Sandes et al. (2017). None of them l
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.functions.columns import with_once
 from lakeferry.operators.compare import stack_sides
+from lakeferry.operators.joins import lookup
 from lakeferry.operators.lineage import materialize
 from lakeferry.session import shuffle_partitions
 
@@ -31,13 +33,15 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     # The work of this join lies in its output, so small inputs must not be coalesced into one task.
     tasks = shuffle_partitions(left.sparkSession)
     needed = f"{threshold / (1 + threshold) - _SLACK}D * (l.size + r.size)"
-    return (
+    candidates = (
         left_side.repartition(tasks, *key)
         .alias("l")
         .join(right_side.alias("r").hint("merge"), key)
         .where(f"least(l.size - l.position, r.size - r.position) >= {needed}")
         .where(f"(l.size + r.size - bit_count(l.bitmap ^ r.bitmap)) / 2 >= {needed}")
-        .withColumn("shared", F.array_intersect("l.tokens", "r.tokens"))
+    )
+    return (
+        with_once(candidates, "shared", F.array_intersect("l.tokens", "r.tokens"))
         .where("shared[0] = token")
         .selectExpr(
             "workspace_id",
@@ -55,10 +59,11 @@ def _prefix_tokens(sets: DataFrame, threshold: float) -> DataFrame:
     Every set's `tokens` are put in the same order, rarest first, so a pair can be kept under just its
     first shared token.
     """
+    prefix_length = f"int(size(ranked) - ceil({threshold}D * size(ranked)) + 1)"
     occurrences = sets.select("workspace_id", "side", "tokens").distinct().withColumn("token", F.explode("tokens"))
     frequencies = occurrences.groupBy("workspace_id", "token").agg(F.count("*").alias("frequency"))
     return (
-        occurrences.join(frequencies, ["workspace_id", "token"])
+        lookup(occurrences, frequencies, ["workspace_id", "token"])
         .groupBy("workspace_id", "side", "tokens")
         .agg(F.expr("sort_array(collect_list(struct(frequency, token))) AS ranked"))
         .selectExpr(
@@ -67,7 +72,7 @@ def _prefix_tokens(sets: DataFrame, threshold: float) -> DataFrame:
             "ranked.token AS tokens",
             "size(ranked) AS size",
             "aggregate(ranked.token, 0L, (bits, t) -> bits ^ shiftleft(1L, pmod(hash(t), 64))) AS bitmap",
-            f"posexplode(slice(ranked, 1, int(size(ranked) - ceil({threshold}D * size(ranked)) + 1))) AS (position, entry)",
+            f"posexplode(slice(ranked, 1, {prefix_length})) AS (position, entry)",
         )
         .selectExpr("* EXCEPT (entry)", "entry.token", f"entry.frequency div {SETS_PER_BLOCK} + 1 AS blocks")
     )

@@ -16,6 +16,7 @@ from lakeferry.plans.impact import (
     placeholder_secret_impact,
 )
 from lakeferry.plans.infrastructure import plan_destination_infra
+from lakeferry.plans.locations import plan_external_locations
 from lakeferry.plans.network import expand_firewall_rules, plan_subnets
 from lakeferry.plans.ordering import catalog_replay_order, job_creation_waves, job_cutover_groups
 from lakeferry.plans.requests import dry_run_plan, validate_requests
@@ -38,6 +39,7 @@ __all__ = [
     "name_storage_accounts",
     "placeholder_secret_impact",
     "plan_destination_infra",
+    "plan_external_locations",
     "plan_object_sync",
     "plan_subnets",
     "predict_copy_failures",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.text import is_given, non_empty_id
 from lakeferry.operators.compare import union_all
-from lakeferry.operators.joins import join_per_workspace
+from lakeferry.operators.joins import join_per_workspace, lookup
 from lakeferry.operators.lineage import materialize
 from lakeferry.plans.naming import derived_name, new_account_name
 from lakeferry.sources.estate import Estate
@@ -17,7 +17,8 @@ DATA_ROLE = "Storage Blob Data Contributor"
 
 def renamed_lakes(estate: Estate, *columns: str) -> DataFrame:
     """These columns of the source lakes, with each one's `new_name` and its `safe_name`, which keeps the index."""
-    names = estate.requests().where(is_given("dst_workspace")).select("workspace_id", "dst_workspace", "dst_storage_name")
+    names = estate.requests().where(is_given("dst_workspace"))
+    names = names.select("workspace_id", "dst_workspace", "dst_storage_name")
     return join_per_workspace(numbered_lakes(estate.source("cloud_resources"), *columns), names, "account").select(
         "workspace_id",
         "account",
@@ -33,8 +34,8 @@ def name_storage_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
     named = materialize(renamed_lakes(Estate(spark, input_dir)))
     others = F.count("*") - 1
     return (
-        named.join(named.groupBy("new_name").agg(others.alias("collisions")), "new_name")
-        .join(named.groupBy("safe_name").agg(others.alias("safe_collisions")), "safe_name")
+        lookup(named, named.groupBy("new_name").agg(others.alias("collisions")), ["new_name"])
+        .transform(lookup, named.groupBy("safe_name").agg(others.alias("safe_collisions")), ["safe_name"])
         .select(*named.columns, "collisions", "safe_collisions")
     )
 

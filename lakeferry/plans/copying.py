@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.operators.bloom import build_filter, certainly_absent
+from lakeferry.operators.joins import lookup
 from lakeferry.operators.numbering import number_rows
 from lakeferry.run import Run
-from lakeferry.sources.copy_logs import parse_messages
+from lakeferry.sources.copy_logs import transfers
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.objects import GB, OBJECT_KEY, latest_objects, object_pairs
 
@@ -61,7 +62,7 @@ def detect_moved_objects(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy(*content)
         .agg(F.count("*").alias("twins"), F.min(F.struct("container", "object_path")).alias("first"))
     )
-    return missing.join(twins, content).selectExpr(
+    return lookup(missing, twins, content).selectExpr(
         *OBJECT_KEY, "bytes", "twins", "first.container AS from_container", "first.object_path AS from_path"
     )
 
@@ -69,18 +70,18 @@ def detect_moved_objects(spark: SparkSession, input_dir: str) -> DataFrame:
 def copy_retry_list(spark: SparkSession, input_dir: str) -> DataFrame:
     """List objects whose last copy attempt failed, and whether they still need copying."""
     estate = Estate(spark, input_dir)
-    attempts = parse_messages(estate.table("copy_logs"))
-    last_copies = attempts.where("outcome = 'COPIED'").groupBy(*OBJECT_KEY).agg(F.max("line_id").alias("last_copy"))
+    log = estate.table("copy_logs")
+    last_copies = transfers(log, "COPIED").groupBy(*OBJECT_KEY).agg(F.max("line_id").alias("last_copy"))
     failing = (
-        attempts.where("outcome = 'FAILED'")
+        transfers(log, "FAILED")
         .select(*OBJECT_KEY, "line_id", "logged_at")
         .distinct()
-        .join(last_copies, OBJECT_KEY, "left")
+        .transform(lookup, last_copies, OBJECT_KEY, "left")
         .where("last_copy IS NULL OR line_id > last_copy")
         .groupBy(*OBJECT_KEY)
         .agg(F.count("*").alias("failures"), F.max_by("logged_at", "line_id").alias("last_failed_at"))
     )
-    listed = estate.table("storage_objects").join(failing, OBJECT_KEY, "left_semi")
+    listed = lookup(estate.table("storage_objects"), failing, OBJECT_KEY, "left_semi")
     return failing.join(object_pairs(listed), OBJECT_KEY, "left").selectExpr(
         *failing.columns,
         "CASE WHEN in_source IS NOT TRUE THEN 'gone' WHEN pending THEN 'retry' ELSE 'present' END AS action",

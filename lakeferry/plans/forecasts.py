@@ -37,7 +37,8 @@ def fit_copy_time(spark: SparkSession, input_dir: str, min_examples: int = 30) -
     the line through all examples.
     """
     estate = Estate(spark, input_dir)
-    examples = transfers(estate.table("copy_logs"), "workspace_id", "bytes", "millis", outcome="COPIED")
+    copied = transfers(estate.table("copy_logs"), "COPIED")
+    examples = copied.select("line_id", "workspace_id", "bytes", "millis").distinct()
     fits = materialize(
         examples.rollup("workspace_id").agg(
             F.count("*").alias("examples"),
@@ -71,7 +72,7 @@ def fit_copy_time(spark: SparkSession, input_dir: str, min_examples: int = 30) -
 
 
 def predict_copy_failures(
-    spark: SparkSession, input_dir: str, run: Run | None = None, train_before: datetime = datetime(2025, 3, 14)
+    spark: SparkSession, input_dir: str, run: Run | None = None, train_before: str = "2025-03-14"
 ) -> DataFrame:
     """Train on the transfers logged before `train_before`, and give each later one its risk of failing.
 
@@ -80,19 +81,16 @@ def predict_copy_failures(
     `copy_failures/quality` compares it with a baseline that knows only the size.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
-    logged = transfers(estate.table("copy_logs"), "workspace_id", "logged_at", "outcome", "bytes", "object_path")
-    described, training_size = materialize_and_measure(
-        logged.selectExpr(
-            "line_id",
-            "workspace_id",
-            "outcome = 'FAILED' AS failed",
-            "log1p(bytes) AS log_bytes",
-            f"length(object_path) > {LONG_PATH_CHARACTERS} AS long_path",
-            "hour(logged_at) div 3 AS time_of_day",
-            f"logged_at < TIMESTAMP_NTZ '{train_before}' AS is_training",
-        ),
-        "count_if(is_training)",
+    logged = transfers(estate.table("copy_logs")).selectExpr(
+        "line_id",
+        "workspace_id",
+        "outcome = 'FAILED' AS failed",
+        "log1p(bytes) AS log_bytes",
+        f"length(object_path) > {LONG_PATH_CHARACTERS} AS long_path",
+        "hour(logged_at) div 3 AS time_of_day",
+        f"logged_at < TIMESTAMP_NTZ '{datetime.fromisoformat(train_before)}' AS is_training",
     )
+    described, training_size = materialize_and_measure(logged.distinct(), "count_if(is_training)")
     later = described.where("NOT is_training")
     if not training_size:
         return later.selectExpr("line_id", "workspace_id", "failed", "0.5D AS risk")

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from lakeferry.functions.documents import with_document
 from lakeferry.functions.text import distinct_names, is_given, non_empty_id
 from lakeferry.inventory.config import build_configs
+from lakeferry.operators.joins import join_per_workspace
 from lakeferry.operators.lineage import materialize
 from lakeferry.plans.naming import derived_name, new_account_name, new_subnet_id, new_vnet_id, new_vnet_name, overridden
 from lakeferry.run import Run
 from lakeferry.session import concurrently
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.requests import missing_parameters
-from lakeferry.sources.resources import container_names
+from lakeferry.sources.resources import LAKE_SETTINGS, container_names, numbered_lakes
 
 # Resources in the order in which they must be created.
 CREATION_ORDER = ("group", "vnet", "nsg", "workspace", "storage", "connector", "endpoint")
@@ -22,27 +23,34 @@ DESTINATION_PARAMETERS = ("dst_subscription", "dst_group", "dst_workspace")
 def plan_destination_infra(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
     """Plan each workspace's destination resources in creation order, marking those that already exist."""
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
-    configs = materialize(build_configs(estate.requests(), estate.source("cloud_resources")))
-    return write_infra_plan(estate, configs, run).drop("settings")
+    resources = estate.source("cloud_resources")
+    configs, lakes = build_configs(estate.requests(), resources), numbered_lakes(resources, *LAKE_SETTINGS)
+    return write_infra_plan(estate, configs, lakes, run).drop("settings")
 
 
-def write_infra_plan(estate: Estate, configs: DataFrame, run: Run) -> DataFrame:
-    """Plan from consolidated configs and write the export tables `infra/plan` and `infra/unplanned`.
+def write_infra_plan(estate: Estate, configs: DataFrame, lakes: DataFrame, run: Run) -> DataFrame:
+    """Plan from consolidated configs and their lakes; write the export tables `infra/plan` and `infra/unplanned`.
 
     The plan's `settings` column holds, as JSON, all that is needed to create the resource and its parts.
     """
-    requests = estate.requests()
+    requests = estate.requests().drop("secret_values")
+    moves = materialize(
+        requests.where(is_given(*DESTINATION_PARAMETERS))
+        .join(configs, "workspace_id")
+        .withColumn("location", overridden("dst_location", "workspace.location"))
+        .withColumn("needs_connector", F.expr("storage.hasAdlsGen2 OR storage.hasAccessConnector"))
+        .drop("storage")
+    )
     existing = with_document(estate.destination("cloud_resources")).where("readable")
     plan = (
-        _needed_resources(requests.where(is_given(*DESTINATION_PARAMETERS)).join(configs, "workspace_id"))
+        _needed_resources(moves, lakes)
         .join(existing, ["workspace_id", "kind", "resource_name"], "left")
         .withColumn("action", F.expr("IF(readable, 'exists', 'create')"))
         .select("workspace_id", "step", "ordinal", "kind", "resource_name", "location", "action", "settings")
     )
     unplanned = (
-        requests.withColumn("missing", missing_parameters(*DESTINATION_PARAMETERS))
-        .join(configs.selectExpr("workspace_id", "true AS exported"), "workspace_id", "left")
-        .where("size(missing) > 0 OR exported IS NULL")
+        requests.join(moves, "workspace_id", "left_anti")
+        .withColumn("missing", missing_parameters(*DESTINATION_PARAMETERS))
         .selectExpr(
             "workspace_id",
             "IF(size(missing) > 0, 'missing ' || array_join(missing, ', '), 'no source workspace record') AS reason",
@@ -56,24 +64,18 @@ def write_infra_plan(estate: Estate, configs: DataFrame, run: Run) -> DataFrame:
     return written.read()
 
 
-def _needed_resources(moves: DataFrame) -> DataFrame:
+def _needed_resources(moves: DataFrame, lakes: DataFrame) -> DataFrame:
     """Expand rows of a request and its config into the resources that they call for."""
-    moves = moves.withColumn("location", overridden("dst_location", "workspace.location"))
     injected = F.col("network.hasVnetInjection")
-    needs_connector = F.col("storage.hasAdlsGen2") | F.col("storage.hasAccessConnector")
     singles = F.array(
         _resource("group", F.col("dst_group"), subscription="dst_subscription"),
         F.when(injected, _network()),
         F.when(injected, _resource("nsg", derived_name("nsg"))),
         _workspace(injected),
-        F.when(needs_connector, _resource("connector", derived_name("connector"))),
+        F.when(F.col("needs_connector"), _resource("connector", derived_name("connector"))),
         F.when(injected & F.col("privateEndpoint.enabled"), _endpoint()),
     )
-    accounts = moves.selectExpr(
-        "*",
-        "size(storage.storageAccounts) AS lake_count",
-        "posexplode(storage.storageAccounts) AS (account_index, lake)",
-    )
+    accounts = join_per_workspace(lakes, moves, spread_by="account")
     return (
         moves.select("workspace_id", "location", F.lit(0).alias("ordinal"), F.explode(singles).alias("resource"))
         .where("resource IS NOT NULL")
@@ -128,14 +130,14 @@ def _storage_account() -> Column:
     return _resource(
         "storage",
         new_account_name(),
-        sourceAccount="lake.name",
-        sku="lake.sku",
-        kind="lake.kind",
-        accessTier="lake.accessTier",
-        isHnsEnabled="lake.isHnsEnabled",
-        containers=container_names("lake.containers"),
-        networkDefaultAction="lake.networkDefaultAction",
-        allowedSubnetIds=F.when(F.col("lake.networkDefaultAction") == "Deny", subnet_ids),
+        sourceAccount="account",
+        sku="sku",
+        kind="account_kind",
+        accessTier="access_tier",
+        isHnsEnabled=F.lit(True),
+        containers=container_names("containers"),
+        networkDefaultAction="default_action",
+        allowedSubnetIds=F.when(F.col("default_action") == "Deny", subnet_ids),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.documents import DIGITS, TEXT, read
 from lakeferry.functions.text import distinct_names
 from lakeferry.operators.graph import components, levels, nodes_on_cycles
+from lakeferry.operators.joins import lookup
 from lakeferry.operators.lineage import materialize
 from lakeferry.sources.definitions import readable_jobs
 from lakeferry.sources.estate import Estate
@@ -59,11 +60,11 @@ def job_cutover_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     jobs = _job_links(Estate(spark, input_dir))
     uses = jobs.select(*_NODE, F.explode("clusters").alias("cluster"))
     first_users = uses.groupBy("workspace_id", "cluster").agg(F.min("node").alias("target"))
-    shared = uses.join(first_users, ["workspace_id", "cluster"]).drop("cluster")
+    shared = lookup(uses, first_users, ["workspace_id", "cluster"]).drop("cluster")
     roots = components(materialize(_known_edges(jobs).unionByName(shared)))
     group = ["workspace_id", "group_id"]
     grouped = jobs.join(roots, _NODE, "left").selectExpr(*_NODE, "coalesce(root, node) AS group_id")
-    return grouped.join(grouped.groupBy(*group).count(), group).selectExpr(
+    return lookup(grouped, grouped.groupBy(*group).count(), group).selectExpr(
         "workspace_id", "node AS job_id", "group_id", "count AS group_size"
     )
 

@@ -3,8 +3,9 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # What a failed Spark call raises.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -55,12 +57,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakeferry-"))
-        shared = spark.sparkContext.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lakeferry-"))
+        shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/lakeferry/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -83,7 +86,18 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's partition count, for shuffles that must not be coalesced by their size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
+@contextmanager
+def using_shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Change the partition count for a moment, such as for starting a stream, which then keeps it."""
+    previous = shuffle_partitions(spark)
+    spark.conf.set(PARTITIONS_SETTING, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(PARTITIONS_SETTING, previous)
 
 
 def error_summary(error: Exception) -> str:

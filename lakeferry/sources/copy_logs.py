@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.documents import with_once
+from lakeferry.functions.columns import with_once
 
 # The messages that mean something; any other line is chatter.
 TRANSFER_HEAD = r"\A(?:COPIED|FAILED) bytes=[0-9]{1,15} ms=[0-9]{1,15} path="
@@ -38,7 +38,6 @@ def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
     return parse_messages(lines).select("line_id", *columns).distinct()
 
 
-def transfers(lines: DataFrame, *columns: str, outcome: str | None = None) -> DataFrame:
-    """Like `distinct_lines`, for the transfers alone, or just those with one `outcome`."""
-    wanted = F.col("outcome").isNotNull() if outcome is None else F.col("outcome") == outcome
-    return parse_messages(lines).where(wanted).select("line_id", *columns).distinct()
+def transfers(lines: DataFrame, outcome: str = "") -> DataFrame:
+    """`parse_messages` for the transfers alone, or just those with one `outcome`. Repeated lines stay."""
+    return parse_messages(lines.where(F.col("message").startswith(outcome))).where("outcome IS NOT NULL")

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.functions.columns import with_once
 from lakeferry.functions.documents import (
     DIGITS,
+    RAW,
     TEXT,
     Edit,
     Shape,
@@ -14,7 +16,6 @@ from lakeferry.functions.documents import (
     read,
     unwrap,
     with_document,
-    with_once,
 )
 
 # Job fields that the service assigns itself and refuses on creation.
@@ -62,6 +63,15 @@ def readable_jobs(definitions: DataFrame) -> DataFrame:
     return job_definitions(definitions).where("readable")
 
 
+def job_schedules(definitions: DataFrame) -> DataFrame:
+    """`job_definitions` with the `schedule`, whether there is one (`scheduled`) and whether it is `active`."""
+    scheduled = is_object("settings", "$.schedule")
+    paused = read("settings", "$.schedule.pause_status", TEXT).eqNullSafe("PAUSED")
+    return job_definitions(definitions).withColumns(
+        {"schedule": read("settings", "$.schedule", RAW), "scheduled": scheduled, "active": scheduled & ~paused}
+    )
+
+
 def job_tasks(jobs: DataFrame, shape: Shape) -> DataFrame:
     """One row per direct task of each job: `task_position` and the `task`, read in the given shape."""
     tasks = F.posexplode(read("settings", "$.tasks", [shape])).alias("task_position", "task")

@@ -39,9 +39,10 @@ class Location:
         status = self._files.getFileStatus(self._path)
         return f"{status.getModificationTime()}-{status.getLen()}"
 
-    def file_count(self) -> int:
-        """The number of files at any depth below the folder."""
-        return self._files.getContentSummary(self._path).getFileCount()
+    def usage(self) -> tuple[int, int]:
+        """The number of files at any depth below the folder, and their bytes."""
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def qualified(self) -> str:
         """The absolute form with its scheme, which means the same on every machine."""

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeferry.operators.compare import union_all
@@ -73,9 +74,7 @@ def list_files(spark: SparkSession, source: Folder, destination: Folder | None =
     unlisted = small_table(spark, [(side, "") for side in roots], "side string, path string").coalesce(1)
     listings, budget = [], len(roots)
     while True:
-        entries = unlisted.mapInArrow(
-            partial(_walk, roots, budget), "side string, path string, bytes bigint, modified_ns bigint"
-        )
+        entries = unlisted.mapInArrow(partial(_walk, roots, budget), from_arrow_schema(_ENTRY))
         entries, folders_left = materialize_and_measure(entries, "count_if(bytes IS NULL)")
         listings.append(entries.where("bytes IS NOT NULL"))
         if not folders_left:
@@ -96,7 +95,7 @@ def transfer_files(plan: DataFrame, source: Folder, destination: Folder) -> Data
     final name only when complete, so a task can be lost or run twice without harm. Copying happens
     whenever the result is computed: write it once and read that.
     """
-    schema = StructType([*plan.schema, *StructType.fromDDL("destination_bytes bigint, content_md5 string, error string")])
+    schema = StructType([*plan.schema, *from_arrow_schema(_OUTCOME)])
     return _spread(plan).mapInArrow(partial(_transfer, source, destination), schema)
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.documents import DIGITS, TEXT, is_object, read, with_document, with_once
+from lakeferry.functions.columns import with_once
+from lakeferry.functions.documents import DIGITS, TEXT, is_object, read, with_document
 
 # For each kind of listing, the field that names an item and how to read it.
 ITEM_FIELDS = {"scopes": ("name", TEXT), "secrets": ("key", TEXT), "jobs": ("job_id", DIGITS)}

@@ -1,8 +1,16 @@
-"""Users, service accounts and groups. Their names are compared in lower case everywhere."""
+"""Users, service accounts, groups and their grants. Names are compared in lower case everywhere."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The privileges that change nothing.
+READ_PRIVILEGES = ("SELECT", "USE CATALOG", "USE SCHEMA", "EXECUTE")
+
+
+def is_write_grant() -> Column:
+    """Whether a grant lets someone do more than read."""
+    return F.isnotnull("principal") & ~F.col("privilege").isin(*READ_PRIVILEGES)
+
 
 def lower_principals(rows: DataFrame) -> DataFrame:
     return rows.withColumn("principal", F.lower("principal"))

@@ -16,6 +16,8 @@ DEFAULT_NETWORK_ACTION = "Allow"
 DEFAULT_ENDPOINT_GROUP = "ui_api"
 # The DNS zone in which private endpoints of workspaces are registered.
 PRIVATE_DNS_ZONE = "privatelink.workspace.example"
+# What a lake hands down to the account that replaces it.
+LAKE_SETTINGS = ("sku", "account_kind", "access_tier", "default_action", "containers")
 
 _SUBNET = {
     "name": TEXT,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from lakeferry.operators.lineage import materialize
 from lakeferry.run import Run
+from lakeferry.session import shuffle_partitions, using_shuffle_partitions
 from lakeferry.sources.estate import INPUT_TABLES, Estate, table_path
 from lakeferry.sources.filesystem import Location
 from lakeferry.sources.stored import KeyedTable
@@ -19,55 +20,80 @@ from lakeferry.sources.stored import KeyedTable
 # A backlog is worked off in at least this many batches, so that a stop loses only part of the work.
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+INPUT_BYTES_PER_STATE_STORE = 2**28
 
 
-def read_feed(estate: Estate, table: str, run: Run) -> DataFrame:
-    """An input table as a stream of its files, under its declared schema.
+def keyed_table(run: Run, name: str, key: Sequence[str], precedence: Sequence[str] = ()) -> KeyedTable:
+    """A destination table that batches upsert into."""
+    return KeyedTable(run.spark, run.destination(name).path, run.run_id, key=key, precedence=precedence)
+
+
+class Feed:
+    """An input table as `rows`, a stream of its files under its declared schema.
 
     A table that is a folder is followed in place, and later runs pick up the files added to it. A table
     that is a single file is first cut into deliveries under `inbox` in the export folder.
     """
-    spark, pattern = estate.spark, table_path(estate.input_dir, table)
-    location = Location(spark, pattern)
-    if location.is_file():
-        inbox = run.next(location.revision()).export(f"inbox/{table}")
-        if not inbox.is_written():
-            rows = estate.table(table)
-            inbox.options = {"maxRecordsPerFile": str(math.ceil(rows.count() / MIN_BATCHES))}
-            inbox.append(rows)
-        pattern, location = f"{inbox.path}/*", Location(spark, inbox.path)
-    files_per_batch = min(max(location.file_count() // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(INPUT_TABLES[table].schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
-
-
-def drain(
-    stream: DataFrame, run: Run, name: str, store: Callable[[DataFrame, Run], object], mode: str = "append"
-) -> None:
-    """Run a stream until its input is used up, calling `store` with the rows of each batch.
-
-    `store` gets a run whose id names the batch. So if a batch is delivered again after a stop, the tables
-    that it has already written skip the write. The checkpoint lies in the destination folder, since it
-    and those tables only make sense together.
-    """
-    checkpoint = f"{run.destination_dir}/checkpoints/{name}"
-    may_be_repeated = Location(run.spark, checkpoint).exists()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        nonlocal may_be_repeated
-        if may_be_repeated:
-            # The stream's state advances only when the batch is computed, which a skipped write would not do.
-            batch, may_be_repeated = materialize(batch), False
-        store(batch, run.next(f"{name}-{batch_id}"))
+    def __init__(self, estate: Estate, table: str, run: Run):
+        self._run = run
+        spark, pattern = run.spark, table_path(estate.input_dir, table)
+        location = Location(spark, pattern)
+        if location.is_file():
+            inbox = _deliver(estate.table(table), run.next(location.revision()), f"inbox/{table}")
+            pattern, location = f"{inbox}/*", Location(spark, inbox)
+        files, size = location.usage()
+        # Every state store is committed in every batch, so there are no more than cores or volume call for.
+        wanted_stores = max(spark.sparkContext.defaultParallelism, size // INPUT_BYTES_PER_STATE_STORE)
+        self._state_stores = min(wanted_stores, shuffle_partitions(spark))
+        self.rows = (
+            spark.readStream.schema(INPUT_TABLES[table].schema)
+            .option("maxFilesPerTrigger", min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH))
+            .parquet(pattern)
+        )
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
-    query = writer.option("checkpointLocation", checkpoint).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    def append_to(self, name: str, stream: DataFrame) -> DataFrame:
+        """Drain a stream derived from `rows` into a destination table, and return that table."""
+        self.drain(name, stream, lambda rows, batch: batch.destination(name).append(rows))
+        return self._run.destination(name).read()
 
+    def keep_current(self, name: str, aggregates: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Upsert the aggregates that each batch changes into a destination table, and return that table."""
+        self.drain(name, aggregates, lambda rows, batch: keyed_table(batch, name, key).upsert(rows), mode="update")
+        return keyed_table(self._run, name, key).read()
 
-def keyed_table(run: Run, name: str, key: Sequence[str], precedence: Sequence[str] = ()) -> KeyedTable:
-    """A destination table that batches upsert into."""
-    return KeyedTable(run.spark, run.destination(name).path, run.run_id, key=key, precedence=precedence)
+    def drain(
+        self, name: str, stream: DataFrame, store: Callable[[DataFrame, Run], object], mode: str = "append"
+    ) -> None:
+        """Run a stream until its input is used up, calling `store`, which must write each batch once.
+
+        `store` gets a run whose id names the batch. So if a batch is delivered again after a stop, the
+        tables that it has already written skip the write. The checkpoint lies in the destination folder,
+        since it and those tables only make sense together.
+        """
+        run = self._run
+        checkpoint = f"{run.destination_dir}/checkpoints/{name}"
+        may_be_repeated = Location(run.spark, checkpoint).exists()
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            nonlocal may_be_repeated
+            if may_be_repeated:
+                # State advances only when the batch is computed, which a skipped write would not do.
+                batch, may_be_repeated = materialize(batch), False
+            store(batch, run.next(f"{name}-{batch_id}"))
+
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
+        with using_shuffle_partitions(run.spark, self._state_stores):
+            query = writer.option("checkpointLocation", checkpoint).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+def _deliver(rows: DataFrame, delivery: Run, inbox: str) -> str:
+    """Add the rows to the inbox as several files, unless this delivery has been made; return the inbox's path."""
+    if not delivery.export(inbox).is_written():
+        rows_per_file = math.ceil(rows.count() / MIN_BATCHES)
+        delivery.export(inbox, options={"maxRecordsPerFile": str(rows_per_file)}).append(rows)
+    return delivery.export(inbox).path

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.times import elapsed_text, hour_start, seconds_between, time_slot
 from lakeferry.functions.totals import count_where
-from lakeferry.operators.joins import join_per_workspace
+from lakeferry.operators.joins import join_per_workspace, lookup
 from lakeferry.operators.lineage import materialize
 from lakeferry.run import Run
 from lakeferry.session import concurrently
@@ -16,7 +16,7 @@ from lakeferry.sources.estate import Estate
 from lakeferry.sources.id_mapping import recorded_job_pairs
 from lakeferry.sources.requests import freeze_times
 from lakeferry.sources.run_events import FAILURE_STATES, START_STATE, summarise_runs
-from lakeferry.streaming.feeds import drain, keyed_table, read_feed
+from lakeferry.streaming.feeds import Feed, keyed_table
 
 _ALERT_KEY = ["workspace_id", "alert_date"]
 
@@ -27,6 +27,7 @@ def stream_archive_events(spark: SparkSession, input_dir: str, run: Run | None =
     Events without a time or a state are quarantined.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
+    feed = Feed(estate, "run_events", run)
     complete = "event_time IS NOT NULL AND run_state IS NOT NULL"
 
     def store(events: DataFrame, batch: Run) -> None:
@@ -48,7 +49,7 @@ def stream_archive_events(spark: SparkSession, input_dir: str, run: Run | None =
             lambda: batch.quarantine("run_events").append(events.where(f"NOT ({complete})")),
         )
 
-    drain(read_feed(estate, "run_events", run).dropDuplicates(["event_id"]), run, "event_history", store)
+    feed.drain("event_history", feed.rows.dropDuplicates(["event_id"]), store)
     return run.destination("event_history").read()
 
 
@@ -58,9 +59,10 @@ def stream_run_monitor(spark: SparkSession, input_dir: str, run: Run | None = No
     Events received more than `grace_hours` after their hour has ended are counted apart.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
+    feed = Feed(estate, "run_events", run)
     key = ["workspace_id", "window_start", "run_state"]
     counts = (
-        read_feed(estate, "run_events", run)
+        feed.rows
         .where("side = 'destination' AND event_time IS NOT NULL")
         .withColumn("window_start", hour_start("event_time"))
         .fillna({"run_state": "UNKNOWN"})
@@ -69,19 +71,20 @@ def stream_run_monitor(spark: SparkSession, input_dir: str, run: Run | None = No
         .groupBy(*key)
         .agg(count_where("NOT late").alias("events"), count_where("late").alias("late_events"))
     )
-    return _keep_current(counts, run, "hourly_run_counts", key)
+    return feed.keep_current("hourly_run_counts", counts, key)
 
 
 def stream_run_states(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
     """Track every job run from start to end, in the destination table `run_states`."""
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
+    feed = Feed(estate, "run_events", run)
     key = ["workspace_id", "side", "run_id"]
     states = (
-        summarise_runs(read_feed(estate, "run_events", run), key, F.min("job_id").alias("job_id"))
+        summarise_runs(feed.rows, key, F.min("job_id").alias("job_id"))
         .fillna({"outcome": "RUNNING"})
         .withColumn("elapsed", elapsed_text(seconds_between("started_at", "ended_at")))
     )
-    return _keep_current(states, run, "run_states", key)
+    return feed.keep_current("run_states", states, key)
 
 
 def stream_failure_alerts(spark: SparkSession, input_dir: str, run: Run | None = None, threshold: int = 3) -> DataFrame:
@@ -91,8 +94,9 @@ def stream_failure_alerts(spark: SparkSession, input_dir: str, run: Run | None =
     touches, in the table `failure_alerts`.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
+    feed = Feed(estate, "run_events", run)
     failures = (
-        read_feed(estate, "run_events", run)
+        feed.rows
         .where(F.expr("side = 'destination' AND event_time IS NOT NULL") & F.col("run_state").isin(*FAILURE_STATES))
         .selectExpr("event_id", "workspace_id", "date(event_time) AS alert_date", "job_id", "event_time")
         .dropDuplicates(["event_id"])
@@ -102,10 +106,10 @@ def stream_failure_alerts(spark: SparkSession, input_dir: str, run: Run | None =
         history = batch.destination("run_failures").append(new_failures)
         days = history.written().select(*_ALERT_KEY)
         recent = history.read().where(F.col("alert_date") >= days.select(F.min("alert_date")).scalar())
-        touched = recent.join(days.distinct(), _ALERT_KEY, "left_semi")
+        touched = lookup(recent, days.distinct(), _ALERT_KEY, "left_semi")
         keyed_table(batch, "failure_alerts", _ALERT_KEY).upsert(failure_alerts(touched, threshold))
 
-    drain(failures, run, "failure_alerts", store)
+    feed.drain("failure_alerts", failures, store)
     return keyed_table(run, "failure_alerts", _ALERT_KEY).read()
 
 
@@ -127,7 +131,8 @@ def failure_alerts(failures: DataFrame, threshold: int) -> DataFrame:
 def stream_freeze_violations(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
     """Catch the jobs that still start on a source after its freeze, in the table `freeze_violations`."""
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
-    starts = read_feed(estate, "run_events", run).where(f"side = 'source' AND run_state = '{START_STATE}'")
+    feed = Feed(estate, "run_events", run)
+    starts = feed.rows.where(f"side = 'source' AND run_state = '{START_STATE}'")
     minutes_after = F.floor(seconds_between("freeze_at", "event_time") / 60).cast("bigint").alias("minutes_after")
     violations = (
         join_per_workspace(starts, freeze_times(estate.requests()), spread_by="event_id")
@@ -135,34 +140,57 @@ def stream_freeze_violations(spark: SparkSession, input_dir: str, run: Run | Non
         .select("event_id", "workspace_id", "job_id", "run_id", "trigger_type", "event_time", minutes_after)
         .dropDuplicates(["event_id"])
     )
-    return _append_all(violations, run, "freeze_violations")
+    return feed.append_to("freeze_violations", violations)
 
 
 def stream_double_runs(spark: SparkSession, input_dir: str, run: Run | None = None, minutes: int = 10) -> DataFrame:
     """Detect a job and its twin starting on both sides within `minutes`, in the table `double_runs`.
 
-    The two streams are joined on a time slot as well as on the job, so a start meets only the starts
-    near it, however often the job runs.
+    A batch adds its starts to the table `run_starts` and pairs them with one another and with the stored
+    starts of the same period, so each pair is found once, when its later half arrives.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
+    feed = Feed(estate, "run_events", run)
     twins = materialize(recorded_job_pairs(estate.table("mapping_lines")))
     starts = (
-        read_feed(estate, "run_events", run)
-        .where(f"run_state = '{START_STATE}' AND job_id IS NOT NULL AND event_time IS NOT NULL")
-        .withColumn("slot", time_slot("event_time", minutes * 60))
+        feed.rows.where(f"run_state = '{START_STATE}' AND job_id IS NOT NULL AND event_time IS NOT NULL")
+        .select("event_id", "workspace_id", "side", "job_id", "event_time")
+        .dropDuplicates(["event_id"])
     )
 
+    def store(new_starts: DataFrame, batch: Run) -> None:
+        history = batch.destination("run_starts").append(new_starts)
+        known = history.written().withColumn("is_new", F.lit(True))
+        if (earlier := history.before()) is not None:
+            since = known.selectExpr(f"min(event_time) - INTERVAL {minutes} MINUTES").scalar()
+            known = known.unionByName(earlier.where(F.col("event_time") >= since).withColumn("is_new", F.lit(False)))
+        batch.destination("double_runs").append(_new_double_runs(known, twins, minutes))
+
+    feed.drain("double_runs", starts, store)
+    return run.destination("double_runs").read()
+
+
+def _new_double_runs(starts: DataFrame, twins: DataFrame, minutes: int) -> DataFrame:
+    """Starts are joined on a time slot as well as on the job, so each meets only the starts near it."""
+
     def of_side(side: str, id_column: str) -> DataFrame:
-        renamed = [f"event_id AS {side}_event_id", f"job_id AS {id_column}", f"event_time AS {side}_started"]
-        own = starts.where(F.col("side") == side).selectExpr("workspace_id", "slot", *renamed)
-        return own.dropDuplicates([f"{side}_event_id"])
+        own = starts.where(F.col("side") == side).withColumn("slot", time_slot("event_time", minutes * 60))
+        return own.selectExpr(
+            "workspace_id",
+            "slot",
+            f"job_id AS {id_column}",
+            f"event_id AS {side}_event_id",
+            f"event_time AS {side}_started",
+            f"is_new AS {side}_is_new",
+        )
 
-    pairs = (
+    return (
         of_side("source", "old_id")
         .join(twins, ["workspace_id", "old_id"])
         .withColumn("slot", F.expr("explode(sequence(slot - 1, slot + 1))"))
         .join(of_side("destination", "new_id"), ["workspace_id", "new_id", "slot"])
-        .where(F.abs(seconds_between("source_started", "destination_started")) <= minutes * 60)
+        .where("source_is_new OR destination_is_new")
+        .where(f"abs(destination_started - source_started) <= INTERVAL {minutes} MINUTES")
         .select(
             "source_event_id",
             "destination_event_id",
@@ -173,14 +201,3 @@ def stream_double_runs(spark: SparkSession, input_dir: str, run: Run | None = No
             "destination_started",
         )
     )
-    return _append_all(pairs, run, "double_runs")
-
-
-def _append_all(stream: DataFrame, run: Run, name: str) -> DataFrame:
-    drain(stream, run, name, lambda rows, batch: batch.destination(name).append(rows))
-    return run.destination(name).read()
-
-
-def _keep_current(aggregates: DataFrame, run: Run, name: str, key: list[str]) -> DataFrame:
-    drain(aggregates, run, name, lambda changed, batch: keyed_table(batch, name, key).upsert(changed), mode="update")
-    return keyed_table(run, name, key).read()

@@ -14,7 +14,7 @@ from lakeferry.sources.copy_logs import parse_messages
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.objects import CONTAINER_KEY, OBJECT_KEY, OBJECT_VALUES, latest_objects
 from lakeferry.sources.stored import KeyedTable
-from lakeferry.streaming.feeds import drain, keyed_table, read_feed
+from lakeferry.streaming.feeds import Feed, keyed_table
 
 _SESSION_KEY = [*CONTAINER_KEY, "session_start"]
 _SESSION_AMOUNTS = ["log_lines", "copied", "failed", "copied_bytes"]
@@ -38,7 +38,8 @@ def stream_catch_up(spark: SparkSession, input_dir: str, run: Run | None = None)
 
     starting = latest_objects(estate.destination("storage_objects"))
     _live_objects(run.next("start")).upsert(listed_by("destination", starting))
-    drain(read_feed(estate, "storage_objects", run).where("side = 'source'"), run, "live_objects", store)
+    feed = Feed(estate, "storage_objects", run)
+    feed.drain("live_objects", feed.rows.where("side = 'source'"), store)
     return _live_objects(run).read()
 
 
@@ -56,8 +57,9 @@ def stream_copy_progress(
     of the logs it touches, and removes the sessions that a late line has joined to others.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
+    feed = Feed(estate, "copy_logs", run)
     lines = (
-        parse_messages(read_feed(estate, "copy_logs", run))
+        parse_messages(feed.rows)
         .select("line_id", *CONTAINER_KEY, "logged_at", "outcome", "bytes")
         .dropDuplicates(["line_id"])
     )
@@ -72,7 +74,7 @@ def stream_copy_progress(
             sessions = _merge_spans(touched.unionByName(spans), gap_minutes)
             table.upsert(sessions, remove=touched.join(sessions, _SESSION_KEY, "left_anti"))
 
-    drain(lines, run, "copy_sessions", store)
+    feed.drain("copy_sessions", lines, store)
     return keyed_table(run, "copy_sessions", _SESSION_KEY).read()
 
 

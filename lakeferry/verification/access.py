@@ -7,6 +7,7 @@ from lakeferry.functions.hashing import fingerprint
 from lakeferry.functions.totals import count_where
 from lakeferry.operators.compare import pair_sides
 from lakeferry.operators.graph import reachable
+from lakeferry.operators.joins import lookup
 from lakeferry.operators.lineage import materialize, materialize_and_measure
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.principals import lower_principals, memberships
@@ -36,7 +37,8 @@ def effective_access_drift(spark: SparkSession, input_dir: str, broad_grants: in
     users = lower_principals(identities.where("side = 'source' AND kind != 'group'")).select(*_USER).distinct()
     grants = estate.table("access_grants").selectExpr("workspace_id", "side", "lower(principal) AS holder", *_RIGHT)
     breadth = grants.groupBy(*_HOLDER).agg((F.count("*") > broad_grants).alias("broad"))
-    holders, any_broad = materialize_and_measure(_holders(users, identities).join(breadth, _HOLDER), "bool_or(broad)")
+    holders = lookup(_holders(users, identities), breadth, _HOLDER)
+    holders, any_broad = materialize_and_measure(holders, "bool_or(broad)")
 
     own = pair_sides(holders.where("NOT broad").join(grants, _HOLDER), [*_USER, *_RIGHT])
     if any_broad:
@@ -54,8 +56,8 @@ def _holders(users: DataFrame, identities: DataFrame) -> DataFrame:
     upwards = direct.selectExpr(*scope, "member AS node", "group_name AS target")
     through_groups = (
         direct.selectExpr(*scope, "member AS principal", "group_name AS origin")
-        .join(users, _USER, "left_semi")
-        .join(reachable(groups, upwards.join(groups, [*scope, "node"]), scope), [*scope, "origin"])
+        .transform(lookup, users, _USER, "left_semi")
+        .join(reachable(groups, lookup(upwards, groups, [*scope, "node"]), scope), [*scope, "origin"])
         .selectExpr(*_USER, "node AS holder", "side")
     )
     themselves = users.selectExpr(*_USER, "principal AS holder", "explode(array('source', 'destination')) AS side")
@@ -78,7 +80,7 @@ def _counts_with_profiles(own: DataFrame, broad: DataFrame, grants: DataFrame) -
         .groupBy(*_USER)
         .agg(*((_tally(name, *after) - _tally(name, *before)).alias(name) for name in _TALLIES))
     )
-    base = profiles.join(_counts(shared, _PROFILE), _PROFILE).drop("profile")
+    base = lookup(profiles, _counts(shared, _PROFILE), _PROFILE).drop("profile")
     return base.unionByName(corrections).groupBy(*_USER).agg(*(F.sum(name).alias(name) for name in _TALLIES))
 
 

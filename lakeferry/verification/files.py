@@ -9,6 +9,7 @@ from lakeferry.functions.text import distinct_names
 from lakeferry.functions.totals import count_where
 from lakeferry.operators.compare import by_presence, pair_sides
 from lakeferry.operators.graph import reachable
+from lakeferry.operators.joins import lookup
 from lakeferry.operators.lineage import materialize
 from lakeferry.sources.definitions import readable_jobs
 from lakeferry.sources.estate import Estate
@@ -51,6 +52,7 @@ def check_init_scripts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Verify that the start-up scripts named in the source's cluster configs arrived unchanged."""
     estate = Estate(spark, input_dir)
     entries = read("document", "$.init_scripts", [{store: {"destination": TEXT} for store in SCRIPT_STORES}])
+    digests = file_pairs(estate.table("workspace_files")).select(*_FILE, "source_digest", "destination_digest")
     scripts = {store: F.col(f"entry.{store}.destination") for store in SCRIPT_STORES}
     status = (
         F.when(F.col("store").isin(*SHARED_STORES), "shared")
@@ -66,7 +68,7 @@ def check_init_scripts(spark: SparkSession, input_dir: str) -> DataFrame:
         .withColumn("script", F.coalesce(*scripts.values()))
         .where("script IS NOT NULL")
         .withColumn("file_path", F.regexp_replace("script", r"\Adbfs:", "/dbfs"))
-        .join(file_pairs(estate.table("workspace_files")), _FILE, "left")
+        .transform(lookup, digests, _FILE, "left")
         .select("workspace_id", "cluster_id", "position", "store", "script", status.alias("status"))
     )
 
@@ -90,7 +92,7 @@ def job_notebook_closure(spark: SparkSession, input_dir: str) -> DataFrame:
         .withColumn("target", F.trim("target"))
         .where("target != ''")
     )
-    closure = reachable(starts.where("node IS NOT NULL"), includes).join(pair_sides(notebooks, node), node, "left")
+    closure = lookup(reachable(starts.where("node IS NOT NULL"), includes), pair_sides(notebooks, node), node, "left")
     return (
         starts.withColumnRenamed("node", "origin")
         .join(closure, ["workspace_id", "origin"], "left")

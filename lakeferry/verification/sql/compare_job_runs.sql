@@ -7,7 +7,8 @@ WITH runs AS (
     WHERE event_time IS NOT NULL AND run_state IN ('STARTED', 'SUCCESS', 'FAILED', 'TIMEDOUT', 'CANCELED')
     GROUP BY ALL
 ), figures AS (
-    SELECT workspace_id, side, job_id, count(*) AS runs, count(*) FILTER (outcome IN ('FAILED', 'TIMEDOUT')) AS failures,
+    SELECT workspace_id, side, job_id, count(*) AS runs,
+           count(*) FILTER (outcome IN ('FAILED', 'TIMEDOUT')) AS failures,
            median((epoch_us(ended_at) - epoch_us(started_at)) / 1e6) FILTER (outcome = 'SUCCESS') AS middle
     FROM runs WHERE started_at IS NOT NULL AND ended_at IS NOT NULL GROUP BY ALL
 )

@@ -7,7 +7,7 @@ from lakeferry.functions.paths import without_trailing_slashes
 from lakeferry.functions.text import is_given
 from lakeferry.functions.totals import count_where, total
 from lakeferry.inventory.storage import folder_totals
-from lakeferry.operators.joins import join_per_workspace
+from lakeferry.operators.joins import join_per_workspace, lookup
 from lakeferry.operators.numbering import number_rows
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.objects import CONTAINER_KEY, OBJECT_KEY, object_pairs
@@ -65,7 +65,7 @@ def table_data_coverage(spark: SparkSession, input_dir: str, host_suffix: str =
         join_per_workspace(tables, hosts, spread_by="full_name")
         .where("startswith(rest, host)")
         .withColumn("folder", F.expr("substring(rest, length(host) + 1) || '/'"))
-        .join(folder_totals(estate.table("storage_objects")), [*CONTAINER_KEY, "folder"], "left")
+        .transform(lookup, folder_totals(estate.table("storage_objects")), [*CONTAINER_KEY, "folder"], "left")
         .fillna(0)
         .selectExpr(
             "workspace_id",

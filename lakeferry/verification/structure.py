@@ -1,4 +1,4 @@
-"""Are the recreated jobs, networks and tables built like their originals?"""
+"""Are the recreated jobs, networks, accounts and tables built like their originals?"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from lakeferry.functions.documents import RAW, canonical_text, edit, read
 from lakeferry.functions.text import findings
 from lakeferry.operators.compare import SIDES, by_presence, differs, pair_sides, stack_sides
+from lakeferry.plans.accounts import renamed_lakes
 from lakeferry.sources.definitions import TASK_CLEANING, job_definitions
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.id_mapping import current_ids_of
-from lakeferry.sources.resources import requested_networks
+from lakeferry.sources.resources import LAKE_SETTINGS, container_names, requested_networks, storage_accounts
 
 # The settings in which a recreated job must equal its original.
 COMPARED_JOB_FIELDS = ("job_clusters", "name", "schedule", "tasks")
@@ -70,6 +71,33 @@ def reconcile_network(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def reconcile_storage_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Verify that each source lake has its renamed account at the destination, with the settings it inherits.
+
+    Containers differ only if the new account lacks one; extras are allowed.
+    """
+    estate = Estate(spark, input_dir)
+    copies = storage_accounts(estate.destination("cloud_resources")).select(
+        "workspace_id", F.col("account").alias("new_name"), F.struct("is_lake", *LAKE_SETTINGS).alias("copy")
+    )
+    checks = {name: ~F.col(name).eqNullSafe(F.col("copy")[name]) for name in LAKE_SETTINGS}
+    checks["containers"] = F.size(F.array_except(container_names("containers"), container_names("copy.containers"))) > 0
+    checks["namespace"] = F.expr("copy.is_lake IS NOT TRUE")
+    return (
+        renamed_lakes(estate, *LAKE_SETTINGS)
+        .join(copies, ["workspace_id", "new_name"], "left")
+        .withColumn("differences", F.nvl2("copy", findings(checks), F.array()))
+        .selectExpr(
+            "workspace_id",
+            "account",
+            "new_name AS new_account",
+            """CASE WHEN copy IS NULL THEN 'missing' WHEN size(differences) > 0 THEN 'different'
+                    ELSE 'same' END AS status""",
+            "differences",
+        )
+    )
+
+
 def reconcile_table_schemas(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the columns in which recreated tables differ from their originals, ignoring case.
 

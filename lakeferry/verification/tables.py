@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeferry.functions.columns import quoted
 from lakeferry.functions.hashing import fingerprint, hash_total, row_hash
-from lakeferry.functions.text import quoted
 from lakeferry.functions.totals import count_where, total
 from lakeferry.operators.compare import SIDES, stack_sides
 from lakeferry.operators.lineage import materialize

@@ -27,6 +27,22 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Makes Spark plan small inputs as it would large ones: nothing is broadcast or coalesced, and skew counts."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def run(spark: SparkSession, tmp_path: Path) -> Run:
     return Run.start(spark, str(tmp_path / "export"), str(tmp_path / "destination"))

@@ -19,7 +19,7 @@ GROUPS = ["staff", "Staff", "admins", "ops", "all", "loop"]
 CONTAINERS = ["raw", "Raw", " raw ", "gold", "a/b", "a", ""]
 OBJECT_PATHS = ["x", "a/x", "a/b/x", "a/b/y", "a//z", "/lead", "a/", "ab/x", "b/c", "é/1", "é/1", "😀", "￮", ""]
 NOTEBOOKS = ["/n/a", "/n/b", "/n/c d", "/n/é", "/n/v1.2/e", "/n/gone"]
-OTHER_FILES = ["/dbfs/init.sh", "/init.sh", "/.keep", "/_x", "/n/a.py.bak", "/n/dot.", "/n/b.py\n", "/n", "/../up", "//"]
+OTHER_FILES = ["/dbfs/init.sh", "/init.sh", "/.keep", "/_x", "/a.py.bak", "/dot.", "/b.py\n", "/n", "/../up", "//"]
 TABLES = ["c", "c.s", *(f"c.s.t{number}" for number in range(9)), "c.s.T1", "loc_a", "loc_b"]
 MOUNTS = ["/mnt/raw", "/mnt/raw/a", "/mnt/ra", "/mnt/gold/", "/mnt"]
 URLS = [
@@ -36,6 +36,7 @@ URLS = [
     None,
 ]
 SUBNETS = ["host", "workers", "links", "Host", ""]
+LONG_NAME = "Ö-\N{KELVIN SIGN}-Very-Long-Name-Of-25-Letters"
 # Spans the hour that daylight saving skips in North America.
 EPOCH = datetime(2025, 3, 8, 23)
 
@@ -104,13 +105,14 @@ class OddEstate:
 
     def request(self, workspace: int) -> dict[str, Any]:
         required = {f"{side}_{name}": "x" for side in ("src", "dst") for name in ("subscription", "group", "profile")}
-        required |= {"src_workspace": "ws", "dst_workspace": self.pick("ws", "ws", "Ö-K-Very-Long-Name-Of-25-Letters")}
+        required |= {"src_workspace": "ws", "dst_workspace": self.pick("ws", "ws", LONG_NAME)}
+        overrides = ("dst_vnet", "dst_location", "dst_cidr", "dst_storage_name")
         flags = {name: self.pick(False, False, False, None, True) for name in ("skip_infra", "skip_data", "dry_run")}
         values = {scope: {key: self.pick("made-up", " ", "") for key in self.some(KEYS)} for scope in self.some(SCOPES)}
         return {
             "workspace_id": workspace,
             **{name: self.pick(None, "", " ") if self.chance(0.04) else value for name, value in required.items()},
-            **{name: self.pick(None, "", "own") for name in ("dst_vnet", "dst_location", "dst_cidr", "dst_storage_name")},
+            **{name: self.pick(None, "", "own") for name in overrides},
             **flags,
             "src_account": self.pick("old", "old", "old", "old", "o.d", "", None),
             "dst_account": self.pick("new", "new", "new", "$1\\", "old", None),
@@ -130,7 +132,8 @@ class OddEstate:
             }
 
         def connection() -> dict:
-            return {"privateLinkServiceId": self.pick("/id/ws", "/id/ws", "/id/x"), "groupIds": self.some(["", "a", "b"])}
+            service = self.pick("/id/ws", "/id/ws", "/id/x")
+            return {"privateLinkServiceId": service, "groupIds": self.some(["", "a", "b"])}
 
         def record(name: str) -> dict:
             return {
@@ -171,7 +174,8 @@ class OddEstate:
     def listings(self) -> list[dict[str, Any]]:
         def page(kind: str, field: str, names: list, scope: str | None = None) -> dict:
             items = [self.pick({field: name}, {field: name}, str(name)) for name in self.some(names)]
-            return {"kind": kind, "scope_name": scope, "body": self.body(self.pick(items, {kind: items}, {kind: items}, {}))}
+            answer = self.pick(items, {kind: items}, {kind: items}, {})
+            return {"kind": kind, "scope_name": scope, "body": self.body(answer)}
 
         return [
             *(page("scopes", "name", SCOPES) for _ in self.times(3)),
@@ -212,7 +216,8 @@ class OddEstate:
         def asset(kind: str) -> dict:
             stores = self.some(["volumes", "abfss", "dbfs", "workspace"], 0.4)
             fields = {
-                **dict.fromkeys(["id", "state", "created_time", "creator_user_name", "warehouse_id", f"{kind}_id"], "x"),
+                **dict.fromkeys(["id", "state", "created_time", "creator_user_name", "warehouse_id"], "x"),
+                f"{kind}_id": "x",
                 "name": "a name",
                 "cluster_name": "a cluster",
                 "policy_id": self.pick("7", "70", "123", ""),
@@ -275,9 +280,11 @@ class OddEstate:
 
     def log_lines(self) -> list[dict[str, Any]]:
         def message() -> str | None:
-            size, path = self.pick(0, "007", 2**20, self.random.randrange(2**33)), self.pick(*OBJECT_PATHS[:5], "", "a\nb ")
-            transfer = f"{self.pick('COPIED', 'COPIED', 'FAILED')} bytes={size} ms={self.random.randrange(999)} path={path}"
-            broken = (f" {transfer}", transfer.lower(), transfer[:18], f"x\n{transfer}", f"COPIED bytes={10**15} ms=1 path=x")
+            size = self.pick(0, "007", 2**20, self.random.randrange(2**33))
+            path, outcome = self.pick(*OBJECT_PATHS[:5], "", "a\nb "), self.pick("COPIED", "COPIED", "FAILED")
+            transfer = f"{outcome} bytes={size} ms={self.random.randrange(999)} path={path}"
+            too_large = f"COPIED bytes={10**15} ms=1 path=x"
+            broken = (f" {transfer}", transfer.lower(), transfer[:18], f"x\n{transfer}", too_large)
             control = ("START auth=sas", "START auth=aad", "END exit=0", "END exit=1", "END exit=0 ", "", None)
             return transfer if self.chance(0.7) else self.pick(*broken, *control)
 
@@ -297,7 +304,9 @@ class OddEstate:
 
         kinds = [(self.pick("user", "service"), name) for name in self.some(PEOPLE)]
         kinds += [("group", name) for name in self.some(GROUPS, 0.8)]
-        return [{"kind": kind, "principal": name, "active": self.chance(0.5), "members": members()} for kind, name in kinds]
+        return [
+            {"kind": kind, "principal": name, "active": self.chance(0.5), "members": members()} for kind, name in kinds
+        ]
 
     def catalog(self) -> list[dict[str, Any]]:
         def column() -> dict | None:
@@ -335,7 +344,7 @@ class OddEstate:
         ]
 
     def events(self) -> list[dict[str, Any]]:
-        states = ("STARTED", "STARTED", "STARTED", "SUCCESS", "SUCCESS", "FAILED", "TIMEDOUT", "CANCELED", "UNKNOWN", None)
+        states = 3 * ("STARTED",) + 2 * ("SUCCESS",) + ("FAILED", "TIMEDOUT", "CANCELED", "UNKNOWN", None)
         return [
             {
                 "job_id": self.pick("7", "7", "70", "123", "", None),

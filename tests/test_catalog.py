@@ -46,7 +46,8 @@ def test_registering_and_dropping_leave_the_files_alone(spark, tmp_path, run):
 def test_a_replayed_database_stands_on_its_own(spark, run):
     source, destination = create_database(run, database_name(run, "source")), database_name(run, "destination")
     spark.sql(f"CREATE TABLE {source}.t (k INT, `a b` STRING, day DATE) USING parquet PARTITIONED BY (day)")
-    spark.sql(f"INSERT INTO {source}.t VALUES (1, 'x', DATE '2025-03-01'), (1, 'x', DATE '2025-03-01'), (2, NULL, NULL)")
+    repeated = "(1, 'x', DATE '2025-03-01')"
+    spark.sql(f"INSERT INTO {source}.t VALUES {repeated}, {repeated}, (2, NULL, NULL)")
     spark.sql(f"CREATE VIEW {source}.z_inner AS SELECT k, '{source}.t' AS origin FROM `{source}`.t")
     spark.sql(f"CREATE VIEW {source}.a_outer AS SELECT origin, sum(k) AS total FROM {source}.z_inner GROUP BY origin")
     rows = rows_of(spark.table(f"{source}.t"))

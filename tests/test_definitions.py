@@ -35,8 +35,11 @@ def without(value, *keys):
 
 
 def documents(folder, side, kind=None):
-    rows = (row for row in read_input(folder, "asset_definitions") if row["side"] == side)
-    return {(r["workspace_id"], r["kind"], r["asset_id"]): json_object(r["body"]) for r in rows if kind in (None, r["kind"])}
+    return {
+        (row["workspace_id"], row["kind"], row["asset_id"]): json_object(row["body"])
+        for row in read_input(folder, "asset_definitions")
+        if row["side"] == side and kind in (None, row["kind"])
+    }
 
 
 def new_ids(folder):

@@ -36,7 +36,9 @@ DESTINATION_TABLES = ("files", "secret_scopes", "secrets", "jobs", "objects")
 @pytest.fixture
 def folder(estate):
     requests = [complete_request(workspace_id=w, sync_storage=True, **changes) for w, changes in REQUESTS.items()]
-    tables = {name: [row | {"workspace_id": w} for w in REQUESTS for row in rows] for name, rows in EVERY_WORKSPACE.items()}
+    tables = {
+        name: [row | {"workspace_id": w} for w in REQUESTS for row in rows] for name, rows in EVERY_WORKSPACE.items()
+    }
     return estate(migration_requests=requests, **tables)
 
 
@@ -48,7 +50,8 @@ def test_a_stopped_move_resumes_and_touches_only_stages_that_are_done(spark, fol
     outputs = (run.export_dir, run.destination_dir)
     with stop_at("infra/config"):
         migrate_estate(spark, folder, *outputs)
-    assert rows_of(run.export("requests/rejected").read(), "workspace_id", "errors") == [(2, ["src_profile", "dst_group"])]
+    rejected = run.export("requests/rejected").read()
+    assert rows_of(rejected, "workspace_id", "errors") == [(2, ["src_profile", "dst_group"])]
     assert files_below(run.destination_dir) == {}
 
     with stop_at("destination/jobs", after=True):

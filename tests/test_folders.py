@@ -56,7 +56,8 @@ def test_a_sync_copies_new_and_newer_files_once(spark, tmp_path, run):
         "from the future": "copy_newer",
         "extra": "keep_extra",
     }
-    assert read_tree(tmp_path / "new") == {"same time": b"kept", "new": b"22", "from the future": b"4444", "extra": b"x"}
+    synced = read_tree(tmp_path / "new")
+    assert synced == {"same time": b"kept", "new": b"22", "from the future": b"4444", "extra": b"x"}
     assert sync_folders(spark, source, target, run).where("pending").isEmpty()
     totals = rows_of(run.export("folders/run_log").read(), "total_bytes", "planned_bytes", "copied_bytes")
     assert totals == [(7, 0, 0), (7, 6, 6)]

@@ -7,22 +7,14 @@ import pytest
 from lakeferry.operators import similarity
 from lakeferry.operators.bloom import build_filter, certainly_absent
 from lakeferry.operators.compare import pair_rows, pair_sides
-from lakeferry.operators.joins import join_per_workspace
+from lakeferry.operators.joins import join_per_workspace, lookup
 from lakeferry.operators.numbering import number_rows
 from lakeferry.operators.prefixes import replace_prefixes
 from lakeferry.session import SPARK_ERRORS, small_table
 from tests.support import assert_same_rows, in_order, rows_of
 
 
-@pytest.fixture
-def many_slices(spark):
-    """Keeps small test inputs from being coalesced into one partition."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
-def test_numbering_a_group_that_spans_slices(spark, many_slices):
+def test_numbering_a_group_that_spans_slices(spark, as_if_large):
     rows = sorted((0 if i % 3 else i % 7, i * 7919 % 1000) for i in range(1000))
     sizes, seen, expected = Counter(group for group, _ in rows), Counter(), []
     for group, value in rows:
@@ -32,7 +24,7 @@ def test_numbering_a_group_that_spans_slices(spark, many_slices):
     assert rows_of(number_rows(table, ["g"], ["value"])) == expected
 
 
-def test_running_totals_over_one_sequence(spark, many_slices):
+def test_running_totals_over_one_sequence(spark, as_if_large):
     weights = [i % 5 * 2**33 for i in range(500)]
     numbered = number_rows(small_table(spark, enumerate(weights), "id int, w bigint"), [], ["id"], weight="w")
     assert rows_of(numbered, "row_index", "weight_before") == list(enumerate(accumulate(weights[:-1], initial=0)))
@@ -49,6 +41,14 @@ def test_the_salted_join_equals_a_plain_one(spark, how, capsys):
     assert rows_of(salted) == rows_of(rows.join(settings, "workspace_id", how))
 
 
+def test_a_lookup_splits_its_hot_key(spark, as_if_large, capsys):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("id", "IF(id % 10 > 0, -1, id % 97) AS k")
+    joined = lookup(rows, rows.groupBy("k").count(), ["k"], "left")
+    assert Counter(row["count"] for row in joined.collect())[54_000] == 54_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_pairing_takes_the_newest_row_even_if_its_value_is_null(spark):
     listed = [("a", "source", 1, 5), ("a", "source", 2, None), (None, "source", 3, 6), (None, "destination", 4, 7)]
     rows = small_table(spark, listed, "k string, side string, entry int, v int")

@@ -38,14 +38,15 @@ def test_a_failing_container_does_not_stop_the_others(spark, estate, run, tmp_pa
     (tmp_path / "old/1/good/a/x").write_text("abc")
     transfer = folder_transfer(open_folder(spark, f"{tmp_path}/old"), open_folder(spark, f"{tmp_path}/new"))
 
-    report = sync_storage(spark, folder, run, transfer)
-    assert rows_of(report, "container", "copied", "copied_bytes", "objects_after") == [("bad", 0, 0, 0), ("good", 1, 3, 1)]
+    report = rows_of(sync_storage(spark, folder, run, transfer), "container", "copied", "copied_bytes", "objects_after")
+    assert report == [("bad", 0, 0, 0), ("good", 1, 3, 1)]
     assert (tmp_path / "new/1/good/a/x").read_text() == "abc"
     assert rows_of(run.export("storage/run_log").read(), "successes", "errors") == [(1, 1)]
 
     (tmp_path / "old/1/bad").mkdir()
     (tmp_path / "old/1/bad/vanished").write_text("def")
-    assert rows_of(sync_storage(spark, folder, run.next(), transfer), "container", "copied") == [("bad", 1), ("good", 0)]
+    retried = sync_storage(spark, folder, run.next(), transfer)
+    assert rows_of(retried, "container", "copied") == [("bad", 1), ("good", 0)]
 
 
 def test_merging_by_checksum_again_gives_the_same_listing(spark, odd_dir, run):

@@ -69,7 +69,8 @@ def test_a_late_line_joins_two_sessions(spark, tmp_path, run):
 def test_an_alert_appears_at_the_threshold_and_is_then_updated(spark, tmp_path, run):
     def alerts_after(*minutes):
         failure = {"side": "destination", "run_state": "FAILED"}
-        deliver(tmp_path, "run_events", [failure | {"event_id": m, "event_time": after_noon(minutes=m)} for m in minutes])
+        failures = [failure | {"event_id": minute, "event_time": after_noon(minutes=minute)} for minute in minutes]
+        deliver(tmp_path, "run_events", failures)
         return rows_of(streaming.stream_failure_alerts(spark, str(tmp_path), run.next()), "failures", "crossed_at")
 
     assert alerts_after(2, 3, 4, 4) == []
