@@ -20,7 +20,8 @@ from lakeferry.sources.resources import (
 
 def export_storage_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the source's data lake accounts, numbered by name, with defaults filled in and rules counted."""
-    return numbered_lakes(Estate(spark, input_dir).source("cloud_resources"), *LAKE_SETTINGS).drop("lake_count")
+    resources = Estate(spark, input_dir).source("cloud_resources")
+    return numbered_lakes(resources, *LAKE_SETTINGS, "cors_rules", "ip_rules").drop("lake_count")
 
 
 def export_private_endpoints(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -60,6 +60,9 @@ def move_jobs(estate: Estate, run: Run) -> DataFrame:
         lambda: run.quarantine("jobs").replace(jobs.where("reason IS NOT NULL").select(*_OLD_JOB, "reason", "body")),
     )
     created = outcome.where("status = 'created'")
+    if created_before is not None:
+        # A stopped run may be restarted after a later one has created its jobs.
+        created = created.join(created_before, _OLD_JOB, "left_anti")
     destination.append(created.selectExpr(*_OLD_JOB, "new_id AS job_id", "job_name", "clean_json AS body"))
     _record_mapping(outcome, run)
     return outcome

@@ -27,7 +27,12 @@ _HOP_FLOOR = 1_000_000
 
 
 def reachable(seeds: DataFrame, edges: DataFrame, scope: Sequence[str] = WORKSPACE) -> DataFrame:
-    """Every `node` that each seed (`origin`) reaches, itself included, with the least `distance`.
+    """Every `node` that each seed `node`, as `origin`, reaches, itself included, with the least `distance`."""
+    return reachable_from(seeds.withColumn("origin", F.col("node")), edges, scope)
+
+
+def reachable_from(starts: DataFrame, edges: DataFrame, scope: Sequence[str] = WORKSPACE) -> DataFrame:
+    """Like `reachable`, where each `origin` is any name and may have several start `node`s.
 
     A breadth-first search whose stride doubles: once all distances below d are known, hops of s edges
     from the last s of them give all distances below d + s.
@@ -35,7 +40,7 @@ def reachable(seeds: DataFrame, edges: DataFrame, scope: Sequence[str] = WORKSPA
     spark, pair = edges.sparkSession, [*scope, "origin", "node"]
     reached, (hops, edge_count) = concurrently(
         spark,
-        partial(materialize, seeds.selectExpr(*scope, "node AS origin", "node", "0 AS distance").distinct()),
+        partial(materialize, starts.selectExpr(*pair, "0 AS distance").distinct()),
         partial(materialize_and_measure, edges.select(*scope, "node", "target").distinct(), "count(*)"),
     )
     hop_budget = max(_HOP_GROWTH * edge_count, _HOP_FLOOR)

@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.documents import FLAG, LENGTH, TEXT, with_document
+from lakeferry.functions.hashing import fingerprint
 from lakeferry.functions.paths import mount_path
 from lakeferry.functions.text import decode_unicode_escapes
 from lakeferry.functions.totals import count_where
-from lakeferry.operators.graph import reachable
+from lakeferry.operators.graph import reachable_from
+from lakeferry.operators.joins import lookup
+from lakeferry.operators.lineage import materialize
 from lakeferry.sources.definitions import REMOVED_DEPENDENCY_FIELDS, REMOVED_TASK_FIELDS, job_tasks, readable_jobs
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.requests import SECRET_KEY, secret_values
@@ -81,22 +84,44 @@ def audit_unrecreated_settings(spark: SparkSession, input_dir: str) -> DataFrame
 def broken_mount_impact(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find every table, view and function that stops working when mount points are not carried over.
 
-    Roots are objects stored under a mount; the breakage is followed from them to all their readers.
+    Roots are objects stored under a mount; the breakage is followed from them to all their readers. Roots
+    with the same direct readers are followed as one, so a view over a million tables does not pair each
+    of them with everything built on that view.
     """
     objects = Estate(spark, input_dir).source("catalog_objects")
-    roots = objects.where(mount_path("storage_url").isNotNull()).selectExpr("workspace_id", "full_name AS node")
-    read_by = objects.selectExpr("workspace_id", "explode(depends_on) AS node", "full_name AS target")
+    node = ["workspace_id", "node"]
+    read_by = objects.selectExpr(
+        "workspace_id", "explode(array_distinct(array_compact(depends_on))) AS node", "full_name AS target"
+    )
+    mounted = objects.where(mount_path("storage_url").isNotNull()).selectExpr("workspace_id", "full_name AS node")
+    roots = materialize(_with_equivalents(mounted, read_by))
+    first_readers = roots.where("node = root").join(read_by, node).selectExpr("workspace_id", "root", "target")
+    downstream = (
+        reachable_from(first_readers.toDF("workspace_id", "origin", "node"), read_by)
+        .join(roots.selectExpr("workspace_id", "node AS origin", "alike"), ["workspace_id", "origin"])
+        .selectExpr(*node, "origin AS root", "alike", "struct(distance + 1 AS distance, origin AS name) AS nearest")
+    )
     return (
-        reachable(roots, read_by.where("node IS NOT NULL"))
+        downstream.union(roots.selectExpr(*node, "root", "1", "struct(0 AS distance, node AS name)"))
+        .groupBy(*node, "root")
+        .agg(F.max("alike").alias("alike"), F.min("nearest").alias("nearest"))
         .groupBy("workspace_id", F.col("node").alias("full_name"))
-        .agg(F.count("*").alias("roots"), F.min(F.struct("distance", "origin")).alias("nearest"))
+        .agg(F.sum("alike").alias("roots"), F.min("nearest").alias("nearest"))
         .join(objects, ["workspace_id", "full_name"])
         .selectExpr(
-            "workspace_id", "full_name", "object_type", "roots", "nearest.distance", "nearest.origin AS nearest_root"
+            "workspace_id", "full_name", "object_type", "roots", "nearest.distance", "nearest.name AS nearest_root"
         )
     )
 
 
+def _with_equivalents(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each node, how many of the nodes are `alike` in having the same targets, and the first as `root`."""
+    node, sort = ["workspace_id", "node"], ["workspace_id", "targets"]
+    targets = fingerprint(edges.select("target").schema).alias("targets")
+    signed = nodes.join(edges.groupBy(*node).agg(targets), node, "left").fillna({"targets": ""})
+    return lookup(signed, signed.groupBy(*sort).agg(F.min("node").alias("root"), F.count("*").alias("alike")), sort)
+
+
 def placeholder_secret_impact(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the secrets that files and definitions use but the value file lacks, so they are fixed first."""
     estate = Estate(spark, input_dir)

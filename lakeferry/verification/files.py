@@ -8,7 +8,7 @@ from lakeferry.functions.paths import is_notebook, notebook_name
 from lakeferry.functions.text import distinct_names
 from lakeferry.functions.totals import count_where
 from lakeferry.operators.compare import by_presence, pair_sides
-from lakeferry.operators.graph import reachable
+from lakeferry.operators.graph import reachable_from
 from lakeferry.operators.joins import lookup
 from lakeferry.operators.lineage import materialize
 from lakeferry.sources.definitions import readable_jobs
@@ -76,14 +76,16 @@ def check_init_scripts(spark: SparkSession, input_dir: str) -> DataFrame:
 def job_notebook_closure(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check that every notebook a source job runs, directly or through includes, is at the destination.
 
-    Includes are followed once per notebook, however many jobs start from it.
+    Includes are followed once for all the jobs that start from the same notebooks.
     """
     estate = Estate(spark, input_dir)
-    job, node = ["workspace_id", "job_id"], ["workspace_id", "node"]
+    origin, node = ["workspace_id", "origin"], ["workspace_id", "node"]
     tasks = read("settings", "$.tasks", [{"notebook_task": {"notebook_path": TEXT}}])
-    started = F.explode_outer(distinct_names(tasks["notebook_task"]["notebook_path"])).alias("node")
-    starts = materialize(readable_jobs(estate.source("asset_definitions")).select(*job, started))
-
+    jobs = materialize(
+        readable_jobs(estate.source("asset_definitions"))
+        .withColumn("started", F.sort_array(distinct_names(tasks["notebook_task"]["notebook_path"])))
+        .select("workspace_id", "job_id", "started", F.unhex(F.sha2(F.to_json("started"), 224)).alias("origin"))
+    )
     notebooks = estate.table("workspace_files").where(is_notebook("file_path"))
     notebooks = notebooks.withColumn("node", notebook_name("file_path"))
     includes = (
@@ -92,16 +94,15 @@ def job_notebook_closure(spark: SparkSession, input_dir: str) -> DataFrame:
         .withColumn("target", F.trim("target"))
         .where("target != ''")
     )
-    closure = lookup(reachable(starts.where("node IS NOT NULL"), includes), pair_sides(notebooks, node), node, "left")
-    return (
-        starts.withColumnRenamed("node", "origin")
-        .join(closure, ["workspace_id", "origin"], "left")
-        .select(*job, "node", "in_source", "in_destination")
-        .distinct()
-        .groupBy(*job)
+    closures = (
+        reachable_from(jobs.withColumn("node", F.explode("started")), includes)
+        .transform(lookup, pair_sides(notebooks, node), node, "left")
+        .groupBy(*origin)
         .agg(
-            F.count("node").alias("needed"),
-            count_where("node IS NOT NULL AND in_source IS NOT TRUE").alias("broken"),
+            F.count("*").alias("needed"),
+            count_where("in_source IS NOT TRUE").alias("broken"),
             F.expr("sort_array(collect_list(IF(in_source AND NOT in_destination, node, NULL))) AS missing"),
         )
     )
+    checked = lookup(jobs, closures, origin, "left").fillna(0)
+    return checked.selectExpr("workspace_id", "job_id", "needed", "broken", "coalesce(missing, array()) AS missing")

@@ -135,6 +135,15 @@ def test_no_job_is_created_twice_after_a_stop(spark, estate, run, stop_at, same_
     ]
 
 
+def test_restarting_an_overtaken_run_creates_nothing(spark, estate, run, stop_at):
+    folder = estate(api_listings=[{"kind": "jobs", "body": [{"job_id": 1}]}], asset_definitions=[job("1", {})])
+    with stop_at("destination/jobs"):
+        migrate_jobs(spark, folder, run)
+    migrate_jobs(spark, folder, run.next())
+    migrate_jobs(spark, folder, run)
+    assert run.destination("jobs").read().count() == run.export("jobs/id_mapping").read().count() == 1
+
+
 def test_a_later_run_numbers_new_jobs_after_those_it_created(spark, estate, run):
     def migrate(*ids):
         listing = {"kind": "jobs", "body": [{"job_id": number} for number in ids]}
