@@ -49,9 +49,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     job, options = jobs[arguments.job], dict(arguments.set)
-    parameters = inspect.signature(job).parameters
-    if unknown := options.keys() - parameters.keys():
-        parser.error(f"{arguments.job} has no parameter {', '.join(sorted(unknown))}")
+    signature = inspect.signature(job)
+    parameters = signature.parameters
+    try:
+        signature.bind(None, arguments.input, **options)
+    except TypeError as error:
+        parser.error(f"{arguments.job}: {error}")
     if {"run", "run_id"} & parameters.keys() and not (arguments.export and arguments.destination):
         parser.error(f"{arguments.job} writes tables and needs --export and --destination")
 

@@ -9,12 +9,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.filesystem import Location
 from lakeferry.functions.columns import quoted
 from lakeferry.operators.compare import union_all
 from lakeferry.run import Run
 from lakeferry.session import concurrently, small_table
 from lakeferry.sources.estate import table_path
-from lakeferry.sources.filesystem import Location
 
 SHARED_TABLES = ("customer", "orders", "lineitem", "events", "embeddings")
 

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.filesystem import Location
 from lakeferry.functions.hashing import fingerprint
 from lakeferry.functions.paths import is_notebook
 from lakeferry.functions.text import is_given
@@ -24,7 +25,6 @@ from lakeferry.plans.requests import validate_requests
 from lakeferry.run import Run
 from lakeferry.session import concurrently
 from lakeferry.sources.estate import Estate
-from lakeferry.sources.filesystem import Location
 from lakeferry.sources.listings import listing_items
 from lakeferry.sources.objects import GB, latest_objects
 from lakeferry.sources.requests import REQUIRED_PARAMETERS, has_accounts

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.filesystem import Location
 from lakeferry.functions.totals import count_where, total
 from lakeferry.operators.compare import by_presence, pair_sides, sync_action
 from lakeferry.operators.lineage import materialize
 from lakeferry.run import Run
 from lakeferry.session import concurrently
-from lakeferry.sources.filesystem import Location
 from lakeferry.sources.folders import list_files, open_folder, transfer_files
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.filesystem import Location
 from lakeferry.operators.lineage import materialize
-from lakeferry.sources.filesystem import Location
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 SALTS = 64

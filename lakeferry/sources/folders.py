@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from lakeferry.filesystem import Location
 from lakeferry.operators.compare import union_all
 from lakeferry.operators.lineage import materialize_and_measure
 from lakeferry.session import ship_with_tasks, small_table
-from lakeferry.sources.filesystem import Location
 
 ship_with_tasks(__name__)
 

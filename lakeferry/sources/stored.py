@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeferry.sources.filesystem import Location
+from lakeferry.filesystem import Location
 
 _FOLDER_NAME = re.compile(r"v(\d+)-(snapshot|delta)-(.+)")
 _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"

@@ -10,11 +10,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from lakeferry.filesystem import Location
 from lakeferry.operators.lineage import materialize
 from lakeferry.run import Run
 from lakeferry.session import shuffle_partitions, using_shuffle_partitions
 from lakeferry.sources.estate import INPUT_TABLES, Estate, table_path
-from lakeferry.sources.filesystem import Location
 from lakeferry.sources.stored import KeyedTable
 
 # A backlog is worked off in at least this many batches, so that a stop loses only part of the work.

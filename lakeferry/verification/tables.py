@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeferry.filesystem import Location
 from lakeferry.functions.columns import quoted
 from lakeferry.functions.hashing import fingerprint, hash_total, row_hash
 from lakeferry.functions.totals import count_where, total
@@ -16,7 +17,6 @@ from lakeferry.operators.lineage import materialize
 from lakeferry.run import Run
 from lakeferry.session import SPARK_ERRORS, concurrently, error_summary, small_table
 from lakeferry.sources.estate import table_path
-from lakeferry.sources.filesystem import Location
 
 _PREFLIGHT_SCHEMA = """table_name string, status string, bad_columns array<string>, row_count bigint,
     repeated_keys bigint, rows_with_nulls bigint"""

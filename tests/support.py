@@ -97,12 +97,12 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_is_close, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def assert_matches_sql(table: DataFrame, folder: str, statement: str) -> None:
     columns, rows = query_duckdb(folder, statement)
-    assert table.columns == columns
+    assert table.columns == columns, f"{table.columns} != {columns}"
     assert_same_rows(rows_of(table), rows)
 
 

@@ -1,9 +1,12 @@
 """Every job that has a SQL statement returns that statement's rows, on ordinary, odd and empty input."""
 
+from functools import partial
+
 import pytest
 
 from lakeferry.__main__ import available_jobs
 from lakeferry.expected import expected_sql
+from lakeferry.session import concurrently
 from tests.support import assert_matches_sql
 
 JOBS = available_jobs()
@@ -11,8 +14,11 @@ STATEMENTS = expected_sql()
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS.keys() - {"smoke_test"}))
-def test_estate_job_matches_its_statement(spark, input_dir, name):
-    assert_matches_sql(JOBS[name](spark, input_dir), input_dir, STATEMENTS[name])
+def test_estate_job_matches_its_statement(spark, sample_dir, odd_dir, empty_dir, name):
+    def check(folder):
+        assert_matches_sql(JOBS[name](spark, folder), folder, STATEMENTS[name])
+
+    concurrently(spark, *(partial(check, folder) for folder in (sample_dir, odd_dir, empty_dir)))
 
 
 def test_smoke_test_matches_its_statement(spark, sample_dir):
