@@ -35,7 +35,11 @@ DROP = None
 Edit = Callable[[Column], Column] | list["Edit"] | dict[str, "Edit | None"]
 
 _END_MARK = "end of document"
-_STRING_OR_NUMBER_OR_REST = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E-]*|[^"\d-]+'
+_NUMBER_MARK = "lakeferry:verbatim-number"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_EXACT_INTEGER = r"(?:0|-?[1-9]\d{0,37}+)(?![.\deE])"
+_NEITHER_STRING_NOR_NUMBER = r'[^"\d-]++'
 
 
 def parse(text: str) -> Column:
@@ -51,9 +55,23 @@ def parse(text: str) -> Column:
     )
 
 
-def with_document(rows: DataFrame, text: str = "body") -> DataFrame:
-    """Add `document`, the parsed text, and `readable`, which says whether it is a JSON object."""
-    return with_once(rows, "document", parse(text)).withColumn("readable", is_object("document"))
+def with_document(rows: DataFrame, editable: bool = False) -> DataFrame:
+    """Add `document`, the parsed `body`, and `readable`, which says whether it is a JSON object.
+
+    VARIANT would turn `1.0` into `1` and round very long numbers. In an `editable` document such numbers
+    are therefore wrapped as text, which `to_text` unwraps again.
+    """
+    text = F.col("body")
+    if editable:
+        up_to_number = rf"\G((?:{_STRING}|{_EXACT_INTEGER}|{_NEITHER_STRING_NOR_NUMBER})*+)({_NUMBER})"
+        text = F.regexp_replace(text, up_to_number, f'$1["{_NUMBER_MARK}","$2"]')
+    parsed = with_once(rows.withColumn("document", text), "document", parse("document"))
+    return parsed.withColumn("readable", is_object("document"))
+
+
+def to_text(value: Column | str) -> Column:
+    """The JSON text of a part of an `editable` document, with every number spelled as it was."""
+    return F.regexp_replace(F.to_json(value), rf'\["{_NUMBER_MARK}","([^"]*)"\]', "$1")
 
 
 def read(document: str, path: str, shape: Shape) -> Column:
@@ -148,7 +166,7 @@ def canonical_text(value: Column) -> Column:
         return F.coalesce(F.when(token.rlike(r"^-?\d+\.(0|\d+E-?\d+)$"), F.to_json(F.coalesce(*exact))), token)
 
     def normalise(text: Column) -> Column:
-        tokens = F.regexp_extract_all(text, F.lit(_STRING_OR_NUMBER_OR_REST), 0)
+        tokens = F.regexp_extract_all(text, F.lit(f"{_STRING}|{_NUMBER}|{_NEITHER_STRING_NOR_NUMBER}"), 0)
         has_double = text.rlike(r"\d(\.0|E-?\d+)([,\]}]|$)")
         return F.when(has_double, F.array_join(F.transform(tokens, spell_out), "")).otherwise(text)
 

@@ -7,7 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import with_once
-from lakeferry.functions.documents import TEXT, dropping, edit, members, read, sorted_keys, unwrap, with_document
+from lakeferry.functions.documents import (
+    TEXT,
+    dropping,
+    edit,
+    members,
+    read,
+    sorted_keys,
+    to_text,
+    unwrap,
+    with_document,
+)
 from lakeferry.operators.joins import lookup
 from lakeferry.operators.lineage import materialize
 from lakeferry.run import Run
@@ -42,7 +52,7 @@ def migrate_clusters(spark: SparkSession, input_dir: str, run: Run | None = None
     policies = current_ids_of(estate.table("mapping_lines"), "policy")
     policies = policies.withColumnsRenamed({"old_id": "old_policy_id", "new_id": "new_policy_id"})
     clusters = (
-        with_document(estate.source("asset_definitions").where("kind = 'cluster'"))
+        with_document(estate.source("asset_definitions").where("kind = 'cluster'"), editable=True)
         .withColumn("old_policy_id", read("document", "$.policy_id", TEXT))
         .transform(lookup, policies, ["workspace_id", "old_policy_id"], "left")
     )
@@ -59,7 +69,7 @@ def migrate_clusters(spark: SparkSession, input_dir: str, run: Run | None = None
         old_policy_id=F.col("old_policy_id"),
         new_policy_id=F.col("new_policy_id"),
         kept_keys=sorted_keys("clean"),
-        clean_json=F.to_json("clean"),
+        clean_json=to_text("clean"),
     ).drop("kind")
 
 
@@ -78,7 +88,7 @@ def migrate_other_assets(
         removed = F.when(applies, _removed_keys(rule)).otherwise(removed)
         if rule.envelope:
             settings = F.when(applies, unwrap("document", rule.envelope)).otherwise(settings)
-    assets = with_document(estate.source("asset_definitions").where("kind NOT IN ('job', 'cluster')"))
+    assets = with_document(estate.source("asset_definitions").where("kind NOT IN ('job', 'cluster')"), editable=True)
     ruled = with_once(assets, "settings", settings).withColumn("removed", removed)
     return _export_cleaned(
         ruled.withColumn("clean", F.map_filter(members("settings"), lambda key, _: ~F.array_contains("removed", key))),
@@ -88,7 +98,7 @@ def migrate_other_assets(
         asset_name=name_or_unknown("settings", "$.name"),
         kept_keys=F.array_sort(F.map_keys("clean")),
         removed_keys=F.array_intersect(sorted_keys("settings"), "removed"),
-        clean_json=F.to_json("clean"),
+        clean_json=to_text("clean"),
     )
 
 
@@ -107,7 +117,7 @@ def _export_cleaned(definitions: DataFrame, run: Run, name: str, /, **columns: C
             F.when(~readable, F.col("body")).alias("body"),
         ).fillna({"status": "failed"})
     )
-    cleaned = results.where("status != 'failed'").select(*key, F.parse_json("clean_json").alias("definition"))
+    cleaned = results.where("status != 'failed'").select(*key, "clean_json")
     concurrently(
         run.spark,
         lambda: run.export(name, file_format="json", partition_by=["kind"]).replace(cleaned),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.documents import TEXT, read, with_member
+from lakeferry.functions.documents import TEXT, read, to_text, with_member
 from lakeferry.functions.totals import count_where
 from lakeferry.migration.storage import listing_after
 from lakeferry.operators.joins import join_per_workspace
@@ -60,8 +60,8 @@ def cutover_schedules(spark: SparkSession, input_dir: str, run: Run | None = Non
     the destination's, to its table `scheduled_jobs`. A stop in between activates no job a second time.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
-    sources = job_schedules(estate.source("asset_definitions"))
-    destinations = job_schedules(estate.destination("asset_definitions"))
+    sources = job_schedules(estate.source("asset_definitions"), editable=True)
+    destinations = job_schedules(estate.destination("asset_definitions"), editable=True)
     handovers = materialize(_handovers(sources, destinations, current_ids_of(estate.table("mapping_lines"), "job")))
     run.export("cutover/source_jobs").replace(_rescheduled(sources, F.col("active"), F.col("schedule"), "PAUSED"))
 
@@ -109,7 +109,7 @@ def _handovers(sources: DataFrame, destinations: DataFrame, new_ids: DataFrame)
 def _rescheduled(jobs: DataFrame, changes: Column, schedule: Column, pause_status: str) -> DataFrame:
     """All definitions; those that meet `changes` get the schedule with that status, others keep their text."""
     new_schedule = with_member(schedule, "pause_status", F.lit(pause_status))
-    edited = F.to_json(edit_settings(lambda settings: with_member(settings, "schedule", new_schedule)))
+    edited = to_text(edit_settings(lambda settings: with_member(settings, "schedule", new_schedule)))
     return jobs.select("workspace_id", "job_id", F.when(changes, edited).otherwise(F.col("body")).alias("body"))
 
 

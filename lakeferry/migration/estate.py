@@ -18,7 +18,7 @@ from lakeferry.inventory.config import config_table, configured_lakes, write_con
 from lakeferry.migration.jobs import move_jobs
 from lakeferry.migration.notebooks import move_files
 from lakeferry.migration.secrets import move_secrets
-from lakeferry.migration.storage import move_objects
+from lakeferry.migration.storage import Transfer, move_objects
 from lakeferry.operators.compare import union_all
 from lakeferry.plans.infrastructure import write_infra_plan
 from lakeferry.plans.requests import validate_requests
@@ -66,13 +66,14 @@ def migrate_estate(
     export_dir: str | None = None,
     destination_dir: str | None = None,
     run_id: str | None = None,
+    transfer: Transfer | None = None,
 ) -> DataFrame:
     """Validate every request, export its config, plan its infrastructure and move its data.
 
     Returns each request's status in each stage, which follows from its parameters and flags; a request
     that is rejected or fails holds up no other. Called again with the same folders and requests, the run
     resumes after its finished stages; a new `run_id` makes a new pass. The export table `run/summary`
-    gets the totals and the elapsed time.
+    gets the totals and the elapsed time. `transfer` moves the bytes of objects, as in `move_objects`.
     """
     began = time.monotonic()
     estate = Estate(spark, input_dir)
@@ -85,7 +86,7 @@ def migrate_estate(
     )
 
     def execute(stage: Stage) -> DataFrame:
-        return _run_stage(stage, estate, plan.where(f"stage = '{stage.name}' AND status = 'done'"), run)
+        return _run_stage(stage, estate, plan.where(f"stage = '{stage.name}' AND status = 'done'"), run, transfer)
 
     finished = [execute(stage) for stage in INFRA_STAGES]
     finished += concurrently(spark, *(partial(execute, stage) for stage in DATA_STAGES))
@@ -104,21 +105,23 @@ def migrate_workspace_data(
     export_dir: str | None = None,
     destination_dir: str | None = None,
     run_id: str | None = None,
+    transfer: Transfer | None = None,
 ) -> DataFrame:
     """Move notebooks, secrets, jobs and, where asked, storage, and give each workspace's closing summary.
 
     For workspaces whose infrastructure is in place: a request needs only its two login profiles. Nothing
-    is written unless inputs and outputs are reachable. A restart resumes as it does for `migrate_estate`.
+    is written unless inputs and outputs are reachable. Restarts and `transfer` are as for `migrate_estate`.
     """
     estate = Estate(spark, input_dir)
     estate.require(*_DATA_INPUTS)
     run = _begin(spark, export_dir, destination_dir, run_id or f"data-{_requests_digest(estate)}")
     requests = estate.requests().where(is_given("src_profile", "dst_profile"))
     syncing = requests.where(F.col("sync_storage") & has_accounts())
-    concurrently(
-        spark,
-        *(partial(_run_stage, stage, estate, syncing if stage is STORAGE else requests, run) for stage in DATA_STAGES),
-    )
+
+    def execute(stage: Stage) -> DataFrame:
+        return _run_stage(stage, estate, syncing if stage is STORAGE else requests, run, transfer)
+
+    concurrently(spark, *(partial(execute, stage) for stage in DATA_STAGES))
     return run.log("run/data_summary", _data_summary(estate, requests))
 
 
@@ -160,11 +163,13 @@ def _status(stage: Stage) -> Column:
     )
 
 
-def _run_stage(stage: Stage, estate: Estate, workspaces: DataFrame, run: Run) -> DataFrame:
+def _run_stage(stage: Stage, estate: Estate, workspaces: DataFrame, run: Run, transfer: Transfer | None) -> DataFrame:
     """Do a stage for these workspaces unless this run has finished it, and return its record."""
     record = run.export(f"run/finished/{stage.name}")
     if not record.is_written():
-        stage.work(estate.limited_to(workspaces), run)
+        if not workspaces.isEmpty():
+            work = partial(move_objects, transfer=transfer) if stage is STORAGE else stage.work
+            work(estate.limited_to(workspaces), run)
         counts = estate.source(stage.table).where(stage.rows).groupBy("workspace_id").count()
         record.replace(
             workspaces.join(counts, "workspace_id", "left").selectExpr(

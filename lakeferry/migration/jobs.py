@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import with_once
-from lakeferry.functions.documents import DIGITS, RAW, Leaf, at_path, edit, read, sorted_keys
+from lakeferry.functions.documents import DIGITS, RAW, Leaf, at_path, edit, read, sorted_keys, to_text
 from lakeferry.operators.compare import union_all
 from lakeferry.operators.joins import join_per_workspace, lookup
 from lakeferry.operators.lineage import materialize
@@ -70,7 +70,7 @@ def move_jobs(estate: Estate, run: Run) -> DataFrame:
 
 def _cleaned_jobs(estate: Estate) -> DataFrame:
     """Every listed job with its cleaned settings, or with the `reason` why it has none and its raw `body`."""
-    definitions = job_definitions(estate.source("asset_definitions"))
+    definitions = job_definitions(estate.source("asset_definitions"), editable=True)
     readable = F.col("readable")
     cleaned = with_once(definitions, "clean", F.when(readable, edit(F.col("settings"), JOB_CLEANING))).select(
         "workspace_id",
@@ -78,7 +78,7 @@ def _cleaned_jobs(estate: Estate) -> DataFrame:
         "readable",
         F.when(readable, name_or_unknown("clean", "$.name")).alias("job_name"),
         sorted_keys("clean").alias("kept_keys"),
-        F.to_json("clean").alias("clean_json"),
+        to_text("clean").alias("clean_json"),
         F.when(~readable, F.col("body")).alias("body"),
     )
     listed = listed_jobs(estate.source("api_listings")).selectExpr("workspace_id", "job_id AS old_id").distinct()
@@ -132,18 +132,18 @@ def remap_task_references(spark: SparkSession, input_dir: str, run: Run | None =
     `jobs/remapped`.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
-    jobs = readable_jobs(estate.source("asset_definitions"))
+    definitions = estate.source("asset_definitions")
     held = (
         F.struct(F.lit(kind).alias("kind"), read("task", path, leaf).alias("old_id"))
         for kind, (path, leaf) in TASK_REFERENCES.items()
     )
     references = materialize(
-        job_tasks(jobs, RAW)
+        job_tasks(readable_jobs(definitions), RAW)
         .select("workspace_id", "job_id", "task_position", F.inline(F.array(*held)))
         .where("old_id != ''")
         .transform(lookup, current_ids(estate.table("mapping_lines")), ["workspace_id", "kind", "old_id"], "left")
     )
-    run.export("jobs/remapped").replace(_with_new_references(jobs, references.where("new_id IS NOT NULL")))
+    run.export("jobs/remapped").replace(_with_new_references(definitions, references.where("new_id IS NOT NULL")))
     return references.selectExpr(
         "workspace_id",
         "job_id",
@@ -155,15 +155,15 @@ def remap_task_references(spark: SparkSession, input_dir: str, run: Run | None =
     )
 
 
-def _with_new_references(jobs: DataFrame, resolved: DataFrame) -> DataFrame:
-    job = ["workspace_id", "job_id"]
+def _with_new_references(definitions: DataFrame, resolved: DataFrame) -> DataFrame:
+    jobs, job = readable_jobs(definitions, editable=True), ["workspace_id", "job_id"]
     new_ids = resolved.groupBy(*job).agg(
         F.expr("map_from_entries(collect_set(struct(kind || ':' || old_id, new_id))) AS new_ids")
     )
     task_changes = {}
     for kind, (path, leaf) in TASK_REFERENCES.items():
         task_changes |= at_path(path, partial(_new_reference, kind, leaf))
-    edited = F.to_json(edit_settings({"tasks": [task_changes]}))
+    edited = to_text(edit_settings({"tasks": [task_changes]}))
     return jobs.join(new_ids, job, "left").select(*job, F.nvl2("new_ids", edited, "body").alias("body"))
 
 

@@ -41,7 +41,8 @@ def sync_storage(
 ) -> DataFrame:
     """Copy new and newer objects for every request that asks for it, and report per container.
 
-    Requests that ask for a sync without naming both accounts are quarantined.
+    Requests that ask for a sync without naming both accounts are quarantined. `move_objects` describes
+    `transfer` and what is written.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
     asking = estate.requests().where("sync_storage").withColumn("missing", missing_parameters(*ACCOUNT_PARAMETERS))

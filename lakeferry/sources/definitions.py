@@ -48,10 +48,10 @@ TASK_REFERENCES = {
 UNKNOWN_NAME = "unknown"
 
 
-def job_definitions(definitions: DataFrame) -> DataFrame:
-    """All fetched jobs, by `job_id`, with `document`, `readable` and `settings`."""
+def job_definitions(definitions: DataFrame, editable: bool = False) -> DataFrame:
+    """All fetched jobs, by `job_id`, with `settings` and the columns of `with_document`."""
     jobs = definitions.where("kind = 'job'").drop("kind").withColumnRenamed("asset_id", "job_id")
-    return with_settings(with_document(jobs))
+    return with_settings(with_document(jobs, editable))
 
 
 def with_settings(documents: DataFrame) -> DataFrame:
@@ -59,15 +59,15 @@ def with_settings(documents: DataFrame) -> DataFrame:
     return with_once(documents, "settings", unwrap("document", "settings"))
 
 
-def readable_jobs(definitions: DataFrame) -> DataFrame:
-    return job_definitions(definitions).where("readable")
+def readable_jobs(definitions: DataFrame, editable: bool = False) -> DataFrame:
+    return job_definitions(definitions, editable).where("readable")
 
 
-def job_schedules(definitions: DataFrame) -> DataFrame:
+def job_schedules(definitions: DataFrame, editable: bool = False) -> DataFrame:
     """`job_definitions` with the `schedule`, whether there is one (`scheduled`) and whether it is `active`."""
     scheduled = is_object("settings", "$.schedule")
     paused = read("settings", "$.schedule.pause_status", TEXT).eqNullSafe("PAUSED")
-    return job_definitions(definitions).withColumns(
+    return job_definitions(definitions, editable).withColumns(
         {"schedule": read("settings", "$.schedule", RAW), "scheduled": scheduled, "active": scheduled & ~paused}
     )
 

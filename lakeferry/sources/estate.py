@@ -5,6 +5,7 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeferry.filesystem import Location
 from lakeferry.operators.joins import join_per_workspace
 from lakeferry.session import apply_job_settings, concurrently
 
@@ -14,6 +15,7 @@ class InputTable(NamedTuple):
 
     schema: str
     spread_by: str
+    holds_json: bool = False
 
 
 INPUT_TABLES = {
@@ -29,14 +31,17 @@ INPUT_TABLES = {
     "cloud_resources": InputTable(
         "workspace_id bigint, side string, kind string, resource_name string, body string",
         spread_by="resource_name",
+        holds_json=True,
     ),
     "api_listings": InputTable(
         "listing_id bigint, workspace_id bigint, side string, kind string, scope_name string, body string",
         spread_by="listing_id",
+        holds_json=True,
     ),
     "asset_definitions": InputTable(
         "workspace_id bigint, side string, kind string, asset_id string, body string",
         spread_by="asset_id",
+        holds_json=True,
     ),
     "mapping_lines": InputTable(
         "line_id bigint, workspace_id bigint, kind string, line_text string",
@@ -85,6 +90,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def _may_be_one_task(table: Location) -> bool:
+    """A lone file of moderate size is often a single row group, whose JSON one task would have to parse."""
+    return table.is_file() and 2**20 <= table.size() <= 2**27
+
+
 class Estate:
     """The input tables in one folder, optionally narrowed to some workspaces."""
 
@@ -95,8 +105,10 @@ class Estate:
         self._workspaces = workspaces
 
     def table(self, name: str) -> DataFrame:
-        declared = INPUT_TABLES[name]
-        rows = self.spark.read.schema(declared.schema).parquet(table_path(self.input_dir, name))
+        declared, path = INPUT_TABLES[name], table_path(self.input_dir, name)
+        rows = self.spark.read.schema(declared.schema).parquet(path)
+        if declared.holds_json and _may_be_one_task(Location(self.spark, path)):
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, "workspace_id", declared.spread_by)
         if self._workspaces is None:
             return rows
         return join_per_workspace(rows, self._workspaces, declared.spread_by, how="left_semi")

@@ -62,8 +62,7 @@ def stream_run_monitor(spark: SparkSession, input_dir: str, run: Run | None = No
     feed = Feed(estate, "run_events", run)
     key = ["workspace_id", "window_start", "run_state"]
     counts = (
-        feed.rows
-        .where("side = 'destination' AND event_time IS NOT NULL")
+        feed.rows.where("side = 'destination' AND event_time IS NOT NULL")
         .withColumn("window_start", hour_start("event_time"))
         .fillna({"run_state": "UNKNOWN"})
         .selectExpr("event_id", *key, f"received_at > window_start + INTERVAL {1 + grace_hours} HOURS AS late")
@@ -96,8 +95,8 @@ def stream_failure_alerts(spark: SparkSession, input_dir: str, run: Run | None =
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
     feed = Feed(estate, "run_events", run)
     failures = (
-        feed.rows
-        .where(F.expr("side = 'destination' AND event_time IS NOT NULL") & F.col("run_state").isin(*FAILURE_STATES))
+        feed.rows.where("side = 'destination' AND event_time IS NOT NULL")
+        .where(F.col("run_state").isin(*FAILURE_STATES))
         .selectExpr("event_id", "workspace_id", "date(event_time) AS alert_date", "job_id", "event_time")
         .dropDuplicates(["event_id"])
     )
@@ -114,7 +113,10 @@ def stream_failure_alerts(spark: SparkSession, input_dir: str, run: Run | None =
 
 
 def failure_alerts(failures: DataFrame, threshold: int) -> DataFrame:
-    """The alerts for a table of distinct failures, each with the time at which it crossed the threshold."""
+    """The alerts for a table of distinct failures, each with the time at which it crossed the threshold.
+
+    Each task passes on only its earliest few failures of a day, so a bad day never meets in one window.
+    """
     place = F.row_number().over(Window.partitionBy(*_ALERT_KEY).orderBy("event_time"))
     crossings = failures.withColumn("place", place).where(F.col("place") == threshold + 1)
     return (

@@ -78,6 +78,11 @@ def comparable(value):
     return [comparable(inner) for inner in value] if isinstance(value, list) else (isinstance(value, bool), value)
 
 
+def strict_text(value):
+    """Unlike `comparable`, this also tells 1.0 from 1."""
+    return json.dumps(value, sort_keys=True)
+
+
 def bodies(table):
     return {job_id: json.loads(body) for job_id, body in rows_of(table.read(), "job_id", "body")}
 
@@ -98,7 +103,7 @@ def test_jobs_are_cleaned_and_get_unused_ids(spark, input_dir):
             assert row[2:] == ("failed", None, None, None, None, None)
             continue
         cleaned = clean_job(sources[key])
-        assert comparable(json.loads(row.clean_json)) == comparable(cleaned)
+        assert strict_text(json.loads(row.clean_json)) == strict_text(cleaned)
         assert (row.job_name, row.kept_keys) == (typed(cleaned, "name", str, "unknown"), sorted(cleaned))
         if key in earlier:
             assert (row.status, row.earlier_id, row.new_id) == ("exists", earlier[key], earlier[key])
@@ -169,7 +174,7 @@ def test_clusters_are_cleaned_and_repointed(spark, input_dir, run):
         cleaned = without(document, "cluster_id", "state", "creator_user_name") | ({"policy_id": new} if new else {})
         status = "unmapped_policy" if old is not None and new is None else "ready"
         assert row[2:7] == (status, typed(document, "cluster_name", str, "unknown"), old, new, sorted(cleaned))
-        assert comparable(json.loads(row.clean_json)) == comparable(cleaned)
+        assert strict_text(json.loads(row.clean_json)) == strict_text(cleaned)
     assert run.quarantine("clusters").read().count() == list(sources.values()).count(None)
 
 
@@ -187,7 +192,7 @@ def test_other_assets_are_cleaned_by_kind(spark, input_dir):
         cleaned = without(settings, "id", "state", "created_time", "creator_user_name", f"{row.kind}_id")
         name = typed(settings, "name", str, "unknown")
         assert row[3:7] == ("ready", name, sorted(cleaned), sorted(settings.keys() - cleaned.keys()))
-        assert comparable(json.loads(row.clean_json)) == comparable(cleaned)
+        assert strict_text(json.loads(row.clean_json)) == strict_text(cleaned)
 
 
 def test_cleaning_rules_are_a_parameter_and_each_kind_gets_a_folder(spark, estate, run):
@@ -195,7 +200,7 @@ def test_cleaning_rules_are_a_parameter_and_each_kind_gets_a_folder(spark, estat
     folder = estate(asset_definitions=[{"kind": kind, "asset_id": "a", "body": body} for kind in ("alert", "policy")])
     migrate_other_assets(spark, folder, run, rules={"alert": CleaningRule(remove=["owner"], envelope="inner")})
     written = {path.parent.name: path.read_text() for path in Path(run.export_dir).glob("assets/*/*/*.json")}
-    assert {kind: json.loads(text)["definition"] for kind, text in written.items()} == {
+    assert {kind: json.loads(json.loads(text)["clean_json"]) for kind, text in written.items()} == {
         "kind=alert": {"id": 2},
         "kind=policy": {"inner": body["inner"]},
     }

@@ -8,6 +8,8 @@ import pytest
 from lakeferry.__main__ import main
 from lakeferry.expected import expected_sql
 from lakeferry.migration import migrate_estate, migrate_workspace_data
+from lakeferry.migration.storage import folder_transfer
+from lakeferry.sources.folders import open_folder
 from tests.support import assert_matches_sql, complete_request, files_below, rows_of
 
 REQUESTS = {
@@ -71,6 +73,12 @@ def test_a_stopped_move_resumes_and_touches_only_stages_that_are_done(spark, fol
     assert files_below(tmp_path) == everything
 
 
+def test_requests_that_are_all_dry_runs_leave_the_destination_empty(spark, estate, run):
+    folder = estate(migration_requests=[complete_request(dry_run=True, sync_storage=True)], **EVERY_WORKSPACE)
+    assert rows_of(migrate_estate(spark, folder, run.export_dir, run.destination_dir), "status") == [("planned",)] * 6
+    assert files_below(run.destination_dir) == {}
+
+
 def test_a_second_data_pass_creates_nothing_twice(spark, folder, run):
     migrate_workspace_data(spark, folder, run.export_dir, run.destination_dir)
     summary = migrate_workspace_data(spark, folder, run.export_dir, run.destination_dir, run_id="second")
@@ -80,6 +88,16 @@ def test_a_second_data_pass_creates_nothing_twice(spark, folder, run):
     assert workspaces_in(run.export("jobs/id_mapping")) == moved
 
 
+def test_a_data_run_can_move_the_bytes_of_objects(spark, folder, run, tmp_path):
+    (tmp_path / "old/1/raw").mkdir(parents=True)
+    (tmp_path / "old/1/raw/x").write_text("content")
+    transfer = folder_transfer(open_folder(spark, f"{tmp_path}/old"), open_folder(spark, f"{tmp_path}/new"))
+    migrate_workspace_data(spark, folder, run.export_dir, run.destination_dir, transfer=transfer)
+    assert (tmp_path / "new/1/raw/x").read_text() == "content"
+    assert workspaces_in(run.destination("objects")) == [1]
+    assert rows_of(run.export("storage/run_log").read(), "successes", "errors") == [(1, 4)]
+
+
 def test_nothing_is_written_if_an_input_is_unreachable(spark, folder, run):
     Path(folder, "mapping_lines.parquet").unlink()
     with pytest.raises(Exception, match="mapping_lines"):

@@ -15,14 +15,25 @@ def evaluate(spark, expression, values, data_type="string"):
     return [row[0] for row in rows.select(expression).collect()]
 
 
-def test_only_one_whole_json_object_is_readable(spark):
+@pytest.mark.parametrize("editable", [False, True])
+def test_only_one_whole_json_object_is_readable(spark, editable):
     # The broken texts are made up for the test.
-    objects = ["{}", ' {"a": 1}\n', '{"a": 1, "a": 2}']
-    others = [None, "", "[]", '"{}"', '{"a": 1', "{} x", "{}}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
-    readable = evaluate(spark, documents.is_object(documents.parse("value")), objects + others)
+    objects = ["{}", ' {"a": 1.5}\n', '{"a": 1, "a": 2}']
+    others = [None, "", "[]", '"{}"', "1.5", '{"a": 1', "{} x", "{}}", "{},{}", "{}]", "{'a': 1}", "{1.5: 2}"]
+    others += [f'{{"a": {number}}}' for number in ("NaN", "1,", "01.5", "1.", "-", "1e", "1.5 2")]
+    bodies = small_table(spark, [(body,) for body in objects + others], "body string")
+    readable = [row.readable for row in documents.with_document(bodies, editable).select("readable").collect()]
     assert readable == [True] * len(objects) + [False] * len(others)
 
 
+def test_an_editable_document_keeps_the_spelling_of_its_numbers(spark):
+    numbers = ",".join(["1.0", "-0", "1E+400", "0.10", "9" * 50, "7"] * 5000)
+    kept = rf'"n":[{numbers}],"text":"1.0 \"2.0\" \\"'
+    parsed = documents.with_document(small_table(spark, [(f'{{"id":2.5,{kept}}}',)], "body string"), editable=True)
+    edited = documents.to_text(documents.edit(F.col("document"), {"id": DROP}))
+    assert tuple(parsed.select(edited, documents.read("document", "$.id", TEXT)).first()) == (f"{{{kept}}}", None)
+
+
 def test_a_value_of_another_json_type_reads_as_absent(spark):
     values = ['"7"', "7", "7.0", "12345678901234567890123", "true", '"true"', "[1, null]", "{}", "null"]
     parsed = documents.with_document(small_table(spark, [(value,) for value in values], "body string"))
