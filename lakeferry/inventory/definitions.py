@@ -1,7 +1,7 @@
 """Load exported definition files, and discover which fields they hold."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -91,24 +91,26 @@ def profile_definition_schema(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _tally_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        occurrences, documents = Counter(), Counter()
+        occurrences, documents = defaultdict(Counter), defaultdict(Counter)
         for workspace_id, kind, body in batch.itertuples(index=False):
-            fields = [(workspace_id, kind, *field) for field in _fields_below(json.loads(body))]
-            occurrences.update(fields)
-            documents.update(set(fields))
-        rows = [(*field, count, documents[field]) for field, count in occurrences.items()]
+            fields = _fields_below(json.loads(body))
+            occurrences[workspace_id, kind].update(fields)
+            documents[workspace_id, kind].update(set(fields))
+        # A key may hold half a surrogate pair, which has no UTF-8 form.
+        rows = [
+            (*owner, path.encode(errors="replace").decode(), json_type, count, documents[owner][path, json_type])
+            for owner, counts in occurrences.items()
+            for (path, json_type), count in counts.items()
+        ]
         yield pd.DataFrame(rows, columns=["workspace_id", *_FIELD_KEY, "occurrences", "documents"])
 
 
-def _fields_below(document: dict) -> Iterator[tuple[str, str]]:
-    pending = [("$", document)]
-    while pending:
-        parent, container = pending.pop()
-        if isinstance(container, dict):
-            children = [(f"{parent}.{key}", value) for key, value in container.items()]
-        else:
-            children = [(f"{parent}[]", value) for value in container]
-        for path, value in children:
-            yield path, _JSON_TYPES[type(value)]
-            if isinstance(value, dict | list):
-                pending.append((path, value))
+def _fields_below(document: dict) -> list[tuple[str, str]]:
+    """The path and JSON type of every value; the list is extended while it is walked, so depth is no limit."""
+    values = [("$", document)]
+    for path, value in values:
+        if type(value) is dict:
+            values += [(f"{path}.{key}", member) for key, member in value.items()]
+        elif type(value) is list:
+            values += [(f"{path}[]", element) for element in value]
+    return [(path, _JSON_TYPES[type(value)]) for path, value in values[1:]]

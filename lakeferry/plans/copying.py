@@ -81,8 +81,7 @@ def copy_retry_list(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy(*OBJECT_KEY)
         .agg(F.count("*").alias("failures"), F.max_by("logged_at", "line_id").alias("last_failed_at"))
     )
-    listed = lookup(estate.table("storage_objects"), failing, OBJECT_KEY, "left_semi")
-    return failing.join(object_pairs(listed), OBJECT_KEY, "left").selectExpr(
+    return failing.join(object_pairs(estate.table("storage_objects")), OBJECT_KEY, "left").selectExpr(
         *failing.columns,
         "CASE WHEN in_source IS NOT TRUE THEN 'gone' WHEN pending THEN 'retry' ELSE 'present' END AS action",
     )
@@ -97,5 +96,5 @@ def approx_missing_objects(spark: SparkSession, input_dir: str, run: Run | None
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
     summary = build_filter(estate.destination("storage_objects"), OBJECT_KEY)
     written = run.export("storage/destination_filter").replace(summary).read()
-    objects = latest_objects(estate.source("storage_objects")).select(*OBJECT_KEY, "bytes")
-    return certainly_absent(objects, OBJECT_KEY, written)
+    absent = certainly_absent(estate.source("storage_objects"), OBJECT_KEY, written)
+    return latest_objects(absent).select(*OBJECT_KEY, "bytes")

@@ -241,6 +241,13 @@ def test_the_profile_counts_every_value_at_every_depth(spark, input_dir):
     assert rows_of(profile_definition_schema(spark, input_dir)) == in_order(expected)
 
 
+def test_the_profile_copes_with_deep_nesting_and_broken_keys(spark, estate):
+    # The half surrogate pair is made up for the test.
+    deep = '{"a":' * 300 + "1" + "}" * 300
+    profile = profile_definition_schema(spark, estate(asset_definitions=[job("1", deep), job("2", r'{"\ud800": []}')]))
+    assert rows_of(profile.where("json_type != 'object'"), "field_path") == [("$.?",), ("$" + ".a" * 300,)]
+
+
 def test_remapping_keeps_json_types_order_and_other_fields(spark, estate, run):
     def tasks(cluster, called):
         nested = {"task": {"existing_cluster_id": "1"}}
