@@ -92,7 +92,7 @@ def table_path(folder: str, name: str) -> str:
 
 def _may_be_one_task(table: Location) -> bool:
     """A lone file of moderate size is often a single row group, whose JSON one task would have to parse."""
-    return table.is_file() and 2**20 <= table.size() <= 2**27
+    return table.is_file() and 2**20 <= table.size() <= 2**25
 
 
 class Estate:
