@@ -1,5 +1,8 @@
 """Naming and adding columns."""
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def translated(column: str, table: Mapping[str, Any]) -> Column:
+    """What a small fixed table has for the column's value; null if it has nothing."""
+    return F.coalesce(*(F.when(F.col(column) == key, value) for key, value in table.items()))
+
+
 def with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column such that later filters cannot be pushed below it and compute it again."""
     return rows.withColumn(name, F.explode(F.array(value)))

@@ -5,8 +5,9 @@ list for an array, and a `Leaf` for a value, as in `{"subnets": [{"name": TEXT}]
 null, absent or of another JSON type than its shape reads as null.
 """
 
+import dataclasses
 from collections.abc import Callable, Iterable
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +16,20 @@ from lakeferry.functions.columns import with_once
 
 
 class Leaf(NamedTuple):
-    """How to read one JSON value: a SQL expression in which `{0}` stands for the value."""
+    """How to read one JSON value: a SQL expression in which `{0}` stands for the value as `taken_as`."""
 
     sql: str
+    taken_as: str = "variant"
 
 
 TEXT = Leaf("IF(schema_of_variant({0}) = 'STRING', CAST({0} AS STRING), NULL)")
 FLAG = Leaf("IF(schema_of_variant({0}) = 'BOOLEAN', CAST({0} AS BOOLEAN), NULL)")
 # An integer as its exact decimal digits. Those beyond 64 bits are held as decimals.
-DIGITS = Leaf("IF(schema_of_variant({0}) RLIKE '^(BIGINT|DECIMAL.(19|[23][0-9]),0.)$', to_json({0}), NULL)")
-# The number of elements of an array; 0 for anything else.
-LENGTH = Leaf("coalesce(array_size(try_cast({0} AS ARRAY<VARIANT>)), 0)")
+DIGITS = Leaf("IF(schema_of_variant({0}) RLIKE '^(BIGINT|DECIMAL.(19|[23][0-9]),0.)$', CAST({0} AS STRING), NULL)")
+# The number of elements of an array; 0 for anything else. Elements that are no booleans become nulls.
+LENGTH = Leaf("coalesce(array_size({0}), 0)", taken_as="array<boolean>")
+# An object as a map of VARIANT values.
+MEMBERS = Leaf("{0}", taken_as="map<string, variant>")
 RAW = Leaf("{0}")
 
 Shape = Leaf | list["Shape"] | dict[str, "Shape"]
@@ -42,75 +46,95 @@ _EXACT_INTEGER = r"(?:0|-?[1-9]\d{0,37}+)(?![.\deE])"
 _NEITHER_STRING_NOR_NUMBER = r'[^"\d-]++'
 
 
-def parse(text: str) -> Column:
-    """The JSON value in a text column; null unless the whole text is exactly one value.
+@dataclasses.dataclass(frozen=True)
+class Json:
+    """The JSON value at the path `root` of a VARIANT column.
 
-    Spark stops reading after the first value, so a mark is put behind the text and must be reached.
+    Taking a part out of a VARIANT copies all of it, so values are addressed where they lie and only the
+    leaves that a job asks for are taken out.
     """
-    return F.expr(
-        f"""transform(
-            array(try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))),
-            marked -> IF(try_variant_get(marked, '$[1]', 'string') = '{_END_MARK}',
-                         try_variant_get(marked, '$[0]'), NULL))[0]"""
-    )
 
+    column: str
+    root: str = "$"
+    envelope: str | None = None
 
-def with_document(rows: DataFrame, editable: bool = False) -> DataFrame:
-    """Add `document`, the parsed `body`, and `readable`, which says whether it is a JSON object.
+    def unwrap(self, envelope: str) -> Self:
+        """The object under the key `envelope` if there is one, otherwise the value itself."""
+        return dataclasses.replace(self, envelope=envelope)
 
-    VARIANT would turn `1.0` into `1` and round very long numbers. In an `editable` document such numbers
-    are therefore wrapped as text, which `to_text` unwraps again.
-    """
-    text = F.col("body")
-    if editable:
-        up_to_number = rf"\G((?:{_STRING}|{_EXACT_INTEGER}|{_NEITHER_STRING_NOR_NUMBER})*+)({_NUMBER})"
-        text = F.regexp_replace(text, up_to_number, f'$1["{_NUMBER_MARK}","$2"]')
-    parsed = with_once(rows.withColumn("document", text), "document", parse("document"))
-    return parsed.withColumn("readable", is_object("document"))
+    def read(self, path: str, shape: Shape = TEXT) -> Column:
+        """The typed value at a path such as `$.sku.name`."""
+        return F.expr(_typed_sql(self._get_sql(path, _taken_as(shape)), shape))
 
+    def is_object(self, path: str = "$") -> Column:
+        return F.expr(f"{self._get_sql(path, 'struct<>')} IS NOT NULL")
 
-def to_text(value: Column | str) -> Column:
-    """The JSON text of a part of an `editable` document, with every number spelled as it was."""
-    return F.regexp_replace(F.to_json(value), rf'\["{_NUMBER_MARK}","([^"]*)"\]', "$1")
+    def members(self) -> Column:
+        return self.read("$", MEMBERS)
 
+    def _get_sql(self, path: str, data_type: str) -> str:
+        def get(below_root: str, wanted: str) -> str:
+            return f"try_variant_get({self.column}, '{self.root}{below_root}', '{wanted}')"
 
-def read(document: str, path: str, shape: Shape) -> Column:
-    """The typed value at `path`, such as `$.sku.name`, of a VARIANT column."""
-    return F.expr(_read_sql(document, path, shape, depth=0))
+        steps = path.removeprefix("$")
+        if self.envelope is None:
+            return get(steps, data_type)
+        inner = f".{self.envelope}"
+        return f"IF({get(inner, 'struct<>')} IS NULL, {get(steps, data_type)}, {get(inner + steps, data_type)})"
 
 
-def _read_sql(document: str, path: str, shape: Shape, depth: int) -> str:
+def _taken_as(shape: Shape) -> str:
     if isinstance(shape, Leaf):
-        return shape.sql.format(document if path == "$" else f"try_variant_get({document}, '{path}')")
+        return shape.taken_as
+    if isinstance(shape, list):
+        return f"array<{_taken_as(shape[0])}>"
+    fields = (f"{key}: {_taken_as(inner)}" for key, inner in shape.items())
+    return f"struct<{', '.join(fields)}>"
+
+
+def _typed_sql(value: str, shape: Shape, depth: int = 0) -> str:
+    if isinstance(shape, Leaf):
+        return shape.sql.format(value)
     if isinstance(shape, list):
         element = f"element_{depth}"
-        each = _read_sql(element, "$", shape[0], depth + 1)
-        return f"transform(try_variant_get({document}, '{path}', 'array<variant>'), {element} -> {each})"
-    fields = (f"'{key}', {_read_sql(document, f'{path}.{key}', inner, depth)}" for key, inner in shape.items())
-    return f"IF(try_variant_get({document}, '{path}', 'struct<>') IS NULL, NULL, named_struct({', '.join(fields)}))"
+        return f"transform({value}, {element} -> {_typed_sql(element, shape[0], depth + 1)})"
+    fields = (f"'{key}', {_typed_sql(f'{value}.{key}', inner, depth)}" for key, inner in shape.items())
+    return f"IF({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
 
 
-def is_object(value: Column | str, path: str = "$") -> Column:
-    return F.try_variant_get(value, path, "struct<>").isNotNull()
+# The value that `with_document` parsed.
+DOCUMENT = Json("document", root="$[0]")
 
 
-def members(value: Column | str) -> Column:
-    """A JSON object as a map of VARIANT values; null for anything else."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+def with_document(rows: DataFrame, text: Column | str = "body", *, editable: bool = False) -> DataFrame:
+    """Parse a text into `DOCUMENT`, and add `readable`, which says whether it is a JSON object.
 
+    Spark stops reading after the first value and ignores what follows. So the text is parsed as the first
+    element of an array, and counts only if the mark behind it is reached.
 
-def sorted_keys(value: Column | str) -> Column:
-    return F.array_sort(F.map_keys(members(value)))
+    VARIANT would turn `1.0` into `1` and round very long numbers. In an `editable` document such numbers
+    are therefore wrapped as text, which `to_text` unwraps again.
+    """
+    if editable:
+        up_to_number = rf"\G((?:{_STRING}|{_EXACT_INTEGER}|{_NEITHER_STRING_NOR_NUMBER})*+)({_NUMBER})"
+        text = F.regexp_replace(text, up_to_number, f'$1["{_NUMBER_MARK}","$2"]')
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    whole = F.expr(f"IF(try_variant_get(document, '$[1]', 'string') = '{_END_MARK}', document, NULL)")
+    parsed = with_once(with_once(rows, "document", marked), "document", whole)
+    return parsed.withColumn("readable", DOCUMENT.is_object())
 
 
-def unwrap(document: str, envelope: str) -> Column:
-    """The object under the key `envelope` if there is one, otherwise the document itself."""
-    path = f"$.{envelope}"
-    return F.when(is_object(document, path), read(document, path, RAW)).otherwise(F.col(document))
+def to_text(value: Column | str) -> Column:
+    """The JSON text of a part of an `editable` document, with every number spelled as it was."""
+    return F.regexp_replace(F.to_json(value), rf'\["{_NUMBER_MARK}","([^"]*)"\]', "$1")
+
+
+def sorted_keys(members: Column | str) -> Column:
+    return F.sort_array(F.map_keys(members))
 
 
 def edit(value: Column, changes: Edit) -> Column:
-    """Apply changes that are laid out like the JSON, as in `{"tasks": [{"run_if": DROP}]}`.
+    """Apply changes to a VARIANT that are laid out like the JSON, as in `{"tasks": [{"run_if": DROP}]}`.
 
     Everything else keeps its value, type and array order. A change whose place is absent, or is not an
     object or array as described, does nothing.
@@ -118,21 +142,23 @@ def edit(value: Column, changes: Edit) -> Column:
     if callable(changes):
         return changes(value)
     if isinstance(changes, list):
-        elements = F.try_variant_get(value, "$", "array<variant>")
-        return F.coalesce(F.to_variant_object(F.transform(elements, lambda e: edit(e, changes[0]))), value)
+        edited = F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda each: edit(each, changes[0]))
+    else:
+        edited = edit_members(F.try_variant_get(value, "$", MEMBERS.taken_as), changes)
+    return F.coalesce(F.to_variant_object(edited), value)
+
 
+def edit_members(members: Column, changes: dict[str, Edit | None]) -> Column:
+    """`edit` for an object that was read as `MEMBERS`; the result is such a map again."""
     dropped = [key for key, change in changes.items() if change is DROP]
     nested = {key: change for key, change in changes.items() if change is not DROP}
 
     def edit_member(key: Column, member: Column) -> Column:
         return F.coalesce(*(F.when(key == name, edit(member, inner)) for name, inner in nested.items()), member)
 
-    edited = members(value)
     if dropped:
-        edited = F.map_filter(edited, lambda key, _: ~key.isin(dropped))
-    if nested:
-        edited = F.transform_values(edited, edit_member)
-    return F.coalesce(F.to_variant_object(edited), value)
+        members = F.map_filter(members, lambda key, _: ~key.isin(dropped))
+    return F.transform_values(members, edit_member) if nested else members
 
 
 def dropping(keys: Iterable[str]) -> dict[str, None]:
@@ -140,17 +166,16 @@ def dropping(keys: Iterable[str]) -> dict[str, None]:
     return dict.fromkeys(keys, DROP)
 
 
-def at_path(path: str, change: Edit) -> dict[str, Edit]:
-    """The edit that makes one change at a path of keys, such as `$.sql_task.warehouse_id`."""
-    for key in reversed(path.split(".")[1:]):
-        change = {key: change}
-    return change
+def at_path(keys: str, inner: Shape | Edit) -> dict:
+    """The shape or edit that has `inner` under dotted keys, such as `sql_task.warehouse_id`."""
+    for key in reversed(keys.split(".")):
+        inner = {key: inner}
+    return inner
 
 
-def with_member(value: Column, key: str, member: Column) -> Column:
-    """The object with `key` set to `member`, whether or not it had that key."""
-    others = F.map_filter(members(value), lambda name, _: name != key)
-    return F.to_variant_object(F.map_concat(others, F.create_map(F.lit(key), member.cast("variant"))))
+def with_member(members: Column, key: str, value: Column) -> Column:
+    """An object's `MEMBERS` with `key` set to the VARIANT `value`, whether or not it had that key."""
+    return F.map_concat(F.map_filter(members, lambda name, _: name != key), F.create_map(F.lit(key), value))
 
 
 def canonical_text(value: Column) -> Column:

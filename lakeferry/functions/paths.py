@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # File name extensions of notebooks, in any case.
 NOTEBOOK_EXTENSIONS = ("py", "sql", "scala", "r")
+# The longest file or folder name that common file systems take.
+MAX_NAME_BYTES = 255
 
 _NOTEBOOK_ENDING = rf"(?i)\.({'|'.join(NOTEBOOK_EXTENSIONS)})\z"
 
@@ -27,6 +29,12 @@ def notebook_name(path: Column | str) -> Column:
     return F.regexp_replace(path, _NOTEBOOK_ENDING, "")
 
 
+def is_storable(path: Column | str) -> Column:
+    """Whether an absolute path names the same place on a file system: no empty, dot or over-long segments."""
+    plain = F.startswith(path, F.lit("/")) & ~F.regexp_like(path, F.lit(r"/\.{0,2}(?:/|\z)|\x00"))
+    return plain & F.forall(F.split(path, "/"), lambda name: F.octet_length(name) <= MAX_NAME_BYTES)
+
+
 def without_trailing_slashes(path: Column | str) -> Column:
     return F.rtrim(path, F.lit("/"))
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def seconds_between(start: str, end: str) -> Column:
     """Exact seconds, with fraction, from one time (a SQL expression) to another."""
@@ -11,7 +13,11 @@ def seconds_between(start: str, end: str) -> Column:
 
 def epoch_seconds(time: str) -> Column:
     """Whole seconds since 1970, rounded down."""
-    return F.floor(seconds_between("TIMESTAMP_NTZ '1970-01-01 00:00:00'", time)).cast("bigint")
+    return F.floor(seconds_between(_EPOCH, time)).cast("bigint")
+
+
+def from_epoch_seconds(seconds: str) -> Column:
+    return F.expr(f"{_EPOCH} + make_dt_interval(0, 0, 0, {seconds})")
 
 
 def time_slot(time: str, seconds: int) -> Column:

@@ -8,11 +8,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.documents import LENGTH, read, with_document
+from lakeferry.functions.documents import DOCUMENT, LENGTH, with_document
 from lakeferry.operators.lineage import materialize
 from lakeferry.run import Run
 from lakeferry.session import concurrently, ship_with_tasks
-from lakeferry.sources.definitions import name_or_unknown, with_settings
+from lakeferry.sources.definitions import SETTINGS, name_or_unknown
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.folders import list_files, open_folder, read_files
 
@@ -51,12 +51,13 @@ def load_definitions(spark: SparkSession, input_dir: str, run: Run | None = None
         "content",
         F.expr("try_validate_utf8(string(content)) AS body"),
     )
+    name = name_or_unknown(SETTINGS.read("$.name"), DOCUMENT.read("$.name"))
     loaded = materialize(
-        with_settings(with_document(texts)).select(
+        with_document(texts).select(
             *texts.drop("body").columns,
             F.expr("CASE WHEN bytes = 0 THEN 'empty' WHEN readable THEN 'ok' ELSE 'corrupt' END AS status"),
-            F.when(F.col("readable"), name_or_unknown("document", "$.settings.name", "$.name")).alias("job_name"),
-            F.when(F.col("readable"), read("settings", "$.tasks", LENGTH)).alias("task_count"),
+            F.when(F.col("readable"), name).alias("job_name"),
+            F.when(F.col("readable"), SETTINGS.read("$.tasks", LENGTH)).alias("task_count"),
         )
     )
     documents = loaded.where("status = 'ok'").selectExpr(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.paths import enclosing_folders, parent_folder, slash_count
 from lakeferry.functions.totals import count_where, total, whole_units
 from lakeferry.operators.compare import union_all
+from lakeferry.operators.joins import lookup
 from lakeferry.run import Run
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.objects import CONTAINER_KEY, GB, MB, latest_objects, object_pairs
@@ -15,6 +16,8 @@ QUANTILE_ACCURACY = 2000
 # A sketch has 2^14 registers: at most 16 KB, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
+FOLDER_KEY = [*CONTAINER_KEY, "folder"]
+
 
 def size_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Size the source storage per container, per workspace and in total.
@@ -46,12 +49,11 @@ def size_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
 def folder_sizes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every source folder's recursive size and outstanding volume, to move a container in pieces."""
     folders = folder_totals(Estate(spark, input_dir).table("storage_objects"))
-    key = [*CONTAINER_KEY, "folder"]
-    return folders.select(*key, slash_count("folder").alias("depth"), *folders.drop(*key).columns)
+    return folders.select(*FOLDER_KEY, slash_count("folder").alias("depth"), *folders.drop(*FOLDER_KEY).columns)
 
 
-def folder_totals(entries: DataFrame) -> DataFrame:
-    """Totals of the source objects at any depth below each `folder`.
+def folder_totals(entries: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Totals of the source objects at any depth below each `folder`, or below just the `wanted` ones.
 
     Objects are added up in their own folder first, so only folders are multiplied by their ancestors.
     """
@@ -61,15 +63,17 @@ def folder_totals(entries: DataFrame) -> DataFrame:
         "pending_objects": count_where("pending"),
         "pending_bytes": total("source_bytes", where="pending"),
     }
-    return (
+    shares = (
         object_pairs(entries)
         .where("in_source")
         .groupBy(*CONTAINER_KEY, parent_folder("object_path").alias("parent"))
         .agg(*(amount.alias(name) for name, amount in amounts.items()), F.max("source_modified_at").alias("modified"))
         .withColumn("folder", F.explode(enclosing_folders("parent")))
-        .groupBy(*CONTAINER_KEY, "folder")
-        .agg(*(F.sum(name).alias(name) for name in amounts), F.max("modified").alias("last_modified"))
     )
+    if wanted is not None:
+        shares = lookup(shares, wanted.select(*FOLDER_KEY).distinct(), FOLDER_KEY, "left_semi")
+    sums = (F.sum(name).alias(name) for name in amounts)
+    return shares.groupBy(*FOLDER_KEY).agg(*sums, F.max("modified").alias("last_modified"))
 
 
 def approx_size_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:

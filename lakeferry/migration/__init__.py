@@ -1,7 +1,7 @@
 """Carry out the move. Every job here can be stopped and run again."""
 
 from lakeferry.migration.access import replicate_grants, sync_identities
-from lakeferry.migration.assets import migrate_clusters, migrate_other_assets
+from lakeferry.migration.assets import migrate_clusters, migrate_other_assets, remap_warehouse_references
 from lakeferry.migration.catalog import migrate_catalog, resolve_mount_locations
 from lakeferry.migration.cutover import cutover_schedules, cutover_storage, revoke_source_writes
 from lakeferry.migration.databases import register_external_tables, replay_database
@@ -9,7 +9,7 @@ from lakeferry.migration.estate import migrate_estate, migrate_workspace_data
 from lakeferry.migration.folders import copy_tree, sync_folders
 from lakeferry.migration.id_mapping import compact_id_mapping, match_unmapped_jobs, remap_run_history
 from lakeferry.migration.jobs import migrate_jobs, remap_task_references
-from lakeferry.migration.notebooks import migrate_notebooks, rewrite_notebook_paths
+from lakeferry.migration.notebooks import export_file_tree, migrate_notebooks, rewrite_notebook_paths
 from lakeferry.migration.secrets import migrate_secrets
 from lakeferry.migration.storage import merge_by_checksum, replicate_containers, sync_storage
 from lakeferry.migration.tables import backup_tables, sync_tables, upsert_by_time
@@ -20,6 +20,7 @@ __all__ = [
     "copy_tree",
     "cutover_schedules",
     "cutover_storage",
+    "export_file_tree",
     "match_unmapped_jobs",
     "merge_by_checksum",
     "migrate_catalog",
@@ -33,6 +34,7 @@ __all__ = [
     "register_external_tables",
     "remap_run_history",
     "remap_task_references",
+    "remap_warehouse_references",
     "replay_database",
     "replicate_containers",
     "replicate_grants",

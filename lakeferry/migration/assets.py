@@ -1,46 +1,25 @@
 """Clean the definitions of clusters and other assets so that they can be created again."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.columns import with_once
-from lakeferry.functions.documents import (
-    TEXT,
-    dropping,
-    edit,
-    members,
-    read,
-    sorted_keys,
-    to_text,
-    unwrap,
-    with_document,
-)
-from lakeferry.operators.joins import lookup
+from lakeferry.functions.documents import sorted_keys, to_text
 from lakeferry.operators.lineage import materialize
 from lakeferry.run import Run
 from lakeferry.session import concurrently
+from lakeferry.sources.assets import (
+    ASSET_KEY,
+    CLEANING_RULES,
+    REFERRED_KINDS,
+    CleaningRule,
+    cleaned_assets,
+    text_setting,
+    with_new_reference,
+)
 from lakeferry.sources.definitions import name_or_unknown
 from lakeferry.sources.estate import Estate
-from lakeferry.sources.id_mapping import current_ids_of
-
-# Cluster fields that the service assigns itself.
-READ_ONLY_CLUSTER_FIELDS = ("cluster_id", "state", "creator_user_name")
-# The same for every other kind of asset; {kind} stands for the name of the kind.
-READ_ONLY_ASSET_FIELDS = ("id", "state", "created_time", "creator_user_name", "{kind}_id")
-
-
-@dataclass(frozen=True)
-class CleaningRule:
-    """The top-level keys to remove from a kind's settings, and the key that may wrap those settings."""
-
-    remove: Sequence[str] = READ_ONLY_ASSET_FIELDS
-    envelope: str | None = None
-
-
-CLEANING_RULES = {"pipeline": CleaningRule(envelope="spec")}
 
 
 def migrate_clusters(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
@@ -49,27 +28,16 @@ def migrate_clusters(spark: SparkSession, input_dir: str, run: Run | None = None
     Cleaned definitions go to the export folder `clusters` as JSON; unreadable ones are quarantined.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
-    policies = current_ids_of(estate.table("mapping_lines"), "policy")
-    policies = policies.withColumnsRenamed({"old_id": "old_policy_id", "new_id": "new_policy_id"})
-    clusters = (
-        with_document(estate.source("asset_definitions").where("kind = 'cluster'"), editable=True)
-        .withColumn("old_policy_id", read("document", "$.policy_id", TEXT))
-        .transform(lookup, policies, ["workspace_id", "old_policy_id"], "left")
-    )
-    changes = {
-        **dropping(READ_ONLY_CLUSTER_FIELDS),
-        "policy_id": lambda old: F.coalesce(F.col("new_policy_id").cast("variant"), old),
-    }
+    clusters = cleaned_assets(estate.source("asset_definitions").where("kind = 'cluster'"), editable=True)
     return _export_cleaned(
-        with_once(clusters, "clean", edit(F.col("document"), changes)),
+        with_new_reference(clusters, estate.table("mapping_lines")),
         run,
         "clusters",
-        status=F.expr("IF(old_policy_id IS NOT NULL AND new_policy_id IS NULL, 'unmapped_policy', 'ready')"),
-        cluster_name=name_or_unknown("document", "$.cluster_name"),
-        old_policy_id=F.col("old_policy_id"),
-        new_policy_id=F.col("new_policy_id"),
+        status=_ready_unless_unmapped("unmapped_policy"),
+        cluster_name=name_or_unknown(text_setting("'cluster_name'")),
+        old_policy_id=F.col("old_ref"),
+        new_policy_id=F.col("new_ref"),
         kept_keys=sorted_keys("clean"),
-        clean_json=to_text("clean"),
     ).drop("kind")
 
 
@@ -82,45 +50,56 @@ def migrate_other_assets(
     `assets` as JSON, in one folder per kind; unreadable ones are quarantined.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
-    settings, removed = F.col("document"), _removed_keys(CleaningRule())
-    for kind, rule in rules.items():
-        applies = F.col("kind") == kind
-        removed = F.when(applies, _removed_keys(rule)).otherwise(removed)
-        if rule.envelope:
-            settings = F.when(applies, unwrap("document", rule.envelope)).otherwise(settings)
-    assets = with_document(estate.source("asset_definitions").where("kind NOT IN ('job', 'cluster')"), editable=True)
-    ruled = with_once(assets, "settings", settings).withColumn("removed", removed)
+    definitions = estate.source("asset_definitions").where("kind NOT IN ('job', 'cluster')")
     return _export_cleaned(
-        ruled.withColumn("clean", F.map_filter(members("settings"), lambda key, _: ~F.array_contains("removed", key))),
+        cleaned_assets(definitions, rules, editable=True),
         run,
         "assets",
         status=F.lit("ready"),
-        asset_name=name_or_unknown("settings", "$.name"),
-        kept_keys=F.array_sort(F.map_keys("clean")),
-        removed_keys=F.array_intersect(sorted_keys("settings"), "removed"),
-        clean_json=to_text("clean"),
+        asset_name=name_or_unknown(text_setting("'name'")),
+        kept_keys=sorted_keys("clean"),
+        removed_keys=F.col("removed_keys"),
+    )
+
+
+def remap_warehouse_references(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
+    """Clean dashboards and alerts and point them at the new ids of their warehouses, once those exist.
+
+    Without this they would be created against a warehouse that only the source has. The definitions go to
+    the export folder `remapped_assets` as JSON, in one folder per kind; unreadable ones are quarantined.
+    """
+    estate, run = Estate(spark, input_dir), run or Run.start(spark)
+    kinds = [kind for kind, referred in REFERRED_KINDS.items() if referred == "warehouse"]
+    assets = cleaned_assets(estate.source("asset_definitions").where(F.col("kind").isin(kinds)), editable=True)
+    return _export_cleaned(
+        with_new_reference(assets, estate.table("mapping_lines")),
+        run,
+        "remapped_assets",
+        status=_ready_unless_unmapped("unmapped_warehouse"),
+        old_warehouse_id=F.col("old_ref"),
+        new_warehouse_id=F.col("new_ref"),
     )
 
 
-def _removed_keys(rule: CleaningRule) -> Column:
-    return F.array(*(F.replace(F.lit(key), F.lit("{kind}"), "kind") for key in rule.remove))
+def _ready_unless_unmapped(status: str) -> Column:
+    return F.when(F.expr("old_ref IS NOT NULL AND new_ref IS NULL"), status).otherwise("ready")
 
 
-def _export_cleaned(definitions: DataFrame, run: Run, name: str, /, **columns: Column) -> DataFrame:
-    """Evaluate the columns, among them `status` and `clean_json`, for readable definitions; write both sorts."""
-    key = ["workspace_id", "kind", "asset_id"]
+def _export_cleaned(assets: DataFrame, run: Run, name: str, /, **columns: Column) -> DataFrame:
+    """Evaluate `clean_json` and the columns, among them `status`, for readable assets; write both sorts."""
     readable = F.col("readable")
+    columns["clean_json"] = to_text("clean")
     results = materialize(
-        definitions.select(
-            *key,
+        assets.select(
+            *ASSET_KEY,
             *(F.when(readable, column).alias(column_name) for column_name, column in columns.items()),
             F.when(~readable, F.col("body")).alias("body"),
         ).fillna({"status": "failed"})
     )
-    cleaned = results.where("status != 'failed'").select(*key, "clean_json")
+    cleaned = results.where("status != 'failed'").select(*ASSET_KEY, "clean_json")
     concurrently(
         run.spark,
         lambda: run.export(name, file_format="json", partition_by=["kind"]).replace(cleaned),
-        lambda: run.quarantine(name).replace(results.where("status = 'failed'").select(*key, "body")),
+        lambda: run.quarantine(name).replace(results.where("status = 'failed'").select(*ASSET_KEY, "body")),
     )
     return results.drop("body")

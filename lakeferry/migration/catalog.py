@@ -1,8 +1,9 @@
 """Recreate the exported catalog: its statements, and its locations without mount points."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.functions.columns import translated
 from lakeferry.functions.paths import mount_path, without_trailing_slashes
 from lakeferry.functions.text import non_empty
 from lakeferry.operators.joins import join_per_workspace, lookup
@@ -12,6 +13,7 @@ from lakeferry.plans.ordering import catalog_replay_order
 from lakeferry.run import Run
 from lakeferry.session import shuffle_partitions
 from lakeferry.sources.estate import Estate
+from lakeferry.sources.folders import open_folder, write_files
 from lakeferry.sources.requests import account_moves, with_new_account
 
 # The phase in which each type of object is created; anything else, such as a view, comes last.
@@ -26,19 +28,18 @@ def migrate_catalog(
 ) -> DataFrame:
     """Produce the statements that recreate each catalog, with storage URLs moved to the new account.
 
-    The export folder `catalog/replay` gets a script per workspace, in phase order; a long script is
-    split into files that follow each other by name. With `by_dependency`, a view or function also comes
-    after everything it reads. Nothing is executed.
+    Each workspace gets a replay script in phase order, whose files the export table `catalog/scripts`
+    lists; a long script is split into files that follow each other by name. With `by_dependency`, a view or
+    function also comes after everything it reads. Nothing is executed.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
     present = estate.destination("catalog_objects").selectExpr(*_OBJECT, "true AS present")
     objects = estate.source("catalog_objects").where("object_type != 'MOUNT'").join(present, _OBJECT, "left")
-    phases = (F.when(F.col("object_type") == object_type, phase) for object_type, phase in PHASES.items())
     statements = materialize(
         join_per_workspace(objects, account_moves(estate.requests()), "full_name", how="left").select(
             *_OBJECT,
             "object_type",
-            F.coalesce(*phases, F.lit(LAST_PHASE)).alias("phase"),
+            F.coalesce(translated("object_type", PHASES), F.lit(LAST_PHASE)).alias("phase"),
             F.expr(
                 """CASE WHEN present THEN 'exists' WHEN coalesce(ddl, '') = '' THEN 'no_ddl'
                         WHEN object_type = 'EXTERNAL' THEN 'register'
@@ -52,15 +53,31 @@ def migrate_catalog(
     if by_dependency:
         script = script.join(catalog_replay_order(spark, input_dir), _OBJECT, "left")
         order.insert(2, F.asc_nulls_last("wave"))
-    # The semicolon has a line of its own, since a statement may end in a comment.
-    run.export("catalog/replay", file_format="text", partition_by=["workspace_id"]).replace(
-        script.repartitionByRange(shuffle_partitions(spark), *order)
-        .sortWithinPartitions(*order)
-        .select(F.concat("statement", F.lit("\n;")).alias("value"), "workspace_id")
-    )
+    _write_scripts(script, order, run)
     return statements
 
 
+def _write_scripts(statements: DataFrame, order: list[Column | str], run: Run) -> None:
+    """Tasks write the files directly, as a partitioned write would commit every workspace's folder in turn.
+
+    Each attempt has a folder of its own, which counts only once `catalog/scripts` lists its files.
+    """
+    root = open_folder(run.spark, f"{run.export_dir}/catalog/replay/{run.attempt().run_id}")
+    ordered = statements.repartitionByRange(shuffle_partitions(run.spark), *order).sortWithinPartitions(*order)
+    pieces = ordered.select(
+        F.format_string("%d/replay-%06d.sql", "workspace_id", F.spark_partition_id()).alias("path"),
+        # The semicolon has a line of its own, since a statement may end in a comment.
+        F.concat("statement", F.lit("\n;\n")).cast("binary").alias("content"),
+    )
+    run.export("catalog/scripts").replace(
+        write_files(pieces, root).select(
+            F.substring_index("path", "/", 1).cast("bigint").alias("workspace_id"),
+            F.concat(F.lit(f"{root.uri}/"), "path").alias("script"),
+            "bytes",
+        )
+    )
+
+
 def resolve_mount_locations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn each external table's location into a direct URL, and find the external location covering it."""
     objects = Estate(spark, input_dir).source("catalog_objects")

@@ -3,19 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.documents import TEXT, read, to_text, with_member
+from lakeferry.functions.documents import DOCUMENT, MEMBERS, RAW, Json, to_text, with_document, with_member
 from lakeferry.functions.totals import count_where
 from lakeferry.migration.storage import listing_after
 from lakeferry.operators.joins import join_per_workspace
-from lakeferry.operators.lineage import materialize
 from lakeferry.run import Run
-from lakeferry.sources.definitions import edit_settings, job_schedules
+from lakeferry.sources.definitions import SETTINGS, document_with, is_active, is_scheduled, raw_jobs
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.id_mapping import current_ids_of
 from lakeferry.sources.objects import OBJECT_KEY, object_pairs
 from lakeferry.sources.principals import is_write_grant, lower_principals
 from lakeferry.sources.requests import freeze_times
 
+_JOB = ["workspace_id", "job_id"]
+
 
 def cutover_storage(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
     """Run the last sync from the frozen source, and switch over only where the content then reconciles.
@@ -56,61 +57,60 @@ def cutover_storage(spark: SparkSession, input_dir: str, run: Run | None = None)
 def cutover_schedules(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
     """Pause every active source job and have its counterpart at the destination take over the schedule.
 
-    The source's definitions are written first, to the export table `cutover/source_jobs`, and only then
-    the destination's, to its table `scheduled_jobs`. A stop in between activates no job a second time.
+    The source's definitions are written first, to the export table `cutover/source_jobs`, where
+    `paused_schedule` keeps what a rollback would restore. Only then are the destination's written, to its
+    table `scheduled_jobs`. So a stop in between never leaves a job running on both sides.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
-    sources = job_schedules(estate.source("asset_definitions"), editable=True)
-    destinations = job_schedules(estate.destination("asset_definitions"), editable=True)
-    handovers = materialize(_handovers(sources, destinations, current_ids_of(estate.table("mapping_lines"), "job")))
-    run.export("cutover/source_jobs").replace(_rescheduled(sources, F.col("active"), F.col("schedule"), "PAUSED"))
-
-    taking_over = (
-        handovers.where("destination_action IN ('add_schedule', 'activate')")
-        .groupBy("workspace_id", F.col("new_id").alias("job_id"))
-        .agg(F.min_by("source_schedule", "old_id").alias("source_schedule"))
-    )
-    run.destination("scheduled_jobs").replace(
-        _rescheduled(
-            destinations.join(taking_over, ["workspace_id", "job_id"], "left"),
-            changes=F.isnotnull("source_schedule"),
-            schedule=F.expr("IF(scheduled, schedule, parse_json(source_schedule))"),
-            pause_status="UNPAUSED",
-        )
-    )
-    return handovers.drop("source_schedule")
-
-
-def _handovers(sources: DataFrame, destinations: DataFrame, new_ids: DataFrame) -> DataFrame:
-    counterparts = destinations.where("readable").selectExpr("workspace_id", "job_id AS new_id", "scheduled", "active")
-    return (
-        sources.where("active")
+    paused = run.export("cutover/source_jobs").replace(_pause(raw_jobs(estate.source("asset_definitions")))).read()
+    handovers = (
+        with_document(paused.where("paused_schedule IS NOT NULL"), "paused_schedule", editable=True)
         .select(
             "workspace_id",
             F.col("job_id").alias("old_id"),
-            read("schedule", "$.quartz_cron_expression", TEXT).alias("cron"),
-            F.to_json("schedule").alias("source_schedule"),
-        )
-        .join(new_ids, ["workspace_id", "old_id"], "left")
-        .join(counterparts, ["workspace_id", "new_id"], "left")
-        .selectExpr(
-            "workspace_id",
-            "old_id",
-            "new_id",
-            "cron",
-            """CASE WHEN new_id IS NULL THEN 'unmapped' WHEN scheduled IS NULL THEN 'missing'
-                    WHEN NOT scheduled THEN 'add_schedule' WHEN active THEN 'none'
-                    ELSE 'activate' END AS destination_action""",
-            "source_schedule",
+            DOCUMENT.read("$.quartz_cron_expression").alias("cron"),
+            DOCUMENT.read("$", RAW).alias("offered"),
         )
+        .join(current_ids_of(estate.table("mapping_lines"), "job"), ["workspace_id", "old_id"], "left")
+        .withColumnRenamed("new_id", "job_id")
+    )
+    offers = handovers.where("job_id IS NOT NULL").groupBy(*_JOB).agg(F.min_by("offered", "old_id").alias("offered"))
+    counterparts = raw_jobs(estate.destination("asset_definitions")).join(offers, _JOB, "left")
+    stored = run.destination("scheduled_jobs").replace(_take_over(counterparts)).read()
+    return handovers.join(stored.drop("body"), _JOB, "left").selectExpr(
+        "workspace_id",
+        "old_id",
+        "job_id AS new_id",
+        "cron",
+        "IF(job_id IS NULL, 'unmapped', coalesce(action, 'missing')) AS destination_action",
+    )
+
+
+def _pause(jobs: DataFrame) -> DataFrame:
+    """All source jobs with the active ones paused; the others keep their text."""
+    schedule = SETTINGS.read("$.schedule", MEMBERS)
+    return with_document(jobs, editable=True).select(
+        *_JOB,
+        F.when(is_active(), _rescheduled(schedule, "PAUSED")).otherwise(F.col("body")).alias("body"),
+        F.when(is_active(), to_text(schedule)).alias("paused_schedule"),
+    )
+
+
+def _take_over(jobs: DataFrame) -> DataFrame:
+    """All destination jobs, and the `action` on those that are `offered` a schedule. Their own one goes first."""
+    action = F.when(is_active(), "none").when(is_scheduled(), "activate").when(F.col("readable"), "add_schedule")
+    schedule = F.coalesce(SETTINGS.read("$.schedule", MEMBERS), Json("offered").members())
+    return with_document(jobs, F.when(F.isnotnull("offered"), F.col("body")), editable=True).select(
+        *_JOB,
+        F.when(action != "none", _rescheduled(schedule, "UNPAUSED")).otherwise(F.col("body")).alias("body"),
+        action.alias("action"),
     )
 
 
-def _rescheduled(jobs: DataFrame, changes: Column, schedule: Column, pause_status: str) -> DataFrame:
-    """All definitions; those that meet `changes` get the schedule with that status, others keep their text."""
-    new_schedule = with_member(schedule, "pause_status", F.lit(pause_status))
-    edited = to_text(edit_settings(lambda settings: with_member(settings, "schedule", new_schedule)))
-    return jobs.select("workspace_id", "job_id", F.when(changes, edited).otherwise(F.col("body")).alias("body"))
+def _rescheduled(schedule: Column, pause_status: str) -> Column:
+    """The text of a job's definition once it has this schedule with this status."""
+    new_schedule = F.to_variant_object(with_member(schedule, "pause_status", F.lit(pause_status).cast("variant")))
+    return to_text(document_with(with_member(SETTINGS.members(), "schedule", new_schedule)))
 
 
 def revoke_source_writes(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:

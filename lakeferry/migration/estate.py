@@ -18,7 +18,7 @@ from lakeferry.inventory.config import config_table, configured_lakes, write_con
 from lakeferry.migration.jobs import move_jobs
 from lakeferry.migration.notebooks import move_files
 from lakeferry.migration.secrets import move_secrets
-from lakeferry.migration.storage import Transfer, move_objects
+from lakeferry.migration.storage import Transfer, move_objects, synced_containers
 from lakeferry.operators.compare import union_all
 from lakeferry.plans.infrastructure import write_infra_plan
 from lakeferry.plans.requests import validate_requests
@@ -26,7 +26,7 @@ from lakeferry.run import Run
 from lakeferry.session import concurrently
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.listings import listing_items
-from lakeferry.sources.objects import GB, latest_objects
+from lakeferry.sources.objects import GB
 from lakeferry.sources.requests import REQUIRED_PARAMETERS, has_accounts
 from lakeferry.sources.resources import requested_workspaces
 
@@ -122,7 +122,7 @@ def migrate_workspace_data(
         return _run_stage(stage, estate, syncing if stage is STORAGE else requests, run, transfer)
 
     concurrently(spark, *(partial(execute, stage) for stage in DATA_STAGES))
-    return run.log("run/data_summary", _data_summary(estate, requests))
+    return run.log("run/data_summary", _data_summary(estate, requests, synced_containers(run)))
 
 
 def _requests_digest(estate: Estate) -> str:
@@ -179,7 +179,7 @@ def _run_stage(stage: Stage, estate: Estate, workspaces: DataFrame, run: Run, tr
     return record.written()
 
 
-def _data_summary(estate: Estate, requests: DataFrame) -> DataFrame:
+def _data_summary(estate: Estate, requests: DataFrame, containers: DataFrame) -> DataFrame:
     notebooks = (
         estate.source("workspace_files")
         .where(F.isnotnull("file_text") & is_notebook("file_path"))
@@ -194,9 +194,8 @@ def _data_summary(estate: Estate, requests: DataFrame) -> DataFrame:
         .agg(count_where("kind = 'scopes'").alias("scopes"), count_where("kind = 'jobs'").alias("jobs"))
     )
     storage = (
-        latest_objects(estate.source("storage_objects"))
-        .groupBy("workspace_id")
-        .agg(F.count_distinct("container").alias("containers"), total("bytes").alias("bytes"))
+        containers.groupBy("workspace_id")
+        .agg(F.count("*").alias("containers"), total("source_bytes").alias("bytes"))
         .withColumn("gb", whole_units("bytes", GB))
     )
     status = (

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.documents import TEXT, read
+from lakeferry.functions.documents import TEXT
 from lakeferry.functions.totals import count_where
 from lakeferry.operators.joins import lookup
 from lakeferry.operators.lineage import materialize
 from lakeferry.operators.similarity import similar_sets
 from lakeferry.run import Run
 from lakeferry.session import concurrently
-from lakeferry.sources.definitions import readable_jobs
+from lakeferry.sources.definitions import SETTINGS, readable_jobs
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.id_mapping import QUOTED_CSV, current_job_ids, parse_lines, recorded_job_pairs
 from lakeferry.sources.stored import StoredTable
@@ -94,8 +94,8 @@ def match_unmapped_jobs(spark: SparkSession, input_dir: str, min_similarity: flo
     mapped = recorded_job_pairs(estate.table("mapping_lines")).selectExpr(
         "workspace_id", "stack(2, 'source', old_id, 'destination', new_id) AS (side, job_id)"
     )
-    task_keys = read("settings", "$.tasks", [{"task_key": TEXT}])["task_key"]
-    text = F.concat_ws(" ", read("settings", "$.name", TEXT), task_keys)
+    task_keys = SETTINGS.read("$.tasks", [{"task_key": TEXT}])["task_key"]
+    text = F.concat_ws(" ", SETTINGS.read("$.name"), task_keys)
     words = F.transform(F.regexp_extract_all(text, F.lit("[A-Za-z0-9]+"), 0), lambda word: F.lower(word))
     jobs = materialize(
         readable_jobs(estate.table("asset_definitions"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import with_once
-from lakeferry.functions.documents import DIGITS, RAW, Leaf, at_path, edit, read, sorted_keys, to_text
+from lakeferry.functions.documents import DIGITS, Leaf, at_path, edit_members, sorted_keys, to_text
 from lakeferry.operators.compare import union_all
 from lakeferry.operators.joins import join_per_workspace, lookup
 from lakeferry.operators.lineage import materialize
@@ -15,11 +15,13 @@ from lakeferry.run import Run
 from lakeferry.session import concurrently
 from lakeferry.sources.definitions import (
     JOB_CLEANING,
+    SETTINGS,
     TASK_REFERENCES,
-    edit_settings,
+    document_with,
     job_definitions,
     job_tasks,
     name_or_unknown,
+    raw_jobs,
     readable_jobs,
 )
 from lakeferry.sources.estate import Estate
@@ -43,9 +45,13 @@ def move_jobs(estate: Estate, run: Run) -> DataFrame:
     """
     destination = run.destination("jobs")
     created_before = destination.before()
-    jobs = materialize(_cleaned_jobs(estate).join(_earlier_ids(estate, created_before), _OLD_JOB, "left"))
+    jobs, last_ids = concurrently(
+        run.spark,
+        lambda: materialize(_cleaned_jobs(estate).join(_earlier_ids(estate, created_before), _OLD_JOB, "left")),
+        lambda: materialize(_last_ids(estate, created_before)),
+    )
     to_create = jobs.where("reason IS NULL AND earlier_id IS NULL").select(*_OLD_JOB)
-    decided = jobs.join(_assign_ids(to_create, _ids_in_use(estate, created_before)), _OLD_JOB, "left").selectExpr(
+    decided = jobs.join(_assign_ids(to_create, last_ids), _OLD_JOB, "left").selectExpr(
         *_OLD_JOB,
         "CASE WHEN reason IS NOT NULL THEN 'failed' WHEN earlier_id IS NULL THEN 'created' ELSE 'exists' END AS status",
         "IF(reason IS NULL, earlier_id, NULL) AS earlier_id",
@@ -72,20 +78,19 @@ def _cleaned_jobs(estate: Estate) -> DataFrame:
     """Every listed job with its cleaned settings, or with the `reason` why it has none and its raw `body`."""
     definitions = job_definitions(estate.source("asset_definitions"), editable=True)
     readable = F.col("readable")
-    cleaned = with_once(definitions, "clean", F.when(readable, edit(F.col("settings"), JOB_CLEANING))).select(
+    fetched = with_once(definitions, "clean", edit_members(SETTINGS.members(), JOB_CLEANING)).select(
         "workspace_id",
         F.col("job_id").alias("old_id"),
-        "readable",
-        F.when(readable, name_or_unknown("clean", "$.name")).alias("job_name"),
+        F.when(readable, name_or_unknown(SETTINGS.read("$.name"))).alias("job_name"),
         sorted_keys("clean").alias("kept_keys"),
         to_text("clean").alias("clean_json"),
         F.when(~readable, F.col("body")).alias("body"),
+        F.when(~readable, "not a JSON object").alias("reason"),
     )
+    fetched_ids = raw_jobs(estate.source("asset_definitions")).withColumnRenamed("job_id", "old_id")
     listed = listed_jobs(estate.source("api_listings")).selectExpr("workspace_id", "job_id AS old_id").distinct()
-    return listed.join(cleaned, _OLD_JOB, "left").selectExpr(
-        "* EXCEPT (readable)",
-        "CASE WHEN readable IS NULL THEN 'not fetched' WHEN NOT readable THEN 'not a JSON object' END AS reason",
-    )
+    unfetched = listed.join(fetched_ids, _OLD_JOB, "left_anti").withColumn("reason", F.lit("not fetched"))
+    return union_all([fetched.join(listed, _OLD_JOB, "left_semi"), unfetched])
 
 
 def _earlier_ids(estate: Estate, created_before: DataFrame | None) -> DataFrame:
@@ -96,23 +101,23 @@ def _earlier_ids(estate: Estate, created_before: DataFrame | None) -> DataFrame:
     return recorded.unionByName(unrecorded.selectExpr(*_OLD_JOB, "job_id AS earlier_id"))
 
 
-def _ids_in_use(estate: Estate, created_before: DataFrame | None) -> DataFrame:
-    """Every job id that either side, a mapping line or an earlier run knows of."""
+def _last_ids(estate: Estate, created_before: DataFrame | None) -> DataFrame:
+    """Each workspace's `last_id`: the greatest job id that either side, a mapping line or an earlier run has."""
     lines = parse_lines(estate.table("mapping_lines").where("kind = 'job'"))
     known = [
-        estate.table("asset_definitions").where("kind = 'job'").withColumnRenamed("asset_id", "job_id"),
+        raw_jobs(estate.table("asset_definitions")),
         listed_jobs(estate.table("api_listings")),
         lines.withColumn("job_id", F.explode(F.array("old_id", "new_id"))),
         created_before,
     ]
-    return union_all(rows.select("workspace_id", "job_id") for rows in known if rows is not None)
+    in_use = union_all(rows.select("workspace_id", "job_id") for rows in known if rows is not None)
+    return in_use.groupBy("workspace_id").agg(F.expr("max(try_cast(job_id AS DECIMAL(37, 0))) AS last_id"))
 
 
-def _assign_ids(jobs: DataFrame, in_use: DataFrame) -> DataFrame:
+def _assign_ids(jobs: DataFrame, last_ids: DataFrame) -> DataFrame:
     """Count upwards from each workspace's greatest id in use, so that new ids cannot collide."""
-    greatest = in_use.groupBy("workspace_id").agg(F.expr("max(try_cast(job_id AS DECIMAL(37, 0))) AS last_id"))
     numbered = number_rows(jobs, ["workspace_id"], ["old_id"])
-    return join_per_workspace(numbered, greatest, spread_by="old_id").selectExpr(
+    return join_per_workspace(numbered, last_ids, spread_by="old_id").selectExpr(
         *_OLD_JOB, "string(greatest(last_id, 0) + (row_index + 1)) AS assigned_id"
     )
 
@@ -133,12 +138,12 @@ def remap_task_references(spark: SparkSession, input_dir: str, run: Run | None =
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
     definitions = estate.source("asset_definitions")
-    held = (
-        F.struct(F.lit(kind).alias("kind"), read("task", path, leaf).alias("old_id"))
-        for kind, (path, leaf) in TASK_REFERENCES.items()
-    )
+    shape, held = {}, []
+    for kind, (path, leaf) in TASK_REFERENCES.items():
+        shape |= at_path(path, leaf)
+        held.append(F.struct(F.lit(kind).alias("kind"), F.col(f"task.{path}").alias("old_id")))
     references = materialize(
-        job_tasks(readable_jobs(definitions), RAW)
+        job_tasks(readable_jobs(definitions), shape)
         .select("workspace_id", "job_id", "task_position", F.inline(F.array(*held)))
         .where("old_id != ''")
         .transform(lookup, current_ids(estate.table("mapping_lines")), ["workspace_id", "kind", "old_id"], "left")
@@ -163,7 +168,7 @@ def _with_new_references(definitions: DataFrame, resolved: DataFrame) -> DataFra
     task_changes = {}
     for kind, (path, leaf) in TASK_REFERENCES.items():
         task_changes |= at_path(path, partial(_new_reference, kind, leaf))
-    edited = to_text(edit_settings({"tasks": [task_changes]}))
+    edited = to_text(document_with(edit_members(SETTINGS.members(), {"tasks": [task_changes]})))
     return jobs.join(new_ids, job, "left").select(*job, F.nvl2("new_ids", edited, "body").alias("body"))
 
 

@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.paths import is_notebook, mount_path, without_trailing_slashes
+from lakeferry.filesystem import Location
+from lakeferry.functions.paths import enclosing_folders, is_notebook, is_storable, mount_path, without_trailing_slashes
 from lakeferry.functions.text import occurrences, splice
-from lakeferry.operators.compare import pair_sides, stack_sides
+from lakeferry.operators.compare import pair_sides, stack_sides, union_all
 from lakeferry.operators.joins import join_per_workspace, lookup
+from lakeferry.operators.lineage import materialize
 from lakeferry.operators.prefixes import replace_prefixes
 from lakeferry.run import Run
-from lakeferry.session import concurrently
+from lakeferry.session import concurrently, shuffle_partitions
 from lakeferry.sources.estate import Estate
+from lakeferry.sources.files import FILE_KEY
+from lakeferry.sources.folders import open_folder, write_files
 from lakeferry.sources.requests import account_moves, with_new_account
 
-FILE_KEY = ["workspace_id", "file_path"]
-
 # A mount path that follows a quote, up to the next quote or the end of the line.
 MOUNT_REFERENCE = r"""(?<=['"])(?:dbfs:)?/mnt/[^'"\r\n]*"""
 
@@ -52,6 +54,43 @@ def move_files(estate: Estate, run: Run) -> DataFrame:
     return tree.replace(imported).read()
 
 
+def export_file_tree(
+    spark: SparkSession, input_dir: str, run: Run | None = None, target_dir: str | None = None
+) -> DataFrame:
+    """Write the source's files as real trees, `<workspace id>/<path>`, for tools that import whole folders.
+
+    `target_dir` defaults to `notebooks/tree` in the export folder. A file is `written` unless it is
+    `unreadable`, has an `unsafe_path`, or its path `is_folder` for other files. The outcome per file goes
+    to the export table `notebooks/tree_log`.
+    """
+    estate, run = Estate(spark, input_dir), run or Run.start(spark)
+    root = open_folder(spark, target_dir or f"{run.export_dir}/notebooks/tree")
+    Location(spark, root.uri).require_writable()
+    files = estate.source("workspace_files")
+    folders = files.select("workspace_id", F.explode(enclosing_folders("file_path")).alias("folder")).distinct()
+    status = (
+        F.when(F.col("unreadable"), "unreadable")
+        .when(~is_storable("file_path"), "unsafe_path")
+        .when(F.col("is_folder"), "is_folder")
+    )
+    refused = materialize(
+        files.selectExpr(*FILE_KEY, "file_path || '/' AS folder", "file_text IS NULL AS unreadable")
+        .join(folders.withColumn("is_folder", F.lit(True)), ["workspace_id", "folder"], "left")
+        .select(*FILE_KEY, status.alias("status"))
+        .where("status IS NOT NULL")
+    )
+    pieces = files.join(refused, FILE_KEY, "left_anti").selectExpr(
+        "concat(workspace_id, file_path) AS path", "binary(file_text) AS content"
+    )
+    written = write_files(pieces.repartition(shuffle_partitions(spark), "path"), root).selectExpr(
+        "bigint(substring_index(path, '/', 1)) AS workspace_id",
+        "substring(path, instr(path, '/')) AS file_path",
+        "'written' AS status",
+        "bytes",
+    )
+    return run.export("notebooks/tree_log").replace(union_all([written, refused])).read()
+
+
 def rewrite_notebook_paths(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
     """Replace mount paths by direct URLs, and the source account by the new one, in every source file.
 
@@ -66,7 +105,11 @@ def rewrite_notebook_paths(spark: SparkSession, input_dir: str, run: Run | None
         .toDF("workspace_id", "prefix", "target")
     )
     spliced = splice("file_text", MOUNT_REFERENCE, "replacements")
-    unmounted = files.join(_resolved_references(files, mounts), FILE_KEY, "left").select(
+    # Only texts that mention a mount at all are shuffled to their replacements.
+    mentions_mount = F.col("file_text").contains("/mnt/")
+    affected = files.where(mentions_mount)
+    resolved = affected.join(_resolved_references(affected, mounts), FILE_KEY, "left")
+    unmounted = union_all([resolved, files.where(~mentions_mount)]).select(
         *FILE_KEY, "mounts_rewritten", "unresolved", F.nvl2("replacements", spliced, "file_text").alias("text")
     )
     rewritten = join_per_workspace(unmounted, account_moves(estate.requests()), "file_path", how="left").select(
@@ -83,7 +126,7 @@ def _resolved_references(files: DataFrame, mounts: DataFrame) -> DataFrame:
     """For each file with mount references, what they become, in order, as `replacements`."""
     found = F.regexp_extract_all("file_text", F.lit(MOUNT_REFERENCE), 0)
     references = files.select(*FILE_KEY, F.posexplode(found).alias("position", "reference"))
-    references = references.withColumn("path", mount_path("reference"))
+    references = materialize(references.withColumn("path", mount_path("reference")))
     return (
         lookup(references, replace_prefixes(references, mounts), ["workspace_id", "path"], "left")
         .groupBy(*FILE_KEY)

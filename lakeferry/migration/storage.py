@@ -9,7 +9,7 @@ from lakeferry.functions.totals import count_where, total
 from lakeferry.operators.compare import by_presence
 from lakeferry.plans.accounts import renamed_lakes
 from lakeferry.run import Run
-from lakeferry.session import concurrently
+from lakeferry.session import concurrently, small_table
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.folders import Folder, transfer_files
 from lakeferry.sources.objects import CONTAINER_KEY, OBJECT_KEY, OBJECT_VALUES, object_pairs
@@ -19,6 +19,8 @@ from lakeferry.sources.resources import container_names, storage_accounts
 # Moves the bytes of the given objects (`OBJECT_KEY`, `bytes`); returns their keys with an `error` or null.
 Transfer = Callable[[DataFrame], DataFrame]
 
+_CONTAINER_LOG = "storage/container_log"
+
 
 def folder_transfer(source: Folder, destination: Folder) -> Transfer:
     """A `Transfer` between two trees that are laid out as `<workspace id>/<container>/<object path>`."""
@@ -73,12 +75,18 @@ def move_objects(estate: Estate, run: Run, transfer: Transfer | None = None) ->
         done = plan.join(failures, OBJECT_KEY, "left").withColumn("arrived", F.expr("pending AND error IS NULL"))
 
     stored = listing.replace(listing_after(done, copied="arrived")).read()
-    report = run.log("storage/container_log", _container_report(done, stored))
+    report = run.log(_CONTAINER_LOG, _container_report(done, stored))
     totals = report.agg(count_where("failed = 0").alias("successes"), count_where("failed > 0").alias("errors"))
     run.log("storage/run_log", totals)
     return report
 
 
+def synced_containers(run: Run) -> DataFrame:
+    """Every container that `move_objects` synced in this run, with its `source_bytes`."""
+    log = run.export(_CONTAINER_LOG, schema="workspace_id bigint, container string, source_bytes bigint")
+    return log.written() if log.is_written() else small_table(run.spark, [], log.schema)
+
+
 def _container_report(done: DataFrame, listing: DataFrame) -> DataFrame:
     afterwards = listing.groupBy(*CONTAINER_KEY).agg(
         F.count("*").alias("objects_after"), total("bytes").alias("bytes_after")

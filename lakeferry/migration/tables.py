@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import quoted
-from lakeferry.functions.hashing import fingerprint
+from lakeferry.functions.hashing import fingerprint, row_hash
 from lakeferry.functions.totals import count_where
 from lakeferry.operators.compare import by_presence, differs, pair_rows, sync_action
+from lakeferry.operators.lineage import materialize
 from lakeferry.run import Run
 from lakeferry.session import SPARK_ERRORS, concurrently, error_summary, small_table
 from lakeferry.sources.estate import table_path
@@ -107,18 +108,23 @@ def _sync_once(run: Run, input_dir: str, name: str, key: Sequence[str]) -> _Sync
 
 
 def upsert_by_content(source: DataFrame, destination: StoredTable, key: Sequence[str]) -> dict[str, int]:
-    """Make every source row the destination's, and count rows inserted, updated, unchanged and extra."""
+    """Make every source row the destination's, and count rows inserted, updated, unchanged and extra.
+
+    Rows are compared by key and hash, and the source's are then copied without a shuffle. A table in which
+    nothing has changed is not written again.
+    """
+    stored = destination.before()
+    earlier = source.where("false") if stored is None else stored
+    digest = row_hash(source.schema)
     action = by_presence("inserted", "extras").when(differs("row"), "updated").otherwise("unchanged")
-    merged = _pair_with_stored(source, destination, key).select(
-        action.alias("action"), F.coalesce("source_row", "destination_row").alias("row")
-    )
-    tallies = [count_where(f"action = '{name}'").alias(name) for name in ("inserted", "updated", "unchanged", "extras")]
-    if destination.is_written():
-        counts = merged.agg(*tallies).first().asDict()
-    else:
-        observation = Observation()
-        destination.replace(merged.observe(observation, *tallies).select("row.*"))
-        counts = observation.get
+    tallies = [F.count_if(action == name).alias(name) for name in ("inserted", "updated", "unchanged", "extras")]
+    observation = Observation()
+    pairs = pair_rows(source, earlier, key, compared=digest).observe(observation, *tallies)
+    extra_keys = materialize(pairs.where("NOT in_source").select("row_key"))
+    counts = observation.get
+    if stored is None or counts["inserted"] or counts["updated"]:
+        extras = earlier.join(extra_keys, F.struct(*map(quoted, key)) == extra_keys["row_key"], "left_semi")
+        destination.replace(source.unionByName(extras) if counts["extras"] else source)
     return {**counts, "rows_after": destination.read().count()}
 
 
@@ -136,17 +142,16 @@ def upsert_by_time(
 
     action = sync_action(f"source_row.{quoted(modified)}", f"destination_row.{quoted(modified)}")
     unequal = ~compared_part("source_row").eqNullSafe(compared_part("destination_row"))
-    decided = _pair_with_stored(source, destination, key).select(
-        "row_key",
-        action.alias("action"),
-        ((action == "skip") & unequal).alias("still_differs"),
-        F.when(action.startswith("copy"), F.col("source_row")).otherwise(F.col("destination_row")).alias("row"),
+    stored = destination.before()
+    decided = materialize(
+        pair_rows(source, source.where("false") if stored is None else stored, key).select(
+            "row_key",
+            action.alias("action"),
+            ((action == "skip") & unequal).alias("still_differs"),
+            F.when(action.startswith("copy"), F.col("source_row")).otherwise(F.col("destination_row")).alias("row"),
+        )
     )
     merged = destination.replace(decided.select("row.*")).read()
+    noteworthy = decided.where("action != 'skip' OR still_differs").drop("row")
     keyed = merged.withColumn("row_key", F.struct(*map(quoted, key)))
-    return keyed.join(decided.drop("row"), "row_key").drop("row_key")
-
-
-def _pair_with_stored(source: DataFrame, destination: StoredTable, key: Sequence[str]) -> DataFrame:
-    earlier = destination.before()
-    return pair_rows(source, source.where("false") if earlier is None else earlier, key)
+    return keyed.join(noteworthy, "row_key", "left").drop("row_key").fillna({"action": "skip", "still_differs": False})

@@ -51,13 +51,16 @@ def pair_sides(
     return candidates.groupBy(*key).agg(*map(F.expr, aggregates))
 
 
-def pair_rows(source: DataFrame, destination: DataFrame, key: Sequence[str]) -> DataFrame:
+def pair_rows(
+    source: DataFrame, destination: DataFrame, key: Sequence[str], compared: Column | None = None
+) -> DataFrame:
     """Pair two tables of the same columns by key, as the structs `source_row` and `destination_row`.
 
     Adds the struct `row_key`, `in_source` and `in_destination`. A key that repeats on one side fails the
-    job, since its rows could only be multiplied or lost.
+    job, since its rows could only be multiplied or lost. `compared`, such as a hash, stands in for whole rows.
     """
-    packed = [F.struct(*map(quoted, key)).alias("row_key"), F.struct("*").alias("row")]
+    row = F.struct("*") if compared is None else compared
+    packed = [F.struct(*map(quoted, key)).alias("row_key"), row.alias("row")]
     paired = (
         source.select(*packed, F.lit("source").alias("side"))
         .unionByName(destination.select(*packed, F.lit("destination").alias("side")))

@@ -13,33 +13,32 @@ def number_rows(
 ) -> DataFrame:
     """Add `row_index` (from 0 within the group), `group_rows` and, for a `weight` column, `weight_before`.
 
-    Rows are cut into ordered slices of similar size, whatever the size of their groups. Each slice is
-    numbered on its own and shifted by the totals of the group's earlier slices, of which there is at
-    most one per shuffle partition. The `group_by` columns must not be null; with none, all rows form
-    one sequence.
+    Rows are sorted into slices of similar size, whatever the size of their groups. Each slice is numbered
+    as it is sorted, and shifted by the totals of the group's earlier slices, of which there is at most one
+    per shuffle partition. The `group_by` columns must not be null; with none, all rows form one sequence.
     """
+    ordered = rows.repartitionByRange(*group_by, *order_by).sortWithinPartitions(*group_by, *order_by)
     # Slice boundaries come from a sample, so they are pinned before two branches rely on them.
     sliced = materialize(
-        rows.repartitionByRange(*group_by, *order_by).withColumn("slice", F.spark_partition_id())
+        ordered.withColumns({"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
     )
+    piece, group = ["slice", *group_by], Window.partitionBy(*group_by)
     row_weight = F.col(weight) if weight else F.lit(0)
-    group = Window.partitionBy(*group_by)
     offsets = (
-        sliced.groupBy("slice", *group_by)
-        .agg(F.count("*").alias("rows"), F.sum(row_weight).alias("weight"))
+        sliced.groupBy(*piece)
+        .agg(F.count("*").alias("rows"), F.min("serial").alias("first_serial"), F.sum(row_weight).alias("weight"))
         .select(
-            "slice",
-            *group_by,
-            _sum_before(F.col("rows"), group.orderBy("slice")).alias("row_offset"),
+            *piece,
+            (_sum_before(F.col("rows"), group.orderBy("slice")) - F.col("first_serial")).alias("row_offset"),
             _sum_before(F.col("weight"), group.orderBy("slice")).alias("weight_offset"),
             F.sum("rows").over(group).alias("group_rows"),
         )
     )
-    within_slice = Window.partitionBy("slice", *group_by).orderBy(*order_by)
-    added = [(F.col("row_offset") + F.row_number().over(within_slice) - 1).alias("row_index"), "group_rows"]
+    added = [F.expr("serial + row_offset AS row_index"), F.col("group_rows")]
     if weight:
-        added.append((F.col("weight_offset") + _sum_before(row_weight, within_slice)).alias("weight_before"))
-    return sliced.join(offsets, ["slice", *group_by]).select(*rows.columns, *added)
+        within_piece = _sum_before(row_weight, Window.partitionBy(*piece).orderBy("serial"))
+        added.append((F.col("weight_offset") + within_piece).alias("weight_before"))
+    return sliced.join(offsets, piece).select(*rows.columns, *added)
 
 
 def _sum_before(amount: Column, ordered: WindowSpec) -> Column:

@@ -17,8 +17,9 @@ from lakeferry.plans.impact import (
 )
 from lakeferry.plans.infrastructure import plan_destination_infra
 from lakeferry.plans.locations import plan_external_locations
-from lakeferry.plans.network import expand_firewall_rules, plan_subnets
+from lakeferry.plans.network import check_address_ranges, expand_firewall_rules, plan_subnets
 from lakeferry.plans.ordering import catalog_replay_order, job_creation_waves, job_cutover_groups
+from lakeferry.plans.repos import plan_git_folders
 from lakeferry.plans.requests import dry_run_plan, validate_requests
 
 __all__ = [
@@ -28,6 +29,7 @@ __all__ = [
     "broken_mount_impact",
     "build_copy_manifest",
     "catalog_replay_order",
+    "check_address_ranges",
     "copy_retry_list",
     "detect_moved_objects",
     "dry_run_plan",
@@ -40,6 +42,7 @@ __all__ = [
     "placeholder_secret_impact",
     "plan_destination_infra",
     "plan_external_locations",
+    "plan_git_folders",
     "plan_object_sync",
     "plan_subnets",
     "predict_copy_failures",

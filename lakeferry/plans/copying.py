@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.operators.bloom import build_filter, certainly_absent
 from lakeferry.operators.joins import lookup
+from lakeferry.operators.lineage import materialize
 from lakeferry.operators.numbering import number_rows
 from lakeferry.run import Run
 from lakeferry.sources.copy_logs import transfers
@@ -72,7 +73,7 @@ def copy_retry_list(spark: SparkSession, input_dir: str) -> DataFrame:
     estate = Estate(spark, input_dir)
     log = estate.table("copy_logs")
     last_copies = transfers(log, "COPIED").groupBy(*OBJECT_KEY).agg(F.max("line_id").alias("last_copy"))
-    failing = (
+    failing = materialize(
         transfers(log, "FAILED")
         .select(*OBJECT_KEY, "line_id", "logged_at")
         .distinct()
@@ -81,7 +82,8 @@ def copy_retry_list(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy(*OBJECT_KEY)
         .agg(F.count("*").alias("failures"), F.max_by("logged_at", "line_id").alias("last_failed_at"))
     )
-    return failing.join(object_pairs(estate.table("storage_objects")), OBJECT_KEY, "left").selectExpr(
+    entries = estate.table("storage_objects").join(failing, OBJECT_KEY, "left_semi")
+    return failing.join(object_pairs(entries), OBJECT_KEY, "left").selectExpr(
         *failing.columns,
         "CASE WHEN in_source IS NOT TRUE THEN 'gone' WHEN pending THEN 'retry' ELSE 'present' END AS action",
     )

@@ -1,8 +1,9 @@
 """Subnets and firewall rules of the destination network."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeferry.functions.addresses import address_range
 from lakeferry.functions.text import distinct_names, is_given, non_empty_id
 from lakeferry.operators.joins import join_per_workspace
 from lakeferry.plans.infrastructure import DESTINATION_PARAMETERS
@@ -32,6 +33,30 @@ def plan_subnets(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def check_address_ranges(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the planned subnets that the cloud would refuse, before anything is created.
+
+    Subnets keep their source ranges, while the network gets only its first range or the request's own. So a
+    subnet can end up `outside` its network; it may also be `invalid` or `overlapping` with another.
+    """
+    # A workspace's subnets all come from its one network record, which bounds the window.
+    by_address = Window.partitionBy("workspace_id").orderBy("own.first", "position")
+    reached = F.max("own.last").over(by_address.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = (F.col("own.first") <= reached) | (F.lead("own.first").over(by_address) <= F.col("own.last"))
+    status = (
+        F.when(F.isnull("own"), "invalid")
+        .when(F.isnull("space"), "invalid_network")
+        .when(F.expr("own.first < space.first OR own.last > space.last"), "outside")
+        .when(overlaps, "overlapping")
+        .otherwise("ok")
+    )
+    return (
+        plan_subnets(spark, input_dir)
+        .withColumns({"own": address_range("address_prefix"), "space": address_range("address_space")})
+        .select("workspace_id", "position", "subnet_name", "address_prefix", "address_space", status.alias("status"))
+    )
+
+
 def expand_firewall_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     """Allow every destination subnet on each data lake account whose firewall denies by default."""
     estate = Estate(spark, input_dir)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.documents import DIGITS, TEXT, read
+from lakeferry.functions.documents import DIGITS, TEXT
 from lakeferry.functions.text import distinct_names
 from lakeferry.operators.graph import components, levels, nodes_on_cycles
 from lakeferry.operators.joins import lookup
 from lakeferry.operators.lineage import materialize
-from lakeferry.sources.definitions import readable_jobs
+from lakeferry.sources.definitions import SETTINGS, readable_jobs
 from lakeferry.sources.estate import Estate
 
 _NODE = ["workspace_id", "node"]
@@ -72,7 +72,7 @@ def job_cutover_groups(spark: SparkSession, input_dir: str) -> DataFrame:
 def _job_links(estate: Estate) -> DataFrame:
     """Each source job as a `node`, with the `names` of the jobs it calls and the `clusters` it uses."""
     task = {"run_job_task": {"job_id": DIGITS}, "existing_cluster_id": TEXT}
-    jobs = readable_jobs(estate.source("asset_definitions")).withColumn("tasks", read("settings", "$.tasks", [task]))
+    jobs = readable_jobs(estate.source("asset_definitions")).withColumn("tasks", SETTINGS.read("$.tasks", [task]))
     return materialize(
         jobs.select(
             "workspace_id",

@@ -3,20 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.columns import with_once
-from lakeferry.functions.documents import (
-    DIGITS,
-    RAW,
-    TEXT,
-    Edit,
-    Shape,
-    dropping,
-    edit,
-    is_object,
-    read,
-    unwrap,
-    with_document,
-)
+from lakeferry.functions.documents import DIGITS, DOCUMENT, TEXT, Edit, Shape, dropping, with_document, with_member
+
+# A job's settings lie under this key, or at the top of its document.
+SETTINGS_KEY = "settings"
+SETTINGS = DOCUMENT.unwrap(SETTINGS_KEY)
 
 # Job fields that the service assigns itself and refuses on creation.
 READ_ONLY_JOB_FIELDS = (
@@ -39,52 +30,49 @@ JOB_CLEANING: Edit = {**dropping(READ_ONLY_JOB_FIELDS), "tasks": [TASK_CLEANING]
 
 # For each kind of asset that a task can refer to: where the id lies and how to read it.
 TASK_REFERENCES = {
-    "cluster": ("$.existing_cluster_id", TEXT),
-    "job": ("$.run_job_task.job_id", DIGITS),
-    "pipeline": ("$.pipeline_task.pipeline_id", TEXT),
-    "warehouse": ("$.sql_task.warehouse_id", TEXT),
+    "cluster": ("existing_cluster_id", TEXT),
+    "job": ("run_job_task.job_id", DIGITS),
+    "pipeline": ("pipeline_task.pipeline_id", TEXT),
+    "warehouse": ("sql_task.warehouse_id", TEXT),
 }
 
 UNKNOWN_NAME = "unknown"
 
 
 def job_definitions(definitions: DataFrame, editable: bool = False) -> DataFrame:
-    """All fetched jobs, by `job_id`, with `settings` and the columns of `with_document`."""
-    jobs = definitions.where("kind = 'job'").drop("kind").withColumnRenamed("asset_id", "job_id")
-    return with_settings(with_document(jobs, editable))
+    """All fetched jobs, by `job_id`, parsed by `with_document` so that `SETTINGS` can be read."""
+    return with_document(raw_jobs(definitions), editable=editable)
 
 
-def with_settings(documents: DataFrame) -> DataFrame:
-    """Add a job's `settings`, which lie under that key or at the top of its `document`."""
-    return with_once(documents, "settings", unwrap("document", "settings"))
+def raw_jobs(definitions: DataFrame) -> DataFrame:
+    return definitions.where("kind = 'job'").drop("kind").withColumnRenamed("asset_id", "job_id")
 
 
 def readable_jobs(definitions: DataFrame, editable: bool = False) -> DataFrame:
     return job_definitions(definitions, editable).where("readable")
 
 
-def job_schedules(definitions: DataFrame, editable: bool = False) -> DataFrame:
-    """`job_definitions` with the `schedule`, whether there is one (`scheduled`) and whether it is `active`."""
-    scheduled = is_object("settings", "$.schedule")
-    paused = read("settings", "$.schedule.pause_status", TEXT).eqNullSafe("PAUSED")
-    return job_definitions(definitions, editable).withColumns(
-        {"schedule": read("settings", "$.schedule", RAW), "scheduled": scheduled, "active": scheduled & ~paused}
-    )
+def is_scheduled() -> Column:
+    return SETTINGS.is_object("$.schedule")
+
+
+def is_active() -> Column:
+    """Whether a job starts by itself: it has a schedule that is not paused."""
+    return is_scheduled() & ~SETTINGS.read("$.schedule.pause_status").eqNullSafe("PAUSED")
 
 
 def job_tasks(jobs: DataFrame, shape: Shape) -> DataFrame:
     """One row per direct task of each job: `task_position` and the `task`, read in the given shape."""
-    tasks = F.posexplode(read("settings", "$.tasks", [shape])).alias("task_position", "task")
+    tasks = F.posexplode(SETTINGS.read("$.tasks", [shape])).alias("task_position", "task")
     return jobs.select("workspace_id", "job_id", tasks)
 
 
-def edit_settings(changes: Edit) -> Column:
-    """A job's whole `document` with the changes applied to its settings, wherever they lie."""
-    document = F.col("document")
-    wrapped = is_object(document, "$.settings")
-    return F.when(wrapped, edit(document, {"settings": changes})).otherwise(edit(document, changes))
+def document_with(settings: Column) -> Column:
+    """The members of a job's whole document, with these members in place of its settings."""
+    wrapped = with_member(DOCUMENT.members(), SETTINGS_KEY, F.to_variant_object(settings))
+    return F.when(DOCUMENT.is_object(f"$.{SETTINGS_KEY}"), wrapped).otherwise(settings)
 
 
-def name_or_unknown(document: str, *paths: str) -> Column:
-    """The first of these text fields that is there."""
-    return F.coalesce(*(read(document, path, TEXT) for path in paths), F.lit(UNKNOWN_NAME))
+def name_or_unknown(*names: Column) -> Column:
+    """The first of these names that is there."""
+    return F.coalesce(*names, F.lit(UNKNOWN_NAME))

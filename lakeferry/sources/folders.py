@@ -1,16 +1,17 @@
-"""List, read and copy real files on the executors, on any file system that Arrow can open."""
+"""List, read, write and copy real files on the executors, on any file system that Arrow can open."""
 
 import hashlib
 import math
 import os
 import posixpath
-import shutil
 import uuid
 from collections import deque
-from collections.abc import Iterator
-from contextlib import suppress
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,7 +27,7 @@ from lakeferry.session import ship_with_tasks, small_table
 
 ship_with_tasks(__name__)
 
-# A copy in progress carries this ending and is never listed.
+# A file that is still being written carries this ending and is never listed.
 PARTIAL_SUFFIX = ".lakeferry-partial"
 # A task lists this many folders and hands the rest back, to be spread again.
 FOLDERS_PER_TASK = 2000
@@ -35,7 +36,10 @@ BYTES_PER_TASK = 2**32
 FILE_COST_BYTES = 2**20
 
 _CHUNK_BYTES = 2**20
+_BYTES_PER_BATCH = 2**26
+_RESULTS_PER_BATCH = 10_000
 _ENTRY = pa.schema([("side", pa.string()), ("path", pa.string()), ("bytes", pa.int64()), ("modified_ns", pa.int64())])
+_WRITTEN = pa.schema([("path", pa.string()), ("bytes", pa.int64())])
 _OUTCOME = pa.schema([("destination_bytes", pa.int64()), ("content_md5", pa.string()), ("error", pa.string())])
 
 
@@ -56,10 +60,35 @@ class Folder:
         return self._opened[0]
 
     def resolve(self, path: str) -> str:
-        if ".." in path.split("/"):
+        if ".." in path.split("/") or "\0" in path:
             raise PermissionError(f"{path} leads out of {self.uri}")
         return f"{self._opened[1]}/{path}"
 
+    def chunks(self, path: str) -> Iterator[bytes]:
+        """A file's bytes as they are, whatever its name says about compression."""
+        with self.files.open_input_stream(self.resolve(path), compression=None) as reader:
+            while chunk := reader.read(_CHUNK_BYTES):
+                yield chunk
+
+    def create(self, path: str) -> pa.NativeFile:
+        return self.files.open_output_stream(self.resolve(path), compression=None)
+
+    @contextmanager
+    def replacing(self, path: str, modified_ns: int | None) -> Iterator[str]:
+        """A new temporary path, whose file takes the place of `path` if the block succeeds and is removed if not."""
+        final = self.resolve(path)
+        unfinished = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}{PARTIAL_SUFFIX}")
+        self.files.create_dir(posixpath.dirname(final))
+        try:
+            yield unfinished
+            if modified_ns is not None and isinstance(self.files, fs.LocalFileSystem):
+                os.utime(self.resolve(unfinished), ns=(modified_ns, modified_ns))
+            self.files.move(self.resolve(unfinished), final)
+        except Exception:
+            with suppress(OSError):
+                self.files.delete_file(self.resolve(unfinished))
+            raise
+
 
 def open_folder(spark: SparkSession, path: str) -> Folder:
     """Resolve a path as the session would, so that it means the same on every executor."""
@@ -88,12 +117,24 @@ def read_files(files: DataFrame, root: Folder) -> DataFrame:
     return _spread(files).mapInArrow(partial(_read, root), StructType(list(files.schema)).add("content", "binary"))
 
 
+def write_files(pieces: DataFrame, root: Folder) -> DataFrame:
+    """Write binary `content` to each `path`; rows that follow each other in a task with one path form one file.
+
+    A `modified_ns` column sets the files' times where the file system allows it. Returns each `path` with
+    its `bytes`. A file gets its final name only when complete. Writing happens whenever the result is
+    computed: write it once and read that.
+    """
+    if "modified_ns" not in pieces.columns:
+        pieces = pieces.withColumn("modified_ns", F.lit(None).cast("bigint"))
+    return pieces.mapInArrow(partial(_write, root), from_arrow_schema(_WRITTEN))
+
+
 def transfer_files(plan: DataFrame, source: Folder, destination: Folder) -> DataFrame:
     """Copy the files of the plan (`path`, `bytes`) that are marked `pending`, and measure all of them.
 
     Adds the destination file's `destination_bytes` and `content_md5`, or an `error`. A copy gets its
-    final name only when complete, so a task can be lost or run twice without harm. Copying happens
-    whenever the result is computed: write it once and read that.
+    final name only when it reads back equal to what was read, so a task can be lost or run twice without
+    harm. Copying happens whenever the result is computed: write it once and read that.
     """
     schema = StructType([*plan.schema, *from_arrow_schema(_OUTCOME)])
     return _spread(plan).mapInArrow(partial(_transfer, source, destination), schema)
@@ -129,12 +170,26 @@ def _walk(roots: dict[str, Folder], budget: int, batches: Iterator[pa.RecordBatc
 
 
 def _read(root: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches are handed on as soon as their contents are large, since the files in one may be of any size."""
     for batch in batches:
-        contents = []
-        for path in batch["path"].to_pylist():
+        contents, size = [], 0
+        for end, path in enumerate(batch["path"].to_pylist(), start=1):
             with root.files.open_input_file(root.resolve(path)) as file:
                 contents.append(file.read())
-        yield batch.append_column("content", pa.array(contents, pa.binary()))
+            size += len(contents[-1])
+            if size >= _BYTES_PER_BATCH or end == batch.num_rows:
+                yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
+                contents, size = [], 0
+
+
+def _write(root: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(path: str, modified_ns: int | None, pieces: Iterable[dict]) -> dict[str, int | str]:
+        with root.replacing(path, modified_ns) as unfinished, root.create(unfinished) as writer:
+            return {"path": path, "bytes": sum(writer.write(piece["content"]) for piece in pieces)}
+
+    files = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("path", "modified_ns"))
+    for written in batched((write(*file, pieces) for file, pieces in files), _RESULTS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(written, _WRITTEN)
 
 
 def _transfer(source: Folder, destination: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,39 +198,32 @@ def _transfer(source: Folder, destination: Folder, batches: Iterator[pa.RecordBa
         for path, pending in zip(batch["path"].to_pylist(), batch["pending"].to_pylist()):
             try:
                 if pending:
-                    _copy(source, destination, path)
-                outcomes.append(_measure(destination, path))
+                    outcomes.append(_copy(source, destination, path))
+                else:
+                    outcomes.append(_measure(destination.chunks(path)))
             except (OSError, pa.ArrowException) as error:
                 outcomes.append({"error": str(error)})
         added = pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
         yield pa.RecordBatch.from_arrays(batch.columns + added.columns, batch.column_names + added.column_names)
 
 
-def _copy(source: Folder, destination: Folder, path: str) -> None:
-    original, final = source.resolve(path), destination.resolve(path)
-    unfinished = f"{posixpath.dirname(final)}/.{uuid.uuid4().hex}{PARTIAL_SUFFIX}"
+def _copy(source: Folder, destination: Folder, path: str) -> dict[str, int | str]:
     # Taken before reading, so that a change made during the copy still counts as newer next time.
-    modified_ns = source.files.get_file_info(original).mtime_ns
-    destination.files.create_dir(posixpath.dirname(final))
-    try:
-        with (
-            source.files.open_input_stream(original, compression=None) as reader,
-            destination.files.open_output_stream(unfinished, compression=None) as writer,
-        ):
-            shutil.copyfileobj(reader, writer, _CHUNK_BYTES)
-        if isinstance(destination.files, fs.LocalFileSystem):
-            os.utime(unfinished, ns=(modified_ns, modified_ns))
-        destination.files.move(unfinished, final)
-    except OSError:
-        with suppress(OSError):
-            destination.files.delete_file(unfinished)
-        raise
-
-
-def _measure(root: Folder, path: str) -> dict[str, int | str]:
+    modified_ns = source.files.get_file_info(source.resolve(path)).mtime_ns
+    with destination.replacing(path, modified_ns) as unfinished:
+        with destination.create(unfinished) as writer:
+            original = _measure(source.chunks(path), copy_to=writer)
+        copy = _measure(destination.chunks(unfinished))
+        if copy != original:
+            raise OSError(f"The copy of {path} does not read back as it was written")
+    return copy
+
+
+def _measure(chunks: Iterable[bytes], copy_to: pa.NativeFile | None = None) -> dict[str, int | str]:
     digest, size = hashlib.md5(usedforsecurity=False), 0
-    with root.files.open_input_stream(root.resolve(path), compression=None) as reader:
-        while chunk := reader.read(_CHUNK_BYTES):
-            digest.update(chunk)
-            size += len(chunk)
+    for chunk in chunks:
+        digest.update(chunk)
+        size += len(chunk)
+        if copy_to is not None:
+            copy_to.write(chunk)
     return {"destination_bytes": size, "content_md5": digest.hexdigest()}

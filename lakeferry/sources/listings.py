@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import with_once
-from lakeferry.functions.documents import DIGITS, TEXT, is_object, read, with_document
+from lakeferry.functions.documents import DIGITS, DOCUMENT, RAW, TEXT, Json, with_document
 
 # For each kind of listing, the field that names an item and how to read it.
 ITEM_FIELDS = {"scopes": ("name", TEXT), "secrets": ("key", TEXT), "jobs": ("job_id", DIGITS)}
@@ -12,11 +12,8 @@ ITEM_FIELDS = {"scopes": ("name", TEXT), "secrets": ("key", TEXT), "jobs": ("job
 
 def listed_elements() -> Column:
     """The array in a listing's `document`, or under the key named like its `kind`; null without one."""
-    return F.expr(
-        """try_cast(
-            IF(readable, try_element_at(try_cast(document AS MAP<STRING, VARIANT>), kind), document)
-            AS ARRAY<VARIANT>)"""
-    )
+    wrapped = F.try_element_at(DOCUMENT.members(), "kind").try_cast("array<variant>")
+    return F.coalesce(wrapped, DOCUMENT.read("$", [RAW]))
 
 
 def listing_items(listings: DataFrame, *kinds: str) -> DataFrame:
@@ -25,8 +22,9 @@ def listing_items(listings: DataFrame, *kinds: str) -> DataFrame:
     Adds `position`, `item`, `wrapped` (the array lay in an object) and `is_record` (the element is an
     object rather than a plain string).
     """
+    element = Json("element")
     named = (
-        F.when(F.col("kind") == kind, read("element", f"$.{field}", leaf))
+        F.when(F.col("kind") == kind, element.read(f"$.{field}", leaf))
         for kind, (field, leaf) in ITEM_FIELDS.items()
         if kind in kinds
     )
@@ -34,11 +32,10 @@ def listing_items(listings: DataFrame, *kinds: str) -> DataFrame:
     elements = with_document(listings.where(F.col("kind").isin(*kinds))).select(
         *kept, F.col("readable").alias("wrapped"), F.posexplode(listed_elements()).alias("position", "element")
     )
-    plain = read("element", "$", TEXT)
     return (
-        with_once(elements, "item", F.coalesce(*named, plain))
+        with_once(elements, "item", F.coalesce(*named, element.read("$")))
         .where("item != ''")
-        .select(*kept, "position", "item", "wrapped", is_object("element").alias("is_record"))
+        .select(*kept, "position", "item", "wrapped", element.is_object().alias("is_record"))
     )
 
 

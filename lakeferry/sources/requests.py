@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.documents import TEXT, is_object, members, parse, read
+from lakeferry.functions.documents import DOCUMENT, Json, with_document
 from lakeferry.functions.paths import account_marker
 from lakeferry.functions.text import findings, is_given
 
@@ -33,14 +33,13 @@ def has_accounts() -> Column:
 def checked_requests(requests: DataFrame) -> DataFrame:
     """Requests with `errors`, `warnings` and `accepted`, and without their secret values."""
     warnings = {name: F.col("sync_storage") & ~is_given(name) for name in ACCOUNT_PARAMETERS}
-    warnings["secret_values"] = is_given("secret_values") & ~is_object(parse("secret_values"))
-    return requests.withColumns(
-        {
-            "accepted": is_given(*REQUIRED_PARAMETERS),
-            "errors": missing_parameters(*REQUIRED_PARAMETERS),
-            "warnings": findings(warnings),
-        }
-    ).drop("secret_values")
+    warnings["secret_values"] = is_given("secret_values") & ~F.col("readable")
+    return with_document(requests, "secret_values").select(
+        *requests.drop("secret_values").columns,
+        is_given(*REQUIRED_PARAMETERS).alias("accepted"),
+        missing_parameters(*REQUIRED_PARAMETERS).alias("errors"),
+        findings(warnings).alias("warnings"),
+    )
 
 
 def freeze_times(requests: DataFrame) -> DataFrame:
@@ -65,8 +64,9 @@ def with_new_account(text: Column | str) -> Column:
 def secret_values(requests: DataFrame) -> DataFrame:
     """The value files as rows of `scope_name`, `secret_key` and a non-empty `secret_value`."""
     return (
-        requests.select("workspace_id", F.explode(members(parse("secret_values"))).alias("scope_name", "scope"))
-        .select("workspace_id", "scope_name", F.explode(members("scope")).alias("secret_key", "value"))
-        .select("workspace_id", "scope_name", "secret_key", read("value", "$", TEXT).alias("secret_value"))
+        with_document(requests, "secret_values")
+        .select("workspace_id", F.explode(DOCUMENT.members()).alias("scope_name", "scope"))
+        .select("workspace_id", "scope_name", F.explode(Json("scope").members()).alias("secret_key", "value"))
+        .select("workspace_id", "scope_name", "secret_key", Json("value").read("$").alias("secret_value"))
         .where("secret_value != ''")
     )

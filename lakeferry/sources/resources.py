@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.documents import FLAG, LENGTH, RAW, TEXT, Shape, read, with_document
+from lakeferry.functions.documents import DOCUMENT, FLAG, LENGTH, RAW, TEXT, Shape, with_document
 from lakeferry.functions.paths import last_segment
 from lakeferry.functions.text import distinct_names, non_empty, non_empty_id
 from lakeferry.operators.numbering import number_rows
@@ -30,7 +30,7 @@ _WORKSPACE_PARAMETER = {"source": "src_workspace", "destination": "dst_workspace
 
 def field(path: str, shape: Shape = TEXT, default: str | None = None) -> Column:
     """A value of the record's `document`."""
-    value = read("document", f"$.{path}", shape)
+    value = DOCUMENT.read(f"$.{path}", shape)
     return value if default is None else F.coalesce(value, F.lit(default))
 
 

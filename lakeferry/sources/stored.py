@@ -9,7 +9,7 @@ is ever overwritten or deleted. A table has one writer at a time.
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,6 +119,10 @@ class StoredTable:
         return self
 
     def _load(self, versions: list[Version]) -> DataFrame:
+        """The rows that these versions amount to."""
+        return self._scan(versions)
+
+    def _scan(self, versions: list[Version]) -> DataFrame:
         folders = [f"{self.path}/{version.folder}" for version in versions]
         return self.spark.read.load(folders, format=self.file_format, schema=self.schema, **self.options)
 
@@ -149,12 +153,13 @@ class KeyedTable(StoredTable):
 
     def _load(self, versions: list[Version]) -> DataFrame:
         if len(versions) == 1:
-            return super()._load(versions).where("NOT _removed").drop("_removed")
+            return self._scan(versions).where("NOT _removed").drop("_removed")
         return self._standing(self._numbered(versions)).drop("_removed")
 
     def _numbered(self, versions: list[Version]) -> DataFrame:
-        number = F.regexp_extract("_metadata.file_path", r"/v(\d+)-[^/]+/[^/]+$", 1).cast("bigint")
-        return super()._load(versions).withColumn("_version", number)
+        self.schema = self.schema or self._scan(versions[:1]).schema
+        scans = (self._scan([version]).withColumn("_version", F.lit(version.number)) for version in versions)
+        return reduce(DataFrame.union, scans)
 
     def _standing(self, changes: DataFrame) -> DataFrame:
         values = F.struct(*changes.drop(*self.key, "_version").columns)

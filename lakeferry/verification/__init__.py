@@ -2,20 +2,22 @@
 
 from lakeferry.verification.access import effective_access_drift
 from lakeferry.verification.closing import decommission_readiness, follow_up_actions
+from lakeferry.verification.definitions import (
+    check_asset_inputs,
+    find_duplicate_assets,
+    reconcile_asset_definitions,
+    reconcile_job_definitions,
+)
 from lakeferry.verification.files import check_init_scripts, diff_file_trees, job_notebook_closure
 from lakeferry.verification.reports import count_drift, summary_report, validation_checklist
 from lakeferry.verification.runs import compare_job_runs, copy_log_tails, copy_run_outcomes
 from lakeferry.verification.secrets import reconcile_secrets
 from lakeferry.verification.storage import reconcile_containers, sample_for_verification, table_data_coverage
-from lakeferry.verification.structure import (
-    reconcile_job_definitions,
-    reconcile_network,
-    reconcile_storage_accounts,
-    reconcile_table_schemas,
-)
+from lakeferry.verification.structure import reconcile_network, reconcile_storage_accounts, reconcile_table_schemas
 from lakeferry.verification.tables import preflight, reconcile_rows, smoke_test
 
 __all__ = [
+    "check_asset_inputs",
     "check_init_scripts",
     "compare_job_runs",
     "copy_log_tails",
@@ -24,9 +26,11 @@ __all__ = [
     "decommission_readiness",
     "diff_file_trees",
     "effective_access_drift",
+    "find_duplicate_assets",
     "follow_up_actions",
     "job_notebook_closure",
     "preflight",
+    "reconcile_asset_definitions",
     "reconcile_containers",
     "reconcile_job_definitions",
     "reconcile_network",

@@ -7,21 +7,21 @@ from lakeferry.functions.paths import is_notebook
 from lakeferry.functions.text import findings
 from lakeferry.operators.compare import union_all
 from lakeferry.operators.joins import lookup
-from lakeferry.sources.definitions import job_schedules
+from lakeferry.sources.definitions import is_active, job_definitions
 from lakeferry.sources.estate import Estate
+from lakeferry.sources.files import file_pairs
 from lakeferry.sources.id_mapping import current_ids_of
 from lakeferry.sources.listings import listing_items
 from lakeferry.sources.objects import object_pairs
 from lakeferry.sources.principals import is_write_grant
 from lakeferry.sources.requests import SECRET_KEY, freeze_times, secret_values
 from lakeferry.sources.run_events import START_STATE
-from lakeferry.verification.files import file_pairs
 
 
 def follow_up_actions(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the next steps that each requested move still has open, in order, with the number of items."""
     estate = Estate(spark, input_dir)
-    active_jobs = job_schedules(estate.source("asset_definitions")).where("active")
+    active_jobs = job_definitions(estate.source("asset_definitions")).where(is_active())
     notebooks = file_pairs(estate.table("workspace_files").where(is_notebook("file_path")))
     steps = {
         "supply_secrets": _secrets_without_value(estate),
@@ -55,7 +55,7 @@ def _jobs_never_successful(estate: Estate) -> DataFrame:
 
 
 def _without_active_counterpart(estate: Estate, jobs: DataFrame) -> DataFrame:
-    active = job_schedules(estate.destination("asset_definitions")).where("active")
+    active = job_definitions(estate.destination("asset_definitions")).where(is_active())
     taken_over = current_ids_of(estate.table("mapping_lines"), "job").join(
         active.selectExpr("workspace_id", "job_id AS new_id"), ["workspace_id", "new_id"]
     )

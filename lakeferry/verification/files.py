@@ -1,9 +1,9 @@
-"""Did the files arrive, above all those that jobs and clusters need? Texts are compared by SHA-256."""
+"""Did the files arrive, above all those that jobs and clusters need?"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.documents import TEXT, read, with_document
+from lakeferry.functions.documents import DOCUMENT, TEXT, with_document
 from lakeferry.functions.paths import is_notebook, notebook_name
 from lakeferry.functions.text import distinct_names
 from lakeferry.functions.totals import count_where
@@ -11,16 +11,15 @@ from lakeferry.operators.compare import by_presence, pair_sides
 from lakeferry.operators.graph import reachable_from
 from lakeferry.operators.joins import lookup
 from lakeferry.operators.lineage import materialize
-from lakeferry.sources.definitions import readable_jobs
+from lakeferry.sources.definitions import SETTINGS, readable_jobs
 from lakeferry.sources.estate import Estate
+from lakeferry.sources.files import FILE_KEY, file_pairs
 
 # Where a start-up script can lie, in order of precedence, and the places that both sides share.
 SCRIPT_STORES = ("workspace", "dbfs", "abfss", "volumes")
 SHARED_STORES = ("abfss", "volumes")
-# A line that includes another notebook.
-INCLUDE_LINE = r"(?<![^\r\n])%run ([^\r\n]*)"
-
-_FILE = ["workspace_id", "file_path"]
+# A line that includes another notebook. The literal comes first, which lets the search skip ahead.
+INCLUDE_LINE = r"%run (?<![^\r\n]%run )([^\r\n]*)"
 
 
 def diff_file_trees(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -33,26 +32,14 @@ def diff_file_trees(spark: SparkSession, input_dir: str) -> DataFrame:
         .otherwise("different")
     )
     pairs = file_pairs(Estate(spark, input_dir).table("workspace_files"))
-    return pairs.select(*_FILE, status.alias("status"), "source_bytes", "destination_bytes")
-
-
-def file_pairs(files: DataFrame) -> DataFrame:
-    """Both sides of every file, with `bytes`, `digest` and `lf_digest` (CR LF read as LF) but not the text."""
-    measured = files.selectExpr(
-        *_FILE,
-        "side",
-        "bigint(octet_length(file_text)) AS bytes",
-        "sha2(file_text, 256) AS digest",
-        r"sha2(replace(file_text, '\r\n', '\n'), 256) AS lf_digest",
-    )
-    return pair_sides(measured, _FILE, ["bytes", "digest", "lf_digest"])
+    return pairs.select(*FILE_KEY, status.alias("status"), "source_bytes", "destination_bytes")
 
 
 def check_init_scripts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Verify that the start-up scripts named in the source's cluster configs arrived unchanged."""
     estate = Estate(spark, input_dir)
-    entries = read("document", "$.init_scripts", [{store: {"destination": TEXT} for store in SCRIPT_STORES}])
-    digests = file_pairs(estate.table("workspace_files")).select(*_FILE, "source_digest", "destination_digest")
+    entries = DOCUMENT.read("$.init_scripts", [{store: {"destination": TEXT} for store in SCRIPT_STORES}])
+    digests = file_pairs(estate.table("workspace_files")).select(*FILE_KEY, "source_digest", "destination_digest")
     scripts = {store: F.col(f"entry.{store}.destination") for store in SCRIPT_STORES}
     status = (
         F.when(F.col("store").isin(*SHARED_STORES), "shared")
@@ -68,7 +55,7 @@ def check_init_scripts(spark: SparkSession, input_dir: str) -> DataFrame:
         .withColumn("script", F.coalesce(*scripts.values()))
         .where("script IS NOT NULL")
         .withColumn("file_path", F.regexp_replace("script", r"\Adbfs:", "/dbfs"))
-        .transform(lookup, digests, _FILE, "left")
+        .transform(lookup, digests, FILE_KEY, "left")
         .select("workspace_id", "cluster_id", "position", "store", "script", status.alias("status"))
     )
 
@@ -80,7 +67,7 @@ def job_notebook_closure(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     estate = Estate(spark, input_dir)
     origin, node = ["workspace_id", "origin"], ["workspace_id", "node"]
-    tasks = read("settings", "$.tasks", [{"notebook_task": {"notebook_path": TEXT}}])
+    tasks = SETTINGS.read("$.tasks", [{"notebook_task": {"notebook_path": TEXT}}])
     jobs = materialize(
         readable_jobs(estate.source("asset_definitions"))
         .withColumn("started", F.sort_array(distinct_names(tasks["notebook_task"]["notebook_path"])))

@@ -11,11 +11,11 @@ from lakeferry.operators.compare import SIDES, pair_sides, union_all
 from lakeferry.run import Run
 from lakeferry.sources.copy_logs import distinct_lines
 from lakeferry.sources.estate import Estate
+from lakeferry.sources.files import file_pairs
 from lakeferry.sources.id_mapping import parse_lines
 from lakeferry.sources.listings import listing_items
 from lakeferry.sources.objects import object_pairs
 from lakeferry.sources.principals import lower_principals
-from lakeferry.verification.files import file_pairs
 
 # The kinds of definition that the checklist compares by number, as their ids differ between the sides.
 COUNTED_KINDS = ("cluster", "job", "pipeline", "warehouse")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from lakeferry.functions.paths import without_trailing_slashes
 from lakeferry.functions.text import is_given
 from lakeferry.functions.totals import count_where, total
-from lakeferry.inventory.storage import folder_totals
+from lakeferry.inventory.storage import FOLDER_KEY, folder_totals
 from lakeferry.operators.joins import join_per_workspace, lookup
+from lakeferry.operators.lineage import materialize
 from lakeferry.operators.numbering import number_rows
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.objects import CONTAINER_KEY, OBJECT_KEY, object_pairs
@@ -61,11 +62,13 @@ def table_data_coverage(spark: SparkSession, input_dir: str, host_suffix: str =
             F.regexp_extract(url, _CONTAINER_AND_REST, 2).alias("rest"),
         )
     )
-    return (
+    located = materialize(
         join_per_workspace(tables, hosts, spread_by="full_name")
         .where("startswith(rest, host)")
-        .withColumn("folder", F.expr("substring(rest, length(host) + 1) || '/'"))
-        .transform(lookup, folder_totals(estate.table("storage_objects")), [*CONTAINER_KEY, "folder"], "left")
+        .selectExpr(*CONTAINER_KEY, "substring(rest, length(host) + 1) || '/' AS folder", "full_name")
+    )
+    return (
+        lookup(located, folder_totals(estate.table("storage_objects"), wanted=located), FOLDER_KEY, "left")
         .fillna(0)
         .selectExpr(
             "workspace_id",

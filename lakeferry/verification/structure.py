@@ -1,50 +1,14 @@
-"""Are the recreated jobs, networks, accounts and tables built like their originals?"""
+"""Are the recreated networks, accounts and tables built like their originals?"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.documents import RAW, canonical_text, edit, read
 from lakeferry.functions.text import findings
 from lakeferry.operators.compare import SIDES, by_presence, differs, pair_sides, stack_sides
 from lakeferry.plans.accounts import renamed_lakes
-from lakeferry.sources.definitions import TASK_CLEANING, job_definitions
 from lakeferry.sources.estate import Estate
-from lakeferry.sources.id_mapping import current_ids_of
 from lakeferry.sources.resources import LAKE_SETTINGS, container_names, requested_networks, storage_accounts
 
-# The settings in which a recreated job must equal its original.
-COMPARED_JOB_FIELDS = ("job_clusters", "name", "schedule", "tasks")
-
-
-def reconcile_job_definitions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Verify that each recreated job has the name, schedule, tasks and clusters of its original.
-
-    Fields are compared as JSON, leaving aside what cleaning removes. Only their digests are shuffled.
-    """
-    estate = Estate(spark, input_dir)
-    values = {name: read("settings", f"$.{name}", RAW) for name in COMPARED_JOB_FIELDS}
-    values["tasks"] = edit(values["tasks"], [TASK_CLEANING])
-    digests = F.transform(F.array(*values.values()), lambda value: F.sha2(canonical_text(value), 256))
-    job = F.struct("readable", digests.alias("digests"))
-    originals = job_definitions(estate.source("asset_definitions")).select("workspace_id", "job_id", job)
-    copies = job_definitions(estate.destination("asset_definitions")).select("workspace_id", "job_id", job)
-    unequal = "original.readable AND copy.readable AND original.digests[{0}] != copy.digests[{0}]"
-    return (
-        originals.toDF("workspace_id", "old_id", "original")
-        .join(current_ids_of(estate.table("mapping_lines"), "job"), ["workspace_id", "old_id"], "left")
-        .join(copies.toDF("workspace_id", "new_id", "copy"), ["workspace_id", "new_id"], "left")
-        .withColumn("differences", findings({name: F.expr(unequal.format(i)) for i, name in enumerate(values)}))
-        .selectExpr(
-            "workspace_id",
-            "old_id",
-            "new_id",
-            """CASE WHEN new_id IS NULL THEN 'unmapped' WHEN copy IS NULL THEN 'missing'
-                    WHEN NOT (original.readable AND copy.readable) THEN 'unreadable'
-                    WHEN size(differences) > 0 THEN 'different' ELSE 'identical' END AS status""",
-            "differences",
-        )
-    )
-
 
 def reconcile_network(spark: SparkSession, input_dir: str) -> DataFrame:
     """Verify subnet by subnet that the destination's network matches the source's."""

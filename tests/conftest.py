@@ -14,14 +14,14 @@ from tests.support import data_folder, write_estate
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session in a time zone with daylight saving, on which no result may depend."""
+    """A session in a time zone with daylight saving, on which no result may depend. A task gets two tries."""
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

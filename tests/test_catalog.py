@@ -8,7 +8,7 @@ from tests.support import files_below, query_duckdb, rows_of
 
 
 def replay_script(run, workspace):
-    parts = sorted(Path(run.export_dir).glob(f"catalog/replay/*/workspace_id={workspace}/part-*"))
+    parts = sorted(Path(run.export_dir).glob(f"catalog/replay/*/{workspace}/*.sql"))
     return "".join(part.read_text() for part in parts).split("\n;\n")[:-1]
 
 
@@ -18,6 +18,11 @@ def test_each_workspace_gets_its_statements_in_phase_order(spark, sample_dir, ru
     for workspace in {row[0] for row in ordered}:
         assert replay_script(run, workspace) == [row[-1] for row in ordered if row[0] == workspace]
 
+    scripts = files_below(f"{run.export_dir}/catalog/replay")
+    assert rows_of(run.export("catalog/scripts").read(), "script") == [(f"file:{path}",) for path in sorted(scripts)]
+    migrate_catalog(spark, sample_dir, run)
+    assert files_below(f"{run.export_dir}/catalog/replay") == scripts
+
 
 def test_views_can_be_replayed_after_what_they_read(spark, estate, run):
     objects = [("a", "VIEW", ["b"]), ("b", "VIEW", ["t"]), ("0", "VIEW", ["0"]), ("t", "MANAGED", None)]

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -15,10 +16,16 @@ from lakeferry.migration import (
     migrate_jobs,
     migrate_other_assets,
     remap_task_references,
+    remap_warehouse_references,
 )
-from lakeferry.migration.assets import CleaningRule
 from lakeferry.migration.id_mapping import read_mapping_csv
-from lakeferry.verification import reconcile_job_definitions
+from lakeferry.sources.assets import CleaningRule
+from lakeferry.verification import (
+    check_asset_inputs,
+    find_duplicate_assets,
+    reconcile_asset_definitions,
+    reconcile_job_definitions,
+)
 from tests.support import in_order, json_object, read_input, rows_of
 
 READ_ONLY = """job_id created_time creator_user_name run_as_user_name run_as effective_budget_policy_id
@@ -61,6 +68,19 @@ def clean_job(document):
     return settings
 
 
+def clean_asset(kind, document):
+    if kind == "cluster":
+        return without(document, "cluster_id", "state", "creator_user_name")
+    settings = typed(document, "spec", dict, document) if kind == "pipeline" else document
+    return without(settings, "id", "state", "created_time", "creator_user_name", f"{kind}_id")
+
+
+def repointed(workspace, kind, settings, mapping):
+    referred = {"cluster": "policy", "dashboard": "warehouse", "alert": "warehouse"}.get(kind)
+    new_id = mapping.get((workspace, referred, typed(settings, f"{referred}_id", str)))
+    return settings | {f"{referred}_id": new_id} if new_id else settings
+
+
 def listed_job_ids(folder):
     listed = set()
     for listing in read_input(folder, "api_listings"):
@@ -87,8 +107,12 @@ def bodies(table):
     return {job_id: json.loads(body) for job_id, body in rows_of(table.read(), "job_id", "body")}
 
 
+def asset(kind, asset_id, body, side="source"):
+    return {"kind": kind, "asset_id": asset_id, "body": body, "side": side}
+
+
 def job(asset_id, body, side="source"):
-    return {"kind": "job", "asset_id": asset_id, "body": body, "side": side}
+    return asset("job", asset_id, body, side)
 
 
 def test_jobs_are_cleaned_and_get_unused_ids(spark, input_dir):
@@ -223,6 +247,110 @@ def test_recreated_jobs_are_compared_as_json(spark, input_dir):
     assert rows_of(reconcile_job_definitions(spark, input_dir)) == in_order(expected)
 
 
+def test_dashboards_and_alerts_point_at_the_new_warehouse(spark, input_dir):
+    mapping = new_ids(input_dir)
+    sources = documents(input_dir, "source", "dashboard") | documents(input_dir, "source", "alert")
+    rows = remap_warehouse_references(spark, input_dir).collect()
+    assert len(rows) == len(sources)
+    for row in rows:
+        if (document := sources[row[:3]]) is None:
+            assert row[3:] == ("failed", None, None, None)
+            continue
+        old = typed(document, "warehouse_id", str)
+        new = mapping.get((row.workspace_id, "warehouse", old))
+        assert row[3:6] == ("unmapped_warehouse" if old is not None and new is None else "ready", old, new)
+        expected = repointed(row.workspace_id, row.kind, clean_asset(row.kind, document), mapping)
+        assert strict_text(json.loads(row.clean_json)) == strict_text(expected)
+
+
+def test_recreated_assets_are_compared_as_json(spark, input_dir):
+    copies, mapping, expected = documents(input_dir, "destination"), new_ids(input_dir), []
+    for (workspace, kind, old_id), original in documents(input_dir, "source").items():
+        new_id, differences = mapping.get((workspace, kind, old_id)), []
+        if kind == "job":
+            continue
+        if (workspace, kind, new_id) not in copies:
+            status = "unmapped" if new_id is None else "missing"
+        elif original is None or copies[workspace, kind, new_id] is None:
+            status = "unreadable"
+        else:
+            first = repointed(workspace, kind, clean_asset(kind, original), mapping)
+            second = clean_asset(kind, copies[workspace, kind, new_id])
+            differences = sorted(k for k in first | second if comparable(first.get(k)) != comparable(second.get(k)))
+            status = "different" if differences else "identical"
+        expected.append((workspace, kind, old_id, new_id, status, differences))
+    assert rows_of(reconcile_asset_definitions(spark, input_dir)) == in_order(expected)
+
+
+def test_a_cluster_that_kept_the_old_policy_id_differs(spark, estate):
+    original = {"policy_id": "p", "state": "RUNNING", "workers": 2, "pool": None}
+    folder = estate(
+        asset_definitions=[
+            asset("cluster", "a", original),
+            asset("cluster", "b", original),
+            asset("cluster", "A", {"policy_id": "P", "state": "STOPPED", "workers": 2.0}, "destination"),
+            asset("cluster", "B", {"policy_id": "p", "workers": 2, "added": False}, "destination"),
+        ],
+        mapping_lines=[
+            {"kind": "policy", "line_text": "p,P,"},
+            {"kind": "cluster", "line_text": "a,A,"},
+            {"kind": "cluster", "line_text": "b,B,"},
+        ],
+    )
+    compared = rows_of(reconcile_asset_definitions(spark, folder), "status", "differences")
+    assert compared == [("different", ["added", "policy_id"]), ("identical", [])]
+
+
+def test_only_copies_that_no_asset_uses_are_spare(spark, estate):
+    lines = ["1,10,first", "1,11,again", "1,12,kept", "1,?,failed", "2,13,deleted", "2,20,reused", "2,21,", "3,20,"]
+    copies = {"10": {"schedule": {}}, "11": "", "12": {"schedule": {}}, "20": {}, "21": {}}
+    folder = estate(
+        asset_definitions=[job(job_id, body, "destination") for job_id, body in copies.items()],
+        mapping_lines=[{"kind": "job", "line_text": line} for line in lines],
+    )
+    spare = rows_of(find_duplicate_assets(spark, folder), "asset_id", "old_id", "kept_id", "active")
+    assert spare == [("10", "1", "12", True), ("11", "1", "12", False)]
+
+
+def test_the_inputs_of_flows_and_dashboards_are_looked_up_on_both_sides(spark, sample_dir):
+    sides = defaultdict(set)
+    for row in read_input(sample_dir, "catalog_objects"):
+        sides[row["workspace_id"], "table", row["full_name"].lower()].add(row["side"])
+    for row in read_input(sample_dir, "workspace_files"):
+        name, _, ending = row["file_path"].rpartition(".")
+        if ending.lower() in ("py", "sql", "scala", "r"):
+            sides[row["workspace_id"], "notebook", name].add(row["side"])
+    expected = []
+    for key, document in documents(sample_dir, "source").items():
+        libraries = typed(typed(document, "spec", dict, document), "libraries", list, [])
+        queries = ";".join(typed(dataset, "query", str, "") for dataset in typed(document, "datasets", list, []))
+        inputs = {
+            "pipeline": {("notebook", typed(typed(each, "notebook", dict), "path", str)) for each in libraries},
+            "dashboard": {("table", name.lower()) for name in re.findall(r"FROM (\w+\.\w+\.\w+)", queries)},
+        }
+        for needed in inputs.get(key[1], ()):
+            found = sides[key[0], *needed]
+            status = "ok" if "destination" in found else "missing" if found else "broken_at_source"
+            expected += [(*key, *needed, status)] if needed[1] else []
+    assert {row[-1] for row in expected} >= {"ok", "missing"}
+    assert rows_of(check_asset_inputs(spark, sample_dir)) == in_order(expected)
+
+
+def test_odd_queries_and_libraries_name_each_input_once(spark, estate):
+    queries = ["select 1 from\nC.s.T join c.s.é ON x", "SELECT valid_from c.s.alias FROM c.s.t, short.name", None]
+    folder = estate(
+        asset_definitions=[
+            asset("dashboard", "d", {"datasets": [7, *({"query": query} for query in queries)]}),
+            asset("pipeline", "p", {"libraries": [{"notebook": {"path": path}} for path in ("/n", "/n", "", 1)]}),
+            asset("pipeline", "unreadable", None),
+        ],
+        catalog_objects=[{"full_name": "c.S.t", "object_type": "VIEW", "side": "destination"}],
+        workspace_files=[{"file_path": "/n.PY"}, {"file_path": "/n", "side": "destination"}],
+    )
+    checked = rows_of(check_asset_inputs(spark, folder), "input_name", "status")
+    assert checked == [("/n", "missing"), ("c.s.t", "ok"), ("c.s.é", "broken_at_source")]
+
+
 def test_the_profile_counts_every_value_at_every_depth(spark, input_dir):
     names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 

@@ -119,7 +119,9 @@ def test_the_command_line_passes_folders_and_parameters(spark, folder, run, tmp_
     assert run.export("storage/manifest").read().count() == 7
 
 
-@pytest.mark.parametrize("arguments", [["migrate_jobs"], ["size_rollup", "--set", "unknown=1"], ["copy_tree"], ["none"]])
+@pytest.mark.parametrize(
+    "arguments", [["migrate_jobs"], ["size_rollup", "--set", "unknown=1"], ["copy_tree"], ["none"]]
+)
 def test_the_command_line_refuses_incomplete_calls(arguments):
     with pytest.raises(SystemExit):
         main([*arguments, "--input", "anywhere"])

@@ -1,9 +1,12 @@
 import hashlib
 import os
+from datetime import datetime
 
 import pytest
 
-from lakeferry.migration import copy_tree, sync_folders
+from lakeferry import Estate
+from lakeferry.inventory import list_objects, load_file_tree
+from lakeferry.migration import copy_tree, export_file_tree, sync_folders
 from lakeferry.sources import folders
 from tests.support import rows_of
 
@@ -79,3 +82,33 @@ def test_a_failed_copy_leaves_nothing_behind_and_is_all_that_a_restart_does(spar
 def test_an_absent_source_is_an_error_rather_than_an_empty_tree(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         copy_tree(spark, str(tmp_path / "absent"), str(tmp_path / "new"))
+
+
+def test_an_exported_tree_holds_the_files_that_are_safe_to_write(spark, estate, tmp_path, run):
+    texts = {"/a b/é.py": "x\r\n", "/.empty": "", "/a b": "also a folder", "/lost": None}
+    unsafe = dict.fromkeys(["/../up", "/a//b", "relative", "/nul\0", "/" + "é" * 128], "x")
+    folder = estate(workspace_files=[{"file_path": path, "file_text": text} for path, text in (texts | unsafe).items()])
+    statuses = dict(rows_of(export_file_tree(spark, folder, run, f"{tmp_path}/tree"), "file_path", "status"))
+    assert read_tree(tmp_path / "tree") == {"1/a b/é.py": b"x\r\n", "1/.empty": b""}
+    assert [statuses[path] for path in texts] == ["written", "written", "is_folder", "unreadable"]
+    assert {statuses[path] for path in unsafe} == {"unsafe_path"}
+
+
+def test_folders_load_as_input_tables(spark, tmp_path, empty_dir, run, monkeypatch):
+    monkeypatch.setattr(folders, "_BYTES_PER_BATCH", 1)
+    many = {f"2/raw/{number}": b"n" for number in range(40)}
+    root = write_tree(tmp_path / "tree", {"1/raw/a/.b": b"", "1/picture": b"\xff", "stray/raw/x": b"x"} | many)
+    moment = datetime(1970, 1, 12, 13, 46, 40)
+
+    files = load_file_tree(spark, root, run)
+    assert files.dtypes == Estate(spark, empty_dir).table("workspace_files").dtypes
+    assert rows_of(files.where("workspace_id = 1")) == [
+        (1, "source", "/picture", moment, None),
+        (1, "source", "/raw/a/.b", moment, ""),
+    ]
+    assert files.where("file_text = 'n'").count() == len(many)
+
+    objects = list_objects(spark, root, run, side="destination", after_entry=7)
+    assert objects.dtypes == Estate(spark, empty_dir).table("storage_objects").dtypes
+    assert rows_of(objects.drop("entry_id"))[0] == (1, "destination", "raw", "a/.b", 0, moment, None, None)
+    assert objects.where("entry_id > 7").select("entry_id").distinct().count() == 1 + len(many)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeferry.functions import documents, paths, text, times
-from lakeferry.functions.documents import DIGITS, DROP, FLAG, LENGTH, TEXT
+from lakeferry.functions.documents import DIGITS, DOCUMENT, DROP, FLAG, LENGTH, RAW, TEXT
 from lakeferry.functions.hashing import fingerprint
 from lakeferry.session import small_table
 
@@ -15,6 +15,11 @@ def evaluate(spark, expression, values, data_type="string"):
     return [row[0] for row in rows.select(expression).collect()]
 
 
+def evaluate_json(spark, expression, bodies):
+    parsed = documents.with_document(small_table(spark, [(body,) for body in bodies], "body string"))
+    return [row[0] for row in parsed.select(expression).collect()]
+
+
 @pytest.mark.parametrize("editable", [False, True])
 def test_only_one_whole_json_object_is_readable(spark, editable):
     # The broken texts are made up for the test.
@@ -22,7 +27,8 @@ def test_only_one_whole_json_object_is_readable(spark, editable):
     others = [None, "", "[]", '"{}"', "1.5", '{"a": 1', "{} x", "{}}", "{},{}", "{}]", "{'a': 1}", "{1.5: 2}"]
     others += [f'{{"a": {number}}}' for number in ("NaN", "1,", "01.5", "1.", "-", "1e", "1.5 2")]
     bodies = small_table(spark, [(body,) for body in objects + others], "body string")
-    readable = [row.readable for row in documents.with_document(bodies, editable).select("readable").collect()]
+    parsed = documents.with_document(bodies, editable=editable)
+    readable = [row.readable for row in parsed.select("readable").collect()]
     assert readable == [True] * len(objects) + [False] * len(others)
 
 
@@ -30,14 +36,14 @@ def test_an_editable_document_keeps_the_spelling_of_its_numbers(spark):
     numbers = ",".join(["1.0", "-0", "1E+400", "0.10", "9" * 50, "7"] * 5000)
     kept = rf'"n":[{numbers}],"text":"1.0 \"2.0\" \\"'
     parsed = documents.with_document(small_table(spark, [(f'{{"id":2.5,{kept}}}',)], "body string"), editable=True)
-    edited = documents.to_text(documents.edit(F.col("document"), {"id": DROP}))
-    assert tuple(parsed.select(edited, documents.read("document", "$.id", TEXT)).first()) == (f"{{{kept}}}", None)
+    edited = documents.to_text(documents.edit_members(DOCUMENT.members(), {"id": DROP}))
+    assert tuple(parsed.select(edited, DOCUMENT.read("$.id", TEXT)).first()) == (f"{{{kept}}}", None)
 
 
 def test_a_value_of_another_json_type_reads_as_absent(spark):
     values = ['"7"', "7", "7.0", "12345678901234567890123", "true", '"true"', "[1, null]", "{}", "null"]
     parsed = documents.with_document(small_table(spark, [(value,) for value in values], "body string"))
-    read = parsed.select(*(documents.read("document", "$", leaf) for leaf in (TEXT, DIGITS, FLAG, LENGTH))).collect()
+    read = parsed.select(*(DOCUMENT.read("$", leaf) for leaf in (TEXT, DIGITS, FLAG, LENGTH))).collect()
     texts, digits, flags, lengths = map(list, zip(*read))
     assert texts == ["7", None, None, None, None, "true", None, None, None]
     assert digits == [None, "7", None, "12345678901234567890123", None, None, None, None, None]
@@ -45,10 +51,21 @@ def test_a_value_of_another_json_type_reads_as_absent(spark):
     assert lengths == [0, 0, 0, 0, 0, 0, 2, 0, 0]
 
 
+def test_integers_read_as_their_exact_digits(spark):
+    integers = ["0", "-5", "9007199254740993", "1" + "0" * 20, "-" + "9" * 38]
+    assert evaluate_json(spark, DOCUMENT.read("$", DIGITS), integers) == integers
+
+
+def test_a_misshapen_part_hides_nothing_around_it(spark):
+    bodies = ['{"in": {"a": [1, {"b": "x", "B": "y"}, {"b": 2}, null]}}', '{"in": [], "a": [{"b": "z"}]}', '{"a": {}}']
+    values = DOCUMENT.unwrap("in").read("$.a", [{"b": TEXT}])["b"]
+    assert evaluate_json(spark, values, bodies) == [[None, "x", None, None], ["z"], None]
+
+
 def test_an_edit_changes_only_the_places_it_names(spark):
     original = {"id": 1, "deep": {"id": 2}, "list": [{"id": 3, "n": None}, 4.5, None, ["id"]], "big": 2**70}
-    edited = documents.edit(documents.parse("value"), {"id": DROP, "list": [{"id": DROP}], "absent": {"id": DROP}})
-    [result] = evaluate(spark, F.to_json(edited), [json.dumps(original)])
+    edited = documents.edit(DOCUMENT.read("$", RAW), {"id": DROP, "list": [{"id": DROP}], "absent": {"id": DROP}})
+    [result] = evaluate_json(spark, F.to_json(edited), [json.dumps(original)])
     assert json.loads(result) == {"deep": {"id": 2}, "list": [{"n": None}, 4.5, None, ["id"]], "big": 2**70}
 
 
@@ -66,7 +83,7 @@ def test_an_edit_changes_only_the_places_it_names(spark):
     ],
 )
 def test_canonical_text_compares_json_by_value(spark, first, second, equal):
-    texts = evaluate(spark, documents.canonical_text(documents.parse("value")), [first, second])
+    texts = evaluate_json(spark, documents.canonical_text(DOCUMENT.read("$", RAW)), [first, second])
     assert (texts[0] == texts[1]) is equal
 
 
