@@ -3,15 +3,21 @@
 import argparse
 import inspect
 import json
+import logging
+import sys
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry import Run, build_session, inventory, migration, plans, streaming, verification
+from lakeferry.migration.storage import folder_transfer
+from lakeferry.sources.folders import open_folder
 
+Job = Callable[..., DataFrame]
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def available_jobs() -> dict[str, Job]:
     """The jobs that work on an input folder, by name."""
     packages = (inventory, plans, migration, verification, streaming)
     exported = {name: getattr(package, name) for package in packages for name in package.__all__}
@@ -26,7 +32,7 @@ def _option(text: str) -> tuple[str, Any]:
         return name, value
 
 
-def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     listing = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="lakeferry", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
@@ -37,6 +43,13 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     parser.add_argument("--destination", help="folder that holds the state of the new side")
     parser.add_argument("--run-id", help="give the id of a stopped run to resume it")
     parser.add_argument("--result", help="new folder for the result as Parquet; otherwise its first rows are shown")
+    parser.add_argument(
+        "--copy-objects",
+        nargs=2,
+        metavar=("FROM", "TO"),
+        help="also copy the bytes of synced objects, between trees laid out as <workspace id>/<container>/<path>",
+    )
+    parser.add_argument("--fail-if", metavar="CONDITION", help="exit with status 1 if a result row meets this SQL")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument(
         "--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
@@ -44,32 +57,50 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = available_jobs()
-    parser = _parser(jobs)
-    arguments = parser.parse_args(argv)
-    job, options = jobs[arguments.job], dict(arguments.set)
+def _misuse(job: Job, arguments: argparse.Namespace) -> str | None:
+    """What is wrong with calling the job this way, if anything; found before a session is started."""
     signature = inspect.signature(job)
-    parameters = signature.parameters
     try:
-        signature.bind(None, arguments.input, **options)
+        signature.bind(None, arguments.input, **dict(arguments.set))
     except TypeError as error:
-        parser.error(f"{arguments.job}: {error}")
-    if {"run", "run_id"} & parameters.keys() and not (arguments.export and arguments.destination):
-        parser.error(f"{arguments.job} writes tables and needs --export and --destination")
+        return str(error)
+    if {"run", "run_id"} & signature.parameters.keys() and not (arguments.export and arguments.destination):
+        return "writes tables and needs --export and --destination"
+    if arguments.copy_objects and "transfer" not in signature.parameters:
+        return "syncs no objects, so --copy-objects does not apply"
+    return None
 
-    spark = build_session(arguments.master)
+
+def _call(job: Job, spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    parameters, options = inspect.signature(job).parameters, dict(arguments.set)
     outputs = {"export_dir": arguments.export, "destination_dir": arguments.destination, "run_id": arguments.run_id}
     if "run" in parameters:
         options["run"] = Run.start(spark, **outputs)
-        print(f"Run id: {options['run'].run_id}")
     elif "run_id" in parameters:
         options |= outputs
-    result = job(spark, arguments.input, **options)
+    if arguments.copy_objects:
+        options["transfer"] = folder_transfer(*(open_folder(spark, path) for path in arguments.copy_objects))
+    return job(spark, arguments.input, **options)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    jobs = available_jobs()
+    parser = _parser(jobs)
+    arguments = parser.parse_args(argv)
+    if misuse := _misuse(jobs[arguments.job], arguments):
+        parser.error(f"{arguments.job}: {misuse}")
+
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("lakeferry").setLevel(logging.INFO)
+    spark = build_session(arguments.master)
+    result = _call(jobs[arguments.job], spark, arguments)
     if arguments.result:
         result.write.parquet(arguments.result)
+        result = spark.read.parquet(arguments.result)
     else:
         result.show()
+    if arguments.fail_if and (offending := result.where(arguments.fail_if).count()):
+        sys.exit(f"{offending} rows meet the condition {arguments.fail_if}")
 
 
 if __name__ == "__main__":

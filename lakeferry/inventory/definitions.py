@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.documents import DOCUMENT, LENGTH, with_document
+from lakeferry.functions.totals import total
 from lakeferry.operators.lineage import materialize
 from lakeferry.run import Run
 from lakeferry.session import concurrently, ship_with_tasks
@@ -30,7 +31,8 @@ _JSON_TYPES = {
     bool: "boolean",
     type(None): "null",
 }
-_FIELD_KEY = ["kind", "field_path", "json_type"]
+_TALLY_SCHEMA = """kind string, field_path string, json_type string, occurrences bigint, documents bigint,
+    workspace_ids array<bigint>"""
 
 
 def load_definitions(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
@@ -79,31 +81,37 @@ def profile_definition_schema(spark: SparkSession, input_dir: str) -> DataFrame:
     and tallied before the shuffle.
     """
     documents = with_document(Estate(spark, input_dir).source("asset_definitions")).where("readable")
-    tallies = documents.select("workspace_id", "kind", "body").mapInPandas(
-        _tally_fields,
-        "workspace_id bigint, kind string, field_path string, json_type string, occurrences bigint, documents bigint",
-    )
-    return tallies.groupBy(*_FIELD_KEY).agg(
-        F.sum("occurrences").alias("occurrences"),
-        F.sum("documents").alias("documents"),
-        F.count_distinct("workspace_id").alias("workspaces"),
+    tallies = documents.select("workspace_id", "kind", "body").mapInPandas(_tally_fields, _TALLY_SCHEMA)
+    return (
+        tallies.select("*", F.posexplode("workspace_ids").alias("position", "workspace_id"))
+        .groupBy("kind", "field_path", "json_type")
+        .agg(
+            total("occurrences", where="position = 0").alias("occurrences"),
+            total("documents", where="position = 0").alias("documents"),
+            F.count_distinct("workspace_id").alias("workspaces"),
+        )
     )
 
 
 def _tally_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row of `_TALLY_SCHEMA` for each field in each batch."""
     for batch in batches:
-        occurrences, documents = defaultdict(Counter), defaultdict(Counter)
-        for workspace_id, kind, body in batch.itertuples(index=False):
-            fields = _fields_below(json.loads(body))
-            occurrences[workspace_id, kind].update(fields)
-            documents[workspace_id, kind].update(set(fields))
-        # A key may hold half a surrogate pair, which has no UTF-8 form.
-        rows = [
-            (*owner, path.encode(errors="replace").decode(), json_type, count, documents[owner][path, json_type])
-            for owner, counts in occurrences.items()
-            for (path, json_type), count in counts.items()
-        ]
-        yield pd.DataFrame(rows, columns=["workspace_id", *_FIELD_KEY, "occurrences", "documents"])
+        for kind, of_kind in batch.groupby("kind"):
+            occurrences, holders = Counter(), defaultdict(list)
+            for workspace_id, body in zip(of_kind["workspace_id"], of_kind["body"]):
+                fields = _fields_below(json.loads(body))
+                occurrences.update(fields)
+                for field in set(fields):
+                    holders[field].append(workspace_id)
+            yield pd.DataFrame(
+                (kind, _encodable(path), json_type, occurrences[path, json_type], len(held_by), list(set(held_by)))
+                for (path, json_type), held_by in holders.items()
+            )
+
+
+def _encodable(text: str) -> str:
+    """A JSON key may hold half a surrogate pair, which has no UTF-8 form."""
+    return text.encode(errors="replace").decode()
 
 
 def _fields_below(document: dict) -> list[tuple[str, str]]:

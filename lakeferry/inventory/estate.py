@@ -23,19 +23,20 @@ def inventory_estate(spark: SparkSession, input_dir: str, run: Run | None = None
     key_listings = estate.source("api_listings").where("kind = 'secrets' AND scope_name IS NOT NULL")
     file_kind = F.when(is_notebook("file_path"), "notebook").otherwise("file")
     objects = estate.source("storage_objects")
-    names = union_all(
-        [
-            assets("resources", estate.source("cloud_resources"), "kind", "resource_name"),
-            assets("definitions", estate.source("asset_definitions"), "kind", "asset_id"),
-            assets("identities", estate.source("workspace_identities"), "kind", "principal"),
-            assets("catalog", estate.source("catalog_objects"), "object_type", "full_name"),
-            assets("grants", estate.source("access_grants"), "privilege", "full_name"),
-            assets("secrets", key_listings, F.lit("scope"), "scope_name"),
-            assets("files", estate.source("workspace_files"), file_kind, "file_path"),
-            assets("storage", objects, F.lit("container"), "container"),
-            assets("storage", objects, F.lit("object"), F.concat_ws("/", "container", "object_path")),
-        ]
-    ).distinct()
+    listed_once = [
+        assets("resources", estate.source("cloud_resources"), "kind", "resource_name"),
+        assets("definitions", estate.source("asset_definitions"), "kind", "asset_id"),
+        assets("catalog", estate.source("catalog_objects"), "object_type", "full_name"),
+        assets("files", estate.source("workspace_files"), file_kind, "file_path"),
+    ]
+    repeated = [
+        assets("identities", estate.source("workspace_identities"), "kind", "principal"),
+        assets("grants", estate.source("access_grants"), "privilege", "full_name"),
+        assets("secrets", key_listings, F.lit("scope"), "scope_name"),
+        assets("storage", objects, F.lit("container"), "container"),
+        assets("storage", objects, F.lit("object"), F.concat_ws("/", "container", "object_path")),
+    ]
+    names = union_all([*listed_once, union_all(repeated).distinct()])
     inventory = names.groupBy("workspace_id", "area", "kind").agg(
         F.count("*").alias("assets"),
         F.min("name").alias("first_name"),

@@ -46,7 +46,7 @@ def move_files(estate: Estate, run: Run) -> DataFrame:
     )
     tree = run.destination("files")
     both = stack_sides(exported, estate.destination("workspace_files"))
-    imported = pair_sides(both, FILE_KEY, ["file_text"], stored=tree.before()).selectExpr(
+    imported = pair_sides(both, FILE_KEY, ["file_text"], stored=tree.before(), unique=True).selectExpr(
         *FILE_KEY,
         "CASE WHEN NOT in_source THEN 'kept' WHEN in_destination THEN 'overwritten' ELSE 'created' END AS action",
         "coalesce(source_file_text, destination_file_text) AS file_text",

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import quoted
@@ -23,19 +23,26 @@ def stack_sides(source: DataFrame, destination: DataFrame) -> DataFrame:
     return union_all(rows.withColumn("side", F.lit(side)) for side, rows in zip(SIDES, (source, destination)))
 
 
+def group_few(rows: DataFrame, key: Sequence[str]) -> GroupedData:
+    """Group by a key that has only a few rows, so that combining them before the shuffle would be a wasted sort."""
+    return rows.repartition(*key).groupBy(*key)
+
+
 def pair_sides(
     rows: DataFrame,
     key: Sequence[str],
     values: Sequence[str] = (),
     newest: str = "0",
     stored: DataFrame | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """One row per key, with `in_source`, `in_destination`, `source_<value>` and `destination_<value>`.
 
     This is a null-safe full outer join done as one aggregation: a single scan and shuffle, with repeated
     rows collapsed before it. Where a side has several rows for a key, the one with the greatest `newest`
     (a SQL expression) counts. `stored` is what earlier runs wrote to the destination, which supersedes
-    the destination rows of `rows`; `in_stored` tells which keys it has.
+    the destination rows of `rows`; `in_stored` tells which keys it has. Say that the key is `unique` on
+    each side to skip the collapsing.
     """
     candidates = rows.where("side IN ('source', 'destination')").selectExpr(
         *key, *values, "side", f"{newest} AS recency", "false AS is_stored"
@@ -48,7 +55,8 @@ def pair_sides(
     for side in SIDES:
         aggregates.append(f"bool_or(side = '{side}') AS in_{side}")
         aggregates += [f"max_by({v}, IF(side = '{side}', recency, NULL)) AS {side}_{v}" for v in values]
-    return candidates.groupBy(*key).agg(*map(F.expr, aggregates))
+    grouped = group_few(candidates, key) if unique else candidates.groupBy(*key)
+    return grouped.agg(*map(F.expr, aggregates))
 
 
 def pair_rows(

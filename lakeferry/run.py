@@ -1,6 +1,7 @@
 """Where a job writes, and under which identity."""
 
 import dataclasses
+import logging
 import re
 import uuid
 from datetime import UTC, datetime
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from lakeferry.session import apply_job_settings, scratch_folder
 from lakeferry.sources.stored import StoredTable
 
+_log = logging.getLogger(__name__)
+
 
 def _new_run_id() -> str:
     return f"{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -46,12 +49,14 @@ class Run:
     ) -> Self:
         """Begin a run. A folder that is not given becomes a new one in the shared scratch space."""
         apply_job_settings(spark)
-        return cls(
+        run = cls(
             spark,
             export_dir or scratch_folder(spark, "export"),
             destination_dir or scratch_folder(spark, "destination"),
             run_id or _new_run_id(),
         )
+        _log.info("Run %s exports to %s, with the destination %s", run.run_id, run.export_dir, run.destination_dir)
+        return run
 
     def next(self, run_id: str | None = None) -> Self:
         """Another pass over the same folders."""

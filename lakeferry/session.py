@@ -22,6 +22,14 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 # What a failed Spark call raises.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
+# Settings that can only be made when a session is created. They affect speed, not results.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Graph jobs and streams run the same plans many times, whose generated code should stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 JOB_SETTINGS = {
     # Split a hot join key even when the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -39,7 +47,7 @@ JOB_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create a session for the jobs. Without `master`, the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("lakeferry").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("lakeferry").config(map=SESSION_SETTINGS)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()

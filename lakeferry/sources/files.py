@@ -17,6 +17,6 @@ def file_pairs(files: DataFrame) -> DataFrame:
         "unhex(sha2(file_text, 256)) AS digest",
         r"IF(contains(file_text, '\r'), unhex(sha2(replace(file_text, '\r\n', '\n'), 256)), NULL) AS lf_digest",
     )
-    return pair_sides(measured, FILE_KEY, ["bytes", "digest", "lf_digest"]).withColumns(
+    return pair_sides(measured, FILE_KEY, ["bytes", "digest", "lf_digest"], unique=True).withColumns(
         {f"{side}_lf_digest": F.coalesce(f"{side}_lf_digest", f"{side}_digest") for side in SIDES}
     )

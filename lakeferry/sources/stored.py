@@ -6,10 +6,11 @@ after it. So readers never see half a write, a stopped job leaves the earlier st
 is ever overwritten or deleted. A table has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field
-from functools import cached_property, reduce
+from functools import cached_property
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeferry.filesystem import Location
+from lakeferry.operators.compare import group_few, union_all
 
 _FOLDER_NAME = re.compile(r"v(\d+)-(snapshot|delta)-(.+)")
 _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+_log = logging.getLogger(__name__)
+
 
 class Version(NamedTuple):
     number: int
@@ -110,12 +114,15 @@ class StoredTable:
     def _write(self, rows: DataFrame, kind: str) -> Self:
         self.schema = self.schema or rows.schema
         versions = self._versions()
-        if self._own_version(versions) is None:
-            version = Version(versions[0].number + 1 if versions else 1, kind, self.label)
-            writer = rows.write.format(self.file_format).options(**self.options)
-            if self.partition_by:
-                writer = writer.partitionBy(*self.partition_by)
-            writer.option(_WRITE_SUCCESS_MARKER, "true").save(f"{self.path}/{version.folder}")
+        if self._own_version(versions) is not None:
+            _log.info("Skipped %s, which %s has already written", self.path, self.label)
+            return self
+        version = Version(versions[0].number + 1 if versions else 1, kind, self.label)
+        writer = rows.write.format(self.file_format).options(**self.options)
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.option(_WRITE_SUCCESS_MARKER, "true").save(f"{self.path}/{version.folder}")
+        _log.info("Wrote %s/%s", self.path, version.folder)
         return self
 
     def _load(self, versions: list[Version]) -> DataFrame:
@@ -158,14 +165,13 @@ class KeyedTable(StoredTable):
 
     def _numbered(self, versions: list[Version]) -> DataFrame:
         self.schema = self.schema or self._scan(versions[:1]).schema
-        scans = (self._scan([version]).withColumn("_version", F.lit(version.number)) for version in versions)
-        return reduce(DataFrame.union, scans)
+        return union_all(self._scan([version]).withColumn("_version", F.lit(version.number)) for version in versions)
 
     def _standing(self, changes: DataFrame) -> DataFrame:
         values = F.struct(*changes.drop(*self.key, "_version").columns)
         order = F.struct(*map(F.expr, self.precedence), "_version")
         return (
-            changes.groupBy(*self.key)
+            group_few(changes, self.key)
             .agg(F.max_by(values, order).alias("standing"))
             .select(*self.key, "standing.*")
             .where("NOT _removed")

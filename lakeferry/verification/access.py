@@ -1,6 +1,6 @@
 """Does everyone have the rights that they had before?"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.hashing import fingerprint
@@ -9,13 +9,18 @@ from lakeferry.operators.compare import pair_sides
 from lakeferry.operators.graph import reachable
 from lakeferry.operators.joins import lookup
 from lakeferry.operators.lineage import materialize, materialize_and_measure
+from lakeferry.session import shuffle_partitions
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.principals import lower_principals, memberships
 
+# Holders in one tier differ by less than this factor in their number of grants.
+TIER_FACTOR = 8
+
 _USER = ["workspace_id", "principal"]
 _HOLDER = ["workspace_id", "side", "holder"]
 _PROFILE = ["workspace_id", "profile"]
 _RIGHT = ["privilege", "full_name"]
+_HELD = ("in_source", "in_destination")
 # Which rights each result column counts, given whether a right is held on either side.
 _TALLIES = {
     "source_rights": "{source}",
@@ -28,23 +33,21 @@ _TALLIES = {
 def effective_access_drift(spark: SparkSession, input_dir: str, broad_grants: int = 64) -> DataFrame:
     """Count the rights that each user holds on each side, directly or through groups, and what changed.
 
-    A group that holds many rights for many members would give their product in rows. So the rights of
-    holders with more than `broad_grants` grants are expanded only once per *profile*, the set of such
-    holders that a user has. The user's few other rights then correct the profile's counts exactly.
+    A group that holds many rights for many members would give their product in rows. So as soon as anyone
+    has more than `broad_grants` grants, users share the work by *profiles*, as `_profiles` describes.
     """
     estate = Estate(spark, input_dir)
     identities = estate.table("workspace_identities")
     users = lower_principals(identities.where("side = 'source' AND kind != 'group'")).select(*_USER).distinct()
     grants = estate.table("access_grants").selectExpr("workspace_id", "side", "lower(principal) AS holder", *_RIGHT)
-    breadth = grants.groupBy(*_HOLDER).agg((F.count("*") > broad_grants).alias("broad"))
-    holders = lookup(_holders(users, identities), breadth, _HOLDER)
-    holders, any_broad = materialize_and_measure(holders, "bool_or(broad)")
-
-    own = pair_sides(holders.where("NOT broad").join(grants, _HOLDER), [*_USER, *_RIGHT])
+    tier = F.expr(f"IF(count(*) > {broad_grants}, 1 + floor(log({TIER_FACTOR}, count(*))), 0) AS tier")
+    holders = lookup(_holders(users, identities), grants.groupBy(*_HOLDER).agg(tier), _HOLDER)
+    holders, any_broad = materialize_and_measure(holders, "bool_or(tier > 0)")
     if any_broad:
-        counts = _counts_with_profiles(own, holders.where("broad"), grants.distinct())
+        counts = _counts_by_profiles(holders, grants)
     else:
-        counts = _counts(own, _USER)
+        rights = pair_sides(holders.join(grants, _HOLDER), [*_USER, *_RIGHT])
+        counts = rights.groupBy(*_USER).agg(*(_tally(name, *_HELD).alias(name) for name in _TALLIES))
     return users.join(counts, _USER, "left").fillna(0)
 
 
@@ -64,28 +67,44 @@ def _holders(users: DataFrame, identities: DataFrame) -> DataFrame:
     return through_groups.union(themselves).distinct()
 
 
-def _counts_with_profiles(own: DataFrame, broad: DataFrame, grants: DataFrame) -> DataFrame:
-    profile = fingerprint(broad.select("side", "holder").schema).alias("profile")
-    profiles = materialize(broad.groupBy(*_USER).agg(profile))
-    profile_holders = broad.join(profiles, _USER).select(*_HOLDER, "profile").distinct()
-    shared = materialize(pair_sides(profile_holders.join(grants, _HOLDER), [*_PROFILE, *_RIGHT]))
+def _profiles(holders: DataFrame) -> DataFrame:
+    """For each `tier` in which a user has holders, the `profile` that names their holders of that tier and above.
 
-    before = ("shared_source", "shared_destination")
-    after = ("shared_source OR in_source", "shared_destination OR in_destination")
-    in_profile = shared.withColumnsRenamed(dict(zip(("in_source", "in_destination"), before)))
-    corrections = (
-        own.join(profiles, _USER, "left")
-        .join(in_profile.drop("in_stored"), [*_PROFILE, *_RIGHT], "left")
-        .fillna(False)
-        .groupBy(*_USER)
-        .agg(*((_tally(name, *after) - _tally(name, *before)).alias(name) for name in _TALLIES))
+    The higher the tier, the more rights a holder has, but the fewer holders and so the fewer profiles there
+    are. `wider` lists the user's profiles of the higher tiers.
+    """
+    downwards = Window.partitionBy(*_USER).orderBy(F.desc("tier"))
+    return (
+        holders.groupBy(*_USER, "tier")
+        .agg(fingerprint(holders.select("side", "holder").schema).alias("of_tier"))
+        .withColumn("profile", F.unhex(F.md5(F.concat_ws("/", F.collect_list("of_tier").over(downwards)))))
+        .withColumn("wider", F.collect_list("profile").over(downwards.rowsBetween(Window.unboundedPreceding, -1)))
+        .drop("of_tier")
     )
-    base = lookup(profiles, _counts(shared, _PROFILE), _PROFILE).drop("profile")
-    return base.unionByName(corrections).groupBy(*_USER).agg(*(F.sum(name).alias(name) for name in _TALLIES))
 
 
-def _counts(rights: DataFrame, key: list[str]) -> DataFrame:
-    return rights.groupBy(*key).agg(*(_tally(name, "in_source", "in_destination").alias(name) for name in _TALLIES))
+def _counts_by_profiles(holders: DataFrame, grants: DataFrame) -> DataFrame:
+    """Work out once per profile what its own tier's rights change in the counts, and add that up per user."""
+    profiles = materialize(_profiles(holders))
+    examples = profiles.groupBy(*_PROFILE, "tier", "wider").agg(F.min("principal").alias("principal"))
+    # The work of this join lies in its output, so few grants must not be coalesced into one task.
+    spread = grants.distinct().repartition(shuffle_partitions(grants.sparkSession), *_HOLDER, *_RIGHT)
+    granted = examples.join(holders, [*_USER, "tier"]).join(spread, _HOLDER)
+    rights = materialize(pair_sides(granted, [*_PROFILE, "wider", *_RIGHT]))
+    held_before = (
+        rights.selectExpr("workspace_id", "profile AS narrower", "explode(wider) AS profile", *_RIGHT)
+        .join(rights, [*_PROFILE, *_RIGHT])
+        .groupBy("workspace_id", F.col("narrower").alias("profile"), *_RIGHT)
+        .agg(*(F.bool_or(held).alias(f"was_{held}") for held in _HELD))
+    )
+    before, after = [f"was_{held}" for held in _HELD], [f"was_{held} OR {held}" for held in _HELD]
+    changes = (
+        rights.join(held_before, [*_PROFILE, *_RIGHT], "left")
+        .fillna(False)
+        .groupBy(*_PROFILE)
+        .agg(*((_tally(name, *after) - _tally(name, *before)).alias(name) for name in _TALLIES))
+    )
+    return lookup(profiles, changes, _PROFILE).groupBy(*_USER).agg(*(F.sum(name).alias(name) for name in _TALLIES))
 
 
 def _tally(name: str, source: str, destination: str) -> Column:

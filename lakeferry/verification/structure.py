@@ -75,7 +75,7 @@ def reconcile_table_schemas(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     each_side = "stack(2, 'source', source_column_list, 'destination', destination_column_list) AS (side, list)"
     columns = (
-        pair_sides(described, table, ["column_list"])
+        pair_sides(described, table, ["column_list"], unique=True)
         .where(differs("column_list"))
         .selectExpr(*table, each_side)
         .selectExpr(*table, "side", "posexplode(list) AS (position, entry)")

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,9 @@ from lakeferry.run import Run
 from lakeferry.session import SPARK_ERRORS, concurrently, error_summary, small_table
 from lakeferry.sources.estate import table_path
 
+# Two copies of a table are first compared in this many buckets, which also bounds what is broadcast.
+BUCKETS = 4096
+
 _PREFLIGHT_SCHEMA = """table_name string, status string, bad_columns array<string>, row_count bigint,
     repeated_keys bigint, rows_with_nulls bigint"""
 
@@ -62,45 +65,62 @@ def reconcile_rows(
 ) -> DataFrame:
     """Compare two copies of a table as multisets of rows, and count the differences in each group.
 
-    No unique key is needed. Only a count and a hash sum per group are shuffled; whole rows are compared
-    just in the groups where those disagree. The export folder `reconciliation/<name>` gets the `verdict`
-    with both fingerprints, and the `differences` with their number of copies on each side.
+    No unique key is needed. The search narrows down by counts and hash sums: first to the buckets of groups
+    that disagree, which takes no real shuffle and is all that equal copies cost, then to the groups, and
+    only those are compared row by row. The export folder `reconciliation/<name>` gets the `verdict` with
+    both fingerprints, and the `differences` with their number of copies on each side.
     """
     described = [
+        F.pmod(row_hash(source.schema[column] for column in group_by), F.lit(BUCKETS)).alias("bucket"),
         F.struct(*map(quoted, group_by)).alias("group"),
         F.struct(*map(quoted, source.columns)).alias("row"),
         row_hash(source.schema).alias("hash"),
     ]
     rows = stack_sides(source.select(*described), destination.select(*described))
-    counts = [count_where(f"side = '{side}'").alias(f"{side}_rows") for side in SIDES]
-    hashes = [hash_total(F.expr(f"IF(side = '{side}', hash, NULL)")).alias(f"{side}_hash") for side in SIDES]
-    groups = materialize(rows.groupBy("group").agg(*counts, *hashes))
+    hashes = (hash_total(F.expr(f"IF(side = '{side}', hash, NULL)")).alias(f"{side}_hash") for side in SIDES)
+    buckets = materialize(rows.groupBy("bucket").agg(*_side_counts(), *hashes))
     disagree = "source_rows != destination_rows OR source_hash != destination_hash"
-
-    verdict = groups.agg(
+    verdict = buckets.agg(
         *(total(f"{side}_rows").alias(f"{side}_rows") for side in SIDES),
         *(hash_total(F.col(f"{side}_hash")).cast("string").alias(f"{side}_fingerprint") for side in SIDES),
         F.when(count_where(disagree) == 0, "PASS").otherwise("FAIL").alias("verdict"),
     )
-    differing = (
-        rows.join(groups.where(disagree), "group", "left_semi")
-        .groupBy("group", "row")
-        .agg(*counts)
-        .where("source_rows != destination_rows")
-    )
-    _, differences = concurrently(
+    suspects = rows.join(F.broadcast(buckets.where(disagree)), "bucket", "left_semi")
+    _, groups = concurrently(
         run.spark,
         lambda: run.export(f"reconciliation/{name}/verdict").replace(verdict),
-        lambda: run.export(f"reconciliation/{name}/differences").replace(differing).read(),
+        lambda: materialize(_unbalanced_groups(suspects)),
     )
-    surplus = differences.groupBy("group").agg(
-        total("greatest(source_rows - destination_rows, 0)").alias("missing_rows"),
-        total("greatest(destination_rows - source_rows, 0)").alias("extra_rows"),
+    copies = rows.join(groups, "group", "left_semi").groupBy("group", "row").agg(*_side_counts())
+    differences = run.export(f"reconciliation/{name}/differences")
+    surplus = (
+        differences.replace(copies.where("source_rows != destination_rows"))
+        .read()
+        .groupBy("group")
+        .agg(
+            total("greatest(source_rows - destination_rows, 0)").alias("missing_rows"),
+            total("greatest(destination_rows - source_rows, 0)").alias("extra_rows"),
+        )
     )
+    return groups.join(surplus, "group").selectExpr("group.*", "* EXCEPT (group)")
+
+
+def _side_counts() -> list[Column]:
+    return [count_where(f"side = '{side}'").alias(f"{side}_rows") for side in SIDES]
+
+
+def _unbalanced_groups(rows: DataFrame) -> DataFrame:
+    """The groups, with their row counts, in which the destination's hashes do not cancel the source's.
+
+    Hashes are summed in two halves, as plain integers. A group so large that they overflow is kept too.
+    """
+    halves = {"high": "shiftright(hash, 32)", "low": "shiftright(shiftleft(hash, 32), 32)"}
+    balances = (F.expr(f"try_sum({half} * IF(side = 'source', 1, -1)) AS {name}") for name, half in halves.items())
     return (
-        groups.where(disagree)
-        .join(surplus, "group")
-        .select("group.*", "source_rows", "destination_rows", "missing_rows", "extra_rows")
+        rows.groupBy("group")
+        .agg(*_side_counts(), *balances)
+        .where("(source_rows = destination_rows AND high = 0 AND low = 0) IS NOT TRUE")
+        .drop(*halves)
     )
 
 

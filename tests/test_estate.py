@@ -119,8 +119,26 @@ def test_the_command_line_passes_folders_and_parameters(spark, folder, run, tmp_
     assert run.export("storage/manifest").read().count() == 7
 
 
+def test_the_command_line_can_copy_bytes_and_gate_on_the_result(spark, folder, run, tmp_path):
+    (tmp_path / "old/1/raw").mkdir(parents=True)
+    (tmp_path / "old/1/raw/x").write_text("content")
+    call = ["sync_storage", "--input", folder, "--export", run.export_dir, "--destination", run.destination_dir]
+    call += ["--run-id", "first", "--copy-objects", f"{tmp_path}/old", f"{tmp_path}/new"]
+    main([*call, "--fail-if", "extras > 0"])
+    assert (tmp_path / "new/1/raw/x").read_text() == "content"
+    with pytest.raises(SystemExit, match="5 rows meet"):
+        main([*call, "--fail-if", "copied = 0"])
+
+
 @pytest.mark.parametrize(
-    "arguments", [["migrate_jobs"], ["size_rollup", "--set", "unknown=1"], ["copy_tree"], ["none"]]
+    "arguments",
+    [
+        ["migrate_jobs"],
+        ["size_rollup", "--set", "unknown=1"],
+        ["size_rollup", "--copy-objects", "here", "there"],
+        ["copy_tree"],
+        ["none"],
+    ],
 )
 def test_the_command_line_refuses_incomplete_calls(arguments):
     with pytest.raises(SystemExit):
