@@ -10,6 +10,7 @@ from lakeferry.migration.folders import copy_tree, sync_folders
 from lakeferry.migration.id_mapping import compact_id_mapping, match_unmapped_jobs, remap_run_history
 from lakeferry.migration.jobs import migrate_jobs, remap_task_references
 from lakeferry.migration.notebooks import export_file_tree, migrate_notebooks, rewrite_notebook_paths
+from lakeferry.migration.outcome import snapshot_estate
 from lakeferry.migration.secrets import migrate_secrets
 from lakeferry.migration.storage import merge_by_checksum, replicate_containers, sync_storage
 from lakeferry.migration.tables import backup_tables, sync_tables, upsert_by_time
@@ -41,6 +42,7 @@ __all__ = [
     "resolve_mount_locations",
     "revoke_source_writes",
     "rewrite_notebook_paths",
+    "snapshot_estate",
     "sync_folders",
     "sync_identities",
     "sync_storage",

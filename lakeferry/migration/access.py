@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.migration.outcome import MovedEstate
 from lakeferry.operators.compare import by_presence, pair_sides
 from lakeferry.operators.joins import lookup
 from lakeferry.run import Run
@@ -39,11 +40,11 @@ def sync_identities(spark: SparkSession, input_dir: str, run: Run | None = None)
 def replicate_grants(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
     """Issue the source's grants that the destination lacks, where their principal and object exist there.
 
-    The decisions and statements go to the export table `access/grants`, the outcome to the destination
-    table `grants`.
+    Principals that `sync_identities` has created count as existing. The decisions and statements go to the
+    export table `access/grants`, the outcome to the destination table `grants`.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
-    principals = lower_principals(estate.destination("workspace_identities"))
+    principals = lower_principals(MovedEstate(input_dir, run).destination("workspace_identities"))
     principals = principals.selectExpr("workspace_id", "principal", "true AS has_principal").distinct()
     objects = estate.destination("catalog_objects").selectExpr("workspace_id", "full_name", "true AS has_object")
     destination = run.destination("grants")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.documents import DOCUMENT, MEMBERS, RAW, Json, to_text, with_document, with_member
 from lakeferry.functions.totals import count_where
-from lakeferry.migration.storage import listing_after
+from lakeferry.migration.outcome import MovedEstate
+from lakeferry.migration.storage import Transfer, listing_after, with_arrivals
 from lakeferry.operators.joins import join_per_workspace
 from lakeferry.run import Run
 from lakeferry.sources.definitions import SETTINGS, document_with, is_active, is_scheduled, raw_jobs
@@ -18,11 +19,14 @@ from lakeferry.sources.requests import freeze_times
 _JOB = ["workspace_id", "job_id"]
 
 
-def cutover_storage(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
+def cutover_storage(
+    spark: SparkSession, input_dir: str, run: Run | None = None, transfer: Transfer | None = None
+) -> DataFrame:
     """Run the last sync from the frozen source, and switch over only where the content then reconciles.
 
     The sync goes into the destination table `objects`, which is read back and compared with the frozen
-    source. Only after that is the verdict written to the export table `cutover/storage`.
+    source. Only after that is the verdict written to the export table `cutover/storage`. An object whose
+    bytes the `transfer` fails to move blocks its workspace.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
     freezes = freeze_times(estate.requests())
@@ -31,8 +35,10 @@ def cutover_storage(spark: SparkSession, input_dir: str, run: Run | None = None)
 
     listing = run.part("cutover").destination("objects")
     plan = run.export("cutover/last_sync").replace(object_pairs(entries.where(~is_late), listing.before())).read()
-    stored = listing.replace(listing_after(plan, copied="pending")).read()
-    mismatch = "modified_at IS NULL OR bytes != source_bytes OR content_md5 != source_content_md5"
+    done = with_arrivals(plan, transfer, run.export("cutover/transfers"))
+    stored = listing.replace(listing_after(done)).read()
+    mismatch = """(modified_at >= source_modified_at) IS NOT TRUE
+                  OR bytes != source_bytes OR content_md5 != source_content_md5"""
     reconciled = (
         plan.where("in_source")
         .join(stored, OBJECT_KEY, "left")
@@ -61,7 +67,8 @@ def cutover_schedules(spark: SparkSession, input_dir: str, run: Run | None = Non
     `paused_schedule` keeps what a rollback would restore. Only then are the destination's written, to its
     table `scheduled_jobs`. So a stop in between never leaves a job running on both sides.
     """
-    estate, run = Estate(spark, input_dir), run or Run.start(spark)
+    run = run or Run.start(spark)
+    estate = MovedEstate(input_dir, run)
     paused = run.export("cutover/source_jobs").replace(_pause(raw_jobs(estate.source("asset_definitions")))).read()
     handovers = (
         with_document(paused.where("paused_schedule IS NOT NULL"), "paused_schedule", editable=True)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.documents import TEXT
 from lakeferry.functions.totals import count_where
+from lakeferry.migration.outcome import MovedEstate
 from lakeferry.operators.joins import lookup
 from lakeferry.operators.lineage import materialize
 from lakeferry.operators.similarity import similar_sets
@@ -66,9 +67,10 @@ def _mapping_csv(run: Run) -> StoredTable:
 def remap_run_history(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
     """Carry the source's run events over to the new job ids, keeping and flagging those without one.
 
-    Writes the destination table `run_history`.
+    Jobs that runs on this destination have created count as mapped. Writes its table `run_history`.
     """
-    estate, run = Estate(spark, input_dir), run or Run.start(spark)
+    run = run or Run.start(spark)
+    estate = MovedEstate(input_dir, run)
     unchanged = ["event_id", "workspace_id", "run_id", "run_state", "event_time"]
     history = (
         estate.source("run_events")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import with_once
 from lakeferry.functions.documents import DIGITS, Leaf, at_path, edit_members, sorted_keys, to_text
+from lakeferry.migration.outcome import MovedEstate
 from lakeferry.operators.compare import union_all
 from lakeferry.operators.joins import join_per_workspace, lookup
 from lakeferry.operators.lineage import materialize
@@ -133,10 +134,11 @@ def _record_mapping(outcome: DataFrame, run: Run) -> None:
 def remap_task_references(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
     """Rewrite the cluster, job, flow and warehouse ids inside job tasks, and list every reference.
 
-    An id that the mapping does not know stays as it is. The rewritten definitions go to the export table
-    `jobs/remapped`.
+    The mapping includes the jobs that runs on this destination have created; an id that it does not know
+    stays as it is. The rewritten definitions go to the export table `jobs/remapped`.
     """
-    estate, run = Estate(spark, input_dir), run or Run.start(spark)
+    run = run or Run.start(spark)
+    estate = MovedEstate(input_dir, run)
     definitions = estate.source("asset_definitions")
     shape, held = {}, []
     for kind, (path, leaf) in TASK_REFERENCES.items():

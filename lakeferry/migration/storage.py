@@ -15,6 +15,7 @@ from lakeferry.sources.folders import Folder, transfer_files
 from lakeferry.sources.objects import CONTAINER_KEY, OBJECT_KEY, OBJECT_VALUES, object_pairs
 from lakeferry.sources.requests import ACCOUNT_PARAMETERS, has_accounts, missing_parameters
 from lakeferry.sources.resources import container_names, storage_accounts
+from lakeferry.sources.stored import StoredTable
 
 # Moves the bytes of the given objects (`OBJECT_KEY`, `bytes`); returns their keys with an `error` or null.
 Transfer = Callable[[DataFrame], DataFrame]
@@ -32,10 +33,22 @@ def folder_transfer(source: Folder, destination: Folder) -> Transfer:
     return transfer
 
 
-def listing_after(pairs: DataFrame, copied: str, *kept: str) -> DataFrame:
-    """The destination's objects once those of `object_pairs` that meet the SQL condition are copied."""
-    values = (f"IF({copied}, source_{value}, destination_{value}) AS {value}" for value in OBJECT_VALUES)
-    return pairs.where(f"in_destination OR ({copied})").selectExpr(*OBJECT_KEY, *kept, *values)
+def with_arrivals(plan: DataFrame, transfer: Transfer | None, attempts: StoredTable) -> DataFrame:
+    """Copy the `pending` objects of `object_pairs`, record the `attempts`, and add whether each has `arrived`.
+
+    Without a `transfer` only the listing is synced, and every pending object counts as arrived.
+    """
+    if transfer is None:
+        return plan.withColumn("arrived", F.col("pending"))
+    attempts.replace(transfer(plan.where("pending").selectExpr(*OBJECT_KEY, "source_bytes AS bytes")))
+    failures = attempts.read().where("error IS NOT NULL")
+    return plan.join(failures, OBJECT_KEY, "left").withColumn("arrived", F.expr("pending AND error IS NULL"))
+
+
+def listing_after(done: DataFrame, *kept: str) -> DataFrame:
+    """The destination's objects, with the `kept` columns, given the result of `with_arrivals`."""
+    values = (f"IF(arrived, source_{value}, destination_{value}) AS {value}" for value in OBJECT_VALUES)
+    return done.where("in_destination OR arrived").selectExpr(*OBJECT_KEY, *kept, *values)
 
 
 def sync_storage(
@@ -67,14 +80,8 @@ def move_objects(estate: Estate, run: Run, transfer: Transfer | None = None) ->
     listing = run.destination("objects")
     plan = object_pairs(estate.table("storage_objects"), stored=listing.before())
     plan = run.export("storage/sync_plan").replace(plan).read()
-    if transfer is None:
-        done = plan.withColumn("arrived", F.col("pending"))
-    else:
-        attempts = transfer(plan.where("pending").selectExpr(*OBJECT_KEY, "source_bytes AS bytes"))
-        failures = run.export("storage/transfers").replace(attempts).read().where("error IS NOT NULL")
-        done = plan.join(failures, OBJECT_KEY, "left").withColumn("arrived", F.expr("pending AND error IS NULL"))
-
-    stored = listing.replace(listing_after(done, copied="arrived")).read()
+    done = with_arrivals(plan, transfer, run.export("storage/transfers"))
+    stored = listing.replace(listing_after(done)).read()
     report = run.log(_CONTAINER_LOG, _container_report(done, stored))
     totals = report.agg(count_where("failed = 0").alias("successes"), count_where("failed > 0").alias("errors"))
     run.log("storage/run_log", totals)
@@ -108,10 +115,13 @@ def _container_report(done: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def merge_by_checksum(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
+def merge_by_checksum(
+    spark: SparkSession, input_dir: str, run: Run | None = None, transfer: Transfer | None = None
+) -> DataFrame:
     """Sync strictly, ignoring times: copy every object whose content is not proven equal.
 
-    Returns the destination table `objects` afterwards, with what was done to each object.
+    Returns the destination table `objects` afterwards, with what was done to each object. Where the
+    `transfer` fails to move an object's bytes, an older copy stays and is marked `failed`.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
     listing = run.part("checksum").destination("objects")
@@ -121,8 +131,10 @@ def merge_by_checksum(spark: SparkSession, input_dir: str, run: Run | None = Non
         .when(F.col("differs"), "replaced")
         .otherwise("unchanged")
     )
-    pairs = object_pairs(estate.table("storage_objects"), stored=listing.before()).withColumn("action", action)
-    merged = listing_after(pairs, "action NOT IN ('kept', 'unchanged')", "action")
+    plan = object_pairs(estate.table("storage_objects"), stored=listing.before())
+    plan = plan.withColumns({"action": action, "pending": ~action.isin("kept", "unchanged")})
+    done = with_arrivals(plan, transfer, run.export("storage/checksum_transfers"))
+    merged = listing_after(done, "IF(pending AND NOT arrived, 'failed', action) AS action")
     return listing.replace(merged).read().drop("modified_at")
 
 

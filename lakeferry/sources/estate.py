@@ -1,5 +1,6 @@
 """The raw tables that describe both sides of every move."""
 
+import copy
 from functools import partial
 from typing import NamedTuple, Self
 
@@ -98,20 +99,24 @@ def _may_be_one_task(table: Location) -> bool:
 class Estate:
     """The input tables in one folder, optionally narrowed to some workspaces."""
 
-    def __init__(self, spark: SparkSession, input_dir: str, workspaces: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, input_dir: str):
         apply_job_settings(spark)
         self.spark = spark
         self.input_dir = input_dir
-        self._workspaces = workspaces
+        self._workspaces: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
+        rows = self._read(name)
+        if self._workspaces is None:
+            return rows
+        return join_per_workspace(rows, self._workspaces, INPUT_TABLES[name].spread_by, how="left_semi")
+
+    def _read(self, name: str) -> DataFrame:
         declared, path = INPUT_TABLES[name], table_path(self.input_dir, name)
         rows = self.spark.read.schema(declared.schema).parquet(path)
         if declared.holds_json and _may_be_one_task(Location(self.spark, path)):
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, "workspace_id", declared.spread_by)
-        if self._workspaces is None:
-            return rows
-        return join_per_workspace(rows, self._workspaces, declared.spread_by, how="left_semi")
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, "workspace_id", declared.spread_by)
+        return rows
 
     def source(self, name: str) -> DataFrame:
         return self.table(name).where("side = 'source'")
@@ -133,4 +138,6 @@ class Estate:
 
     def limited_to(self, workspaces: DataFrame) -> Self:
         """The same tables, holding only the workspaces that have a row in `workspaces`."""
-        return type(self)(self.spark, self.input_dir, workspaces.select("workspace_id"))
+        limited = copy.copy(self)
+        limited._workspaces = workspaces.select("workspace_id")
+        return limited

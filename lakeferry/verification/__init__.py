@@ -9,6 +9,7 @@ from lakeferry.verification.definitions import (
     reconcile_job_definitions,
 )
 from lakeferry.verification.files import check_init_scripts, diff_file_trees, job_notebook_closure
+from lakeferry.verification.rehearsal import rehearse_migration
 from lakeferry.verification.reports import count_drift, summary_report, validation_checklist
 from lakeferry.verification.runs import compare_job_runs, copy_log_tails, copy_run_outcomes
 from lakeferry.verification.secrets import reconcile_secrets
@@ -38,6 +39,7 @@ __all__ = [
     "reconcile_secrets",
     "reconcile_storage_accounts",
     "reconcile_table_schemas",
+    "rehearse_migration",
     "sample_for_verification",
     "smoke_test",
     "summary_report",

@@ -24,6 +24,11 @@ COUNTED_KINDS = ("cluster", "job", "pipeline", "warehouse")
 def validation_checklist(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
     """Fill in the ten-point acceptance checklist of every workspace. Writes the export table `checklist`."""
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
+    return run.export("checklist").replace(checklist(estate)).read()
+
+
+def checklist(estate: Estate) -> DataFrame:
+    """For each request and check, how many items are `expected`, the `actual` number, and the `status`."""
     checks = _checked_items(estate)
     definitions = (
         estate.table("asset_definitions")
@@ -36,14 +41,13 @@ def validation_checklist(spark: SparkSession, input_dir: str, run: Run | None =
         .agg(F.count_if("wanted").alias("expected"), F.count_if("found").alias("actual"))
     )
     status = F.expr("CASE WHEN actual = expected THEN 'PASS' WHEN actual = 0 THEN 'PENDING' ELSE 'FAIL' END")
-    checklist = (
+    return (
         estate.requests()
         .select("workspace_id", F.explode(F.lit([*checks, *COUNTED_KINDS])).alias("check_name"))
         .join(counts, ["workspace_id", "check_name"], "left")
         .fillna(0)
         .withColumn("status", status)
     )
-    return run.export("checklist").replace(checklist).read()
 
 
 def _checked_items(estate: Estate) -> dict[str, DataFrame]:

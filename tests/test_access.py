@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from lakeferry.expected import expected_sql
@@ -37,3 +39,20 @@ def test_only_frozen_sources_become_read_only(spark, estate, run):
 def test_rights_are_the_same_whichever_holders_count_as_broad(spark, odd_dir, broad_grants):
     drift = effective_access_drift(spark, odd_dir, broad_grants)
     assert_matches_sql(drift, odd_dir, expected_sql()["effective_access_drift"])
+
+
+def test_rights_that_groups_of_very_different_breadth_share_count_once(spark, estate):
+    chance, users = random.Random(3), [f"user{number}" for number in range(40)]
+    breadth = {"everyone": 600, "half": 100, "other half": 90, "team": 20, "squad": 12, "user0": 2, "user1": 700}
+    identities = [{"kind": "user", "principal": user} for user in users]
+    grants = []
+    for side in ("source", "destination"):
+        for holder, count in breadth.items():
+            if holder not in users:
+                members = chance.sample(users, 25)
+                identities.append({"side": side, "kind": "group", "principal": holder, "members": members})
+            grant = {"side": side, "principal": holder, "privilege": "SELECT", "object_type": "TABLE"}
+            grants += [grant | {"full_name": f"t{chance.randrange(800)}"} for _ in range(count)]
+    folder = estate(workspace_identities=identities, access_grants=grants)
+    drift = effective_access_drift(spark, folder, broad_grants=4)
+    assert_matches_sql(drift, folder, expected_sql()["effective_access_drift"])

@@ -75,6 +75,19 @@ def test_a_blocked_cutover_passes_once_the_content_is_merged(spark, estate, run,
     assert rows_of(cutover_storage(spark, folder, run.next())) == [(1, 2, 0, 0, 1, "CUTOVER")]
 
 
+def test_a_failed_transfer_keeps_the_older_copy_and_blocks_the_cutover(spark, estate, run, tmp_path):
+    older = {"object_path": "x", "side": "destination", "modified_at": after_noon(days=-1)}
+    folder = estate(migration_requests=[{"freeze_at": NOON}], storage_objects=[{"object_path": "x"}, older])
+    transfer = folder_transfer(open_folder(spark, f"{tmp_path}/old"), open_folder(spark, f"{tmp_path}/new"))
+    assert rows_of(merge_by_checksum(spark, folder, run, transfer), "action") == [("failed",)]
+    assert rows_of(cutover_storage(spark, folder, run, transfer), "status") == [("BLOCKED",)]
+
+    (tmp_path / "old/1/raw").mkdir(parents=True)
+    (tmp_path / "old/1/raw/x").write_text("abc")
+    assert rows_of(cutover_storage(spark, folder, run.next(), transfer), "status") == [("CUTOVER",)]
+    assert (tmp_path / "new/1/raw/x").read_text() == "abc"
+
+
 def test_a_dry_run_writes_nothing(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "__init__", lambda *_: pytest.fail("a dry run tried to write"))
     assert dry_run_plan(spark, odd_dir).count() > 0
