@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 # File name extensions of notebooks, in any case.
 NOTEBOOK_EXTENSIONS = ("py", "sql", "scala", "r")
-# The longest file or folder name that common file systems take.
+# The longest name, and the longest path, that common file systems take.
 MAX_NAME_BYTES = 255
+MAX_PATH_BYTES = 1024
 
 _NOTEBOOK_ENDING = rf"(?i)\.({'|'.join(NOTEBOOK_EXTENSIONS)})\z"
 
@@ -30,9 +31,10 @@ def notebook_name(path: Column | str) -> Column:
 
 
 def is_storable(path: Column | str) -> Column:
-    """Whether an absolute path names the same place on a file system: no empty, dot or over-long segments."""
+    """Whether an absolute path names the same place on a file system: not too long, no empty or dot segments."""
     plain = F.startswith(path, F.lit("/")) & ~F.regexp_like(path, F.lit(r"/\.{0,2}(?:/|\z)|\x00"))
-    return plain & F.forall(F.split(path, "/"), lambda name: F.octet_length(name) <= MAX_NAME_BYTES)
+    short_names = F.forall(F.split(path, "/"), lambda name: F.octet_length(name) <= MAX_NAME_BYTES)
+    return plain & short_names & (F.octet_length(path) <= MAX_PATH_BYTES)
 
 
 def without_trailing_slashes(path: Column | str) -> Column:

@@ -1,7 +1,7 @@
 -- Each source file, and whether it can be written to disk under its own path.
 SELECT workspace_id, file_path, file_text,
        CASE WHEN file_text IS NULL THEN 'unreadable'
-            WHEN NOT starts_with(file_path, '/') OR contains(file_path, chr(0))
+            WHEN NOT starts_with(file_path, '/') OR contains(file_path, chr(0)) OR strlen(file_path) > 1024
                  OR list_bool_or([s IN ('', '.', '..') OR strlen(s) > 255 FOR s IN string_split(file_path, '/')[2:]])
             THEN 'unsafe_path'
             WHEN EXISTS (FROM workspace_files o WHERE o.workspace_id = f.workspace_id AND o.side = 'source'

@@ -372,7 +372,8 @@ def test_the_profile_counts_every_value_at_every_depth(spark, input_dir):
 def test_the_profile_copes_with_deep_nesting_and_broken_keys(spark, estate):
     # The half surrogate pair is made up for the test.
     deep = '{"a":' * 300 + "1" + "}" * 300
-    profile = profile_definition_schema(spark, estate(asset_definitions=[job("1", deep), job("2", r'{"\ud800": []}')]))
+    definitions = [job("1", deep), job("2", r'{"\ud800": []}'), asset("alert", "no fields", {})]
+    profile = profile_definition_schema(spark, estate(asset_definitions=definitions))
     assert rows_of(profile.where("json_type != 'object'"), "field_path") == [("$.?",), ("$" + ".a" * 300,)]
 
 

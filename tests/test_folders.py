@@ -86,7 +86,7 @@ def test_an_absent_source_is_an_error_rather_than_an_empty_tree(spark, tmp_path)
 
 def test_an_exported_tree_holds_the_files_that_are_safe_to_write(spark, estate, tmp_path, run):
     texts = {"/a b/é.py": "x\r\n", "/.empty": "", "/a b": "also a folder", "/lost": None}
-    unsafe = dict.fromkeys(["/../up", "/a//b", "relative", "/nul\0", "/" + "é" * 128], "x")
+    unsafe = dict.fromkeys(["/../up", "/a//b", "relative", "/nul\0", "/" + "é" * 128, "/long" * 999], "x")
     folder = estate(workspace_files=[{"file_path": path, "file_text": text} for path, text in (texts | unsafe).items()])
     statuses = dict(rows_of(export_file_tree(spark, folder, run, f"{tmp_path}/tree"), "file_path", "status"))
     assert read_tree(tmp_path / "tree") == {"1/a b/é.py": b"x\r\n", "1/.empty": b""}
