@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import with_once
-from lakeferry.functions.documents import DIGITS, Leaf, at_path, edit_members, sorted_keys, to_text
+from lakeferry.functions.documents import DIGITS, Leaf, at_path, edit_members, sorted_keys, to_text, with_document
 from lakeferry.migration.outcome import MovedEstate
 from lakeferry.operators.compare import union_all
 from lakeferry.operators.joins import join_per_workspace, lookup
@@ -163,7 +163,7 @@ def remap_task_references(spark: SparkSession, input_dir: str, run: Run | None =
 
 
 def _with_new_references(definitions: DataFrame, resolved: DataFrame) -> DataFrame:
-    jobs, job = readable_jobs(definitions, editable=True), ["workspace_id", "job_id"]
+    job = ["workspace_id", "job_id"]
     new_ids = resolved.groupBy(*job).agg(
         F.expr("map_from_entries(collect_set(struct(kind || ':' || old_id, new_id))) AS new_ids")
     )
@@ -171,7 +171,8 @@ def _with_new_references(definitions: DataFrame, resolved: DataFrame) -> DataFra
     for kind, (path, leaf) in TASK_REFERENCES.items():
         task_changes |= at_path(path, partial(_new_reference, kind, leaf))
     edited = to_text(document_with(edit_members(SETTINGS.members(), {"tasks": [task_changes]})))
-    return jobs.join(new_ids, job, "left").select(*job, F.nvl2("new_ids", edited, "body").alias("body"))
+    jobs = with_document(raw_jobs(definitions).join(new_ids, job, "left"), editable=True)
+    return jobs.where("readable").select(*job, F.nvl2("new_ids", edited, "body").alias("body"))
 
 
 def _new_reference(kind: str, leaf: Leaf, old: Column) -> Column:

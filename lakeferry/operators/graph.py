@@ -6,7 +6,7 @@ graph, and shortcuts paths as it goes: a chain or ring of n links takes about lo
 long paths keep forking and rejoining can the passes approach the depth of the graph.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -25,6 +25,8 @@ _ENDLESS = 2**60
 _HOP_GROWTH = 8
 _HOP_FLOOR = 1_000_000
 
+_Advance = Callable[[DataFrame, DataFrame, int, int], tuple[DataFrame, bool]]
+
 
 def reachable(seeds: DataFrame, edges: DataFrame, scope: Sequence[str] = WORKSPACE) -> DataFrame:
     """Every `node` that each seed `node`, as `origin`, reaches, itself included, with the least `distance`."""
@@ -32,34 +34,67 @@ def reachable(seeds: DataFrame, edges: DataFrame, scope: Sequence[str] = WORKSPA
 
 
 def reachable_from(starts: DataFrame, edges: DataFrame, scope: Sequence[str] = WORKSPACE) -> DataFrame:
-    """Like `reachable`, where each `origin` is any name and may have several start `node`s.
+    """Like `reachable`, where each `origin` is any name and may have several start `node`s."""
+    pair = [*scope, "origin", "node"]
+
+    def advance(reached: DataFrame, hops: DataFrame, horizon: int, stride: int) -> tuple[DataFrame, bool]:
+        further = (
+            reached.where(f"distance >= {horizon - stride}")
+            .join(hops, [*scope, "node"])
+            .selectExpr(*scope, "origin", "target", f"distance + {stride}")
+        )
+        grown = reached.union(further).groupBy(*pair).agg(F.min("distance").alias("distance"))
+        return materialize_and_measure(grown, f"max(distance) = {horizon + stride - 1}")
+
+    return _search(starts.selectExpr(*pair, "0 AS distance").distinct(), edges, scope, advance)
+
+
+def reachable_from_packs(starts: DataFrame, edges: DataFrame, scope: Sequence[str] = WORKSPACE) -> DataFrame:
+    """Follow up to 64 origins in one row, for graphs in which many origins reach the same nodes.
+
+    A start `node` belongs to an `origin`, which has one of the `bits` of a `pack`. For every pack and node
+    reached, the result has the `bits` of the origins that reach it, and the `nearest` of them as a struct
+    of `distance` and `origin`.
+    """
+    pair = [*scope, "pack", "node"]
 
-    A breadth-first search whose stride doubles: once all distances below d are known, hops of s edges
-    from the last s of them give all distances below d + s.
+    def merge(offers: DataFrame) -> DataFrame:
+        merged = ["bit_or(bits) AS bits", "min(nearest) AS nearest", "bit_or(bits) != bit_or(known) AS grew"]
+        return offers.groupBy(*pair).agg(*map(F.expr, merged))
+
+    def advance(reached: DataFrame, hops: DataFrame, horizon: int, stride: int) -> tuple[DataFrame, bool]:
+        moved = f"struct(nearest.distance + {stride} AS distance, nearest.origin)"
+        # A stride that has stopped doubling spans just what the last pass found.
+        frontier = reached if stride == horizon else reached.where("grew")
+        further = frontier.join(hops, [*scope, "node"]).selectExpr(*scope, "pack", "target", "bits", moved)
+        known = reached.selectExpr(*pair, "bits", "nearest", "bits AS known")
+        return materialize_and_measure(merge(known.union(further.withColumn("known", F.lit(0)))), "bool_or(grew)")
+
+    offers = starts.selectExpr(*pair, "bits", "struct(0 AS distance, origin) AS nearest", "0 AS known")
+    return _search(merge(offers), edges, scope, advance).drop("grew")
+
+
+def _search(starts: DataFrame, edges: DataFrame, scope: Sequence[str], advance: _Advance) -> DataFrame:
+    """A breadth-first search whose stride doubles.
+
+    Once everything closer than the horizon is known, hops of `stride` edges from the last `stride` distances
+    move the horizon on by as much. `advance` makes one such pass, and says whether another is needed.
     """
-    spark, pair = edges.sparkSession, [*scope, "origin", "node"]
+    spark = edges.sparkSession
     reached, (hops, edge_count) = concurrently(
         spark,
-        partial(materialize, starts.selectExpr(*pair, "0 AS distance").distinct()),
+        partial(materialize, starts),
         partial(materialize_and_measure, edges.select(*scope, "node", "target").distinct(), "count(*)"),
     )
     hop_budget = max(_HOP_GROWTH * edge_count, _HOP_FLOOR)
     horizon = stride = 1
     while True:
-        further = (
-            reached.where(f"distance >= {horizon - stride}")
-            .join(hops, [*scope, "node"])
-            .selectExpr(*scope, "origin", "target", f"distance + {stride}")
-        )
-        grown = reached.union(further).groupBy(*pair).agg(F.min("distance").alias("distance"))
-        (reached, farthest), longer_hops = concurrently(
-            spark,
-            partial(materialize_and_measure, grown, "coalesce(max(distance), 0)"),
-            partial(_doubled, hops, scope, hop_budget),
+        (reached, unfinished), longer_hops = concurrently(
+            spark, partial(advance, reached, hops, horizon, stride), partial(_doubled, hops, scope, hop_budget)
         )
-        horizon += stride
-        if farthest < horizon - 1:
+        if not unfinished:
             return reached
+        horizon += stride
         if longer_hops is None:
             hop_budget = 0
         else:

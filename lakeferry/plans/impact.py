@@ -8,8 +8,7 @@ from lakeferry.functions.hashing import fingerprint
 from lakeferry.functions.paths import mount_path
 from lakeferry.functions.text import decode_unicode_escapes
 from lakeferry.functions.totals import count_where
-from lakeferry.operators.graph import reachable_from
-from lakeferry.operators.joins import lookup
+from lakeferry.operators.graph import reachable_from_packs
 from lakeferry.operators.lineage import materialize
 from lakeferry.sources.definitions import REMOVED_DEPENDENCY_FIELDS, REMOVED_TASK_FIELDS, job_tasks, readable_jobs
 from lakeferry.sources.estate import Estate
@@ -85,8 +84,8 @@ def broken_mount_impact(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find every table, view and function that stops working when mount points are not carried over.
 
     Roots are objects stored under a mount; the breakage is followed from them to all their readers. Roots
-    with the same direct readers are followed as one, so a view over a million tables does not pair each
-    of them with everything built on that view.
+    with the same direct readers are followed as one, and the others 64 to a row, so a view over a million
+    tables does not pair each of them with everything built on that view.
     """
     objects = Estate(spark, input_dir).source("catalog_objects")
     node = ["workspace_id", "node"]
@@ -94,32 +93,43 @@ def broken_mount_impact(spark: SparkSession, input_dir: str) -> DataFrame:
         "workspace_id", "explode(array_distinct(array_compact(depends_on))) AS node", "full_name AS target"
     )
     mounted = objects.where(mount_path("storage_url").isNotNull()).selectExpr("workspace_id", "full_name AS node")
-    roots = materialize(_with_equivalents(mounted, read_by))
-    first_readers = roots.where("node = root").join(read_by, node).selectExpr("workspace_id", "root", "target")
-    downstream = (
-        reachable_from(first_readers.toDF("workspace_id", "origin", "node"), read_by)
-        .join(roots.selectExpr("workspace_id", "node AS origin", "alike"), ["workspace_id", "origin"])
-        .selectExpr(*node, "origin AS root", "alike", "struct(distance + 1 AS distance, origin AS name) AS nearest")
+    roots = _packed_roots(mounted, read_by)
+    first_readers = roots.where("node = origin").join(read_by, node).withColumn("node", F.col("target"))
+    downstream = reachable_from_packs(first_readers, read_by).selectExpr(
+        *node, "pack", "bits", "0L AS own_bit", "struct(nearest.distance + 1 AS distance, nearest.origin) AS nearest"
     )
+    themselves = roots.selectExpr(*node, "pack", "0L", "bits", "struct(0 AS distance, node AS origin)")
+    # A root counts itself, unless it is already among the roots that reach it.
+    counted = "bit_count(bit_or(bits)) * pack.alike + bit_count(bit_or(own_bit) & ~bit_or(bits)) AS roots"
     return (
-        downstream.union(roots.selectExpr(*node, "root", "1", "struct(0 AS distance, node AS name)"))
-        .groupBy(*node, "root")
-        .agg(F.max("alike").alias("alike"), F.min("nearest").alias("nearest"))
+        downstream.union(themselves)
+        .groupBy(*node, "pack")
+        .agg(F.expr(counted), F.min("nearest").alias("nearest"))
         .groupBy("workspace_id", F.col("node").alias("full_name"))
-        .agg(F.sum("alike").alias("roots"), F.min("nearest").alias("nearest"))
+        .agg(F.sum("roots").alias("roots"), F.min("nearest").alias("nearest"))
         .join(objects, ["workspace_id", "full_name"])
         .selectExpr(
-            "workspace_id", "full_name", "object_type", "roots", "nearest.distance", "nearest.name AS nearest_root"
+            "workspace_id", "full_name", "object_type", "roots", "nearest.distance", "nearest.origin AS nearest_root"
         )
     )
 
 
-def _with_equivalents(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each node, how many of the nodes are `alike` in having the same targets, and the first as `root`."""
+def _packed_roots(roots: DataFrame, edges: DataFrame) -> DataFrame:
+    """Give the roots that have the same targets one `origin`, the first of them, and one of the `bits` of a `pack`.
+
+    All origins of a pack stand for the same number of roots, `pack.alike`.
+    """
     node, sort = ["workspace_id", "node"], ["workspace_id", "targets"]
     targets = fingerprint(edges.select("target").schema).alias("targets")
-    signed = nodes.join(edges.groupBy(*node).agg(targets), node, "left").fillna({"targets": ""})
-    return lookup(signed, signed.groupBy(*sort).agg(F.min("node").alias("root"), F.count("*").alias("alike")), sort)
+    signed = materialize(roots.join(edges.groupBy(*node).agg(targets), node, "left").fillna({"targets": ""}))
+    origins = materialize(
+        signed.groupBy(*sort)
+        .agg(F.min("node").alias("origin"), F.count("*").alias("alike"))
+        .sortWithinPartitions("workspace_id", "alike", "origin")
+        .withColumn("serial", F.monotonically_increasing_id())
+        .selectExpr(*sort, "origin", "struct(alike, serial div 64) AS pack", "shiftleft(1L, int(serial % 64)) AS bits")
+    )
+    return signed.join(origins, sort)
 
 
 def placeholder_secret_impact(spark: SparkSession, input_dir: str) -> DataFrame:

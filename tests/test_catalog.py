@@ -1,10 +1,13 @@
+import random
 from pathlib import Path
 
 import pytest
 
+from lakeferry.expected import expected_sql
 from lakeferry.migration import migrate_catalog, register_external_tables, replay_database
 from lakeferry.migration.databases import create_database, database_name
-from tests.support import files_below, query_duckdb, rows_of
+from lakeferry.plans import broken_mount_impact
+from tests.support import assert_matches_sql, files_below, query_duckdb, rows_of
 
 
 def replay_script(run, workspace):
@@ -31,6 +34,20 @@ def test_views_can_be_replayed_after_what_they_read(spark, estate, run):
     assert replay_script(run, 1) == ["t", "b", "a", "0"]
 
 
+def test_hundreds_of_mounted_roots_are_each_counted_once(spark, estate):
+    chance, tables = random.Random(2), [f"t{number}" for number in range(300)]
+    reads = dict.fromkeys(tables) | {"hub": tables[:250], "t0": ["v5"], "t299": ["t299"]}
+    for number in range(40):
+        reads[f"v{number}"] = [f"v{number - 1}", *chance.sample(tables, 9), "hub" if number % 7 == 3 else None]
+        reads[f"report{number}"] = ["hub", f"t{number}"]
+    objects = [
+        {"full_name": name, "object_type": "VIEW", "depends_on": read, "storage_url": "/mnt/a" * (name in tables)}
+        for name, read in reads.items()
+    ]
+    folder = estate(catalog_objects=objects)
+    assert_matches_sql(broken_mount_impact(spark, folder), folder, expected_sql()["broken_mount_impact"])
+
+
 def test_registered_tables_count_like_their_files(spark, sample_dir):
     columns = register_external_tables(spark, sample_dir).collect()
     assert ("embeddings", 2, "embedding", "array<float>") in [column[:4] for column in columns]

@@ -54,6 +54,21 @@ def cycle_members(targets):
     return {node for node, following in targets.items() if any(node in distances(targets, t) for t in following)}
 
 
+@pytest.mark.parametrize("hop_budget", [700, 10**6])
+def test_a_pack_carries_every_origin_and_the_nearest(spark, edges, monkeypatch, hop_budget):
+    monkeypatch.setattr(graph, "_HOP_GROWTH", 0)
+    monkeypatch.setattr(graph, "_HOP_FLOOR", hop_budget)
+    bits = {"n3": 1, "n11": 2, "n20": 2**62, "n24": -(2**63)}
+    starts, found = [(w, 0, bit, name, name) for w in range(12) for name, bit in bits.items()], defaultdict(list)
+    for workspace, *_, origin in starts:
+        for node, distance in distances(targets_of(edges), (workspace, origin)).items():
+            found[node].append((distance, origin))
+    expected = [(*node, sum(bits[origin] for _, origin in paths), *min(paths)) for node, paths in found.items()]
+    table = small_table(spark, starts, "workspace_id bigint, pack int, bits bigint, origin string, node string")
+    reached = graph.reachable_from_packs(table, as_table(spark, edges))
+    assert rows_of(reached, "workspace_id", "node", "bits", "nearest.*") == in_order(expected)
+
+
 @pytest.mark.parametrize("hop_budget", [0, 700, 10**6])
 def test_reachable_gives_least_distances_at_any_stride(spark, edges, monkeypatch, hop_budget):
     monkeypatch.setattr(graph, "_HOP_GROWTH", 0)
