@@ -2,10 +2,12 @@
 
 import sys
 import tempfile
+import threading
 import uuid
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # What a failed Spark call raises.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -44,6 +47,11 @@ JOB_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_partitions_lock = threading.RLock()
+_release_lock = threading.Lock()
+_release_users: Counter[SparkSession] = Counter()
+_release_resets: defaultdict[SparkSession, ExitStack] = defaultdict(ExitStack)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create a session for the jobs. Without `master`, the one given to spark-submit is used."""
@@ -70,7 +78,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="lakeferry-"))
         shared = context.getCheckpointDir()
@@ -96,18 +104,45 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's partition count, for shuffles that must not be coalesced by their size."""
-    return int(spark.conf.get(PARTITIONS_SETTING))
+    with _partitions_lock:
+        return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 @contextmanager
 def using_shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """Change the partition count for a moment, such as for starting a stream, which then keeps it."""
-    previous = shuffle_partitions(spark)
-    spark.conf.set(PARTITIONS_SETTING, count)
+    with _partitions_lock, _using_setting(spark, PARTITIONS_SETTING, str(count)):
+        yield
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each action as soon as it ends, for steps that store their results.
+
+    Threads may overlap in this: the setting is restored when the last of them leaves.
+    """
+    with _release_lock:
+        if not _release_users[spark]:
+            _release_resets[spark].enter_context(_using_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"))
+        _release_users[spark] += 1
+    try:
+        yield
+    finally:
+        with _release_lock:
+            _release_users[spark] -= 1
+            if not _release_users[spark]:
+                del _release_users[spark]
+                _release_resets.pop(spark).close()
+
+
+@contextmanager
+def _using_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(PARTITIONS_SETTING, previous)
+        spark.conf.set(name, previous)
 
 
 def error_summary(error: Exception) -> str:
