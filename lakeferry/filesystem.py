@@ -1,6 +1,7 @@
 """Small metadata calls on any file system that the session can reach."""
 
 import uuid
+from contextlib import closing
 from typing import Self
 from urllib.parse import unquote
 
@@ -14,7 +15,8 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm, self._settings = spark._jvm, spark._jsc.hadoopConfiguration()
+        self._files = self._path.getFileSystem(self._settings)
 
     @classmethod
     def of_uri(cls, spark: SparkSession, uri: str) -> Self:
@@ -31,6 +33,13 @@ class Location:
         """The length of the file in bytes."""
         return self._files.getFileStatus(self._path).getLen()
 
+    def parquet_rows(self) -> int:
+        """The number of rows that the footer of a Parquet file states."""
+        inputs = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        readers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(readers.open(inputs.fromPath(self._path, self._settings))) as reader:
+            return reader.getRecordCount()
+
     def is_file(self) -> bool:
         return self._files.getFileStatus(self._path).isFile()
 
@@ -54,6 +63,10 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def remove(self) -> None:
+        """Delete the folder with all that it holds."""
+        self._files.delete(self._path, True)
+
     def require_writable(self) -> None:
         """Create and remove a probe file in the folder; raise `OSError` if that is refused."""
         probe = self._new_path(self._path, f"_probe-{uuid.uuid4().hex}")

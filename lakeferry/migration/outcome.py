@@ -1,6 +1,7 @@
 """The estate as runs have left it, so that a later step builds on earlier ones and any check can judge them."""
 
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +11,25 @@ from lakeferry.run import Run
 from lakeferry.session import concurrently
 from lakeferry.sources.assets import ASSET_KEY
 from lakeferry.sources.estate import INPUT_TABLES, Estate, table_path
-from lakeferry.sources.files import FILE_KEY
-
-# For each input table: the destination tables that add to it, oldest first, and their rows in its terms.
-_STORED_AS = {
-    "workspace_files": {"files": ["file_path", "file_text"]},
-    "storage_objects": {"objects": ["container", "object_path", "bytes", "modified_at", "content_md5"]},
-    "asset_definitions": dict.fromkeys(["jobs", "scheduled_jobs"], ["'job' AS kind", "job_id AS asset_id", "body"]),
-    "mapping_lines": {"jobs": ["'job' AS kind", "concat_ws(',', old_id, job_id, job_name) AS line_text"]},
+from lakeferry.sources.objects import destination_objects
+from lakeferry.sources.overlays import OVERLAYS
+
+# For each input table: the destination tables that add rows to it, and those rows in its terms.
+_ADDED_BY = {
+    "asset_definitions": {
+        "jobs": ["'job' AS kind", "job_id AS asset_id", "body"],
+        "assets": ["kind", "asset_id", "body"],
+    },
+    "mapping_lines": {
+        "jobs": ["'job' AS kind", "concat_ws(',', old_id, job_id, job_name) AS line_text"],
+        "assets": ["kind", "concat_ws(',', old_id, asset_id, asset_name) AS line_text"],
+    },
     "api_listings": {
         "jobs": ["'jobs' AS kind", """'[{"job_id":' || job_id || '}]' AS body"""],
-        "secret_scopes": ["'scopes' AS kind", "to_json(array(scope_name)) AS body"],
+        "secret_scopes": [
+            """stack(2, 'scopes', NULL, to_json(array(scope_name)), 'secrets', scope_name, '[]')
+               AS (kind, scope_name, body)"""
+        ],
         "secrets": ["'secrets' AS kind", "scope_name", "to_json(array(secret_key)) AS body"],
     },
     "workspace_identities": {
@@ -28,36 +37,54 @@ _STORED_AS = {
     },
     "access_grants": {"grants": ["principal", "privilege", "object_type", "full_name"]},
 }
-# In these tables a stored row takes the place of the destination's row with the same key.
-_REPLACED_BY = {"workspace_files": FILE_KEY, "asset_definitions": ASSET_KEY}
 # In these, stored rows are numbered on from the last input row, as if they had been listed after it.
 _NUMBERED_BY = {"storage_objects": "entry_id", "mapping_lines": "line_id", "api_listings": "listing_id"}
 
 
 class MovedEstate(Estate):
-    """The input tables, with all that is stored in a run's destination folder added to their destination side."""
+    """The input tables, with all that is stored in a run's destination folder applied to their destination side.
+
+    With `before_run`, what the run itself has stored is left out, so that a restart plans as the first try did.
+    """
 
-    def __init__(self, input_dir: str, run: Run):
+    def __init__(self, input_dir: str, run: Run, before_run: bool = False):
         super().__init__(run.spark, input_dir)
-        self._run = run
+        self._run, self._before_run = run, before_run
+
+    @classmethod
+    def of(cls, estate: Estate, run: Run, before_run: bool = False) -> Self:
+        """The moved form of an estate, limited to the same workspaces."""
+        moved = cls(estate.input_dir, run, before_run)
+        moved._workspaces = estate._workspaces
+        return moved
 
     def _read(self, name: str) -> DataFrame:
         rows = super()._read(name)
-        for stored_name, columns in _STORED_AS.get(name, {}).items():
-            stored = self._run.destination(stored_name)
-            if stored.current_versions():
-                rows = _add(name, rows, stored.read().selectExpr("workspace_id", "'destination' AS side", *columns))
-        return rows
-
-
-def _add(name: str, rows: DataFrame, stored: DataFrame) -> DataFrame:
-    kept = [rows]
-    if name in _REPLACED_BY:
-        untouched = rows.where("side = 'destination'").join(stored, _REPLACED_BY[name], "left_anti")
-        kept = [rows.where("side != 'destination'"), untouched]
-    if name in _NUMBERED_BY:
-        stored = stored.withColumn(_NUMBERED_BY[name], _following(rows, _NUMBERED_BY[name]))
-    return union_all([*kept, stored]).select(*rows.columns)
+        is_destination = F.col("side") == "destination" if "side" in rows.columns else F.lit(True)
+        exported = destination = rows.where(is_destination)
+        if added := self._added(name, exported):
+            stored = union_all(added).withColumn("side", F.lit("destination"))
+            if name in _NUMBERED_BY:
+                stored = stored.withColumn(_NUMBERED_BY[name], _following(rows, _NUMBERED_BY[name]))
+            destination = union_all([exported, stored]).select(*rows.columns)
+        if name in OVERLAYS:
+            destination = OVERLAYS[name].applied(destination, exported, self._stored(OVERLAYS[name].name))
+        return rows if destination is exported else rows.where(~is_destination).union(destination)
+
+    def _added(self, name: str, exported: DataFrame) -> list[DataFrame]:
+        if name == "storage_objects" and (copies := self._stored("objects")) is not None:
+            return [destination_objects(exported, copies).where("origin = 'source'")]
+        added = [
+            stored.selectExpr("workspace_id", *columns)
+            for stored_name, columns in _ADDED_BY.get(name, {}).items()
+            if (stored := self._stored(stored_name)) is not None
+        ]
+        # An export that has a created asset is newer than its creation.
+        return [rows.join(exported, ASSET_KEY, "left_anti") for rows in added] if name == "asset_definitions" else added
+
+    def _stored(self, name: str) -> DataFrame | None:
+        table = self._run.destination(name)
+        return table.before() if self._before_run else table.current()
 
 
 def _following(rows: DataFrame, id_column: str) -> Column:
@@ -67,7 +94,8 @@ def _following(rows: DataFrame, id_column: str) -> Column:
 def snapshot_estate(spark: SparkSession, input_dir: str, target_dir: str, run: Run | None = None) -> DataFrame:
     """Write a new input folder that shows what has been moved so far, on which every check can be run.
 
-    `target_dir` must not hold tables yet. Secret values are left out. Returns the rows written per table.
+    `target_dir` must not hold tables yet. Secret values are left out. Objects that were synced in the listing only
+    are shown as present, so copy from the original input. Returns the rows written per table.
     """
     estate = MovedEstate(input_dir, run or Run.start(spark))
 

@@ -10,7 +10,7 @@ from lakeferry.functions.columns import quoted
 
 SIDES = ("source", "destination")
 
-_NEWEST_OF_ALL = 2**63 - 1
+_NEWEST_OF_ALL = str(2**63 - 1)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -34,24 +34,23 @@ def pair_sides(
     values: Sequence[str] = (),
     newest: str = "0",
     stored: DataFrame | None = None,
+    supersedes: str = _NEWEST_OF_ALL,
     unique: bool = False,
 ) -> DataFrame:
     """One row per key, with `in_source`, `in_destination`, `source_<value>` and `destination_<value>`.
 
     This is a null-safe full outer join done as one aggregation: a single scan and shuffle, with repeated
     rows collapsed before it. Where a side has several rows for a key, the one with the greatest `newest`
-    (a SQL expression) counts. `stored` is what earlier runs wrote to the destination, which supersedes
-    the destination rows of `rows`; `in_stored` tells which keys it has. Say that the key is `unique` on
-    each side to skip the collapsing.
+    (a SQL expression) counts. `stored` is what earlier runs wrote to the destination. Such a row counts unless
+    the destination has one whose `newest` is greater than the row's `supersedes`. Say that the key is `unique`
+    on each side to skip the collapsing.
     """
-    candidates = rows.where("side IN ('source', 'destination')").selectExpr(
-        *key, *values, "side", f"{newest} AS recency", "false AS is_stored"
-    )
+    recency = newest if stored is None else f"struct(bigint({newest}) AS rank, false AS is_stored)"
+    candidates = rows.where(F.col("side").isin(*SIDES)).selectExpr(*key, *values, "side", f"{recency} AS recency")
     if stored is not None:
-        candidates = candidates.union(
-            stored.selectExpr(*key, *values, "'destination'", str(_NEWEST_OF_ALL), "true")
-        )
-    aggregates = ["bool_or(is_stored) AS in_stored"]
+        stored_recency = f"struct(bigint({supersedes}) AS rank, true AS is_stored)"
+        candidates = candidates.union(stored.selectExpr(*key, *values, "'destination'", stored_recency))
+    aggregates = []
     for side in SIDES:
         aggregates.append(f"bool_or(side = '{side}') AS in_{side}")
         aggregates += [f"max_by({v}, IF(side = '{side}', recency, NULL)) AS {side}_{v}" for v in values]

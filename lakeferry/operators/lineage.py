@@ -1,12 +1,16 @@
 """Cut lineage by writing a table to shared storage, so that losing an executor loses nothing."""
 
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lakeferry.filesystem import Location
 from lakeferry.session import scratch_folder
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return a scan of the result.
@@ -16,7 +20,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _folders[table] = folder
+    return table
 
 
 def materialize_and_measure(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
@@ -24,3 +30,10 @@ def materialize_and_measure(rows: DataFrame, aggregate: str) -> tuple[DataFrame,
     observation = Observation()
     table = materialize(rows.observe(observation, F.expr(aggregate).alias("value")))
     return table, observation.get["value"]
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and that nothing will read again. Any other is left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            Location(table.sparkSession, folder).remove()

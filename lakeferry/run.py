@@ -4,6 +4,7 @@ import dataclasses
 import logging
 import re
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import Any, Self
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.session import apply_job_settings, scratch_folder
-from lakeferry.sources.stored import StoredTable
+from lakeferry.sources.stored import KeyedTable, StoredTable
 
 _log = logging.getLogger(__name__)
 
@@ -78,6 +79,10 @@ class Run:
         """A table of the destination folder; `layout` is passed on to `StoredTable`."""
         return StoredTable(self.spark, f"{self.destination_dir}/{name}", self.run_id, **layout)
 
+    def keyed_destination(self, name: str, key: Sequence[str]) -> KeyedTable:
+        """A table of the destination folder that takes upserts."""
+        return self.destination(name).keyed(key)
+
     def quarantine(self, name: str) -> StoredTable:
         """The table for input rows of one sort that could not be used."""
         return self.export(f"quarantine/{name}")

@@ -6,7 +6,6 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeferry.filesystem import Location
 from lakeferry.operators.joins import join_per_workspace
 from lakeferry.session import apply_job_settings, concurrently
 
@@ -16,7 +15,6 @@ class InputTable(NamedTuple):
 
     schema: str
     spread_by: str
-    holds_json: bool = False
 
 
 INPUT_TABLES = {
@@ -32,17 +30,14 @@ INPUT_TABLES = {
     "cloud_resources": InputTable(
         "workspace_id bigint, side string, kind string, resource_name string, body string",
         spread_by="resource_name",
-        holds_json=True,
     ),
     "api_listings": InputTable(
         "listing_id bigint, workspace_id bigint, side string, kind string, scope_name string, body string",
         spread_by="listing_id",
-        holds_json=True,
     ),
     "asset_definitions": InputTable(
         "workspace_id bigint, side string, kind string, asset_id string, body string",
         spread_by="asset_id",
-        holds_json=True,
     ),
     "mapping_lines": InputTable(
         "line_id bigint, workspace_id bigint, kind string, line_text string",
@@ -83,6 +78,11 @@ INPUT_TABLES = {
         event_time timestamp_ntz, received_at timestamp_ntz, trigger_type string, error_text string""",
         spread_by="event_id",
     ),
+    "ip_access_lists": InputTable(
+        """workspace_id bigint, side string, label string, list_type string, enabled boolean,
+        address_ranges array<string>""",
+        spread_by="label",
+    ),
 }
 
 
@@ -91,11 +91,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def _may_be_one_task(table: Location) -> bool:
-    """A lone file of moderate size is often a single row group, whose JSON one task would have to parse."""
-    return table.is_file() and 2**20 <= table.size() <= 2**25
-
-
 class Estate:
     """The input tables in one folder, optionally narrowed to some workspaces."""
 
@@ -112,11 +107,7 @@ class Estate:
         return join_per_workspace(rows, self._workspaces, INPUT_TABLES[name].spread_by, how="left_semi")
 
     def _read(self, name: str) -> DataFrame:
-        declared, path = INPUT_TABLES[name], table_path(self.input_dir, name)
-        rows = self.spark.read.schema(declared.schema).parquet(path)
-        if declared.holds_json and _may_be_one_task(Location(self.spark, path)):
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, "workspace_id", declared.spread_by)
-        return rows
+        return self.spark.read.schema(INPUT_TABLES[name].schema).parquet(table_path(self.input_dir, name))
 
     def source(self, name: str) -> DataFrame:
         return self.table(name).where("side = 'source'")

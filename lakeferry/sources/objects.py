@@ -19,14 +19,30 @@ def latest_objects(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*OBJECT_KEY).agg(*values)
 
 
-def object_pairs(entries: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def destination_objects(entries: DataFrame, copies: DataFrame | None) -> DataFrame:
+    """The destination's listing with the stored `copies` in it, each unless a later entry has superseded it.
+
+    `origin` is the side whose entry describes the object; `planned_against` is the last destination entry.
+    """
+    described = ["entry_id", *OBJECT_VALUES]
+    rows = entries.where("side = 'destination'").selectExpr(
+        *OBJECT_KEY, "'destination' AS origin", *described, "entry_id AS planned_against"
+    )
+    if copies is not None:
+        rows = rows.union(copies.selectExpr(*OBJECT_KEY, "'source'", *described, "planned_against"))
+    standing = F.max_by(F.struct("origin", *described, "planned_against"), F.struct("planned_against", "origin"))
+    return rows.groupBy(*OBJECT_KEY).agg(standing.alias("standing")).select(*OBJECT_KEY, "standing.*")
+
+
+def object_pairs(entries: DataFrame, copies: DataFrame | None = None) -> DataFrame:
     """Both sides of every object, as `pair_sides` gives them, and what an incremental sync would do.
 
-    Adds the sync's `action`; `pending`, for objects that it copies; and `differs`, for objects whose
-    sizes or checksums are known on both sides and unequal.
+    Stored `copies` count as in `destination_objects`. Adds the sync's `action`; `pending`, for objects that it
+    copies; and `differs`, for objects whose sizes or checksums are known on both sides and unequal.
     """
+    stored = None if copies is None else copies.withColumn("entry_id", F.col("planned_against"))
     return (
-        pair_sides(entries, OBJECT_KEY, OBJECT_VALUES, newest="entry_id", stored=stored)
+        pair_sides(entries, OBJECT_KEY, ["entry_id", *OBJECT_VALUES], "entry_id", stored, supersedes="entry_id")
         .withColumn("action", sync_action("source_modified_at", "destination_modified_at"))
         .selectExpr(
             "*",

@@ -1,7 +1,7 @@
 """Tables that change atomically, kept as plain numbered folders.
 
-Every write goes to a new folder, `v<number>-<snapshot|delta>-<label>`, and counts only once Spark has
-put its `_SUCCESS` marker there. A table consists of its last finished snapshot and the finished deltas
+Every write goes to a new folder, `v<number>-<snapshot|delta|upsert>-<label>`, and counts only once Spark has
+put its `_SUCCESS` marker there. A table consists of its last finished snapshot and the finished changes
 after it. So readers never see half a write, a stopped job leaves the earlier state intact, and nothing
 is ever overwritten or deleted. A table has one writer at a time.
 """
@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeferry.filesystem import Location
-from lakeferry.operators.compare import group_few, union_all
+from lakeferry.functions.columns import quoted
+from lakeferry.operators.compare import group_few
 
-_FOLDER_NAME = re.compile(r"v(\d+)-(snapshot|delta)-(.+)")
+_FOLDER_NAME = re.compile(r"v(\d+)-(snapshot|delta|upsert)-(.+)")
 _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# The column that marks the removals of an upsert. Its metadata names the key, so any reader can apply it.
+_REMOVED = "_removed"
 
 _log = logging.getLogger(__name__)
 
@@ -59,10 +62,18 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it stands now; later writes do not affect the returned DataFrame."""
-        current = self.current_versions()
-        if not current:
+        if (rows := self.current()) is None:
             raise FileNotFoundError(f"Nothing has been stored in {self.path}")
-        return self._load(current)
+        return rows
+
+    def current(self) -> DataFrame | None:
+        """Like `read`, but None if nothing has been stored."""
+        versions = self.current_versions()
+        return self._load(versions) if versions else None
+
+    def keyed(self, key: Sequence[str]) -> "KeyedTable":
+        """The same table, for upserts."""
+        return KeyedTable(self.spark, self.path, self.label, key=key)
 
     def before(self) -> DataFrame | None:
         """The table as it stood before this label wrote to it, or None if there was none.
@@ -89,6 +100,11 @@ class StoredTable:
         """The versions that make up the table, newest first."""
         return self._visible(self._versions())
 
+    def superseded_folders(self) -> list[str]:
+        """The folders before the last snapshot, which only older readers, restarts and backups still need."""
+        oldest = min((version.number for version in self.current_versions()), default=0)
+        return [f"{self.path}/{version.folder}" for version in self._versions() if version.number < oldest]
+
     @cached_property
     def _location(self) -> Location:
         return Location(self.spark, self.path)
@@ -112,7 +128,8 @@ class StoredTable:
         return visible
 
     def _write(self, rows: DataFrame, kind: str) -> Self:
-        self.schema = self.schema or rows.schema
+        if kind != "upsert":
+            self.schema = self.schema or rows.schema
         versions = self._versions()
         if self._own_version(versions) is not None:
             _log.info("Skipped %s, which %s has already written", self.path, self.label)
@@ -126,53 +143,48 @@ class StoredTable:
         return self
 
     def _load(self, versions: list[Version]) -> DataFrame:
-        """The rows that these versions amount to."""
-        return self._scan(versions)
-
-    def _scan(self, versions: list[Version]) -> DataFrame:
+        """The rows that these versions amount to. Only the upserts are grouped; the rest is filtered by their keys."""
+        upserts = [version for version in versions if version.kind == "upsert"]
+        if not upserts:
+            return self._scan(versions, self.schema)
+        schema = self._scan(upserts[:1], None).schema
+        key = schema[_REMOVED].metadata["key"]
+        changes = self._scan(upserts, schema)
+        columns = list(map(quoted, changes.drop(_REMOVED).columns))
+        if len(upserts) > 1:
+            # Folder names sort by their version number.
+            packed = changes.select(F.struct(*map(quoted, key)), F.struct("*"), "_metadata.file_path")
+            standing = group_few(packed.toDF("key", "row", "path"), ["key"]).agg(F.max_by("row", "path").alias("row"))
+            changes = standing.select("row.*")
+        rows = changes.where(~F.col(_REMOVED)).select(*columns)
+        if others := [version for version in versions if version.kind != "upsert"]:
+            changed = self._scan(upserts, schema).select(F.struct(*map(quoted, key)).alias(_REMOVED))
+            base = self._scan(others, rows.schema)
+            rows = base.join(changed, F.struct(*map(quoted, key)) == F.col(_REMOVED), "left_anti").union(rows)
+        return rows
+
+    def _scan(self, versions: list[Version], schema: StructType | str | None) -> DataFrame:
         folders = [f"{self.path}/{version.folder}" for version in versions]
-        return self.spark.read.load(folders, format=self.file_format, schema=self.schema, **self.options)
+        return self.spark.read.load(folders, format=self.file_format, schema=schema, **self.options)
 
 
 @dataclass(kw_only=True)
 class KeyedTable(StoredTable):
-    """A table with one row per `key`, for frequent small changes: an upsert writes only its own rows.
+    """A table with one row per `key`, for small changes to a large table: an upsert writes only its own rows.
 
-    Of the rows written for a key, the one with the greatest `precedence` (SQL expressions) stands, and
-    among equals the last written. Once `max_versions` pile up, an upsert folds them into a snapshot.
+    Of the rows written for a key, the last stands. Once `max_versions` pile up, an upsert folds them into a
+    snapshot. The table can be read as a plain `StoredTable` too.
     """
 
     key: Sequence[str]
-    precedence: Sequence[str] = ()
     max_versions: int = 32
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> Self:
         """Insert or update `rows` and take out the keys in `remove`, as one change."""
-        changes = rows.withColumn("_removed", F.lit(False))
+        changes = rows.withColumn(_REMOVED, F.lit(False))
         if remove is not None:
-            removals = remove.select(*self.key, F.lit(True).alias("_removed"))
+            removals = remove.select(*map(quoted, self.key), F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        current = self.current_versions()
-        if len(current) < self.max_versions:
-            return self.append(changes)
-        numbered = changes.withColumn("_version", F.lit(current[0].number + 1))
-        return self.replace(self._standing(self._numbered(current).unionByName(numbered)))
-
-    def _load(self, versions: list[Version]) -> DataFrame:
-        if len(versions) == 1:
-            return self._scan(versions).where("NOT _removed").drop("_removed")
-        return self._standing(self._numbered(versions)).drop("_removed")
-
-    def _numbered(self, versions: list[Version]) -> DataFrame:
-        self.schema = self.schema or self._scan(versions[:1]).schema
-        return union_all(self._scan([version]).withColumn("_version", F.lit(version.number)) for version in versions)
-
-    def _standing(self, changes: DataFrame) -> DataFrame:
-        values = F.struct(*changes.drop(*self.key, "_version").columns)
-        order = F.struct(*map(F.expr, self.precedence), "_version")
-        return (
-            group_few(changes, self.key)
-            .agg(F.max_by(values, order).alias("standing"))
-            .select(*self.key, "standing.*")
-            .where("NOT _removed")
-        )
+        if len(self.current_versions()) >= self.max_versions and not self.is_written():
+            StoredTable(self.spark, self.path, f"{self.label}.fold").replace(self.read())
+        return self._write(changes.withMetadata(_REMOVED, {"key": list(self.key)}), "upsert")

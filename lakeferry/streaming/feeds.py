@@ -15,7 +15,6 @@ from lakeferry.operators.lineage import materialize
 from lakeferry.run import Run
 from lakeferry.session import shuffle_partitions, using_shuffle_partitions
 from lakeferry.sources.estate import INPUT_TABLES, Estate, table_path
-from lakeferry.sources.stored import KeyedTable
 
 # A backlog is worked off in at least this many batches, so that a stop loses only part of the work.
 MIN_BATCHES = 3
@@ -23,11 +22,6 @@ MAX_FILES_PER_BATCH = 10_000
 INPUT_BYTES_PER_STATE_STORE = 2**28
 
 
-def keyed_table(run: Run, name: str, key: Sequence[str], precedence: Sequence[str] = ()) -> KeyedTable:
-    """A destination table that batches upsert into."""
-    return KeyedTable(run.spark, run.destination(name).path, run.run_id, key=key, precedence=precedence)
-
-
 class Feed:
     """An input table as `rows`, a stream of its files under its declared schema.
 
@@ -59,8 +53,8 @@ class Feed:
 
     def keep_current(self, name: str, aggregates: DataFrame, key: Sequence[str]) -> DataFrame:
         """Upsert the aggregates that each batch changes into a destination table, and return that table."""
-        self.drain(name, aggregates, lambda rows, batch: keyed_table(batch, name, key).upsert(rows), mode="update")
-        return keyed_table(self._run, name, key).read()
+        self.drain(name, aggregates, lambda rows, batch: batch.keyed_destination(name, key).upsert(rows), "update")
+        return self._run.destination(name).read()
 
     def drain(
         self, name: str, stream: DataFrame, store: Callable[[DataFrame, Run], object], mode: str = "append"

@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 
 from lakeferry import Run
+from lakeferry.operators.lineage import materialize, release
 from lakeferry.session import SPARK_ERRORS, scratch_folder, small_table
 from lakeferry.sources.stored import KeyedTable
 from tests.support import files_below, rows_of
@@ -53,11 +54,14 @@ def test_upserts_removals_and_compaction(spark, tmp_path):
         assert len(table("reader").current_versions()) <= 3
 
 
-def test_precedence_outranks_the_order_of_writing(spark, tmp_path):
-    for label, row in {"a": (1, 5, "first"), "b": (1, 4, "older"), "c": (1, 5, "tie"), "d": (1, 0, "oldest")}.items():
-        table = KeyedTable(spark, str(tmp_path / "t"), label, key=["k"], precedence=["time"])
-        table.upsert(small_table(spark, [row], "k int, time int, name string"))
-    assert rows_of(table.read()) == [(1, 5, "tie")]
+def test_a_plain_reader_sees_upserts_over_a_snapshot(spark, run):
+    schema = "`a.key` int, v string"
+    run.destination("t").replace(small_table(spark, [(None, "old"), (1, "old"), (2, "stays")], schema))
+    for rows in ([(None, "new"), (3, "old")], [(1, "new"), (3, "new")]):
+        run.next().keyed_destination("t", ["a.key"]).upsert(small_table(spark, rows, schema))
+    assert rows_of(run.destination("t").read()) == [(None, "new"), (1, "new"), (2, "stays"), (3, "new")]
+    assert run.destination("t").superseded_folders() == []
+    assert len(run.next().destination("t").replace(spark.range(1)).superseded_folders()) == 3
 
 
 def test_folders_may_have_blanks_and_percent_signs(spark, tmp_path):
@@ -75,3 +79,9 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     folder = scratch_folder(spark, "trial")
     assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
     assert folder != scratch_folder(spark, "trial")
+
+
+def test_only_scratch_tables_can_be_released(spark, run):
+    kept, scratch = run.export("t").replace(spark.range(1)).read(), materialize(spark.range(1))
+    release(kept, scratch, scratch)
+    assert kept.count() == 1 and not Path(scratch.inputFiles()[0].removeprefix("file://")).parent.exists()
