@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry import Run, build_session, inventory, migration, plans, streaming, verification
-from lakeferry.migration.storage import folder_transfer
+from lakeferry.migration.copies import failed_copy_count, folder_transfer
 from lakeferry.sources.folders import open_folder
 
 Job = Callable[..., DataFrame]
@@ -83,6 +83,12 @@ def _call(job: Job, spark: SparkSession, arguments: argparse.Namespace) -> DataF
     return job(spark, arguments.input, **options)
 
 
+def _failed_copies(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    if not arguments.copy_objects:
+        return 0
+    return failed_copy_count(Run(spark, arguments.export, arguments.destination, "reader"))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     jobs = available_jobs()
     parser = _parser(jobs)
@@ -93,14 +99,20 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lakeferry").setLevel(logging.INFO)
     spark = build_session(arguments.master)
+    failed_before = _failed_copies(spark, arguments)
     result = _call(jobs[arguments.job], spark, arguments)
     if arguments.result:
         result.write.parquet(arguments.result)
         result = spark.read.parquet(arguments.result)
     else:
         result.show()
+    complaints = []
     if arguments.fail_if and (offending := result.where(arguments.fail_if).count()):
-        sys.exit(f"{offending} rows meet the condition {arguments.fail_if}")
+        complaints.append(f"{offending} rows meet the condition {arguments.fail_if}")
+    if failed := _failed_copies(spark, arguments) - failed_before:
+        complaints.append(f"{failed} objects were not copied")
+    if complaints:
+        sys.exit("; ".join(complaints))
 
 
 if __name__ == "__main__":

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.documents import DOCUMENT, MEMBERS, RAW, Json, to_text, with_document, with_member
 from lakeferry.functions.totals import count_where
+from lakeferry.migration.copies import Transfer, copy_objects, latest_try, pending_copies, stored_copies
 from lakeferry.migration.outcome import MovedEstate
-from lakeferry.migration.storage import Transfer, listing_after, with_arrivals
 from lakeferry.operators.joins import join_per_workspace
 from lakeferry.run import Run
 from lakeferry.sources.definitions import SETTINGS, document_with, is_active, is_scheduled, raw_jobs
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.id_mapping import current_ids_of
-from lakeferry.sources.objects import OBJECT_KEY, object_pairs
+from lakeferry.sources.objects import object_pairs
+from lakeferry.sources.overlays import DEFINITIONS
 from lakeferry.sources.principals import is_write_grant, lower_principals
 from lakeferry.sources.requests import freeze_times
 
@@ -26,50 +27,51 @@ def cutover_storage(
 
     The sync goes into the destination table `objects`, which is read back and compared with the frozen
     source. Only after that is the verdict written to the export table `cutover/storage`. An object whose
-    bytes the `transfer` fails to move blocks its workspace.
+    bytes the `transfer` fails to move blocks its workspace. Without a `transfer` the verdict is about listings
+    only, which the export table records as `listing_only`.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
     freezes = freeze_times(estate.requests())
     entries = join_per_workspace(estate.table("storage_objects"), freezes, spread_by="object_path")
     is_late = F.expr("side = 'source' AND modified_at > freeze_at")
 
-    listing = run.part("cutover").destination("objects")
-    plan = run.export("cutover/last_sync").replace(object_pairs(entries.where(~is_late), listing.before())).read()
-    done = with_arrivals(plan, transfer, run.export("cutover/transfers"))
-    stored = listing.replace(listing_after(done)).read()
-    mismatch = """(modified_at >= source_modified_at) IS NOT TRUE
-                  OR bytes != source_bytes OR content_md5 != source_content_md5"""
+    frozen, run = entries.where(~is_late), run.part("cutover")
+    pending = pending_copies(object_pairs(frozen, stored_copies(run, transfer, before_run=True)))
+    done = copy_objects(run.export("cutover/last_sync").replace(pending).written(), run, transfer)
+    copied = done.groupBy("workspace_id").agg(count_where("arrived").alias("copied"))
     reconciled = (
-        plan.where("in_source")
-        .join(stored, OBJECT_KEY, "left")
+        object_pairs(frozen, stored_copies(run, transfer))
         .groupBy("workspace_id")
-        .agg(
-            F.count("*").alias("frozen"),
-            count_where("pending").alias("copied"),
-            count_where(mismatch).alias("mismatched"),
-        )
+        .agg(count_where("in_source").alias("frozen"), count_where("pending OR differs").alias("mismatched"))
     )
     late_changes = F.count_distinct("container", "object_path").alias("late_changes")
     verdicts = (
         freezes.drop("freeze_at")
         .join(reconciled, "workspace_id", "left")
+        .join(copied, "workspace_id", "left")
         .join(entries.where(is_late).groupBy("workspace_id").agg(late_changes), "workspace_id", "left")
         .fillna(0)
+        .select("workspace_id", "frozen", "copied", "mismatched", "late_changes")
         .withColumn("status", F.expr("IF(mismatched = 0, 'CUTOVER', 'BLOCKED')"))
     )
-    return run.export("cutover/storage").replace(verdicts).read()
+    recorded = latest_try(run).export("cutover/storage")
+    return recorded.replace(verdicts.withColumn("listing_only", F.lit(transfer is None))).written().drop("listing_only")
 
 
 def cutover_schedules(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
     """Pause every active source job and have its counterpart at the destination take over the schedule.
 
     The source's definitions are written first, to the export table `cutover/source_jobs`, where
-    `paused_schedule` keeps what a rollback would restore. Only then are the destination's written, to its
-    table `scheduled_jobs`. So a stop in between never leaves a job running on both sides.
+    `paused_schedule` keeps what a rollback would restore. Only then are the destination's changed ones written, to
+    its table `edited_definitions`. So a stop in between never leaves a job running on both sides.
     """
-    run = run or Run.start(spark)
-    estate = MovedEstate(input_dir, run)
-    paused = run.export("cutover/source_jobs").replace(_pause(raw_jobs(estate.source("asset_definitions")))).read()
+    return hand_over_schedules(Estate(spark, input_dir), (run or Run.start(spark)).part("schedules"))
+
+
+def hand_over_schedules(exported: Estate, run: Run) -> DataFrame:
+    """`cutover_schedules` for the workspaces of an estate."""
+    estate = MovedEstate.of(exported, run, before_run=True)
+    paused = run.export("cutover/source_jobs").replace(_pause(raw_jobs(estate.source("asset_definitions")))).written()
     handovers = (
         with_document(paused.where("paused_schedule IS NOT NULL"), "paused_schedule", editable=True)
         .select(
@@ -82,8 +84,10 @@ def cutover_schedules(spark: SparkSession, input_dir: str, run: Run | None = Non
         .withColumnRenamed("new_id", "job_id")
     )
     offers = handovers.where("job_id IS NOT NULL").groupBy(*_JOB).agg(F.min_by("offered", "old_id").alias("offered"))
-    counterparts = raw_jobs(estate.destination("asset_definitions")).join(offers, _JOB, "left")
-    stored = run.destination("scheduled_jobs").replace(_take_over(counterparts)).read()
+    counterparts = raw_jobs(estate.destination("asset_definitions")).join(offers, _JOB)
+    stored = run.export("cutover/destination_jobs").replace(_take_over(counterparts)).written()
+    changed = stored.where("action != 'none'").selectExpr("workspace_id", "'job' AS kind", "job_id AS asset_id", "body")
+    DEFINITIONS.store(exported, run, changed)
     return handovers.join(stored.drop("body"), _JOB, "left").selectExpr(
         "workspace_id",
         "old_id",
@@ -104,10 +108,10 @@ def _pause(jobs: DataFrame) -> DataFrame:
 
 
 def _take_over(jobs: DataFrame) -> DataFrame:
-    """All destination jobs, and the `action` on those that are `offered` a schedule. Their own one goes first."""
+    """The `action` on destination jobs that are `offered` a schedule, and their new text. Their own one goes first."""
     action = F.when(is_active(), "none").when(is_scheduled(), "activate").when(F.col("readable"), "add_schedule")
     schedule = F.coalesce(SETTINGS.read("$.schedule", MEMBERS), Json("offered").members())
-    return with_document(jobs, F.when(F.isnotnull("offered"), F.col("body")), editable=True).select(
+    return with_document(jobs, editable=True).select(
         *_JOB,
         F.when(action != "none", _rescheduled(schedule, "UNPAUSED")).otherwise(F.col("body")).alias("body"),
         action.alias("action"),

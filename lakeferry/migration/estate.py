@@ -15,10 +15,11 @@ from lakeferry.functions.text import is_given
 from lakeferry.functions.times import elapsed_text
 from lakeferry.functions.totals import count_where, total, whole_units
 from lakeferry.inventory.config import config_table, configured_lakes, write_configs
+from lakeferry.migration.copies import Transfer, latest_try
 from lakeferry.migration.jobs import move_jobs
 from lakeferry.migration.notebooks import move_files
 from lakeferry.migration.secrets import move_secrets
-from lakeferry.migration.storage import Transfer, move_objects, synced_containers
+from lakeferry.migration.storage import move_objects, synced_containers
 from lakeferry.operators.compare import union_all
 from lakeferry.plans.infrastructure import write_infra_plan
 from lakeferry.plans.requests import validate_requests
@@ -73,7 +74,8 @@ def migrate_estate(
     Returns each request's status in each stage, which follows from its parameters and flags; a request
     that is rejected or fails holds up no other. Called again with the same folders and requests, the run
     resumes after its finished stages; a new `run_id` makes a new pass. The export table `run/summary`
-    gets the totals and the elapsed time. `transfer` moves the bytes of objects, as in `move_objects`.
+    gets the totals and the elapsed time. `transfer` moves the bytes of objects, as in `move_objects`. While copies
+    have failed, their workspaces' storage stage is `failed` and stays open, and a restart retries just those.
     """
     began = time.monotonic()
     estate = Estate(spark, input_dir)
@@ -90,13 +92,21 @@ def migrate_estate(
 
     finished = [execute(stage) for stage in INFRA_STAGES]
     finished += concurrently(spark, *(partial(execute, stage) for stage in DATA_STAGES))
+    storage = _storage_part(run, transfer)
+    failures = synced_containers(storage).groupBy("workspace_id").agg(_failed_copies())
+    failures = failures.withColumn("stage", F.lit(STORAGE.name))
+    plan = plan.join(failures, ["workspace_id", "stage"], "left").selectExpr(
+        "workspace_id", "stage_no", "stage", "IF(failed_copies > 0, 'failed', status) AS status", "failed_copies"
+    )
     summary = plan.agg(
         count_where("stage_no = 1").alias("requests"),
         *(count_where(f"status = '{status}'").alias(f"stages_{status}") for status in STATUSES),
+        total("failed_copies").alias("failed_copies"),
         elapsed_text(F.lit(time.monotonic() - began)).alias("elapsed"),
     )
-    run.log("run/summary", summary)
-    return plan.join(union_all(finished), ["workspace_id", "stage"], "left").select(*plan.columns, "input_rows")
+    latest_try(storage).log("run/summary", summary)
+    stages = plan.join(union_all(finished), ["workspace_id", "stage"], "left")
+    return stages.select("workspace_id", "stage_no", "stage", "status", "input_rows")
 
 
 def migrate_workspace_data(
@@ -122,7 +132,8 @@ def migrate_workspace_data(
         return _run_stage(stage, estate, syncing if stage is STORAGE else requests, run, transfer)
 
     concurrently(spark, *(partial(execute, stage) for stage in DATA_STAGES))
-    return run.log("run/data_summary", _data_summary(estate, requests, synced_containers(run)))
+    storage = _storage_part(run, transfer)
+    return latest_try(storage).log("run/data_summary", _data_summary(estate, requests, synced_containers(storage)))
 
 
 def _requests_digest(estate: Estate) -> str:
@@ -165,18 +176,30 @@ def _status(stage: Stage) -> Column:
 
 def _run_stage(stage: Stage, estate: Estate, workspaces: DataFrame, run: Run, transfer: Transfer | None) -> DataFrame:
     """Do a stage for these workspaces unless this run has finished it, and return its record."""
+    if stage is STORAGE:
+        run = _storage_part(run, transfer)
     record = run.export(f"run/finished/{stage.name}")
-    if not record.is_written():
-        if not workspaces.isEmpty():
-            work = partial(move_objects, transfer=transfer) if stage is STORAGE else stage.work
-            work(estate.limited_to(workspaces), run)
-        counts = estate.source(stage.table).where(stage.rows).groupBy("workspace_id").count()
-        record.replace(
-            workspaces.join(counts, "workspace_id", "left").selectExpr(
-                "workspace_id", f"'{stage.name}' AS stage", "coalesce(count, 0) AS input_rows"
-            )
-        )
-    return record.written()
+    if record.is_written():
+        return record.written()
+    if not workspaces.isEmpty():
+        work = partial(move_objects, transfer=transfer) if stage is STORAGE else stage.work
+        work(estate.limited_to(workspaces), run)
+    counts = estate.source(stage.table).where(stage.rows).groupBy("workspace_id").count()
+    handled = workspaces.join(counts, "workspace_id", "left").selectExpr(
+        "workspace_id", f"'{stage.name}' AS stage", "coalesce(count, 0) AS input_rows"
+    )
+    if stage is STORAGE and not synced_containers(run).where("failed > 0").isEmpty():
+        return handled
+    return record.replace(handled).written()
+
+
+def _storage_part(run: Run, transfer: Transfer | None) -> Run:
+    """A storage stage that synced only the listing has not finished the one that moves bytes."""
+    return run if transfer is None else run.part("bytes")
+
+
+def _failed_copies() -> Column:
+    return total("failed").alias("failed_copies")
 
 
 def _data_summary(estate: Estate, requests: DataFrame, containers: DataFrame) -> DataFrame:
@@ -195,13 +218,14 @@ def _data_summary(estate: Estate, requests: DataFrame, containers: DataFrame) ->
     )
     storage = (
         containers.groupBy("workspace_id")
-        .agg(F.count("*").alias("containers"), total("source_bytes").alias("bytes"))
+        .agg(F.count("*").alias("containers"), total("source_bytes").alias("bytes"), _failed_copies())
         .withColumn("gb", whole_units("bytes", GB))
     )
     status = (
         F.when(F.expr("sync_storage IS NOT TRUE"), "skipped")
         .when(~has_accounts(), "missing_accounts")
         .when(F.isnull("containers"), "no_containers")
+        .when(F.col("failed_copies") > 0, "failed")
         .otherwise("complete")
     )
     return (

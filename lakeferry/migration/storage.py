@@ -1,63 +1,30 @@
 """Bring the destination's containers and objects up to the source. Nothing is ever deleted."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.totals import count_where, total
+from lakeferry.migration.copies import Transfer, copy_objects, latest_try, pending_copies, stored_copies
 from lakeferry.operators.compare import by_presence
+from lakeferry.operators.lineage import materialize
 from lakeferry.plans.accounts import renamed_lakes
 from lakeferry.run import Run
 from lakeferry.session import concurrently, small_table
 from lakeferry.sources.estate import Estate
-from lakeferry.sources.folders import Folder, transfer_files
-from lakeferry.sources.objects import CONTAINER_KEY, OBJECT_KEY, OBJECT_VALUES, object_pairs
+from lakeferry.sources.objects import CONTAINER_KEY, OBJECT_KEY, OBJECT_VALUES, destination_objects, object_pairs
 from lakeferry.sources.requests import ACCOUNT_PARAMETERS, has_accounts, missing_parameters
 from lakeferry.sources.resources import container_names, storage_accounts
-from lakeferry.sources.stored import StoredTable
-
-# Moves the bytes of the given objects (`OBJECT_KEY`, `bytes`); returns their keys with an `error` or null.
-Transfer = Callable[[DataFrame], DataFrame]
 
 _CONTAINER_LOG = "storage/container_log"
 
 
-def folder_transfer(source: Folder, destination: Folder) -> Transfer:
-    """A `Transfer` between two trees that are laid out as `<workspace id>/<container>/<object path>`."""
-
-    def transfer(objects: DataFrame) -> DataFrame:
-        plan = objects.withColumns({"path": F.concat_ws("/", *OBJECT_KEY), "pending": F.lit(True)})
-        return transfer_files(plan, source, destination).select(*OBJECT_KEY, "error")
-
-    return transfer
-
-
-def with_arrivals(plan: DataFrame, transfer: Transfer | None, attempts: StoredTable) -> DataFrame:
-    """Copy the `pending` objects of `object_pairs`, record the `attempts`, and add whether each has `arrived`.
-
-    Without a `transfer` only the listing is synced, and every pending object counts as arrived.
-    """
-    if transfer is None:
-        return plan.withColumn("arrived", F.col("pending"))
-    attempts.replace(transfer(plan.where("pending").selectExpr(*OBJECT_KEY, "source_bytes AS bytes")))
-    failures = attempts.read().where("error IS NOT NULL")
-    return plan.join(failures, OBJECT_KEY, "left").withColumn("arrived", F.expr("pending AND error IS NULL"))
-
-
-def listing_after(done: DataFrame, *kept: str) -> DataFrame:
-    """The destination's objects, with the `kept` columns, given the result of `with_arrivals`."""
-    values = (f"IF(arrived, source_{value}, destination_{value}) AS {value}" for value in OBJECT_VALUES)
-    return done.where("in_destination OR arrived").selectExpr(*OBJECT_KEY, *kept, *values)
-
-
 def sync_storage(
     spark: SparkSession, input_dir: str, run: Run | None = None, transfer: Transfer | None = None
 ) -> DataFrame:
     """Copy new and newer objects for every request that asks for it, and report per container.
 
-    Requests that ask for a sync without naming both accounts are quarantined. `move_objects` describes
-    `transfer` and what is written.
+    Requests that ask for a sync without naming both accounts are quarantined. An object whose older copy stays
+    because the `transfer` failed counts as skipped. `move_objects` describes failures and what is written.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
     asking = estate.requests().where("sync_storage").withColumn("missing", missing_parameters(*ACCOUNT_PARAMETERS))
@@ -71,71 +38,113 @@ def sync_storage(
 
 
 def move_objects(estate: Estate, run: Run, transfer: Transfer | None = None) -> DataFrame:
-    """Sync all objects of the estate into the destination table `objects`, and report per container.
+    """Copy the estate's new and newer objects, record them in the destination table `objects`, and report.
 
-    With a `transfer`, an object enters the listing only if its bytes arrived; a failure marks its
-    container as `error` and stops nothing else. Without one, the listing alone is synced. The export
-    folder `storage` gets the plan, a log entry per container and the run's totals.
+    With a `transfer`, an object is recorded only if its bytes arrived. A failure marks its container as `error`
+    and stops nothing else, and a restart retries it. Without one, the listing alone is synced. The export folder
+    `storage` gets the objects to copy, and for each try a log entry per container and the totals.
     """
-    listing = run.destination("objects")
-    plan = object_pairs(estate.table("storage_objects"), stored=listing.before())
-    plan = run.export("storage/sync_plan").replace(plan).read()
-    done = with_arrivals(plan, transfer, run.export("storage/transfers"))
-    stored = listing.replace(listing_after(done)).read()
-    report = run.log(_CONTAINER_LOG, _container_report(done, stored))
+    entries = estate.table("storage_objects")
+    pending = pending_copies(object_pairs(entries, stored_copies(run, transfer, before_run=True)))
+    done = copy_objects(run.export("storage/sync_plan").replace(pending).written(), run, transfer)
+    this_try = latest_try(run)
+    report = this_try.log(_CONTAINER_LOG, _container_report(done, object_pairs(entries, stored_copies(run, transfer))))
     totals = report.agg(count_where("failed = 0").alias("successes"), count_where("failed > 0").alias("errors"))
-    run.log("storage/run_log", totals)
+    this_try.log("storage/run_log", totals)
     return report
 
 
 def synced_containers(run: Run) -> DataFrame:
-    """Every container that `move_objects` synced in this run, with its `source_bytes`."""
-    log = run.export(_CONTAINER_LOG, schema="workspace_id bigint, container string, source_bytes bigint")
-    return log.written() if log.is_written() else small_table(run.spark, [], log.schema)
+    """Every container that `move_objects` synced in this run, with its `source_bytes` and its `failed` copies."""
+    schema = "workspace_id bigint, container string, source_bytes bigint, failed bigint"
+    log = latest_try(run).export(_CONTAINER_LOG, schema=schema)
+    return log.written() if log.is_written() else small_table(run.spark, [], schema)
 
 
-def _container_report(done: DataFrame, listing: DataFrame) -> DataFrame:
-    afterwards = listing.groupBy(*CONTAINER_KEY).agg(
-        F.count("*").alias("objects_after"), total("bytes").alias("bytes_after")
+def _container_report(done: DataFrame, afterwards: DataFrame) -> DataFrame:
+    attempted = done.groupBy(*CONTAINER_KEY).agg(
+        count_where("arrived").alias("copied"),
+        count_where("NOT arrived").alias("failed"),
+        total("bytes", where="arrived").alias("copied_bytes"),
     )
     return (
-        done.groupBy(*CONTAINER_KEY)
+        afterwards.groupBy(*CONTAINER_KEY)
         .agg(
-            count_where("arrived").alias("copied"),
-            count_where("action = 'skip'").alias("skipped"),
-            count_where("action = 'keep_extra'").alias("extras"),
-            count_where("pending AND NOT arrived").alias("failed"),
+            F.bool_or("in_source").alias("in_source"),
+            count_where("NOT in_source").alias("extras"),
             total("source_bytes").alias("source_bytes"),
-            total("source_bytes", where="arrived").alias("copied_bytes"),
+            count_where("in_destination").alias("objects_after"),
+            total("destination_bytes").alias("bytes_after"),
+        )
+        .where("in_source")
+        .join(attempted, CONTAINER_KEY, "left")
+        .fillna(0)
+        .selectExpr(
+            *CONTAINER_KEY,
+            "copied",
+            "objects_after - copied - extras AS skipped",
+            *("extras", "failed", "source_bytes", "copied_bytes", "objects_after", "bytes_after"),
+            "IF(failed = 0, 'success', 'error') AS status",
         )
-        .where("copied + skipped + failed > 0")
-        .join(afterwards, CONTAINER_KEY, "left")
-        .fillna(0, ["objects_after", "bytes_after"])
-        .withColumn("status", F.expr("IF(failed = 0, 'success', 'error')"))
     )
 
 
+def against_destination(changes: DataFrame, entries: DataFrame, copies: DataFrame | None) -> DataFrame:
+    """The latest of the source's `changes` to each object, with what the destination has for it as `standing`.
+
+    A change is `pending` if the destination has nothing, something older, or an earlier change of the same time.
+    """
+    described = F.struct("entry_id", *OBJECT_VALUES)
+    latest = changes.groupBy(*OBJECT_KEY).agg(F.max_by(described, F.struct("modified_at", "entry_id")).alias("latest"))
+    standing = destination_objects(entries, copies).select(
+        *OBJECT_KEY, "planned_against", F.struct("origin", "entry_id", *OBJECT_VALUES).alias("standing")
+    )
+    return latest.join(standing, OBJECT_KEY, "left").selectExpr(
+        *OBJECT_KEY,
+        "latest.*",
+        "planned_against",
+        "standing",
+        """standing IS NULL OR latest.modified_at > standing.modified_at OR standing.origin = 'source'
+           AND latest.modified_at = standing.modified_at AND latest.entry_id > standing.entry_id AS pending""",
+    )
+
+
+def apply_changes(changes: DataFrame, entries: DataFrame, run: Run, transfer: Transfer | None) -> None:
+    """Copy the objects whose `changes` are pending, whatever order they come in."""
+    planned = against_destination(changes, entries, stored_copies(run, transfer, before_run=True))
+    copy_objects(materialize(planned.where("pending").drop("standing")), run, transfer)
+
+
 def merge_by_checksum(
     spark: SparkSession, input_dir: str, run: Run | None = None, transfer: Transfer | None = None
 ) -> DataFrame:
     """Sync strictly, ignoring times: copy every object whose content is not proven equal.
 
-    Returns the destination table `objects` afterwards, with what was done to each object. Where the
-    `transfer` fails to move an object's bytes, an older copy stays and is marked `failed`.
+    The copies go to the destination table `objects`. Returns the destination's listing afterwards, with what was
+    done to each object. Where the `transfer` fails to move an object's bytes, an older copy stays as `failed`.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
-    listing = run.part("checksum").destination("objects")
+    entries, run = estate.table("storage_objects"), run.part("checksum")
     action = (
         by_presence("inserted", "kept")
         .when(F.expr("source_content_md5 IS NULL OR destination_content_md5 IS NULL"), "recopied")
         .when(F.col("differs"), "replaced")
         .otherwise("unchanged")
     )
-    plan = object_pairs(estate.table("storage_objects"), stored=listing.before())
-    plan = plan.withColumns({"action": action, "pending": ~action.isin("kept", "unchanged")})
-    done = with_arrivals(plan, transfer, run.export("storage/checksum_transfers"))
-    merged = listing_after(done, "IF(pending AND NOT arrived, 'failed', action) AS action")
-    return listing.replace(merged).read().drop("modified_at")
+    pairs = object_pairs(entries, stored_copies(run, transfer, before_run=True))
+    pending = pending_copies(pairs.withColumns({"action": action, "pending": ~action.isin("kept", "unchanged")}))
+    done = copy_objects(run.export("storage/checksum_plan").replace(pending).written(), run, transfer)
+    return (
+        object_pairs(entries, stored_copies(run, transfer))
+        .where("in_destination")
+        .join(done.selectExpr(*OBJECT_KEY, "IF(arrived, action, 'failed') AS outcome"), OBJECT_KEY, "left")
+        .selectExpr(
+            *OBJECT_KEY,
+            "coalesce(outcome, IF(in_source, 'unchanged', 'kept')) AS action",
+            "destination_bytes AS bytes",
+            "destination_content_md5 AS content_md5",
+        )
+    )
 
 
 def replicate_containers(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:

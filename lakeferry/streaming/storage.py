@@ -8,44 +8,32 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.times import time_slot
 from lakeferry.functions.totals import count_where, total
+from lakeferry.migration.copies import Transfer, stored_copies
+from lakeferry.migration.storage import apply_changes
 from lakeferry.operators.lineage import materialize
 from lakeferry.run import Run
 from lakeferry.sources.copy_logs import parse_messages
 from lakeferry.sources.estate import Estate
-from lakeferry.sources.objects import CONTAINER_KEY, OBJECT_KEY, OBJECT_VALUES, latest_objects
-from lakeferry.sources.stored import KeyedTable
-from lakeferry.streaming.feeds import Feed, keyed_table
+from lakeferry.sources.objects import CONTAINER_KEY, destination_objects
+from lakeferry.streaming.feeds import Feed
 
 _SESSION_KEY = [*CONTAINER_KEY, "session_start"]
 _SESSION_AMOUNTS = ["log_lines", "copied", "failed", "copied_bytes"]
 
 
-def stream_catch_up(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
-    """Keep the destination table `live_objects` current by upserting source changes as they arrive.
+def stream_catch_up(
+    spark: SparkSession, input_dir: str, run: Run | None = None, transfer: Transfer | None = None
+) -> DataFrame:
+    """Keep the destination current by copying source changes as they arrive, and return its listing.
 
-    The table starts as the destination's listing at the time of the first run. It lets the newest row of
-    an object stand, so a batch writes only its own rows and a late, older row undoes nothing.
+    The copies go to the destination table `objects`, on which syncs and the cutover build. A late, older change
+    undoes nothing. An object that the `transfer` fails to move is left to the next sync.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
-
-    def listed_by(origin: str, objects: DataFrame) -> DataFrame:
-        return objects.select(*OBJECT_KEY, F.lit(origin).alias("origin"), "entry_id", *OBJECT_VALUES)
-
-    def store(changes: DataFrame, batch: Run) -> None:
-        newest = F.max_by(F.struct("entry_id", *OBJECT_VALUES), F.struct("modified_at", "entry_id")).alias("newest")
-        objects = changes.groupBy(*OBJECT_KEY).agg(newest).select(*OBJECT_KEY, "newest.*")
-        _live_objects(batch).upsert(listed_by("source", objects))
-
-    starting = latest_objects(estate.destination("storage_objects"))
-    _live_objects(run.next("start")).upsert(listed_by("destination", starting))
-    feed = Feed(estate, "storage_objects", run)
-    feed.drain("live_objects", feed.rows.where("side = 'source'"), store)
-    return _live_objects(run).read()
-
-
-def _live_objects(run: Run) -> KeyedTable:
-    """At equal times the row that the destination started with stays."""
-    return keyed_table(run, "live_objects", OBJECT_KEY, ["modified_at", "origin = 'destination'", "entry_id"])
+    feed, entries = Feed(estate, "storage_objects", run), estate.table("storage_objects")
+    changes = feed.rows.where("side = 'source'")
+    feed.drain("catch_up", changes, lambda rows, batch: apply_changes(rows, entries, batch, transfer))
+    return destination_objects(entries, stored_copies(run, transfer)).drop("planned_against")
 
 
 def stream_copy_progress(
@@ -65,7 +53,7 @@ def stream_copy_progress(
     )
 
     def store(new_lines: DataFrame, batch: Run) -> None:
-        table = keyed_table(batch, "copy_sessions", _SESSION_KEY)
+        table = batch.keyed_destination("copy_sessions", _SESSION_KEY)
         spans = materialize(_spans(new_lines, gap_minutes))
         if (stored := table.before()) is None:
             table.upsert(_merge_spans(spans, gap_minutes))
@@ -75,7 +63,7 @@ def stream_copy_progress(
             table.upsert(sessions, remove=touched.join(sessions, _SESSION_KEY, "left_anti"))
 
     feed.drain("copy_sessions", lines, store)
-    return keyed_table(run, "copy_sessions", _SESSION_KEY).read()
+    return run.destination("copy_sessions").read()
 
 
 def _spans(lines: DataFrame, gap_minutes: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """The two entry points, on an estate with one workspace for each way a request can go."""
 
 import re
+import shutil
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from lakeferry.__main__ import main
 from lakeferry.expected import expected_sql
 from lakeferry.migration import migrate_estate, migrate_workspace_data
-from lakeferry.migration.storage import folder_transfer
+from lakeferry.migration.copies import folder_transfer
 from lakeferry.sources.folders import open_folder
 from tests.support import assert_matches_sql, complete_request, files_below, rows_of
 
@@ -98,6 +99,24 @@ def test_a_data_run_can_move_the_bytes_of_objects(spark, folder, run, tmp_path):
     assert rows_of(run.export("storage/run_log").read(), "successes", "errors") == [(1, 4)]
 
 
+def test_a_restart_retries_the_failed_copies_and_nothing_else(spark, folder, run, tmp_path):
+    transfer = folder_transfer(open_folder(spark, f"{tmp_path}/old"), open_folder(spark, f"{tmp_path}/new"))
+
+    def storage_after_repairing(workspace):
+        (tmp_path / f"old/{workspace}/raw").mkdir(parents=True)
+        (tmp_path / f"old/{workspace}/raw/x").write_text("content")
+        stages = migrate_estate(spark, folder, run.export_dir, run.destination_dir, transfer=transfer)
+        return rows_of(stages.where("stage = 'storage' AND workspace_id IN (1, 5)"), "workspace_id", "status")
+
+    migrate_estate(spark, folder, run.export_dir, run.destination_dir)
+    assert storage_after_repairing(1) == [(1, "done"), (5, "failed")]
+    first_copy = files_below(tmp_path / "new")
+    assert storage_after_repairing(5) == [(1, "done"), (5, "done")]
+    assert (tmp_path / "new/5/raw/x").read_text() == "content" and files_below(tmp_path / "new/1") == first_copy
+    summaries = rows_of(run.export("run/summary").read(), "run_id", "failed_copies")
+    assert [failed for _, failed in summaries] == [0, 1, 0]
+
+
 def test_nothing_is_written_if_an_input_is_unreachable(spark, folder, run):
     Path(folder, "mapping_lines.parquet").unlink()
     with pytest.raises(Exception, match="mapping_lines"):
@@ -124,10 +143,14 @@ def test_the_command_line_can_copy_bytes_and_gate_on_the_result(spark, folder, r
     (tmp_path / "old/1/raw/x").write_text("content")
     call = ["sync_storage", "--input", folder, "--export", run.export_dir, "--destination", run.destination_dir]
     call += ["--run-id", "first", "--copy-objects", f"{tmp_path}/old", f"{tmp_path}/new"]
-    main([*call, "--fail-if", "extras > 0"])
+    with pytest.raises(SystemExit, match="^5 objects were not copied"):
+        main([*call, "--fail-if", "extras > 0"])
     assert (tmp_path / "new/1/raw/x").read_text() == "content"
     with pytest.raises(SystemExit, match="5 rows meet"):
         main([*call, "--fail-if", "copied = 0"])
+    for workspace in range(2, 7):
+        shutil.copytree(tmp_path / "old/1", tmp_path / f"old/{workspace}")
+    main([*call, "--fail-if", "copied = 0"])
 
 
 @pytest.mark.parametrize(

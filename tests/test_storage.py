@@ -4,18 +4,19 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from lakeferry.migration import cutover_storage, merge_by_checksum, sync_storage
-from lakeferry.migration.storage import folder_transfer
+from lakeferry.migration.copies import folder_transfer
 from lakeferry.plans import dry_run_plan
 from lakeferry.sources.folders import open_folder
-from tests.support import NOON, after_noon, complete_request, rows_of
+from lakeferry.streaming import stream_catch_up
+from tests.support import NOON, after_noon, complete_request, files_below, rows_of
 
 
 def test_a_second_sync_copies_nothing(spark, odd_dir, run):
     first = sync_storage(spark, odd_dir, run)
-    listing = rows_of(run.destination("objects").read())
+    stored = files_below(run.destination_dir)
     second = sync_storage(spark, odd_dir, run.next())
     assert first.where("copied > 0").count() > 0 == second.where("copied > 0").count()
-    assert rows_of(run.destination("objects").read()) == listing
+    assert files_below(run.destination_dir) == stored and run.export("storage/sync_plan").read().isEmpty()
     assert run.export("storage/container_log").read().count() == 2 * first.count()
     assert rows_of(run.export("storage/run_log").read(), "successes", "errors") == [(first.count(), 0)] * 2
     assert run.quarantine("requests_without_account").read().count() > 0
@@ -70,7 +71,7 @@ def test_a_blocked_cutover_passes_once_the_content_is_merged(spark, estate, run,
         cutover_storage(spark, folder, run)
     assert run.export("cutover/storage").before() is None
     assert rows_of(cutover_storage(spark, folder, run)) == [(1, 2, 1, 1, 1, "BLOCKED")]
-    assert rows_of(run.destination("objects").read(), "object_path") == [("drifted",), ("new",)]
+    assert rows_of(run.destination("objects").read(), "object_path") == [("new",)]
     merge_by_checksum(spark, folder, run)
     assert rows_of(cutover_storage(spark, folder, run.next())) == [(1, 2, 0, 0, 1, "CUTOVER")]
 
@@ -88,6 +89,57 @@ def test_a_failed_transfer_keeps_the_older_copy_and_blocks_the_cutover(spark, es
     assert (tmp_path / "new/1/raw/x").read_text() == "abc"
 
 
+@pytest.fixture
+def transfer(spark, tmp_path):
+    """Copies from a source that has just the object `raw/x` of workspace 1."""
+    (tmp_path / "old/1/raw").mkdir(parents=True)
+    (tmp_path / "old/1/raw/x").write_text("abc")
+    return folder_transfer(open_folder(spark, f"{tmp_path}/old"), open_folder(spark, f"{tmp_path}/new"))
+
+
+@pytest.mark.parametrize("job", [sync_storage, merge_by_checksum, cutover_storage])
+def test_a_real_pass_after_a_listing_only_pass_copies_the_bytes(spark, estate, run, transfer, tmp_path, job):
+    folder = estate(
+        migration_requests=[complete_request(sync_storage=True, freeze_at=NOON)],
+        storage_objects=[{"object_path": "x", "content_md5": "aa"}],
+    )
+    sync_storage(spark, folder, run)
+    job(spark, folder, run.next(), transfer)
+    assert (tmp_path / "new/1/raw/x").read_text() == "abc"
+    assert rows_of(run.destination("objects").read(), "bytes_moved") == [(True,)]
+
+
+@pytest.mark.parametrize("was_listed", [False, True])
+def test_a_later_destination_entry_outranks_a_stored_copy(spark, estate, run, was_listed):
+    theirs = {"object_path": "x", "side": "destination", "bytes": 9, "content_md5": "bb"}
+    entries = [{"object_path": "x", "bytes": 3, "content_md5": "aa"}]
+    entries += [theirs | {"modified_at": after_noon(days=-1)}] * was_listed
+    requests = [complete_request(sync_storage=True, freeze_at=NOON)]
+    sync_storage(spark, estate(migration_requests=requests, storage_objects=entries), run)
+    folder = estate(migration_requests=requests, storage_objects=[*entries, theirs])
+    assert rows_of(cutover_storage(spark, folder, run.next()), "status") == [("BLOCKED",)]
+    assert rows_of(merge_by_checksum(spark, folder, run.next()), "action", "bytes") == [("replaced", 3)]
+    assert rows_of(cutover_storage(spark, folder, run.next()), "status") == [("CUTOVER",)]
+
+
+def test_a_failed_overwrite_keeps_the_counts_consistent(spark, estate, run, transfer):
+    older = {"object_path": "y", "side": "destination", "modified_at": after_noon(days=-1)}
+    folder = estate(
+        migration_requests=[complete_request(sync_storage=True)], storage_objects=[{"object_path": "y"}, older]
+    )
+    report = rows_of(sync_storage(spark, folder, run, transfer), "copied", "skipped", "extras", "objects_after")
+    assert report == [(0, 1, 0, 1)]
+    assert rows_of(run.export("storage/failed_copies").read(), "object_path") == [("y",)]
+
+
+def test_a_cutover_after_catching_up_copies_nothing(spark, estate, run, transfer, tmp_path):
+    folder = estate(migration_requests=[{"freeze_at": NOON}], storage_objects=[{"object_path": "x"}])
+    stream_catch_up(spark, folder, run, transfer)
+    copied = files_below(tmp_path / "new")
+    assert rows_of(cutover_storage(spark, folder, run, transfer), "copied", "status") == [(0, "CUTOVER")]
+    assert len(copied) == 1 and files_below(tmp_path / "new") == copied
+
+
 def test_a_dry_run_writes_nothing(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "__init__", lambda *_: pytest.fail("a dry run tried to write"))
     assert dry_run_plan(spark, odd_dir).count() > 0
