@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 
 # File name extensions of notebooks, in any case.
 NOTEBOOK_EXTENSIONS = ("py", "sql", "scala", "r")
-# The longest name, and the longest path, that common file systems take.
-MAX_NAME_BYTES = 255
-MAX_PATH_BYTES = 1024
+# The whole name of a file that is still being written.
+UNFINISHED_NAME = r"\.[0-9a-f]{32}\.lakeferry-partial"
+
+# In `spelled_on_disk`, the endings of an escaped name and of each leading piece of it, and the first folder of a
+# relative path. However it is encoded, a piece of this many characters fits into the 255 bytes of a file name.
+_ESCAPED, _CONTINUED, _RELATIVE = "~~e", "~~c", "~~r"
+_PIECE_CHARACTERS = 60
+_MAX_NAME_BYTES = 255
 
 _NOTEBOOK_ENDING = rf"(?i)\.({'|'.join(NOTEBOOK_EXTENSIONS)})\z"
 
@@ -30,11 +35,38 @@ def notebook_name(path: Column | str) -> Column:
     return F.regexp_replace(path, _NOTEBOOK_ENDING, "")
 
 
-def is_storable(path: Column | str) -> Column:
-    """Whether an absolute path names the same place on a file system: not too long, no empty or dot segments."""
-    plain = F.startswith(path, F.lit("/")) & ~F.regexp_like(path, F.lit(r"/\.{0,2}(?:/|\z)|\x00"))
-    short_names = F.forall(F.split(path, "/"), lambda name: F.octet_length(name) <= MAX_NAME_BYTES)
-    return plain & short_names & (F.octet_length(path) <= MAX_PATH_BYTES)
+def spelled_on_disk(path: Column, is_also_folder: Column | bool = False) -> Column:
+    """An absolute path that a file system can hold below any root, and that `original_path` turns back.
+
+    Ordinary names stay as they are. Escaped are empty, dot and over-long names, names that could be mistaken for
+    escaped or unfinished ones, and the last name of a file whose path `is_also_folder`.
+    """
+
+    def escaped(name: Column) -> Column:
+        name = F.regexp_replace(name, f"(?s)(.{{{_PIECE_CHARACTERS}}})(?=.)", f"$1{_CONTINUED}/")
+        for character in "%+\0":
+            name = F.replace(name, F.lit(character), F.lit(f"%{ord(character):02X}"))
+        return F.concat(name, F.lit(_ESCAPED))
+
+    def spelled(name: Column, place: Column) -> Column:
+        is_odd = name.rlike(rf"\A(?:\.{{0,2}}|{UNFINISHED_NAME})\z|\x00|~~[a-z]+\z")
+        is_file = place == slash_count(path) - path.startswith("/").cast("int")
+        needs_escape = is_odd | (F.octet_length(name) > _MAX_NAME_BYTES) | (is_file & F.lit(is_also_folder))
+        return F.when(needs_escape, F.concat(escaped(name), F.when(is_file, "f").otherwise(""))).otherwise(name)
+
+    names = F.transform(F.split(F.regexp_replace(path, r"\A/", ""), "/"), spelled)
+    return F.concat(F.when(path.startswith("/"), "/").otherwise(f"/{_RELATIVE}/"), F.array_join(names, "/"))
+
+
+def original_path(spelled: Column | str) -> Column:
+    """The path behind what `spelled_on_disk` gives."""
+
+    def original(name: Column) -> Column:
+        bare = F.regexp_replace(name, rf"{_ESCAPED}f?\z", "")
+        return F.coalesce(F.when(bare != name, F.try_url_decode(bare)), name)
+
+    joined = F.regexp_replace(spelled, rf"\A/{_RELATIVE}/|{_CONTINUED}/", "")
+    return F.array_join(F.transform(F.split(joined, "/"), original), "/")
 
 
 def without_trailing_slashes(path: Column | str) -> Column:

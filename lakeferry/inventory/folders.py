@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.functions.paths import original_path, slash_count
 from lakeferry.functions.times import from_epoch_seconds
+from lakeferry.operators.compare import union_all
 from lakeferry.run import Run
-from lakeferry.sources.folders import list_files, open_folder, read_files
+from lakeferry.sources.folders import OUTSIDE_LAYOUT, list_files, open_folder, read_files
 
 # Both sorts of folder hold one subfolder per workspace, named by its id.
 _WORKSPACE_AND_REST = r"(?s)\A(-?[0-9]+)(/.+)"
@@ -14,17 +16,28 @@ _WORKSPACE_AND_REST = r"(?s)\A(-?[0-9]+)(/.+)"
 def load_file_tree(spark: SparkSession, input_dir: str, run: Run | None = None, side: str = "source") -> DataFrame:
     """Read exported trees, laid out as `<workspace id>/<path>`, as one side's rows of `workspace_files`.
 
-    A file that is not UTF-8 text gets a null `file_text`. Writes the export table `loaded/<side>_files`.
+    Names that `export_file_tree` had to escape are turned back. Writes the export table `loaded/<side>_files`. A
+    file that cannot be read as UTF-8 text gets a null `file_text`. It is quarantined with the reason, as is any
+    file outside the layout.
     """
     run, root = run or Run.start(spark), open_folder(spark, input_dir)
-    files = read_files(_by_workspace(list_files(spark, root)), root).select(
+    listed = _by_workspace(list_files(spark, root))
+    files = read_files(listed.where("workspace_id IS NOT NULL"), root).select(
         "workspace_id",
         F.lit(side).alias("side"),
-        F.col("inner_path").alias("file_path"),
+        original_path("inner_path").alias("file_path"),
         _modified_at(),
         F.expr("try_validate_utf8(string(content)) AS file_text"),
+        "path",
+        "error",
     )
-    return run.export(f"loaded/{side}_files").replace(files).read()
+    loaded = run.export(f"loaded/{side}_files").replace(files).read()
+    unusable = [
+        listed.where("workspace_id IS NULL").select("path", F.lit(OUTSIDE_LAYOUT).alias("reason")),
+        loaded.where("file_text IS NULL").selectExpr("path", "coalesce(error, 'not UTF-8 text') AS reason"),
+    ]
+    run.quarantine(f"{side}_files").replace(union_all(unusable))
+    return loaded.drop("path", "error")
 
 
 def list_objects(
@@ -33,13 +46,16 @@ def list_objects(
     """List a tree laid out as `<workspace id>/<container>/<path>`, as one side's rows of `storage_objects`.
 
     No content is read, so checksums are null. Entry ids are greater than `after_entry`, which lets a new
-    listing supersede an earlier one. Writes the export table `loaded/<side>_objects`.
+    listing supersede an earlier one. Writes the export table `loaded/<side>_objects`. Files outside the layout are
+    quarantined.
     """
     run = run or Run.start(spark)
+    listed = _by_workspace(list_files(spark, open_folder(spark, input_dir)))
+    fits = F.isnotnull("workspace_id") & (slash_count("inner_path") > 1)
+    run.quarantine(f"{side}_objects").replace(listed.where(~fits).select("path", F.lit(OUTSIDE_LAYOUT).alias("reason")))
     objects = (
-        _by_workspace(list_files(spark, open_folder(spark, input_dir)))
+        listed.where(fits)
         .withColumn("segments", F.split("inner_path", "/", 3))
-        .where("size(segments) = 3")
         .select(
             (F.monotonically_increasing_id() + after_entry + 1).alias("entry_id"),
             "workspace_id",
@@ -55,10 +71,9 @@ def list_objects(
 
 
 def _by_workspace(files: DataFrame) -> DataFrame:
-    """The listed files that lie in a workspace's folder, with its id and the `inner_path` from there."""
+    """Add the id of the workspace in whose folder a listed file lies, if any, and the `inner_path` from there."""
     workspace, inner_path = (F.regexp_extract("path", _WORKSPACE_AND_REST, group) for group in (1, 2))
-    placed = files.withColumns({"workspace_id": workspace.try_cast("bigint"), "inner_path": inner_path})
-    return placed.where("workspace_id IS NOT NULL")
+    return files.withColumns({"workspace_id": workspace.try_cast("bigint"), "inner_path": inner_path})
 
 
 def _modified_at() -> Column:

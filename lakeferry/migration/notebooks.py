@@ -1,31 +1,31 @@
-"""Move the file trees of workspaces, and make their notebooks work at the destination."""
+"""Move the file trees of workspaces."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.filesystem import Location
-from lakeferry.functions.paths import enclosing_folders, is_notebook, is_storable, mount_path, without_trailing_slashes
-from lakeferry.functions.text import occurrences, splice
-from lakeferry.operators.compare import pair_sides, stack_sides, union_all
-from lakeferry.operators.joins import join_per_workspace, lookup
+from lakeferry.functions.paths import enclosing_folders, is_notebook, original_path, spelled_on_disk
+from lakeferry.migration.outcome import MovedEstate
+from lakeferry.operators.compare import union_all
 from lakeferry.operators.lineage import materialize
-from lakeferry.operators.prefixes import replace_prefixes
 from lakeferry.run import Run
 from lakeferry.session import concurrently, shuffle_partitions
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.files import FILE_KEY
 from lakeferry.sources.folders import open_folder, write_files
-from lakeferry.sources.requests import account_moves, with_new_account
-
-# A mount path that follows a quote, up to the next quote or the end of the line.
-MOUNT_REFERENCE = r"""(?<=['"])(?:dbfs:)?/mnt/[^'"\r\n]*"""
+from lakeferry.sources.overlays import FILES
 
 
 def migrate_notebooks(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
     """Export each source file tree, import it over the destination tree, and return that tree."""
-    return move_files(Estate(spark, input_dir), run or Run.start(spark)).select(
+    run = run or Run.start(spark)
+    imported = move_files(Estate(spark, input_dir), run).select(*FILE_KEY)
+    earlier = MovedEstate(input_dir, run, before_run=True).destination("workspace_files")
+    actions = imported.join(earlier.selectExpr(*FILE_KEY, "'overwritten' AS action"), FILE_KEY, "left")
+    tree = MovedEstate(input_dir, run).destination("workspace_files")
+    return tree.join(actions.fillna({"action": "created"}), FILE_KEY, "left").select(
         *FILE_KEY,
-        "action",
+        F.coalesce("action", F.lit("kept")).alias("action"),
         is_notebook("file_path").alias("is_notebook"),
         F.octet_length("file_text").cast("bigint").alias("bytes"),
         "file_text",
@@ -33,7 +33,7 @@ def migrate_notebooks(spark: SparkSession, input_dir: str, run: Run | None = Non
 
 
 def move_files(estate: Estate, run: Run) -> DataFrame:
-    """Export to `notebooks/files` and import from there into the destination table `files`.
+    """Export to `notebooks/files`, import from there, and return what was exported.
 
     An import overwrites whatever is there and deletes nothing. Files whose text could not be read are
     quarantined and change nothing.
@@ -41,17 +41,19 @@ def move_files(estate: Estate, run: Run) -> DataFrame:
     source = estate.source("workspace_files").drop("side")
     exported, _ = concurrently(
         run.spark,
-        lambda: run.export("notebooks/files").replace(source.where("file_text IS NOT NULL")).read(),
+        lambda: run.export("notebooks/files").replace(source.where("file_text IS NOT NULL")).written(),
         lambda: run.quarantine("workspace_files").replace(source.where("file_text IS NULL").drop("file_text")),
     )
-    tree = run.destination("files")
-    both = stack_sides(exported, estate.destination("workspace_files"))
-    imported = pair_sides(both, FILE_KEY, ["file_text"], stored=tree.before(), unique=True).selectExpr(
-        *FILE_KEY,
-        "CASE WHEN NOT in_source THEN 'kept' WHEN in_destination THEN 'overwritten' ELSE 'created' END AS action",
-        "coalesce(source_file_text, destination_file_text) AS file_text",
-    )
-    return tree.replace(imported).read()
+    import_files(exported, estate, run)
+    return exported
+
+
+def import_files(files: DataFrame, estate: Estate, run: Run) -> None:
+    """Upsert into the destination table `files` those of the files whose text the destination does not have yet."""
+    digest = F.sha2("file_text", 256).alias("digest")
+    present = MovedEstate.of(estate, run, before_run=True).destination("workspace_files").select(*FILE_KEY, digest)
+    changed = files.select(*FILE_KEY, digest).join(present, [*FILE_KEY, "digest"], "left_anti")
+    FILES.store(estate, run, files.join(changed, FILE_KEY, "left_semi"))
 
 
 def export_file_tree(
@@ -59,80 +61,32 @@ def export_file_tree(
 ) -> DataFrame:
     """Write the source's files as real trees, `<workspace id>/<path>`, for tools that import whole folders.
 
-    `target_dir` defaults to `notebooks/tree` in the export folder. A file is `written` unless it is
-    `unreadable`, has an `unsafe_path`, or its path `is_folder` for other files. The outcome per file goes
-    to the export table `notebooks/tree_log`.
+    `target_dir` defaults to `notebooks/tree` in the export folder. Names that a file system cannot hold as they are
+    get a spelling that `load_file_tree` turns back. A file is `written` unless its text is `unreadable` or the
+    file system has still `refused` its path. The outcome per file goes to the export table `notebooks/tree_log`.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
     root = open_folder(spark, target_dir or f"{run.export_dir}/notebooks/tree")
     Location(spark, root.uri).require_writable()
     files = estate.source("workspace_files")
     folders = files.select("workspace_id", F.explode(enclosing_folders("file_path")).alias("folder")).distinct()
-    status = (
-        F.when(F.col("unreadable"), "unreadable")
-        .when(~is_storable("file_path"), "unsafe_path")
-        .when(F.col("is_folder"), "is_folder")
+    clashes = materialize(
+        files.selectExpr(*FILE_KEY, "file_path || '/' AS folder").join(folders, ["workspace_id", "folder"], "left_semi")
     )
-    refused = materialize(
-        files.selectExpr(*FILE_KEY, "file_path || '/' AS folder", "file_text IS NULL AS unreadable")
-        .join(folders.withColumn("is_folder", F.lit(True)), ["workspace_id", "folder"], "left")
-        .select(*FILE_KEY, status.alias("status"))
-        .where("status IS NOT NULL")
-    )
-    pieces = files.join(refused, FILE_KEY, "left_anti").selectExpr(
-        "concat(workspace_id, file_path) AS path", "binary(file_text) AS content"
+    pieces = (
+        files.where("file_text IS NOT NULL")
+        .join(clashes, FILE_KEY, "left")
+        .select(
+            F.concat("workspace_id", spelled_on_disk(F.col("file_path"), F.isnotnull("folder"))).alias("path"),
+            F.col("file_text").cast("binary").alias("content"),
+        )
     )
-    written = write_files(pieces.repartition(shuffle_partitions(spark), "path"), root).selectExpr(
-        "bigint(substring_index(path, '/', 1)) AS workspace_id",
-        "substring(path, instr(path, '/')) AS file_path",
-        "'written' AS status",
+    written = write_files(pieces.repartition(shuffle_partitions(spark), "path"), root, report_refusals=True).select(
+        F.substring_index("path", "/", 1).cast("bigint").alias("workspace_id"),
+        original_path(F.expr("substring(path, instr(path, '/'))")).alias("file_path"),
+        F.expr("IF(error IS NULL, 'written', 'refused') AS status"),
         "bytes",
+        "error",
     )
-    return run.export("notebooks/tree_log").replace(union_all([written, refused])).read()
-
-
-def rewrite_notebook_paths(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
-    """Replace mount paths by direct URLs, and the source account by the new one, in every source file.
-
-    Writes the export table `notebooks/rewritten`, ready for import.
-    """
-    estate, run = Estate(spark, input_dir), run or Run.start(spark)
-    files = estate.source("workspace_files").where("file_text IS NOT NULL")
-    mounts = (
-        estate.source("catalog_objects")
-        .where("object_type = 'MOUNT' AND storage_url != ''")
-        .select("workspace_id", "full_name", without_trailing_slashes("storage_url"))
-        .toDF("workspace_id", "prefix", "target")
-    )
-    spliced = splice("file_text", MOUNT_REFERENCE, "replacements")
-    # Only texts that mention a mount at all are shuffled to their replacements.
-    mentions_mount = F.col("file_text").contains("/mnt/")
-    affected = files.where(mentions_mount)
-    resolved = affected.join(_resolved_references(affected, mounts), FILE_KEY, "left")
-    unmounted = union_all([resolved, files.where(~mentions_mount)]).select(
-        *FILE_KEY, "mounts_rewritten", "unresolved", F.nvl2("replacements", spliced, "file_text").alias("text")
-    )
-    rewritten = join_per_workspace(unmounted, account_moves(estate.requests()), "file_path", how="left").select(
-        *FILE_KEY,
-        "mounts_rewritten",
-        "unresolved",
-        occurrences("text", F.col("old_marker")).alias("urls_rewritten"),
-        with_new_account("text").alias("new_text"),
-    )
-    return run.export("notebooks/rewritten").replace(rewritten.fillna(0)).read()
-
-
-def _resolved_references(files: DataFrame, mounts: DataFrame) -> DataFrame:
-    """For each file with mount references, what they become, in order, as `replacements`."""
-    found = F.regexp_extract_all("file_text", F.lit(MOUNT_REFERENCE), 0)
-    references = files.select(*FILE_KEY, F.posexplode(found).alias("position", "reference"))
-    references = materialize(references.withColumn("path", mount_path("reference")))
-    return (
-        lookup(references, replace_prefixes(references, mounts), ["workspace_id", "path"], "left")
-        .groupBy(*FILE_KEY)
-        .agg(
-            F.expr("sort_array(collect_list(struct(position, nvl(replaced, reference) AS new))).new AS replacements"),
-            F.expr("int(count(replaced)) AS mounts_rewritten"),
-            F.expr("int(count_if(replaced IS NULL)) AS unresolved"),
-        )
-    )
+    unreadable = files.where("file_text IS NULL").selectExpr(*FILE_KEY, "'unreadable' AS status")
+    return run.export("notebooks/tree_log").replace(union_all([written, unreadable])).read().drop("error")

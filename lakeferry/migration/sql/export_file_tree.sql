@@ -1,2 +1,3 @@
--- What becomes of each source file.
-SELECT workspace_id, file_path, status, IF(status = 'written', strlen(file_text), NULL) AS bytes FROM exported_files
+-- Every source file with a text is written, whatever its path looks like.
+SELECT workspace_id, file_path, IF(file_text IS NULL, 'unreadable', 'written') AS status, strlen(file_text) AS bytes
+FROM workspace_files WHERE side = 'source'

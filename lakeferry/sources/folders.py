@@ -1,9 +1,11 @@
 """List, read, write and copy real files on the executors, on any file system that Arrow can open."""
 
+import errno
 import hashlib
 import math
 import os
 import posixpath
+import re
 import uuid
 from collections import deque
 from collections.abc import Iterable, Iterator
@@ -21,14 +23,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeferry.filesystem import Location
+from lakeferry.functions.paths import UNFINISHED_NAME
 from lakeferry.operators.compare import union_all
 from lakeferry.operators.lineage import materialize_and_measure
+from lakeferry.operators.numbering import number_rows
 from lakeferry.session import ship_with_tasks, small_table
 
 ship_with_tasks(__name__)
 
-# A file that is still being written carries this ending and is never listed.
+# A file that is still being written has a random name with this ending, and only such a file is never listed.
 PARTIAL_SUFFIX = ".lakeferry-partial"
+# Why a listed file is quarantined instead of loaded.
+OUTSIDE_LAYOUT = "outside the expected layout"
 # A task lists this many folders and hands the rest back, to be spread again.
 FOLDERS_PER_TASK = 2000
 # A task moves about this much, where opening a file counts as much as moving FILE_COST_BYTES.
@@ -37,9 +43,12 @@ FILE_COST_BYTES = 2**20
 
 _CHUNK_BYTES = 2**20
 _BYTES_PER_BATCH = 2**26
+_MAX_VALUE_BYTES = 2**31 - 2**27
 _RESULTS_PER_BATCH = 10_000
 _ENTRY = pa.schema([("side", pa.string()), ("path", pa.string()), ("bytes", pa.int64()), ("modified_ns", pa.int64())])
-_WRITTEN = pa.schema([("path", pa.string()), ("bytes", pa.int64())])
+_WRITTEN = pa.schema([("path", pa.string()), ("bytes", pa.int64()), ("error", pa.string())])
+# The errors by which a file system says that it cannot hold a path.
+_REFUSALS = (errno.ENAMETOOLONG, errno.EINVAL, errno.EILSEQ, errno.ENOTDIR, errno.EISDIR, errno.EEXIST)
 _OUTCOME = pa.schema([("destination_bytes", pa.int64()), ("content_md5", pa.string()), ("error", pa.string())])
 
 
@@ -53,7 +62,7 @@ class Folder:
     def _opened(self) -> tuple[fs.FileSystem, str]:
         if self.uri.startswith("file:"):
             return fs.LocalFileSystem(), self.uri.removeprefix("file:")
-        return fs.FileSystem.from_uri(self.uri)
+        return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", self.uri))
 
     @property
     def files(self) -> fs.FileSystem:
@@ -64,6 +73,15 @@ class Folder:
             raise PermissionError(f"{path} leads out of {self.uri}")
         return f"{self._opened[1]}/{path}"
 
+    def entries(self, folder: str) -> Iterator[list[fs.FileInfo]]:
+        """What lies directly in a folder, in batches of bounded size where the file system can list it so."""
+        if isinstance(self.files, fs.LocalFileSystem):
+            with os.scandir(self.resolve(folder)) as listing:
+                for batch in batched(listing, _RESULTS_PER_BATCH):
+                    yield self.files.get_file_info([entry.path for entry in batch])
+        else:
+            yield self.files.get_file_info(fs.FileSelector(self.resolve(folder)))
+
     def chunks(self, path: str) -> Iterator[bytes]:
         """A file's bytes as they are, whatever its name says about compression."""
         with self.files.open_input_stream(self.resolve(path), compression=None) as reader:
@@ -113,20 +131,23 @@ def list_files(spark: SparkSession, source: Folder, destination: Folder | None =
 
 
 def read_files(files: DataFrame, root: Folder) -> DataFrame:
-    """Add the `content` of each listed file."""
-    return _spread(files).mapInArrow(partial(_read, root), StructType(list(files.schema)).add("content", "binary"))
+    """Add the `content` of each listed file, or the `error` that kept it from being read."""
+    schema = StructType(list(files.schema)).add("content", "binary").add("error", "string")
+    return spread_by_bytes(files).mapInArrow(partial(_read, root), schema)
 
 
-def write_files(pieces: DataFrame, root: Folder) -> DataFrame:
+def write_files(pieces: DataFrame, root: Folder, report_refusals: bool = False) -> DataFrame:
     """Write binary `content` to each `path`; rows that follow each other in a task with one path form one file.
 
     A `modified_ns` column sets the files' times where the file system allows it. Returns each `path` with
-    its `bytes`. A file gets its final name only when complete. Writing happens whenever the result is
-    computed: write it once and read that.
+    its `bytes`. A path that the file system cannot hold fails the job, or with `report_refusals` gets an `error`.
+    A file gets its final name only when complete. Writing happens whenever the result is computed: write it once
+    and read that.
     """
     if "modified_ns" not in pieces.columns:
         pieces = pieces.withColumn("modified_ns", F.lit(None).cast("bigint"))
-    return pieces.mapInArrow(partial(_write, root), from_arrow_schema(_WRITTEN))
+    written = pieces.mapInArrow(partial(_write, root, report_refusals), from_arrow_schema(_WRITTEN))
+    return written if report_refusals else written.drop("error")
 
 
 def transfer_files(plan: DataFrame, source: Folder, destination: Folder) -> DataFrame:
@@ -137,13 +158,17 @@ def transfer_files(plan: DataFrame, source: Folder, destination: Folder) -> Data
     harm. Copying happens whenever the result is computed: write it once and read that.
     """
     schema = StructType([*plan.schema, *from_arrow_schema(_OUTCOME)])
-    return _spread(plan).mapInArrow(partial(_transfer, source, destination), schema)
+    return spread_by_bytes(plan).mapInArrow(partial(_transfer, source, destination), schema)
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    count, size = files.agg(F.count("*"), F.expr("coalesce(sum(bytes), 0)")).first()
-    wanted = (size + count * FILE_COST_BYTES) / BYTES_PER_TASK
-    return files.repartition(_task_count(files.sparkSession, count, wanted), "path")
+def spread_by_bytes(files: DataFrame) -> DataFrame:
+    """Deal files (`path`, `bytes`) to tasks by their running cost, so that tasks differ by one file at most."""
+    costed = files.withColumn("cost", F.expr(f"greatest(bytes, 0) + {FILE_COST_BYTES}"))
+    numbered = number_rows(costed, [], ["path"], weight="cost")
+    count, cost = costed.agg(F.count("*"), F.expr("coalesce(sum(cost), 1)")).first()
+    tasks = _task_count(files.sparkSession, count, cost / BYTES_PER_TASK)
+    task = F.expr(f"int((weight_before + cost div 2) div {cost // tasks + 1})")
+    return numbered.repartitionById(tasks, task).select(*files.columns)
 
 
 def _task_count(spark: SparkSession, items: int, wanted: float) -> int:
@@ -157,35 +182,52 @@ def _walk(roots: dict[str, Folder], budget: int, batches: Iterator[pa.RecordBatc
         while queue and budget:
             side, folder = queue.popleft()
             budget -= 1
-            found = []
-            for info in roots[side].files.get_file_info(fs.FileSelector(roots[side].resolve(folder))):
-                path = posixpath.join(folder, info.base_name)
-                if info.type == fs.FileType.Directory:
-                    queue.append((side, path))
-                elif info.is_file and not path.endswith(PARTIAL_SUFFIX):
-                    found.append({"side": side, "path": path, "bytes": info.size, "modified_ns": info.mtime_ns})
-            if found:
-                yield pa.RecordBatch.from_pylist(found, _ENTRY)
+            for entries in roots[side].entries(folder):
+                found = []
+                for info in entries:
+                    path = posixpath.join(folder, info.base_name)
+                    if info.type == fs.FileType.Directory:
+                        queue.append((side, path))
+                    elif info.is_file and not re.fullmatch(UNFINISHED_NAME, info.base_name):
+                        found.append({"side": side, "path": path, "bytes": info.size, "modified_ns": info.mtime_ns})
+                if found:
+                    yield pa.RecordBatch.from_pylist(found, _ENTRY)
         yield pa.RecordBatch.from_pylist([{"side": side, "path": path} for side, path in queue], _ENTRY)
 
 
 def _read(root: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches are handed on as soon as their contents are large, since the files in one may be of any size."""
     for batch in batches:
-        contents, size = [], 0
+        outcomes, size = [], 0
         for end, path in enumerate(batch["path"].to_pylist(), start=1):
-            with root.files.open_input_file(root.resolve(path)) as file:
-                contents.append(file.read())
-            size += len(contents[-1])
+            outcomes.append(_content_or_error(root, path))
+            size += len(outcomes[-1][0] or b"")
             if size >= _BYTES_PER_BATCH or end == batch.num_rows:
-                yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
-                contents, size = [], 0
+                contents, errors = zip(*outcomes)
+                read = batch[end - len(outcomes) : end].append_column("content", pa.array(contents, pa.binary()))
+                yield read.append_column("error", pa.array(errors, pa.string()))
+                outcomes, size = [], 0
+
+
+def _content_or_error(root: Folder, path: str) -> tuple[bytes | None, str | None]:
+    try:
+        with root.files.open_input_file(root.resolve(path)) as file:
+            if file.size() > _MAX_VALUE_BYTES:
+                return None, f"{file.size()} bytes do not fit into one value of a table"
+            return file.read(), None
+    except (OSError, pa.ArrowException) as error:
+        return None, str(error)
 
 
-def _write(root: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write(root: Folder, report_refusals: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def write(path: str, modified_ns: int | None, pieces: Iterable[dict]) -> dict[str, int | str]:
-        with root.replacing(path, modified_ns) as unfinished, root.create(unfinished) as writer:
-            return {"path": path, "bytes": sum(writer.write(piece["content"]) for piece in pieces)}
+        try:
+            with root.replacing(path, modified_ns) as unfinished, root.create(unfinished) as writer:
+                return {"path": path, "bytes": sum(writer.write(piece["content"]) for piece in pieces)}
+        except OSError as error:
+            if report_refusals and error.errno in _REFUSALS:
+                return {"path": path, "error": os.strerror(error.errno)}
+            raise
 
     files = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("path", "modified_ns"))
     for written in batched((write(*file, pieces) for file, pieces in files), _RESULTS_PER_BATCH):

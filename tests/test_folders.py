@@ -3,6 +3,7 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeferry import Estate
 from lakeferry.inventory import list_objects, load_file_tree
@@ -15,6 +16,7 @@ TREE = {
     ".hidden/_marker": b"m",
     "two words/100% é.txt": b"a\r\n",
     "two words/100% é.txt": b"other form",
+    "mine.lakeferry-partial": b"finished",
     "not really.gz": b"plain",
     "/".join("deep") + "/large.bin": bytes(range(256)) * 10_000,
 }
@@ -45,7 +47,7 @@ def test_a_tree_is_copied_byte_for_byte_over_another(spark, tmp_path, run):
 
 def test_listing_goes_on_where_a_task_left_off(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(folders, "FOLDERS_PER_TASK", 1)
-    root = folders.open_folder(spark, write_tree(tmp_path, TREE | {f"x{folders.PARTIAL_SUFFIX}": b"unfinished"}))
+    root = folders.open_folder(spark, write_tree(tmp_path, TREE | {f".{'0a' * 16}{folders.PARTIAL_SUFFIX}": b"half"}))
     assert dict(rows_of(folders.list_files(spark, root), "path", "bytes")) == {name: len(TREE[name]) for name in TREE}
 
 
@@ -84,14 +86,34 @@ def test_an_absent_source_is_an_error_rather_than_an_empty_tree(spark, tmp_path)
         copy_tree(spark, str(tmp_path / "absent"), str(tmp_path / "new"))
 
 
-def test_an_exported_tree_holds_the_files_that_are_safe_to_write(spark, estate, tmp_path, run):
-    texts = {"/a b/é.py": "x\r\n", "/.empty": "", "/a b": "also a folder", "/lost": None}
-    unsafe = dict.fromkeys(["/../up", "/a//b", "relative", "/nul\0", "/" + "é" * 128, "/long" * 999], "x")
-    folder = estate(workspace_files=[{"file_path": path, "file_text": text} for path, text in (texts | unsafe).items()])
+def test_every_path_survives_export_and_load_unless_the_file_system_refuses_it(spark, estate, tmp_path, run):
+    ordinary = ["/a b/é 100%+.py", "/.empty", "/long" * 250, "/x.lakeferry-partial"]
+    odd = [
+        "/a b", "/../up", "/a//b", "/a/", "/", "", "relative", "/relative", "/nul\0%41", "/" + "é" * 130, "/..", "/."
+    ]
+    odd += ["/" + "é" * 130 + "/in", "/~~r/x", "/x~~c/y~~e", f"/.{'0a' * 16}.lakeferry-partial", "/" + "\0😀" * 200]
+    texts = {path: f"text of {path}\r\n" for path in ordinary + odd}
+    lost = {"/lost": None, "/endless" * 999: "x"}
+    folder = estate(workspace_files=[{"file_path": path, "file_text": text} for path, text in (texts | lost).items()])
     statuses = dict(rows_of(export_file_tree(spark, folder, run, f"{tmp_path}/tree"), "file_path", "status"))
-    assert read_tree(tmp_path / "tree") == {"1/a b/é.py": b"x\r\n", "1/.empty": b""}
-    assert [statuses[path] for path in texts] == ["written", "written", "is_folder", "unreadable"]
-    assert {statuses[path] for path in unsafe} == {"unsafe_path"}
+    assert statuses == dict.fromkeys(texts, "written") | dict(zip(lost, ["unreadable", "refused"]))
+    assert read_tree(tmp_path / "tree/1").items() >= {path[1:]: texts[path].encode() for path in ordinary}.items()
+    assert dict(rows_of(load_file_tree(spark, f"{tmp_path}/tree", run), "file_path", "file_text")) == texts
+
+
+def test_tasks_get_similar_bytes_from_very_uneven_files(spark):
+    files = spark.range(2000).selectExpr("string(id) AS path", "IF(id < 64, 300000000, 1000) AS bytes")
+    costs = folders.spread_by_bytes(files).groupBy(F.spark_partition_id()).agg(F.sum(F.col("bytes") + 2**20))
+    per_task = [cost for _, cost in rows_of(costs)]
+    assert len(per_task) > 4 and max(abs(cost - sum(per_task) / len(per_task)) for cost in per_task) < 302_000_000
+
+
+def test_a_file_that_cannot_be_read_stops_no_other(spark, tmp_path):
+    root = folders.open_folder(spark, write_tree(tmp_path, {"gone": b"1", "there": b"2"}))
+    listed = folders.list_files(spark, root)
+    (tmp_path / "gone").unlink()
+    read = folders.read_files(listed, root).selectExpr("path", "content", "error IS NULL")
+    assert rows_of(read) == [("gone", None, False), ("there", b"2", True)]
 
 
 def test_folders_load_as_input_tables(spark, tmp_path, empty_dir, run, monkeypatch):
@@ -112,3 +134,6 @@ def test_folders_load_as_input_tables(spark, tmp_path, empty_dir, run, monkeypat
     assert objects.dtypes == Estate(spark, empty_dir).table("storage_objects").dtypes
     assert rows_of(objects.drop("entry_id"))[0] == (1, "destination", "raw", "a/.b", 0, moment, None, None)
     assert objects.where("entry_id > 7").select("entry_id").distinct().count() == 1 + len(many)
+    stray = ("stray/raw/x", folders.OUTSIDE_LAYOUT)
+    assert rows_of(run.quarantine("source_files").read()) == [("1/picture", "not UTF-8 text"), stray]
+    assert rows_of(run.quarantine("destination_objects").read()) == [("1/picture", folders.OUTSIDE_LAYOUT), stray]

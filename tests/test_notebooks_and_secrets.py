@@ -7,8 +7,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from lakeferry.migration import migrate_notebooks, migrate_secrets, rewrite_notebook_paths
+from lakeferry.migration.outcome import MovedEstate
 from lakeferry.plans import placeholder_secret_impact, validate_requests
-from tests.support import complete_request, in_order, json_object, read_input, rows_of
+from tests.support import complete_request, files_below, in_order, json_object, read_input, rows_of
 
 LISTINGS = [
     {"kind": "scopes", "body": ["db", "empty scope"]},
@@ -30,7 +31,7 @@ def test_a_stopped_import_leaves_the_earlier_tree_and_can_be_rerun(spark, estate
     folder, second = estate(workspace_files=files("two\r\n")), run.next()
     with stop_at("destination/files"):
         migrate_notebooks(spark, folder, second)
-    assert rows_of(run.destination("files").read(), "file_text") == [("one",), ("theirs",)]
+    assert rows_of(MovedEstate(folder, run).destination("workspace_files"), "file_text") == [("one",), ("theirs",)]
     assert rows_of(migrate_notebooks(spark, folder, second), "file_path", "action", "file_text") == [
         ("/a.py", "overwritten", "two\r\n"),
         ("/lost.py", "kept", "theirs"),
@@ -38,6 +39,20 @@ def test_a_stopped_import_leaves_the_earlier_tree_and_can_be_rerun(spark, estate
     assert rows_of(run.quarantine("workspace_files").read(), "file_path") == [("/lost.py",)]
 
 
+def test_edits_at_the_destination_outrank_what_earlier_imports_stored(spark, estate, run):
+    def tree_after(source, destination):
+        sides = {"source": source, "destination": destination}
+        files = [{"side": side, "file_path": p, "file_text": t} for side in sides for p, t in sides[side].items()]
+        return rows_of(migrate_notebooks(spark, estate(workspace_files=files), run.next()), "action", "file_text")
+
+    assert tree_after({"/a": "ours"}, {"/b": "theirs"}) == [("created", "ours"), ("kept", "theirs")]
+    stored = files_below(run.destination_dir)
+    assert tree_after({"/a": "ours"}, {"/b": "edited"}) == [("kept", "edited"), ("overwritten", "ours")]
+    assert tree_after({}, {"/a": "edited too"}) == [("kept", "edited too")]
+    assert files_below(run.destination_dir) == stored
+    assert tree_after({"/a": "ours"}, {"/a": "edited too"}) == [("overwritten", "ours")]
+
+
 def test_paths_are_rewritten_as_a_scan_of_each_text_would(spark, input_dir):
     mounts = defaultdict(dict)
     for entry in source_rows(input_dir, "catalog_objects"):
