@@ -6,6 +6,7 @@ null, absent or of another JSON type than its shape reads as null.
 """
 
 import dataclasses
+import secrets
 from collections.abc import Callable, Iterable
 from typing import NamedTuple, Self
 
@@ -38,7 +39,12 @@ Shape = Leaf | list["Shape"] | dict[str, "Shape"]
 DROP = None
 Edit = Callable[[Column], Column] | list["Edit"] | dict[str, "Edit | None"]
 
-_END_MARK = "end of document"
+# What Spark's JSON parser accepts: levels of nesting, and characters in one string.
+MAX_DEPTH = 999
+MAX_STRING_CHARACTERS = 20_000_000
+
+# Random, so that no text can imitate it.
+_END_MARK = f"end of document {secrets.token_hex(8)}"
 _NUMBER_MARK = "lakeferry:verbatim-number"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
@@ -124,6 +130,19 @@ def with_document(rows: DataFrame, text: Column | str = "body", *, editable: boo
     return parsed.withColumn("readable", DOCUMENT.is_object())
 
 
+def unreadable_reason(text: Column | str = "body") -> Column:
+    """Why a text is not `readable`: it is no JSON object, or it is too deep or too long for the parser to tell."""
+    brackets = F.split(F.regexp_replace(text, rf'{_STRING}|[^\[\]{{}}"]++|"', ""), "")
+
+    def step(levels: Column, bracket: Column) -> Column:
+        level = levels[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(level, F.greatest(level, levels[1]))
+
+    too_deep = F.aggregate(brackets, F.lit([0, 0]), step)[1] > MAX_DEPTH
+    exceeds = F.regexp_like(text, F.lit(r"\A\s*+\{")) & ((F.length(text) > MAX_STRING_CHARACTERS) | too_deep)
+    return F.when(exceeds, "beyond the limits of the JSON parser").otherwise("not a JSON object")
+
+
 def to_text(value: Column | str) -> Column:
     """The JSON text of a part of an `editable` document, with every number spelled as it was."""
     return F.regexp_replace(F.to_json(value), rf'\["{_NUMBER_MARK}","([^"]*)"\]', "$1")

@@ -1,21 +1,25 @@
 """Load exported definition files, and discover which fields they hold."""
 
 import json
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import partial
+from typing import Any, NoReturn
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.documents import DOCUMENT, LENGTH, with_document
+from lakeferry.functions.documents import DOCUMENT, LENGTH, unreadable_reason, with_document
 from lakeferry.functions.totals import total
+from lakeferry.operators.compare import union_all
 from lakeferry.operators.lineage import materialize
 from lakeferry.run import Run
 from lakeferry.session import concurrently, ship_with_tasks
 from lakeferry.sources.definitions import SETTINGS, name_or_unknown
 from lakeferry.sources.estate import Estate
-from lakeferry.sources.folders import list_files, open_folder, read_files
+from lakeferry.sources.folders import OUTSIDE_LAYOUT, list_files, open_folder, read_files
 
 ship_with_tasks(__name__)
 
@@ -26,7 +30,6 @@ _JSON_TYPES = {
     dict: "object",
     list: "array",
     str: "string",
-    int: "number",
     float: "number",
     bool: "boolean",
     type(None): "null",
@@ -38,19 +41,21 @@ _TALLY_SCHEMA = """kind string, field_path string, json_type string, occurrences
 def load_definitions(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
     """Read a folder of one JSON file per job in bulk, and report every file's status, name and tasks.
 
-    Readable documents go to the export table `definitions/jobs`; empty and corrupt files are quarantined.
-    Files are listed and read on the executors, since Spark's file sources skip empty files and keep the
-    whole listing in one process.
+    Readable documents go to the export table `definitions/jobs`. Empty, corrupt and unreadable files, and
+    those outside the layout, are quarantined with the reason. Files are listed and read on the executors, since
+    Spark's file sources skip empty files and keep the whole listing in one process.
     """
     run, root = run or Run.start(spark), open_folder(spark, input_dir)
-    files = list_files(spark, source=root).where(F.col("path").rlike(_DEFINITION_PATH))
+    listed = list_files(spark, source=root).withColumn("file_path", F.concat(F.lit(f"{root.uri}/"), "path"))
+    workspace_id = F.regexp_extract("path", _DEFINITION_PATH, 1).try_cast("bigint")
     escaped_id = F.regexp_extract("path", _DEFINITION_PATH, 2)
-    texts = read_files(files, root).select(
-        F.regexp_extract("path", _DEFINITION_PATH, 1).cast("bigint").alias("workspace_id"),
+    texts = read_files(listed.where(workspace_id.isNotNull()), root).select(
+        workspace_id.alias("workspace_id"),
         F.coalesce(F.try_url_decode(F.replace(escaped_id, F.lit("+"), F.lit("%2B"))), escaped_id).alias("job_id"),
-        F.concat(F.lit(f"{root.uri}/"), "path").alias("file_path"),
+        "file_path",
         "bytes",
         "content",
+        "error",
         F.expr("try_validate_utf8(string(content)) AS body"),
     )
     name = name_or_unknown(SETTINGS.read("$.name"), DOCUMENT.read("$.name"))
@@ -65,22 +70,26 @@ def load_definitions(spark: SparkSession, input_dir: str, run: Run | None = None
     documents = loaded.where("status = 'ok'").selectExpr(
         "workspace_id", "job_id", "file_path", "string(content) AS body"
     )
-    unusable = loaded.where("status != 'ok'").drop("job_name", "task_count")
+    reason = F.coalesce("error", unreadable_reason(F.expr("try_validate_utf8(string(content))")))
+    unusable = [
+        loaded.where("status != 'ok'").withColumn("reason", reason).drop("job_name", "task_count", "error"),
+        listed.where(workspace_id.isNull()).select("file_path", "bytes", F.lit(OUTSIDE_LAYOUT).alias("reason")),
+    ]
     concurrently(
         spark,
         lambda: run.export("definitions/jobs").replace(documents),
-        lambda: run.quarantine("definition_files").replace(unusable),
+        lambda: run.quarantine("definition_files").replace(union_all(unusable)),
     )
-    return loaded.drop("file_path", "content")
+    return loaded.drop("file_path", "content", "error")
 
 
 def profile_definition_schema(spark: SparkSession, input_dir: str) -> DataFrame:
     """Discover every field path and JSON type in the source definitions, to review the cleaning rules.
 
-    Column expressions cannot descend to an unknown depth, so each batch of documents is walked in Python
-    and tallied before the shuffle.
+    Column expressions cannot descend to an unknown depth, so each batch of documents is parsed and walked in
+    Python, at any depth and size, and tallied before the shuffle.
     """
-    documents = with_document(Estate(spark, input_dir).source("asset_definitions")).where("readable")
+    documents = Estate(spark, input_dir).source("asset_definitions").where("body IS NOT NULL")
     tallies = documents.select("workspace_id", "kind", "body").mapInPandas(_tally_fields, _TALLY_SCHEMA)
     return (
         tallies.select("*", F.posexplode("workspace_ids").alias("position", "workspace_id"))
@@ -99,7 +108,7 @@ def _tally_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for kind, of_kind in batch.groupby("kind"):
             occurrences, holders = Counter(), defaultdict(list)
             for workspace_id, body in zip(of_kind["workspace_id"], of_kind["body"]):
-                fields = _fields_below(json.loads(body))
+                fields = _fields_below(_object_or_empty(body))
                 occurrences.update(fields)
                 for field in set(fields):
                     holders[field].append(workspace_id)
@@ -109,6 +118,43 @@ def _tally_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             )
 
 
+def _object_or_empty(text: str) -> dict:
+    """The JSON object in a text. Anything else has no fields."""
+    try:
+        try:
+            value = _loads(text)
+        except RecursionError:
+            value = _loads_inside_out(text)
+    except ValueError:
+        return {}
+    return value if type(value) is dict else {}
+
+
+def _refuse(constant: str) -> NoReturn:
+    raise ValueError(f"{constant} is not JSON")
+
+
+_loads = partial(json.loads, parse_int=float, parse_constant=_refuse)
+
+
+def _loads_inside_out(text: str) -> Any:
+    """Parse a text too deep for recursion. Each container is parsed as it closes, and stands as `[n]` in its parent."""
+    containers, unclosed = [], [[]]
+
+    def filled(value: Any) -> Any:
+        return containers[int(value[0])] if type(value) is list else value
+
+    for token in re.findall(r'(?s)"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++|.', text):
+        if token in ("[", "{"):
+            unclosed.append([])
+        unclosed[-1].append(token)
+        if token in ("]", "}") and len(unclosed) > 1:
+            flat = _loads("".join(unclosed.pop()))
+            containers.append(dict(zip(flat, map(filled, flat.values()))) if token == "}" else [*map(filled, flat)])
+            unclosed[-1].append(f"[{len(containers) - 1}]")
+    return filled(_loads("".join(unclosed[-1])))
+
+
 def _encodable(text: str) -> str:
     """A JSON key may hold half a surrogate pair, which has no UTF-8 form."""
     return text.encode(errors="replace").decode()

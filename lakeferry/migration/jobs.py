@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import with_once
-from lakeferry.functions.documents import DIGITS, Leaf, at_path, edit_members, sorted_keys, to_text, with_document
+from lakeferry.functions.documents import (
+    DIGITS,
+    Leaf,
+    at_path,
+    edit_members,
+    sorted_keys,
+    to_text,
+    unreadable_reason,
+    with_document,
+)
 from lakeferry.migration.outcome import MovedEstate
 from lakeferry.operators.compare import union_all
 from lakeferry.operators.joins import join_per_workspace, lookup
@@ -46,10 +55,11 @@ def move_jobs(estate: Estate, run: Run) -> DataFrame:
     """
     destination = run.destination("jobs")
     created_before = destination.before()
+    listed, earlier = materialize(listed_jobs(estate.table("api_listings"))), _earlier_ids(estate, created_before)
     jobs, last_ids = concurrently(
         run.spark,
-        lambda: materialize(_cleaned_jobs(estate).join(_earlier_ids(estate, created_before), _OLD_JOB, "left")),
-        lambda: materialize(_last_ids(estate, created_before)),
+        lambda: materialize(_cleaned_jobs(estate, listed).join(earlier, _OLD_JOB, "left")),
+        lambda: materialize(_last_ids(estate, listed, created_before)),
     )
     to_create = jobs.where("reason IS NULL AND earlier_id IS NULL").select(*_OLD_JOB)
     decided = jobs.join(_assign_ids(to_create, last_ids), _OLD_JOB, "left").selectExpr(
@@ -75,7 +85,7 @@ def move_jobs(estate: Estate, run: Run) -> DataFrame:
     return outcome
 
 
-def _cleaned_jobs(estate: Estate) -> DataFrame:
+def _cleaned_jobs(estate: Estate, listed: DataFrame) -> DataFrame:
     """Every listed job with its cleaned settings, or with the `reason` why it has none and its raw `body`."""
     definitions = job_definitions(estate.source("asset_definitions"), editable=True)
     readable = F.col("readable")
@@ -86,12 +96,11 @@ def _cleaned_jobs(estate: Estate) -> DataFrame:
         sorted_keys("clean").alias("kept_keys"),
         to_text("clean").alias("clean_json"),
         F.when(~readable, F.col("body")).alias("body"),
-        F.when(~readable, "not a JSON object").alias("reason"),
+        F.when(~readable, unreadable_reason()).alias("reason"),
     )
-    fetched_ids = raw_jobs(estate.source("asset_definitions")).withColumnRenamed("job_id", "old_id")
-    listed = listed_jobs(estate.source("api_listings")).selectExpr("workspace_id", "job_id AS old_id").distinct()
-    unfetched = listed.join(fetched_ids, _OLD_JOB, "left_anti").withColumn("reason", F.lit("not fetched"))
-    return union_all([fetched.join(listed, _OLD_JOB, "left_semi"), unfetched])
+    wanted = listed.where("side = 'source'").selectExpr("workspace_id", "job_id AS old_id").distinct()
+    reason = F.expr("coalesce(reason, IF(clean_json IS NULL, 'not fetched', NULL))")
+    return wanted.join(fetched, _OLD_JOB, "left").withColumn("reason", reason)
 
 
 def _earlier_ids(estate: Estate, created_before: DataFrame | None) -> DataFrame:
@@ -102,12 +111,12 @@ def _earlier_ids(estate: Estate, created_before: DataFrame | None) -> DataFrame:
     return recorded.unionByName(unrecorded.selectExpr(*_OLD_JOB, "job_id AS earlier_id"))
 
 
-def _last_ids(estate: Estate, created_before: DataFrame | None) -> DataFrame:
+def _last_ids(estate: Estate, listed: DataFrame, created_before: DataFrame | None) -> DataFrame:
     """Each workspace's `last_id`: the greatest job id that either side, a mapping line or an earlier run has."""
     lines = parse_lines(estate.table("mapping_lines").where("kind = 'job'"))
     known = [
         raw_jobs(estate.table("asset_definitions")),
-        listed_jobs(estate.table("api_listings")),
+        listed,
         lines.withColumn("job_id", F.explode(F.array("old_id", "new_id"))),
         created_before,
     ]
