@@ -6,14 +6,15 @@ from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.totals import total
 from lakeferry.operators.joins import join_per_workspace
 from lakeferry.operators.lineage import materialize, materialize_and_measure
+from lakeferry.operators.numbering import number_rows
 from lakeferry.run import Run
-from lakeferry.session import concurrently
+from lakeferry.session import concurrently, small_table
 from lakeferry.sources.copy_logs import transfers
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.objects import MB, object_pairs
@@ -78,7 +79,8 @@ def predict_copy_failures(
 
     The model sees only what is known beforehand: size, path length and time of day. It is saved under
     `copy_failures/models` in the export folder and loaded from there to score. The export table
-    `copy_failures/quality` compares it with a baseline that knows only the size.
+    `copy_failures/quality` compares it with a baseline that knows only the size. With nothing to train on, both
+    give even odds, and that table says so as `is_fallback`.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
     logged = transfers(estate.table("copy_logs")).selectExpr(
@@ -92,16 +94,17 @@ def predict_copy_failures(
     )
     described, training_size = materialize_and_measure(logged.distinct(), "count_if(is_training)")
     later = described.where("NOT is_training")
+    training = described.where("is_training").select("failed", "log_bytes", "long_path", "time_of_day")
     if not training_size:
-        return later.selectExpr("line_id", "workspace_id", "failed", "0.5D AS risk")
-
-    model, baseline = _train(described.where("is_training"), training_size)
+        training = small_table(spark, [(failed, 0.0, False, 0) for failed in (False, True)], training.schema.toDDL())
+    model, baseline = _train(training, training_size or 2)
     # Every attempt saves to a folder of its own, so a restart never meets a half-written model.
     model_dir = f"{run.export_dir}/copy_failures/models/{run.attempt().run_id}"
     model.save(model_dir)
     saved = LogisticRegressionModel.load(model_dir)
     scored = later.withColumns({"risk": _risk(saved), "baseline_risk": _risk(baseline)})
-    run.export("copy_failures/quality").replace(_quality(scored).withColumn("model_dir", F.lit(model_dir)))
+    origin = {"model_dir": F.lit(model_dir), "is_fallback": F.lit(not training_size)}
+    run.export("copy_failures/quality").replace(_quality(scored).withColumns(origin))
     return scored.select("line_id", "workspace_id", "failed", "risk")
 
 
@@ -112,17 +115,12 @@ def _features(count: int) -> list[Column]:
 def _train(training: DataFrame, size: int) -> tuple[LogisticRegressionModel, LogisticRegressionModel]:
     """The chosen model and the baseline. The wider model has to earn its features by the BIC.
 
-    Transfers whose sizes lie within 1% and that are otherwise alike become one weighted example, so the
-    iterations run over a table of bounded size.
+    Transfers with equal features and outcome become one weighted example.
     """
-    weighted = materialize(
-        training.groupBy(F.round("log_bytes", 2).alias("log_bytes"), "long_path", "time_of_day", "failed")
-        .count()
-        .withColumn("label", F.col("failed").cast("double"))
-    )
+    weighted = materialize(training.groupBy(*training.columns).count().withColumn("label", F.expr("double(failed)")))
 
     def fit(features: int, penalty: float) -> LogisticRegressionModel:
-        learner = LogisticRegression(weightCol="count", regParam=penalty, family="binomial")
+        learner = LogisticRegression(weightCol="count", regParam=penalty, tol=1e-10, family="binomial")
         return learner.fit(weighted.withColumn("features", array_to_vector(F.array(*_features(features)))))
 
     def information_criterion(model: LogisticRegressionModel) -> float:
@@ -142,20 +140,21 @@ def _risk(model: LogisticRegressionModel) -> Column:
 
 
 def _quality(scored: DataFrame) -> DataFrame:
-    """Area under the ROC curve and mean log loss of both models. Rounding the risks bounds the window."""
-    lower_risks = Window.partitionBy("model").orderBy("bin")
-    return (
+    """Area under the ROC curve and mean log loss of both models, from the exact order of their risks."""
+    tied = (
         scored.selectExpr("failed", "stack(2, 'trained', risk, 'baseline', baseline_risk) AS (model, chance)")
-        .groupBy("model", F.round("chance", 5).alias("bin"))
+        .groupBy("model", "chance")
         .agg(
             F.expr("double(count_if(failed)) AS failures"),
             F.expr("double(count_if(NOT failed)) AS copies"),
             F.expr("-sum(ln(IF(failed, chance, 1 - chance))) AS loss"),
         )
-        .withColumn("copies_up_to", F.sum("copies").over(lower_risks))
+    )
+    return (
+        number_rows(tied, ["model"], ["chance"], weight="copies")
         .groupBy("model")
         .agg(
-            F.expr("try_divide(sum(failures * (copies_up_to - copies / 2)), sum(failures) * sum(copies)) AS roc_area"),
+            F.expr("try_divide(sum(failures * (weight_before + copies / 2)), sum(failures) * sum(copies)) AS roc_area"),
             F.expr("sum(loss) / sum(failures + copies) AS log_loss"),
         )
     )

@@ -109,12 +109,14 @@ def test_failure_risk_beats_size_alone_on_later_transfers(spark, sample_dir, run
     assert log_loss(outcomes, risk) <= 1.02 * log_loss(outcomes, baseline)
     written = rows_of(run.export("copy_failures/quality").read(), "model", "roc_area", "log_loss")
     for (_, *figures), scores in zip(written, (baseline, risk), strict=True):
-        assert figures == pytest.approx([roc_area(outcomes, scores), log_loss(outcomes, scores)], abs=1e-3)
+        assert figures == pytest.approx([roc_area(outcomes, scores), log_loss(outcomes, scores)], abs=1e-6)
 
 
 @pytest.mark.parametrize("earlier", [[], ["COPIED"], ["FAILED", "FAILED"], ["COPIED", "FAILED"]])
-def test_a_risk_is_given_however_little_there_is_to_learn(spark, estate, earlier):
+def test_a_risk_is_given_however_little_there_is_to_learn(spark, estate, run, earlier):
     lines = [{"message": f"{outcome} bytes={size} ms=1 path=x"} for size, outcome in enumerate(earlier)]
     lines.append({"message": "FAILED bytes=9 ms=1 path=x", "logged_at": LATER})
-    [(risk,)] = rows_of(predict_copy_failures(spark, estate(copy_logs=lines)), "risk")
+    [(risk,)] = rows_of(predict_copy_failures(spark, estate(copy_logs=lines), run), "risk")
     assert 0 <= risk <= 1 and not math.isnan(risk)
+    quality = rows_of(run.export("copy_failures/quality").read(), "is_fallback", "model_dir")
+    assert [(is_fallback, Path(saved).is_dir()) for is_fallback, saved in quality] == [(not earlier, True)] * 2
