@@ -1,4 +1,4 @@
-"""Order-free fingerprints of rows."""
+"""Order-free fingerprints of rows, and a form of rows that can be compared exactly."""
 
 from collections.abc import Iterable
 
@@ -14,6 +14,11 @@ def row_hash(fields: Iterable[StructField]) -> Column:
     return F.xxhash64(*(part for f in fields for part in _hashed_parts(F.col(quoted(f.name)), f.dataType)))
 
 
+def comparable_row(fields: Iterable[StructField]) -> Column:
+    """These columns as a struct that is equal exactly for equal rows, even where they hold maps or VARIANT values."""
+    return F.struct(*(_comparable(F.col(quoted(f.name)), f.dataType).alias(f.name) for f in fields))
+
+
 def hash_total(hashes: Column) -> Column:
     """The exact sum of row hashes, or of such sums.
 
@@ -27,6 +32,18 @@ def fingerprint(fields: Iterable[StructField]) -> Column:
     return F.concat_ws(":", F.count("*"), hash_total(row_hash(fields)))
 
 
+def _comparable(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        fields = (_comparable(value[f.name], f.dataType).alias(f.name) for f in data_type)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(data_type, ArrayType):
+        return F.transform(value, lambda element: _comparable(element, data_type.elementType))
+    if isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return F.array_sort(_comparable(F.map_entries(value), ArrayType(entry)))
+    return F.to_json(value) if isinstance(data_type, VariantType) else value
+
+
 def _hashed_parts(value: Column, data_type: DataType) -> list[Column]:
     """Spark's hash skips nulls, so each value is preceded by a flag that says whether it is one."""
     if isinstance(data_type, StructType):

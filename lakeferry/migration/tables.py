@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import quoted
-from lakeferry.functions.hashing import fingerprint, row_hash
+from lakeferry.functions.hashing import comparable_row, fingerprint, row_hash
 from lakeferry.functions.totals import count_where
 from lakeferry.operators.compare import by_presence, differs, pair_rows, sync_action
-from lakeferry.operators.lineage import materialize
+from lakeferry.operators.lineage import materialize, materialize_and_measure
 from lakeferry.run import Run
 from lakeferry.session import SPARK_ERRORS, concurrently, error_summary, small_table
 from lakeferry.sources.estate import table_path
@@ -76,16 +76,21 @@ def read_backup(run: Run, name: str) -> DataFrame:
 
 
 def sync_tables(
-    spark: SparkSession, input_dir: str, keys: Mapping[str, Sequence[str]], run: Run | None = None
+    spark: SparkSession,
+    input_dir: str,
+    keys: Mapping[str, Sequence[str]],
+    run: Run | None = None,
+    by_hash: bool = False,
 ) -> DataFrame:
     """Sync tables that have no modified time into `tables/<name>` of the destination, by row content.
 
     `keys` names the tables and their key columns. The source wins and extras stay. A table that fails is
     reported as `error` and stops no other; a restart retries it and skips those that are finished.
     Entries and totals are appended to the export tables `tables/sync_log` and `tables/run_log`.
+    `by_hash` is described with `upsert_by_content`.
     """
     run = run or Run.start(spark)
-    outcomes = concurrently(spark, *(partial(_sync_once, run, input_dir, name, key) for name, key in keys.items()))
+    outcomes = concurrently(spark, *(partial(_sync_once, run, input_dir, *table, by_hash) for table in keys.items()))
     report = small_table(spark, outcomes, _SYNC_SCHEMA)
     totals = report.agg(count_where("status = 'ok'").alias("successes"), F.count("error").alias("errors"))
     attempt = run.attempt()
@@ -93,13 +98,14 @@ def sync_tables(
     return report.drop("error")
 
 
-def _sync_once(run: Run, input_dir: str, name: str, key: Sequence[str]) -> _SyncOutcome:
+def _sync_once(run: Run, input_dir: str, name: str, key: Sequence[str], by_hash: bool) -> _SyncOutcome:
     finished = run.export(f"tables/finished/{name}", schema=_SYNC_SCHEMA)
     if finished.is_written():
         return _SyncOutcome(*finished.written().first())
     try:
         source = run.spark.read.parquet(table_path(input_dir, name))
-        outcome = _SyncOutcome(name, "ok", **upsert_by_content(source, run.destination(f"tables/{name}"), key))
+        counts = upsert_by_content(source, run.destination(f"tables/{name}"), key, by_hash)
+        outcome = _SyncOutcome(name, "ok", **counts)
     except SPARK_ERRORS as error:
         _log.warning("Table %s was not synced: %s", name, error_summary(error))
         return _SyncOutcome(name, "error", error=error_summary(error))
@@ -107,24 +113,28 @@ def _sync_once(run: Run, input_dir: str, name: str, key: Sequence[str]) -> _Sync
     return outcome
 
 
-def upsert_by_content(source: DataFrame, destination: StoredTable, key: Sequence[str]) -> dict[str, int]:
+def upsert_by_content(
+    source: DataFrame, destination: StoredTable, key: Sequence[str], by_hash: bool = False
+) -> dict[str, int]:
     """Make every source row the destination's, and count rows inserted, updated, unchanged and extra.
 
-    Rows are compared by key and hash, and the source's are then copied without a shuffle. A table in which
-    nothing has changed is not written again.
+    Rows with the same key are compared on all columns. With `by_hash`, only 64-bit hashes of them are shuffled and
+    compared, which rows made to collide can defeat. Only inserted and updated rows are written.
     """
     stored = destination.before()
     earlier = source.where("false") if stored is None else stored
-    digest = row_hash(source.schema)
+    compared = row_hash(source.schema) if by_hash else comparable_row(source.schema)
     action = by_presence("inserted", "extras").when(differs("row"), "updated").otherwise("unchanged")
     tallies = [F.count_if(action == name).alias(name) for name in ("inserted", "updated", "unchanged", "extras")]
     observation = Observation()
-    pairs = pair_rows(source, earlier, key, compared=digest).observe(observation, *tallies)
-    extra_keys = materialize(pairs.where("NOT in_source").select("row_key"))
+    pairs = pair_rows(source, earlier, key, compared).observe(observation, *tallies)
+    changed = materialize(pairs.where(action.isin("inserted", "updated")).select("row_key"))
     counts = observation.get
-    if stored is None or counts["inserted"] or counts["updated"]:
-        extras = earlier.join(extra_keys, F.struct(*map(quoted, key)) == extra_keys["row_key"], "left_semi")
-        destination.replace(source.unionByName(extras) if counts["extras"] else source)
+    if stored is None:
+        destination.replace(source)
+    elif counts["inserted"] or counts["updated"]:
+        is_changed = F.struct(*(source[quoted(name)] for name in key)) == changed["row_key"]
+        destination.keyed(key).upsert(source.join(changed, is_changed, "left_semi"))
     return {**counts, "rows_after": destination.read().count()}
 
 
@@ -134,7 +144,8 @@ def upsert_by_time(
     """Merge a table into its lagging copy; the row with the strictly later `modified` time wins.
 
     Returns the merged table as stored, with each row's `action` and `still_differs`, which marks rows
-    that the time rule skipped although their `compared` columns differ from the source's.
+    that the time rule skipped although their `compared` columns differ from the source's. Only the
+    winning source rows are written.
     """
 
     def compared_part(row: str) -> Column:
@@ -143,15 +154,19 @@ def upsert_by_time(
     action = sync_action(f"source_row.{quoted(modified)}", f"destination_row.{quoted(modified)}")
     unequal = ~compared_part("source_row").eqNullSafe(compared_part("destination_row"))
     stored = destination.before()
-    decided = materialize(
-        pair_rows(source, source.where("false") if stored is None else stored, key).select(
+    noteworthy, copies = materialize_and_measure(
+        pair_rows(source, source.where("false") if stored is None else stored, key)
+        .select(
             "row_key",
             action.alias("action"),
             ((action == "skip") & unequal).alias("still_differs"),
-            F.when(action.startswith("copy"), F.col("source_row")).otherwise(F.col("destination_row")).alias("row"),
+            F.when(action.startswith("copy"), F.col("source_row")).alias("row"),
         )
+        .where("action != 'skip' OR still_differs"),
+        "count(row)",
     )
-    merged = destination.replace(decided.select("row.*")).read()
-    noteworthy = decided.where("action != 'skip' OR still_differs").drop("row")
-    keyed = merged.withColumn("row_key", F.struct(*map(quoted, key)))
-    return keyed.join(noteworthy, "row_key", "left").drop("row_key").fillna({"action": "skip", "still_differs": False})
+    if copies or stored is None:
+        destination.keyed(key).upsert(noteworthy.where("row IS NOT NULL").select("row.*"))
+    merged = destination.read().withColumn("row_key", F.struct(*map(quoted, key)))
+    described = merged.join(noteworthy.drop("row"), "row_key", "left").drop("row_key")
+    return described.fillna({"action": "skip", "still_differs": False})

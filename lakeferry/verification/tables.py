@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from lakeferry.filesystem import Location
 from lakeferry.functions.columns import quoted
-from lakeferry.functions.hashing import fingerprint, hash_total, row_hash
+from lakeferry.functions.hashing import comparable_row, fingerprint, hash_total, row_hash
 from lakeferry.functions.totals import count_where, total
 from lakeferry.operators.compare import SIDES, stack_sides
 from lakeferry.operators.lineage import materialize
@@ -18,7 +18,7 @@ from lakeferry.run import Run
 from lakeferry.session import SPARK_ERRORS, concurrently, error_summary, small_table
 from lakeferry.sources.estate import table_path
 
-# Two copies of a table are first compared in this many buckets, which also bounds what is broadcast.
+# Hashes of two copies of a table are summed in this many buckets, which also bounds what is broadcast.
 BUCKETS = 4096
 
 _PREFLIGHT_SCHEMA = """table_name string, status string, bad_columns array<string>, row_count bigint,
@@ -61,47 +61,42 @@ def _inspect(table: DataFrame, expected: StructType) -> tuple:
 
 
 def reconcile_rows(
-    source: DataFrame, destination: DataFrame, group_by: Sequence[str], run: Run, name: str
+    source: DataFrame, destination: DataFrame, group_by: Sequence[str], run: Run, name: str, by_hash: bool = False
 ) -> DataFrame:
     """Compare two copies of a table as multisets of rows, and count the differences in each group.
 
-    No unique key is needed. The search narrows down by counts and hash sums: first to the buckets of groups
-    that disagree, which takes no real shuffle and is all that equal copies cost, then to the groups, and
-    only those are compared row by row. The export folder `reconciliation/<name>` gets the `verdict` with
-    both fingerprints, and the `differences` with their number of copies on each side.
+    No unique key is needed. Every row is compared on all columns. With `by_hash`, only the groups whose counts or
+    hash sums disagree are; equal copies then cost no real shuffle, but rows made to collide go unnoticed. The
+    export folder `reconciliation/<name>` gets the `differences` with their number of copies on each side, and the
+    `verdict` with both fingerprints.
     """
     described = [
         F.pmod(row_hash(source.schema[column] for column in group_by), F.lit(BUCKETS)).alias("bucket"),
         F.struct(*map(quoted, group_by)).alias("group"),
-        F.struct(*map(quoted, source.columns)).alias("row"),
+        comparable_row(source.schema).alias("row"),
         row_hash(source.schema).alias("hash"),
     ]
     rows = stack_sides(source.select(*described), destination.select(*described))
     hashes = (hash_total(F.expr(f"IF(side = '{side}', hash, NULL)")).alias(f"{side}_hash") for side in SIDES)
     buckets = materialize(rows.groupBy("bucket").agg(*_side_counts(), *hashes))
-    disagree = "source_rows != destination_rows OR source_hash != destination_hash"
+    if by_hash:
+        disagreeing = buckets.where("source_rows != destination_rows OR source_hash != destination_hash")
+        suspects = rows.join(F.broadcast(disagreeing), "bucket", "left_semi")
+        rows = suspects.join(materialize(_unbalanced_groups(suspects)), "group", "left_semi")
+
+    unequal = rows.groupBy("group", "row").agg(*_side_counts()).where("source_rows != destination_rows")
+    differences = run.export(f"reconciliation/{name}/differences").replace(unequal).written()
     verdict = buckets.agg(
         *(total(f"{side}_rows").alias(f"{side}_rows") for side in SIDES),
         *(hash_total(F.col(f"{side}_hash")).cast("string").alias(f"{side}_fingerprint") for side in SIDES),
-        F.when(count_where(disagree) == 0, "PASS").otherwise("FAIL").alias("verdict"),
-    )
-    suspects = rows.join(F.broadcast(buckets.where(disagree)), "bucket", "left_semi")
-    _, groups = concurrently(
-        run.spark,
-        lambda: run.export(f"reconciliation/{name}/verdict").replace(verdict),
-        lambda: materialize(_unbalanced_groups(suspects)),
+        F.lit("PASS" if differences.isEmpty() else "FAIL").alias("verdict"),
     )
-    copies = rows.join(groups, "group", "left_semi").groupBy("group", "row").agg(*_side_counts())
-    differences = run.export(f"reconciliation/{name}/differences")
-    surplus = (
-        differences.replace(copies.where("source_rows != destination_rows"))
-        .read()
-        .groupBy("group")
-        .agg(
-            total("greatest(source_rows - destination_rows, 0)").alias("missing_rows"),
-            total("greatest(destination_rows - source_rows, 0)").alias("extra_rows"),
-        )
+    run.export(f"reconciliation/{name}/verdict").replace(verdict)
+    surplus = differences.groupBy("group").agg(
+        total("greatest(source_rows - destination_rows, 0)").alias("missing_rows"),
+        total("greatest(destination_rows - source_rows, 0)").alias("extra_rows"),
     )
+    groups = rows.join(surplus, "group", "left_semi").groupBy("group").agg(*_side_counts())
     return groups.join(surplus, "group").selectExpr("group.*", "* EXCEPT (group)")
 
 

@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 
 from lakeferry.migration import backup_tables, sync_tables, upsert_by_time
-from lakeferry.migration.tables import read_backup
+from lakeferry.migration.tables import read_backup, upsert_by_content
 from lakeferry.session import small_table
 from lakeferry.sources.stored import StoredTable
 from lakeferry.verification import preflight, reconcile_rows
@@ -93,22 +93,47 @@ def test_the_later_row_wins_and_skipped_differences_are_flagged(spark, run, stop
     assert merge(run.next()).where("action LIKE 'copy%'").isEmpty()
 
 
-def test_rows_are_reconciled_as_multisets(spark, run):
+@pytest.mark.parametrize("by_hash", [False, True])
+def test_rows_are_reconciled_as_multisets(spark, run, by_hash):
     schema = "k int, a string, b string, v double"
     same = [(1, None, "x", NAN)] * 2
     source = small_table(spark, [*same, (2, "x", None, 1.0), *[(None, "y", "y", 2.0)] * 3], schema)
     destination = small_table(spark, [*same, (2, None, "x", 1.0), (None, "y", "y", 2.0)], schema)
-    assert rows_of(reconcile_rows(source, destination, ["k"], run, "t")) == [(None, 3, 1, 2, 0), (2, 1, 1, 1, 1)]
+    assert rows_of(
+        reconcile_rows(source, destination, ["k"], run, "t", by_hash)
+    ) == [(None, 3, 1, 2, 0), (2, 1, 1, 1, 1)]
     verdict = run.export("reconciliation/t/verdict").read()
     assert rows_of(verdict, "source_rows", "destination_rows", "verdict") == [(6, 4, "FAIL")]
     differences = run.export("reconciliation/t/differences").read()
     assert rows_of(differences, "source_rows", "destination_rows") == [(0, 1), (1, 0), (3, 1)]
 
-    assert reconcile_rows(source, source.repartition(3), ["k"], run, "same").isEmpty()
+    assert reconcile_rows(source, source.repartition(3), ["k"], run, "same", by_hash).isEmpty()
     [verdict] = run.export("reconciliation/same/verdict").read().collect()
     assert verdict.verdict == "PASS" and verdict.source_fingerprint == verdict.destination_fingerprint
 
 
+def test_rows_whose_hashes_collide_still_differ(spark, run):
+    rows = [(1, 10, 5), (1, 11, 4938821721829209809)]
+    source, destination = (small_table(spark, [row], "k long, a long, b long") for row in rows)
+    assert reconcile_rows(source, destination, ["k"], run, "hashed", by_hash=True).isEmpty()
+    assert rows_of(reconcile_rows(source, destination, ["k"], run, "t")) == [(1, 1, 1, 1, 1)]
+    assert rows_of(run.export("reconciliation/t/verdict").read(), "verdict") == [("FAIL",)]
+    run.next().destination("t").replace(destination)
+    assert upsert_by_content(source, run.destination("t"), ["k"])["updated"] == 1
+
+
+@pytest.mark.parametrize("by_hash", [False, True])
+def test_one_changed_row_is_all_that_a_sync_writes(spark, run, by_hash):
+    def table(odd_one):
+        return spark.range(100).selectExpr("id", f"map('odd', id = {odd_one}) AS tags", "parse_json('[1]') AS extra")
+
+    run.next().destination("t").replace(table(-1))
+    counts = upsert_by_content(table(7), run.destination("t"), ["id"], by_hash)
+    assert (counts["updated"], counts["rows_after"]) == (1, 100)
+    assert rows_of(run.destination("t").written(), "id") == [(7,)]
+    assert rows_of(run.destination("t").read().where("tags.odd"), "id") == [(7,)]
+
+
 def test_preflight_reports_every_table(spark, store, run):
     store("fine", [(1, "a"), (1, None), (2, "b")], "k int, v string")
     store("retyped", [(1, "a")], "k bigint, v string")
