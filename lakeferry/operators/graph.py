@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.operators.compare import union_all
 from lakeferry.operators.joins import lookup
-from lakeferry.operators.lineage import materialize, materialize_and_measure
+from lakeferry.operators.lineage import materialize, materialize_and_measure, release
 from lakeferry.session import concurrently
 
 WORKSPACE = ("workspace_id",)
@@ -24,6 +24,8 @@ _ENDLESS = 2**60
 # Longer hops are built only while they stay within this multiple of the edges, or below the floor.
 _HOP_GROWTH = 8
 _HOP_FLOOR = 1_000_000
+# After this many passes, what they have finished is stored by itself and they are released.
+_PASSES_KEPT = 8
 
 _Advance = Callable[[DataFrame, DataFrame, int, int], tuple[DataFrame, bool]]
 
@@ -41,10 +43,12 @@ def reachable_from(starts: DataFrame, edges: DataFrame, scope: Sequence[str] = W
         further = (
             reached.where(f"distance >= {horizon - stride}")
             .join(hops, [*scope, "node"])
-            .selectExpr(*scope, "origin", "target", f"distance + {stride}")
+            .groupBy(*scope, "origin", F.col("target").alias("node"))
+            .agg((F.min("distance") + stride).alias("distance"))
         )
-        grown = reached.union(further).groupBy(*pair).agg(F.min("distance").alias("distance"))
-        return materialize_and_measure(grown, f"max(distance) = {horizon + stride - 1}")
+        new = further.join(reached, pair, "left_anti")
+        new, unfinished = materialize_and_measure(new, f"max(distance) = {horizon + stride - 1}")
+        return reached.union(new), unfinished
 
     return _search(starts.selectExpr(*pair, "0 AS distance").distinct(), edges, scope, advance)
 
@@ -118,11 +122,12 @@ def levels(edges: DataFrame, scope: Sequence[str] = WORKSPACE) -> DataFrame:
 
     The graph is contracted: a link to a node with at most one open link is replaced by that node's own
     links, and a link that has arrived at the end of a path is closed (its target is null). The number
-    of open links never grows. When a pass closes none, those that are left all lead into cycles.
+    of open links never grows. When a pass closes none, those that are left all lead into cycles. A node
+    that no open link starts or ends at is finished, and later passes neither read nor write it.
     """
     node = [*scope, "node"]
-    links, progress = edges.selectExpr(*node, "target", "1L AS length"), True
-    while progress:
+    links, passes, settled = edges.selectExpr(*node, "target", "1L AS length"), [], []
+    while True:
         onward = (
             links.groupBy(*node)
             .agg(
@@ -148,7 +153,19 @@ def levels(edges: DataFrame, scope: Sequence[str] = WORKSPACE) -> DataFrame:
             .agg(F.expr(f"least(max(length), {_ENDLESS}) AS length"), F.expr("bool_or(just_closed) AS just_closed"))
         )
         links, progress = materialize_and_measure(contracted, "bool_or(just_closed) AND bool_or(target IS NOT NULL)")
-    return links.groupBy(*node).agg(F.expr("int(IF(count(target) = 0, max(length), NULL)) AS level"))
+        open_links, closed_links = links.where("target IS NOT NULL"), links.where("target IS NULL")
+        if not progress:
+            level = F.expr("int(IF(count(target) = 0, max(length), NULL)) AS level")
+            closed = union_all([*settled, *passes, links]).where("target IS NULL")
+            return closed.unionByName(open_links).groupBy(*node).agg(level)
+        if len(passes) == _PASSES_KEPT:
+            longest = union_all(passes).where("target IS NULL").groupBy(*node).agg(F.max("length").alias("length"))
+            settled.append(materialize(longest))
+            release(*passes)
+            passes.clear()
+        passes.append(links)
+        ends = open_links.selectExpr(*scope, "explode(array(node, target)) AS node").distinct()
+        links = open_links.unionByName(closed_links.join(ends, node, "left_semi"))
 
 
 def components(edges: DataFrame, scope: Sequence[str] = WORKSPACE) -> DataFrame:
@@ -176,7 +193,8 @@ def components(edges: DataFrame, scope: Sequence[str] = WORKSPACE) -> DataFrame:
             .groupBy(*node, "target")
             .agg(F.bool_or("moved").alias("moved"))
         )
-        links, moved = materialize_and_measure(small, "bool_or(moved)")
+        previous, (links, moved) = links, materialize_and_measure(small, "bool_or(moved)")
+        release(previous)
     return links.selectExpr(*node, "target AS root")
 
 
@@ -235,5 +253,6 @@ def _least_reachable(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
                 F.expr("max(IF(node = target, label, NULL)) AS previous"),
             )
         )
-        labels, changed = materialize_and_measure(adopted, "bool_or(label != previous)")
+        previous, (labels, changed) = labels, materialize_and_measure(adopted, "bool_or(label != previous)")
+        release(previous)
     return labels.select(*node, "label")

@@ -6,6 +6,7 @@ from functools import cache
 
 import pytest
 
+from lakeferry.filesystem import Location
 from lakeferry.operators import graph
 from lakeferry.session import small_table
 from tests.support import in_order, rows_of
@@ -122,3 +123,20 @@ def test_a_long_ring_is_recognised_in_few_passes(spark, passes):
     assert rows_of(graph.components(ring), "root") == [("0",)] * CHAIN
     assert graph.nodes_on_cycles(ring).count() == CHAIN
     assert len(passes) < 70
+
+
+def test_later_passes_write_only_the_open_links_of_a_deep_workspace(spark, monkeypatch):
+    written, measure = [], graph.materialize_and_measure
+
+    def recording(*arguments):
+        table, progress = measure(*arguments)
+        written.append((rows_of(table, "workspace_id"), Location.of_uri(spark, table.inputFiles()[0])))
+        return table, progress
+
+    monkeypatch.setattr(graph, "materialize_and_measure", recording)
+    deep = [(0, f"{a}{level + 1}", f"{b}{level}") for level in range(12) for a in "ab" for b in "ab"]
+    shallow = [(workspace, "view", "table") for workspace in range(1, 200)]
+    found = rows_of(graph.levels(as_table(spark, deep + shallow)))
+    assert found == in_order({(w, node, 1 if w else int(node[1:])) for w, node, _ in deep + shallow})
+    assert all(set(workspaces) == {(0,)} for workspaces, _ in written[1:]) and len(written[-1][0]) <= 4
+    assert [file.exists() for _, file in written] == [False] * 8 + [True] * 4
