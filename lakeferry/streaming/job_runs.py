@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.times import elapsed_text, hour_start, seconds_between, time_slot
 from lakeferry.functions.totals import count_where
-from lakeferry.operators.joins import join_per_workspace, lookup
+from lakeferry.operators.joins import join_per_workspace
 from lakeferry.operators.lineage import materialize
 from lakeferry.run import Run
 from lakeferry.session import concurrently
@@ -16,7 +16,8 @@ from lakeferry.sources.estate import Estate
 from lakeferry.sources.id_mapping import recorded_job_pairs
 from lakeferry.sources.requests import freeze_times
 from lakeferry.sources.run_events import FAILURE_STATES, START_STATE, summarise_runs
-from lakeferry.streaming.feeds import Feed, keyed_table
+from lakeferry.streaming.feeds import Feed
+from lakeferry.streaming.history import DailyHistory
 
 _ALERT_KEY = ["workspace_id", "alert_date"]
 
@@ -89,7 +90,7 @@ def stream_run_states(spark: SparkSession, input_dir: str, run: Run | None = Non
 def stream_failure_alerts(spark: SparkSession, input_dir: str, run: Run | None = None, threshold: int = 3) -> DataFrame:
     """Raise one alert per workspace and day with more than `threshold` failed runs at the destination.
 
-    A batch adds its failures to the table `run_failures` and renews the alerts of just the days that it
+    A batch adds its failures to the history `run_failures` and renews the alerts of just the days that it
     touches, in the table `failure_alerts`.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
@@ -102,14 +103,11 @@ def stream_failure_alerts(spark: SparkSession, input_dir: str, run: Run | None =
     )
 
     def store(new_failures: DataFrame, batch: Run) -> None:
-        history = batch.destination("run_failures").append(new_failures)
-        days = history.written().select(*_ALERT_KEY)
-        recent = history.read().where(F.col("alert_date") >= days.select(F.min("alert_date")).scalar())
-        touched = lookup(recent, days.distinct(), _ALERT_KEY, "left_semi")
-        keyed_table(batch, "failure_alerts", _ALERT_KEY).upsert(failure_alerts(touched, threshold))
+        touched = DailyHistory(batch, "run_failures").add(new_failures)
+        batch.keyed_destination("failure_alerts", _ALERT_KEY).upsert(failure_alerts(touched, threshold))
 
     feed.drain("failure_alerts", failures, store)
-    return keyed_table(run, "failure_alerts", _ALERT_KEY).read()
+    return run.destination("failure_alerts").read()
 
 
 def failure_alerts(failures: DataFrame, threshold: int) -> DataFrame:
@@ -148,8 +146,8 @@ def stream_freeze_violations(spark: SparkSession, input_dir: str, run: Run | Non
 def stream_double_runs(spark: SparkSession, input_dir: str, run: Run | None = None, minutes: int = 10) -> DataFrame:
     """Detect a job and its twin starting on both sides within `minutes`, in the table `double_runs`.
 
-    A batch adds its starts to the table `run_starts` and pairs them with one another and with the stored
-    starts of the same period, so each pair is found once, when its later half arrives.
+    A batch adds its starts to the history `run_starts` and pairs them with one another and with the stored
+    starts of the same days, so each pair is found once, when its later half arrives.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
     feed = Feed(estate, "run_events", run)
@@ -161,11 +159,7 @@ def stream_double_runs(spark: SparkSession, input_dir: str, run: Run | None = No
     )
 
     def store(new_starts: DataFrame, batch: Run) -> None:
-        history = batch.destination("run_starts").append(new_starts)
-        known = history.written().withColumn("is_new", F.lit(True))
-        if (earlier := history.before()) is not None:
-            since = known.selectExpr(f"min(event_time) - INTERVAL {minutes} MINUTES").scalar()
-            known = known.unionByName(earlier.where(F.col("event_time") >= since).withColumn("is_new", F.lit(False)))
+        known = DailyHistory(batch, "run_starts").add(new_starts, minutes)
         batch.destination("double_runs").append(_new_double_runs(known, twins, minutes))
 
     feed.drain("double_runs", starts, store)

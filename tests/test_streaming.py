@@ -6,13 +6,15 @@ import pytest
 
 from lakeferry import streaming
 from lakeferry.expected import expected_sql
+from lakeferry.session import small_table
 from lakeferry.sources.estate import INPUT_TABLES
+from lakeferry.streaming.history import DailyHistory
 from tests.support import after_noon, assert_matches_sql, files_below, read_input, rows_of, write_table
 
 # Each stream's input table, and the destination table that it returns.
 STREAMS = {
     "stream_archive_events": ("run_events", "event_history"),
-    "stream_catch_up": ("storage_objects", "live_objects"),
+    "stream_catch_up": ("storage_objects", "objects"),
     "stream_copy_progress": ("copy_logs", "copy_sessions"),
     "stream_double_runs": ("run_events", "double_runs"),
     "stream_failure_alerts": ("run_events", "failure_alerts"),
@@ -40,7 +42,8 @@ def test_a_stream_survives_stops_and_picks_up_later_files(spark, odd_dir, tmp_pa
     with stop_at(f"destination/{output}", nth=2, after=True):
         job(spark, folder, run)
     deliver(folder, table, rows[2::3] + rows[::5])
-    with stop_at(f"destination/{output}", nth=2):
+    # The batch that is delivered again finds nothing left to copy; in the other streams it comes to a skipped write.
+    with stop_at(f"destination/{output}", nth=1 if name == "stream_catch_up" else 2):
         job(spark, folder, run.next())
     assert_matches_sql(job(spark, folder, run.next()), odd_dir, expected_sql()[name])
 
@@ -76,3 +79,24 @@ def test_an_alert_appears_at_the_threshold_and_is_then_updated(spark, tmp_path,
     assert alerts_after(2, 3, 4, 4) == []
     assert alerts_after(5) == [(4, after_noon(minutes=5))]
     assert alerts_after(1, 5) == [(5, after_noon(minutes=4))]
+
+
+def test_a_batch_opens_only_the_days_that_it_touches(spark, run):
+    def add(batch, *hours, margin=0):
+        events = small_table(
+            spark, [(h, after_noon(hours=h)) for h in hours], "event_id long, event_time timestamp_ntz"
+        )
+        known = DailyHistory(run.next(batch), "seen").add(events, margin)
+        return {Path(file).parent.name for file in known.inputFiles()}, rows_of(known, "event_id", "is_new")
+
+    add("first", 0, 24, 48, 72)
+    for _ in range(2):
+        assert add("second", 25) == ({"day=2025-03-11"}, [(24, False), (25, True)])
+    assert add("third", 60, margin=10) == ({"day=2025-03-12", "day=2025-03-13"}, [(48, False), (60, True), (72, False)])
+
+
+def test_incomplete_events_are_quarantined_once(spark, estate, run):
+    timeless, stateless = {"event_id": 7, "run_state": "FAILED"}, {"event_id": 8, "event_time": after_noon()}
+    folder = estate(run_events=[timeless, stateless, timeless, timeless | stateless | {"event_id": 9}])
+    assert rows_of(streaming.stream_archive_events(spark, folder, run), "event_id") == [(9,)]
+    assert rows_of(run.quarantine("run_events").read(), "event_id") == [(7,), (8,)]
