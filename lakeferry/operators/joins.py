@@ -7,6 +7,7 @@ from lakeferry.filesystem import Location
 from lakeferry.operators.lineage import materialize
 
 MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_BROADCAST_ROWS = 500_000
 SALTS = 64
 
 
@@ -29,8 +30,8 @@ def join_per_workspace(
 ) -> DataFrame:
     """Join `rows` on `workspace_id` with a table that has only a row or two for each workspace.
 
-    That table is broadcast if its files are measured to be small. Otherwise each workspace's rows are
-    salted by the column `spread_by`, and every salt meets its own copy of the workspace's row.
+    That table is broadcast if its files are measured to have few bytes and rows. Otherwise each workspace's rows
+    are salted by the column `spread_by`, and every salt meets its own copy of the workspace's row.
     """
     fits = _files_fit(per_workspace, max_broadcast_bytes)
     if not fits:
@@ -46,9 +47,12 @@ def join_per_workspace(
 
 def _files_fit(rows: DataFrame, limit: int) -> bool:
     files = rows.inputFiles()
-    total = 0
+    size = count = 0
     for uri in files:
-        total += Location.of_uri(rows.sparkSession, uri).size()
-        if total > limit:
+        if not uri.endswith(".parquet"):
+            return False
+        file = Location.of_uri(rows.sparkSession, uri)
+        size, count = size + file.size(), count + file.parquet_rows()
+        if size > limit or count > MAX_BROADCAST_ROWS:
             return False
     return bool(files)

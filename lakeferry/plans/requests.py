@@ -31,17 +31,14 @@ def validate_requests(spark: SparkSession, input_dir: str, run: Run | None = Non
 def dry_run_plan(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show what a data run would create, overwrite, copy or skip, with counts and bytes. Writes nothing."""
     estate = Estate(spark, input_dir)
-    areas = {"files": _file_actions(estate), "jobs": _job_actions(estate), "storage": _object_actions(estate)}
-    tallies = (
+    requests = estate.requests().where("skip_data IS NOT TRUE")
+    moving, syncing = estate.limited_to(requests), estate.limited_to(requests.where("sync_storage"))
+    areas = {"files": _file_actions(moving), "jobs": _job_actions(moving), "storage": _object_actions(syncing)}
+    return (
         union_all(actions.withColumn("area", F.lit(area)) for area, actions in areas.items())
         .groupBy("workspace_id", "area", "action")
         .agg(F.count("*").alias("items"), total("bytes").alias("bytes"))
     )
-    return (
-        tallies.join(estate.requests(), "workspace_id")
-        .where("skip_data IS NOT TRUE AND (area != 'storage' OR sync_storage)")
-        .select(*tallies.columns)
-    )
 
 
 def _file_actions(estate: Estate) -> DataFrame:

@@ -8,7 +8,7 @@ from lakeferry.functions.totals import count_where
 from lakeferry.operators.compare import pair_sides
 from lakeferry.operators.graph import reachable
 from lakeferry.operators.joins import lookup
-from lakeferry.operators.lineage import materialize, materialize_and_measure
+from lakeferry.operators.lineage import materialize
 from lakeferry.session import shuffle_partitions
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.principals import lower_principals, memberships
@@ -33,22 +33,16 @@ _TALLIES = {
 def effective_access_drift(spark: SparkSession, input_dir: str, broad_grants: int = 64) -> DataFrame:
     """Count the rights that each user holds on each side, directly or through groups, and what changed.
 
-    A group that holds many rights for many members would give their product in rows. So as soon as anyone
-    has more than `broad_grants` grants, users share the work by *profiles*, as `_profiles` describes.
+    A group that holds many rights for many members would give their product in rows. So users share the
+    work by *profiles*, as `_profiles` describes. Holders of up to `broad_grants` grants form the lowest tier.
     """
     estate = Estate(spark, input_dir)
     identities = estate.table("workspace_identities")
     users = lower_principals(identities.where("side = 'source' AND kind != 'group'")).select(*_USER).distinct()
     grants = estate.table("access_grants").selectExpr("workspace_id", "side", "lower(principal) AS holder", *_RIGHT)
     tier = F.expr(f"IF(count(*) > {broad_grants}, 1 + floor(log({TIER_FACTOR}, count(*))), 0) AS tier")
-    holders = lookup(_holders(users, identities), grants.groupBy(*_HOLDER).agg(tier), _HOLDER)
-    holders, any_broad = materialize_and_measure(holders, "bool_or(tier > 0)")
-    if any_broad:
-        counts = _counts_by_profiles(holders, grants)
-    else:
-        rights = pair_sides(holders.join(grants, _HOLDER), [*_USER, *_RIGHT])
-        counts = rights.groupBy(*_USER).agg(*(_tally(name, *_HELD).alias(name) for name in _TALLIES))
-    return users.join(counts, _USER, "left").fillna(0)
+    holders = materialize(lookup(_holders(users, identities), grants.groupBy(*_HOLDER).agg(tier), _HOLDER))
+    return users.join(_counts_by_profiles(holders, grants), _USER, "left").fillna(0)
 
 
 def _holders(users: DataFrame, identities: DataFrame) -> DataFrame:
