@@ -1,7 +1,7 @@
 """What the jobs must return, stated a second time as plain DuckDB SQL for the tests to compare with.
 
 A job's statement is `sql/<job name>.sql` in its package. It reads the input tables by name, and may read
-the subqueries in `sources/sql` by name too.
+the subqueries in `sources/sql` and the statements of other jobs by name too.
 """
 
 import re
@@ -13,7 +13,7 @@ _SHARED = _PACKAGE / "sources" / "sql"
 
 def expected_sql(root: Path = _PACKAGE) -> dict[str, str]:
     """The self-contained statement of every job below `root` that has one, by job name."""
-    shared = {path.stem: path.read_text(encoding="utf-8") for path in sorted(_SHARED.glob("*.sql"))}
+    shared = {path.stem: path.read_text(encoding="utf-8") for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
     paths = (path for path in sorted(root.glob("*/sql/*.sql")) if path.parent != _SHARED)
     return {path.stem: _with_subqueries(path.read_text(encoding="utf-8"), shared) for path in paths}
 

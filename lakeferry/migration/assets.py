@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.documents import sorted_keys, to_text
+from lakeferry.functions.documents import sorted_keys, to_text, unreadable_reason
 from lakeferry.operators.lineage import materialize
 from lakeferry.run import Run
 from lakeferry.session import concurrently
@@ -20,6 +20,7 @@ from lakeferry.sources.assets import (
 )
 from lakeferry.sources.definitions import name_or_unknown
 from lakeferry.sources.estate import Estate
+from lakeferry.sources.id_mapping import current_ids
 
 
 def migrate_clusters(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
@@ -30,7 +31,7 @@ def migrate_clusters(spark: SparkSession, input_dir: str, run: Run | None = None
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
     clusters = cleaned_assets(estate.source("asset_definitions").where("kind = 'cluster'"), editable=True)
     return _export_cleaned(
-        with_new_reference(clusters, estate.table("mapping_lines")),
+        with_new_reference(clusters, current_ids(estate.table("mapping_lines"))),
         run,
         "clusters",
         status=_ready_unless_unmapped("unmapped_policy"),
@@ -72,7 +73,7 @@ def remap_warehouse_references(spark: SparkSession, input_dir: str, run: Run | N
     kinds = [kind for kind, referred in REFERRED_KINDS.items() if referred == "warehouse"]
     assets = cleaned_assets(estate.source("asset_definitions").where(F.col("kind").isin(kinds)), editable=True)
     return _export_cleaned(
-        with_new_reference(assets, estate.table("mapping_lines")),
+        with_new_reference(assets, current_ids(estate.table("mapping_lines"))),
         run,
         "remapped_assets",
         status=_ready_unless_unmapped("unmapped_warehouse"),
@@ -97,9 +98,10 @@ def _export_cleaned(assets: DataFrame, run: Run, name: str, /, **columns: Column
         ).fillna({"status": "failed"})
     )
     cleaned = results.where("status != 'failed'").select(*ASSET_KEY, "clean_json")
+    failed = results.where("status = 'failed'").select(*ASSET_KEY, unreadable_reason().alias("reason"), "body")
     concurrently(
         run.spark,
         lambda: run.export(name, file_format="json", partition_by=["kind"]).replace(cleaned),
-        lambda: run.quarantine(name).replace(results.where("status = 'failed'").select(*ASSET_KEY, "body")),
+        lambda: run.quarantine(name).replace(failed),
     )
     return results.drop("body")

@@ -16,7 +16,7 @@ from lakeferry.plans.impact import (
     placeholder_secret_impact,
 )
 from lakeferry.plans.infrastructure import plan_destination_infra
-from lakeferry.plans.locations import plan_external_locations
+from lakeferry.plans.locations import plan_external_locations, plan_storage_credentials
 from lakeferry.plans.network import check_address_ranges, expand_firewall_rules, plan_subnets
 from lakeferry.plans.ordering import catalog_replay_order, job_creation_waves, job_cutover_groups
 from lakeferry.plans.repos import plan_git_folders
@@ -44,6 +44,7 @@ __all__ = [
     "plan_external_locations",
     "plan_git_folders",
     "plan_object_sync",
+    "plan_storage_credentials",
     "plan_subnets",
     "predict_copy_failures",
     "validate_requests",

@@ -1,53 +1,145 @@
-"""External locations that take the place of mount points, which do not survive a move."""
+"""External locations, which take the place of mount points, and the credential through which they reach storage."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.paths import parent_folder, without_trailing_slashes
+from lakeferry.functions.text import is_given, non_empty_id
+from lakeferry.operators.compare import union_all
 from lakeferry.operators.joins import join_per_workspace, lookup
 from lakeferry.operators.lineage import materialize
 from lakeferry.operators.prefixes import longest_prefixes
+from lakeferry.plans.naming import derived_name
+from lakeferry.run import Run
+from lakeferry.session import concurrently
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.requests import account_moves, with_new_account
+from lakeferry.sources.resources import field, lakes, records
+
+# The name of each workspace's storage credential.
+STORAGE_CREDENTIAL = "adls-credential"
+
+_PATH = ["workspace_id", "path"]
 
 
 def plan_external_locations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Plan the external locations that the destination needs to reach what the source has mounted.
 
-    One row per mounted URL, moved to the new account. It is `covered` by a location that the destination
-    has, or `nested` inside another mounted URL, or else gets a statement to `create` a location.
+    One row per mounted URL, moved to the new account. It is `covered` by a location that the destination has, or
+    by one that is `migrated` with the catalog, or `nested` inside another mounted URL, or else gets a statement to
+    `create` a location.
     """
     estate = Estate(spark, input_dir)
-    path = ["workspace_id", "path"]
-    mounts = estate.source("catalog_objects").where("object_type = 'MOUNT'")
     mounted = materialize(
-        join_per_workspace(mounts, account_moves(estate.requests()), "full_name", how="left")
-        .withColumn("path", without_trailing_slashes(with_new_account("storage_url")))
-        .where("path != ''")
-        .groupBy(*path)
+        _moved(estate, "MOUNT")
+        .groupBy(*_PATH)
         .agg(F.count("*").alias("mounts"), F.min("full_name").alias("first_mount"))
     )
-    locations = (
-        estate.destination("catalog_objects")
-        .where("object_type = 'LOCATION'")
-        .withColumns({"prefix": without_trailing_slashes("storage_url"), "target": F.col("full_name")})
-        .where("prefix != ''")
+    migrated = (
+        _moved(estate, "LOCATION")
+        .where("ddl != ''")
+        .join(estate.destination("catalog_objects"), ["workspace_id", "full_name"], "left_anti")
+        .selectExpr("workspace_id", "path AS prefix", "full_name AS target")
     )
-    covering = longest_prefixes(mounted, locations).selectExpr(*path, "target AS external_location")
-    parents = lookup(mounted, covering, path, "left").withColumnRenamed("path", "url")
-    parents = parents.withColumn("path", parent_folder("url"))
+    placed = mounted
+    for name, locations in {"present": _destination_locations(estate), "coming": migrated}.items():
+        covering = longest_prefixes(mounted, locations).select(*_PATH, F.col("target").alias(name))
+        placed = lookup(placed, covering, _PATH, "left")
+    parents = placed.withColumnRenamed("path", "url").withColumn("path", parent_folder("url"))
     enclosing = longest_prefixes(parents, mounted.selectExpr("workspace_id", "path AS prefix", "first_mount AS target"))
 
     name = F.concat(F.lit("loc"), F.regexp_replace("first_mount", "[^A-Za-z0-9]+", "_"), F.lit("_"))
-    literal = F.regexp_replace("url", r"['\\]", r"\\$0")
-    statement = F.format_string("CREATE EXTERNAL LOCATION %s%.8s URL '%s'", name, F.md5("url"), literal)
-    action = F.when(F.isnotnull("external_location"), "covered").when(F.isnotnull("prefix"), "nested")
-    return lookup(parents, enclosing, path, "left").select(
+    template = f"CREATE EXTERNAL LOCATION %s%.8s URL '%s' WITH (STORAGE CREDENTIAL `{STORAGE_CREDENTIAL}`)"
+    statement = F.format_string(template, name, F.md5("url"), F.regexp_replace("url", r"['\\]", r"\\$0"))
+    action = (
+        F.when(F.isnotnull("present"), "covered")
+        .when(F.isnotnull("coming"), "migrated")
+        .when(F.isnotnull("prefix"), "nested")
+    )
+    return lookup(parents, enclosing, _PATH, "left").select(
         "workspace_id",
         "url",
         "mounts",
         "first_mount",
         action.otherwise("create").alias("action"),
-        "external_location",
+        F.coalesce("present", "coming").alias("external_location"),
         F.when(action.isNull(), statement).alias("statement"),
     )
+
+
+def uncovered_mounts(estate: Estate) -> DataFrame:
+    """The source's mount points whose URL no location of the destination covers yet."""
+    mounts = _moved(estate, "MOUNT")
+    return lookup(mounts, longest_prefixes(mounts, _destination_locations(estate)), _PATH, "left_anti")
+
+
+def _moved(estate: Estate, object_type: str) -> DataFrame:
+    """The source's objects of one type that have a URL, with that URL on the new account as `path`."""
+    return _with_new_url(estate, object_type).withColumn("path", without_trailing_slashes("url")).where("path != ''")
+
+
+def _with_new_url(estate: Estate, object_type: str) -> DataFrame:
+    objects = estate.source("catalog_objects").where(F.col("object_type") == object_type)
+    moving = join_per_workspace(objects, account_moves(estate.requests()), "full_name", how="left")
+    return moving.withColumn("url", with_new_account("storage_url"))
+
+
+def _destination_locations(estate: Estate) -> DataFrame:
+    return (
+        estate.destination("catalog_objects")
+        .where("object_type = 'LOCATION'")
+        .withColumns({"prefix": without_trailing_slashes("storage_url"), "target": F.col("full_name")})
+        .where("prefix != ''")
+    )
+
+
+def plan_storage_credentials(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
+    """Plan each workspace's storage credential on its new connector, and bind the source's locations to it.
+
+    Nothing is `ready` without a connector that has an identity. A location also needs a URL on a data lake of the
+    destination, since only those grant that identity access. The export table `credentials/plan` has what is ready,
+    credentials in `step` 1 and locations in 2, and `credentials/not_ready` has the rest with its reason.
+    """
+    estate, run = Estate(spark, input_dir), run or Run.start(spark)
+    resources = estate.destination("cloud_resources")
+    connectors = records(
+        resources,
+        "connector",
+        name=F.col("resource_name"),
+        connector_id=field("id"),
+        principal_id=non_empty_id(field("identity.principalId")),
+    )
+    credentials = materialize(
+        estate.requests()
+        .where(is_given("dst_workspace"))
+        .select("workspace_id", derived_name("connector").alias("name"))
+        .join(connectors, ["workspace_id", "name"], "left")
+    )
+    reachable = lakes(resources).selectExpr("workspace_id", "account", "true AS is_reachable")
+    locations = (
+        join_per_workspace(_with_new_url(estate, "LOCATION"), credentials, "full_name")
+        .withColumn("account", F.get(F.regexp_extract_all("url", F.lit(r"\A[^@]*+@([^.]*+)\.")), 0))
+        .join(reachable, ["workspace_id", "account"], "left")
+    )
+    rows = [
+        credentials.selectExpr("*", "'credential' AS kind", f"'{STORAGE_CREDENTIAL}' AS object_name"),
+        locations.selectExpr("*", "'location' AS kind", "full_name AS object_name"),
+    ]
+    planned = materialize(
+        union_all(rows).selectExpr(
+            *("workspace_id", "kind", "object_name", "connector_id", "url"),
+            """CASE WHEN coalesce(connector_id, '') = '' THEN 'no_connector'
+                    WHEN principal_id IS NULL THEN 'no_identity' WHEN kind = 'credential' THEN 'ready'
+                    WHEN coalesce(url, '') = '' THEN 'no_url'
+                    WHEN is_reachable THEN 'ready' ELSE 'needs_access' END AS status""",
+        )
+    )
+    ready = planned.where("status = 'ready'").selectExpr(
+        "IF(kind = 'credential', 1, 2) AS step", "* EXCEPT (status)", f"'{STORAGE_CREDENTIAL}' AS credential"
+    )
+    concurrently(
+        spark,
+        lambda: run.export("credentials/plan").replace(ready),
+        lambda: run.export("credentials/not_ready").replace(planned.where("status != 'ready'")),
+    )
+    return planned

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from lakeferry.functions.columns import translated, with_once
 from lakeferry.functions.documents import DOCUMENT, Json, sorted_keys, with_document
 from lakeferry.operators.joins import lookup
-from lakeferry.sources.id_mapping import current_ids
 
 # Cluster fields that the service assigns itself.
 READ_ONLY_CLUSTER_FIELDS = ("cluster_id", "state", "creator_user_name")
@@ -63,12 +62,12 @@ def text_setting(key: str) -> Column:
     return Json(f"try_element_at(settings, {key})").read("$")
 
 
-def with_new_reference(assets: DataFrame, mapping_lines: DataFrame) -> DataFrame:
+def with_new_reference(assets: DataFrame, new_ids: DataFrame) -> DataFrame:
     """Point the `clean` settings of `cleaned_assets` at the new id of the asset that they refer to.
 
-    Adds `old_ref` and `new_ref`. An id that the mapping does not know stays in the settings as it is.
+    Adds `old_ref` and `new_ref`. An id that `new_ids` does not have stays in the settings as it is.
     """
-    new_ids = current_ids(mapping_lines.where(F.col("kind").isin(*REFERRED_KINDS.values())))
+    new_ids = new_ids.where(F.col("kind").isin(*REFERRED_KINDS.values()))
     new_ids = new_ids.withColumnsRenamed({"kind": "ref_kind", "old_id": "old_ref", "new_id": "new_ref"})
 
     def repoint(key: Column, value: Column) -> Column:

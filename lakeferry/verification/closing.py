@@ -7,6 +7,7 @@ from lakeferry.functions.paths import is_notebook
 from lakeferry.functions.text import findings
 from lakeferry.operators.compare import union_all
 from lakeferry.operators.joins import lookup
+from lakeferry.plans.locations import uncovered_mounts
 from lakeferry.sources.definitions import is_active, job_definitions
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.files import file_pairs
@@ -16,6 +17,8 @@ from lakeferry.sources.objects import object_pairs
 from lakeferry.sources.principals import is_write_grant
 from lakeferry.sources.requests import SECRET_KEY, freeze_times, secret_values
 from lakeferry.sources.run_events import START_STATE
+from lakeferry.verification.reports import checklist
+from lakeferry.verification.secrets import reconcile_secrets
 
 
 def follow_up_actions(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -30,7 +33,7 @@ def follow_up_actions(spark: SparkSession, input_dir: str) -> DataFrame:
         "activate_schedules": _without_active_counterpart(estate, active_jobs),
         "pause_source_jobs": active_jobs,
         "sync_storage": object_pairs(estate.table("storage_objects")).where("pending OR differs"),
-        "replace_mounts": estate.source("catalog_objects").where("object_type = 'MOUNT'"),
+        "replace_mounts": uncovered_mounts(estate),
     }
     open_items = union_all(
         items.selectExpr("workspace_id", f"{number} AS step", f"'{action}' AS action")
@@ -66,27 +69,42 @@ def decommission_readiness(spark: SparkSession, input_dir: str, quiet_days: int
     """Tell for every frozen source whether it can be deleted, and if not, what stands in the way.
 
     It must have started no job for `quiet_days`, counted from the freeze at the earliest up to the last
-    event received anywhere in the estate. Nobody may still write to it, and all its objects must have
-    arrived unchanged.
+    event received anywhere in the estate. Nobody may still write to it, none of its jobs may be scheduled, and all
+    its objects and secrets must have arrived. Every item of the acceptance checklist must pass; those that do not
+    are the `open_checks`.
     """
-    estate = Estate(spark, input_dir)
+    everything = Estate(spark, input_dir)
+    freezes = freeze_times(everything.requests())
+    estate = everything.limited_to(freezes)
     starts = estate.source("run_events").where(F.col("run_state") == START_STATE)
     last_starts = starts.groupBy("workspace_id").agg(F.max("event_time").alias("last_start"))
     unmatched = object_pairs(estate.table("storage_objects")).where("pending OR differs")
-    writable = estate.source("access_grants").where(is_write_grant()).selectExpr("workspace_id", "true AS writable")
-    now = estate.table("run_events").select(F.max("received_at")).scalar()
+    obstacles = {
+        "writable": estate.source("access_grants").where(is_write_grant()),
+        "scheduled_jobs": job_definitions(estate.source("asset_definitions")).where(is_active()),
+        "secrets_left": reconcile_secrets(spark, input_dir).where("status NOT IN ('complete', 'extra')"),
+    }
+    found = union_all(rows.select("workspace_id", F.lit(name).alias("name")) for name, rows in obstacles.items())
+    open_checks = checklist(estate).where("status != 'PASS'").groupBy("workspace_id")
+    now = everything.table("run_events").select(F.max("received_at")).scalar()
     is_quiet = F.expr(f"quiet_since + INTERVAL {quiet_days} DAYS") <= now
     blockers = {
         "recently_active": ~F.coalesce(is_quiet, F.lit(False)),
-        "writable": F.col("writable"),
+        **{name: F.array_contains("obstacles", name) for name in obstacles},
         "objects_left": F.col("objects_left") > 0,
+        "open_checks": F.size("open_checks") > 0,
+    }
+    facts = {
+        "quiet_since": F.greatest("freeze_at", "last_start"),
+        "objects_left": F.zeroifnull("count"),
+        "open_checks": F.coalesce(F.sort_array("checks"), F.array()),
     }
     return (
-        freeze_times(estate.requests())
-        .join(last_starts, "workspace_id", "left")
+        freezes.join(last_starts, "workspace_id", "left")
         .join(unmatched.groupBy("workspace_id").count(), "workspace_id", "left")
-        .join(writable.distinct(), "workspace_id", "left")
-        .withColumns({"quiet_since": F.greatest("freeze_at", "last_start"), "objects_left": F.zeroifnull("count")})
-        .select("workspace_id", "quiet_since", "objects_left", findings(blockers).alias("blockers"))
+        .join(found.groupBy("workspace_id").agg(F.collect_set("name").alias("obstacles")), "workspace_id", "left")
+        .join(open_checks.agg(F.collect_set("check_name").alias("checks")), "workspace_id", "left")
+        .withColumns(facts)
+        .select("workspace_id", *facts, findings(blockers).alias("blockers"))
         .withColumn("ready", F.size("blockers") == 0)
     )

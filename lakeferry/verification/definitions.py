@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.documents import DOCUMENT, RAW, TEXT, canonical_text, edit, with_document
 from lakeferry.functions.paths import is_notebook, notebook_name
+from lakeferry.functions.statements import queried_names
 from lakeferry.functions.text import distinct_names
-from lakeferry.operators.compare import pair_sides
+from lakeferry.operators.compare import SIDES, pair_sides
 from lakeferry.operators.joins import lookup
 from lakeferry.sources.assets import ASSET_KEY, CLEANING_RULES, cleaned_assets, with_new_reference
 from lakeferry.sources.definitions import SETTINGS, TASK_CLEANING, is_active
@@ -15,8 +16,6 @@ from lakeferry.sources.id_mapping import current_ids, parse_lines
 
 # The settings in which a recreated job must equal its original.
 COMPARED_JOB_FIELDS = ("job_clusters", "name", "schedule", "tasks")
-# A table or view that a dashboard's query reads by its full name, catalog.schema.name.
-QUERIED_NAME = r"(?iU)\b(?:FROM|JOIN)\s+(\w+\.\w+\.\w+)"
 
 _INPUT = ["workspace_id", "input_kind", "input_name"]
 
@@ -32,23 +31,25 @@ def reconcile_job_definitions(spark: SparkSession, input_dir: str) -> DataFrame:
     compared = F.when(F.col("readable"), F.map_from_arrays(F.lit(list(values)), F.array(*values.values())))
     jobs = with_document(estate.table("asset_definitions").where("kind = 'job'")).withColumn("clean", compared)
     lines = estate.table("mapping_lines").where("kind = 'job'")
-    return _compare(jobs.where("side = 'source'"), jobs.where("side = 'destination'"), lines).drop("kind")
+    originals, copies = (jobs.where(F.col("side") == side) for side in SIDES)
+    return _compare(originals, copies, lines, is_unresolved=F.lit(False)).drop("kind")
 
 
 def reconcile_asset_definitions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Verify that each recreated cluster, policy, flow, warehouse, dashboard and alert equals its original.
 
     Every setting that travels is compared as JSON. A reference to a policy or warehouse must have become
-    that asset's new id.
+    that asset's new id; a copy that is equal only because it kept an id without a new one is `unresolved`.
     """
     estate = Estate(spark, input_dir)
     lines = estate.table("mapping_lines").where("kind != 'job'")
     assets = cleaned_assets(estate.table("asset_definitions").where("kind != 'job'"))
-    originals = with_new_reference(assets.where("side = 'source'"), lines)
-    return _compare(originals, assets.where("side = 'destination'"), lines)
+    originals = with_new_reference(assets.where("side = 'source'"), current_ids(lines))
+    is_unresolved = F.expr("old_ref != '' AND new_ref IS NULL")
+    return _compare(originals, assets.where("side = 'destination'"), lines, is_unresolved)
 
 
-def _compare(originals: DataFrame, copies: DataFrame, mapping_lines: DataFrame) -> DataFrame:
+def _compare(originals: DataFrame, copies: DataFrame, mapping_lines: DataFrame, is_unresolved: Column) -> DataFrame:
     """Find each original's copy through the mapping, and list the keys in which their `clean` settings differ.
 
     A setting that is absent equals one that is null.
@@ -59,8 +60,8 @@ def _compare(originals: DataFrame, copies: DataFrame, mapping_lines: DataFrame)
     differences = F.coalesce(F.sort_array(F.map_keys(F.map_filter(unequal, lambda _, differs: differs))), F.array())
     copied = copies.select(*ASSET_KEY, digests, F.lit(True)).toDF("workspace_id", "kind", "new_id", "copy", "arrived")
     return (
-        originals.select(*ASSET_KEY, digests)
-        .toDF("workspace_id", "kind", "old_id", "original")
+        originals.select(*ASSET_KEY, digests, is_unresolved)
+        .toDF("workspace_id", "kind", "old_id", "original", "is_unresolved")
         .join(current_ids(mapping_lines), ["workspace_id", "kind", "old_id"], "left")
         .join(copied, ["workspace_id", "kind", "new_id"], "left")
         .withColumn("differences", differences)
@@ -71,7 +72,8 @@ def _compare(originals: DataFrame, copies: DataFrame, mapping_lines: DataFrame)
             "new_id",
             """CASE WHEN new_id IS NULL THEN 'unmapped' WHEN arrived IS NULL THEN 'missing'
                     WHEN original IS NULL OR copy IS NULL THEN 'unreadable'
-                    WHEN size(differences) > 0 THEN 'different' ELSE 'identical' END AS status""",
+                    WHEN size(differences) > 0 THEN 'different'
+                    WHEN is_unresolved THEN 'unresolved' ELSE 'identical' END AS status""",
             "differences",
         )
     )
@@ -101,7 +103,8 @@ def find_duplicate_assets(spark: SparkSession, input_dir: str) -> DataFrame:
 def check_asset_inputs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check that the notebooks of each source flow, and the tables of each dashboard, are at the destination.
 
-    An input is `ok` if the destination has it, `missing` if only the source does, else `broken_at_source`.
+    An input is `ok` if the destination has it, `missing` if only the source does, else `broken_at_source`. A
+    query in which no full table name is found is itself listed, as `unparsed`, to be checked by hand.
     """
     estate = Estate(spark, input_dir)
     notebooks = estate.table("workspace_files").where(is_notebook("file_path"))
@@ -110,21 +113,17 @@ def check_asset_inputs(spark: SparkSession, input_dir: str) -> DataFrame:
         .union(estate.table("catalog_objects").select("side", "workspace_id", F.lit("table"), F.lower("full_name")))
         .toDF("side", *_INPUT)
     )
-    is_flow = F.col("kind") == "pipeline"
-    inputs = F.when(is_flow, _flow_notebooks()).otherwise(_queried_names())
+    inputs = F.when(F.col("kind") == "pipeline", _labelled("notebook", _flow_notebooks())).otherwise(_query_inputs())
     return (
         with_document(estate.source("asset_definitions").where("kind IN ('pipeline', 'dashboard')"))
-        .select(
-            *ASSET_KEY,
-            F.when(is_flow, "notebook").otherwise("table").alias("input_kind"),
-            F.explode(distinct_names(inputs)).alias("input_name"),
-        )
+        .select(*ASSET_KEY, F.inline(F.array_distinct(inputs)))
         .transform(lookup, pair_sides(available, _INPUT), _INPUT, "left")
         .selectExpr(
             *ASSET_KEY,
             "input_kind",
             "input_name",
-            "CASE WHEN in_destination THEN 'ok' WHEN in_source THEN 'missing' ELSE 'broken_at_source' END AS status",
+            """CASE WHEN input_kind = 'query' THEN 'unparsed' WHEN in_destination THEN 'ok'
+                    WHEN in_source THEN 'missing' ELSE 'broken_at_source' END AS status""",
         )
     )
 
@@ -134,6 +133,14 @@ def _flow_notebooks() -> Column:
     return settings.read("$.libraries", [{"notebook": {"path": TEXT}}])["notebook"]["path"]
 
 
-def _queried_names() -> Column:
-    queries = F.concat_ws(";", DOCUMENT.read("$.datasets", [{"query": TEXT}])["query"])
-    return F.transform(F.regexp_extract_all(queries, F.lit(QUERIED_NAME), 1), lambda name: F.lower(name))
+def _query_inputs() -> Column:
+    def inputs(query: Column, names: Column) -> Column:
+        return F.when(F.size(names) > 0, _labelled("table", names)).otherwise(_labelled("query", F.array(query)))
+
+    queries = distinct_names(DOCUMENT.read("$.datasets", [{"query": TEXT}])["query"])
+    return F.flatten(F.zip_with(queries, F.transform(queries, queried_names), inputs))
+
+
+def _labelled(kind: str, names: Column) -> Column:
+    label = F.lit(kind).alias("input_kind")
+    return F.transform(distinct_names(names), lambda name: F.struct(label, name.alias("input_name")))

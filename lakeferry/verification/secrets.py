@@ -3,26 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.functions.documents import with_document
 from lakeferry.functions.totals import count_where
 from lakeferry.operators.compare import by_presence, pair_sides
 from lakeferry.sources.estate import Estate
-from lakeferry.sources.listings import listing_items
+from lakeferry.sources.listings import listed_elements, listing_items
 from lakeferry.sources.requests import SECRET_KEY
 
 
 def reconcile_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare the keys of every secret scope on both sides.
 
-    A side has a scope if it lists the scope or any key in it. A scope on both sides is `complete` unless
-    the destination lacks one of its keys.
+    A side has a scope if it lists the scope or any key in it. A scope on both sides is `incomplete` if the
+    destination lacks one of its keys, `unverified` if no listing of its source keys succeeded, else `complete`.
     """
-    names = listing_items(Estate(spark, input_dir).table("api_listings"), "scopes", "secrets").selectExpr(
+    estate = Estate(spark, input_dir)
+    names = listing_items(estate.table("api_listings"), "scopes", "secrets").selectExpr(
         "workspace_id",
         "side",
         "IF(kind = 'scopes', item, scope_name) AS scope_name",
         "IF(kind = 'scopes', NULL, item) AS secret_key",
     )
-    status = by_presence("missing", "extra").when(F.col("missing_keys") > 0, "incomplete").otherwise("complete")
+    answered = (
+        with_document(estate.source("api_listings").where("kind = 'secrets'"))
+        .where(F.col("readable") | listed_elements().isNotNull())
+        .selectExpr("workspace_id", "scope_name", "true AS answered")
+        .distinct()
+    )
+    status = (
+        by_presence("missing", "extra")
+        .when(F.col("missing_keys") > 0, "incomplete")
+        .when(F.isnull("answered"), "unverified")
+        .otherwise("complete")
+    )
     keys = {
         "source_keys": "in_source",
         "destination_keys": "in_destination",
@@ -37,5 +50,6 @@ def reconcile_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
             F.bool_or("in_source").alias("in_source"),
             F.bool_or("in_destination").alias("in_destination"),
         )
+        .join(answered, ["workspace_id", "scope_name"], "left")
         .select("workspace_id", "scope_name", *keys, status.alias("status"))
     )

@@ -28,8 +28,8 @@ WITH active AS (
         WHERE d.side = 'destination' AND kind = 'job' AND m.workspace_id = s.workspace_id AND old_id = s.asset_id)
     UNION ALL SELECT workspace_id, 5, 'pause_source_jobs' FROM active WHERE side = 'source'
     UNION ALL SELECT workspace_id, 6, 'sync_storage' FROM paired_objects WHERE pending OR differs
-    UNION ALL SELECT workspace_id, 7, 'replace_mounts' FROM catalog_objects
-              WHERE side = 'source' AND object_type = 'MOUNT'
+    UNION ALL SELECT workspace_id, 7, 'replace_mounts' FROM plan_external_locations, unnest(range(mounts))
+              WHERE action <> 'covered'
 )
 SELECT workspace_id, step, action, count(*) AS items
 FROM open_items JOIN migration_requests USING (workspace_id) GROUP BY ALL

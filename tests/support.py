@@ -34,6 +34,8 @@ _DEFAULTS = {
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the sample tables, such as {scale}")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -19,6 +19,7 @@ from lakeferry.migration import (
     remap_warehouse_references,
 )
 from lakeferry.migration.id_mapping import read_mapping_csv
+from lakeferry.migration.outcome import MovedEstate
 from lakeferry.sources.assets import CleaningRule
 from lakeferry.verification import (
     check_asset_inputs,
@@ -277,7 +278,10 @@ def test_recreated_assets_are_compared_as_json(spark, input_dir):
             first = repointed(workspace, kind, clean_asset(kind, original), mapping)
             second = clean_asset(kind, copies[workspace, kind, new_id])
             differences = sorted(k for k in first | second if comparable(first.get(k)) != comparable(second.get(k)))
-            status = "different" if differences else "identical"
+            referred = {"cluster": "policy", "dashboard": "warehouse", "alert": "warehouse"}.get(kind)
+            reference = typed(original, f"{referred}_id", str)
+            is_dead = reference and (workspace, referred, reference) not in mapping
+            status = "different" if differences else "unresolved" if is_dead else "identical"
         expected.append((workspace, kind, old_id, new_id, status, differences))
     assert rows_of(reconcile_asset_definitions(spark, input_dir)) == in_order(expected)
 
@@ -301,6 +305,12 @@ def test_a_cluster_that_kept_the_old_policy_id_differs(spark, estate):
     assert compared == [("different", ["added", "policy_id"]), ("identical", [])]
 
 
+def test_a_copy_that_kept_a_dead_reference_is_not_identical(spark, estate):
+    copies = [asset("cluster", "a", {"policy_id": "p"}), asset("cluster", "A", {"policy_id": "p"}, "destination")]
+    folder = estate(asset_definitions=copies, mapping_lines=[{"kind": "cluster", "line_text": "a,A,"}])
+    assert rows_of(reconcile_asset_definitions(spark, folder), "status") == [("unresolved",)]
+
+
 def test_only_copies_that_no_asset_uses_are_spare(spark, estate):
     lines = ["1,10,first", "1,11,again", "1,12,kept", "1,?,failed", "2,13,deleted", "2,20,reused", "2,21,", "3,20,"]
     copies = {"10": {"schedule": {}}, "11": "", "12": {"schedule": {}}, "20": {}, "21": {}}
@@ -351,6 +361,51 @@ def test_odd_queries_and_libraries_name_each_input_once(spark, estate):
     assert checked == [("/n", "missing"), ("c.s.t", "ok"), ("c.s.é", "broken_at_source")]
 
 
+def test_tables_are_found_behind_quotes_commas_and_subqueries_but_not_in_comments(spark, estate):
+    queries = {
+        "SELECT * FROM `c`.`my (s)`.`where`": ["c.my (s).where"],
+        "SELECT t.a.b, u.a.b FROM c.s.one t, c . s.two AS u ORDER BY x, t.a.b": ["c.s.one", "c.s.two"],
+        "SELECT 'FROM c.s.no' -- FROM c.s.no\n FROM /* JOIN c.s.no */ c.s.order": ["c.s.order"],
+        "FROM (SELECT f(1, t.a.b) FROM c.s.in WHERE g(x)) q, c.s.out JOIN c.s.j ON h(1, t.a.b), c.s.z": [
+            *("c.s.in", "c.s.j", "c.s.out", "c.s.z")
+        ],
+        "SELECT * FROM unqualified": ["SELECT * FROM unqualified"],
+    }
+    folder = estate(
+        asset_definitions=[asset("dashboard", query, {"datasets": [{"query": query}]}) for query in queries]
+    )
+    assert rows_of(check_asset_inputs(spark, folder), "asset_id", "input_name", "status") == sorted(
+        (
+            query, name, "unparsed" if name == query else "broken_at_source"
+        ) for query in queries for name in queries[query]
+    )
+
+
+def test_unreadable_assets_are_quarantined_with_their_reason(spark, estate, run):
+    # The broken texts are made up for the test.
+    texts = {
+        "cut": '{"a":',
+        "mimic": '{"a":1},"end of document"',
+        "mimic and close": '{"a":1},"end of document"]',
+        "very deep": '{"a":' * 1100 + "1" + "}" * 1100,
+    }
+    folder = estate(asset_definitions=[asset("alert", name, text) for name, text in texts.items()])
+    assert rows_of(migrate_other_assets(spark, folder, run), "status") == [("failed",)] * 4
+    reasons = ["not a JSON object"] * 3 + ["beyond the limits of the JSON parser"]
+    assert rows_of(
+        run.quarantine("assets").read(), "asset_id", "body", "reason"
+    ) == [*zip(texts, texts.values(), reasons)]
+
+
+@pytest.mark.parametrize("depth", [1100, 6000])
+def test_the_profile_has_no_limit_of_depth(spark, estate, depth):
+    body = '{"":[' * depth + '"]"' + "]}" * depth
+    texts = [body, body[:-1], body + "}", body.replace("]}", "}]"), '{"a":NaN}']
+    profile = profile_definition_schema(spark, estate(asset_definitions=[job(str(n), t) for n, t in enumerate(texts)]))
+    totals = rows_of(profile.groupBy("json_type").sum("occurrences"))
+    assert totals == [("array", depth), ("object", depth - 1), ("string", 1)]
+
+
 def test_the_profile_counts_every_value_at_every_depth(spark, input_dir):
     names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 
@@ -414,7 +469,7 @@ def test_schedules_are_paused_before_any_is_activated(spark, estate, run, stop_a
         ],
         mapping_lines=[{"kind": "job", "line_text": f"{number},1{number},n"} for number in (1, 2, 3)],
     )
-    with stop_at("scheduled_jobs"):
+    with stop_at("edited_definitions"):
         cutover_schedules(spark, folder, run)
     assert bodies(run.export("cutover/source_jobs")) == {
         "1": {"job_id": 1, "settings": scheduled("a", pause_status="PAUSED")},
@@ -423,7 +478,8 @@ def test_schedules_are_paused_before_any_is_activated(spark, estate, run, stop_a
     }
     for later in (run, run.next()):
         cutover_schedules(spark, folder, later)
-        assert bodies(run.destination("scheduled_jobs")) == {
+        jobs = rows_of(MovedEstate(folder, run).destination("asset_definitions"), "asset_id", "body")
+        assert {job_id: json.loads(body) for job_id, body in jobs} == {
             "11": {"settings": scheduled("a", pause_status="UNPAUSED")},
             "12": scheduled("own", pause_status="UNPAUSED"),
             "13": scheduled("c", pause_status="PAUSED"),
@@ -445,7 +501,7 @@ def test_a_definition_folder_is_loaded_with_its_empty_and_corrupt_files(spark, t
         "1/job_a%2Fb+c.json": b"{}",
         "2/job_8.json": b"",
         "2/job_9.json": b'{"name": "\xff"}',
-        "2/notes.txt": b"ignored",
+        "2/notes.txt": b"stray",
     }
     for name, content in files.items():
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
@@ -458,4 +514,8 @@ def test_a_definition_folder_is_loaded_with_its_empty_and_corrupt_files(spark, t
     ]
     stored = rows_of(run.export("definitions/jobs").read(), "file_path", "body")
     assert stored == [(f"file:{tmp_path}/in/{name}", files[name].decode()) for name in list(files)[:2]]
-    assert rows_of(run.quarantine("definition_files").read(), "content") == [(b"",), (files["2/job_9.json"],)]
+    assert rows_of(run.quarantine("definition_files").read(), "content", "reason") == [
+        (None, "outside the expected layout"),
+        (b"", "not a JSON object"),
+        (files["2/job_9.json"], "not a JSON object"),
+    ]
