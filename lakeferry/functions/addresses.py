@@ -4,7 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-_CIDR = rf"\A{_OCTET}(?:\.{_OCTET}){{3}}/(?:3[0-2]|[12]?[0-9])\z"
+_ADDRESS = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
+_LENGTH = "/(?:3[0-2]|[12]?[0-9])"
+_CIDR = rf"\A{_ADDRESS}{_LENGTH}\z"
 
 
 def address_range(cidr: Column | str) -> Column:
@@ -13,3 +15,37 @@ def address_range(cidr: Column | str) -> Column:
     first = ((numbers[0] * 256 + numbers[1]) * 256 + numbers[2]) * 256 + numbers[3]
     size = F.pow(2, 32 - numbers[4]).cast("bigint")
     return F.when(first % size == 0, F.struct(first.alias("first"), (first + size - 1).alias("last")))
+
+
+def address_block(entry: Column | str) -> Column:
+    """The block that an address or range stands for, as one number: a 1, followed by the bits of its prefix.
+
+    Blanks around the entry and host bits are ignored. Null if the entry is malformed.
+    """
+    well_formed = F.regexp_substr(F.trim(entry), F.lit(rf"\A{_ADDRESS}(?:{_LENGTH})?\z"))
+    numbers = F.split(well_formed, "[./]").cast("array<bigint>")
+    marked = F.aggregate(F.slice(numbers, 1, 4), F.lit(1).cast("bigint"), lambda total, octet: total * 256 + octet)
+    return _shifted_right(marked, 32 - F.coalesce(F.get(numbers, 4), F.lit(32)))
+
+
+def enclosing_blocks(block: Column) -> Column:
+    """The block itself and all larger ones that contain it."""
+    return F.transform(F.sequence(F.lit(0), _prefix_length(block)), lambda bits: _shifted_right(block, bits))
+
+
+def block_size(block: Column) -> Column:
+    return _shifted_right(F.lit(2**32), _prefix_length(block))
+
+
+def block_text(block: Column) -> Column:
+    """The block in CIDR notation, written with its first address."""
+    octets = (F.shiftright(block * block_size(block), bits) % 256 for bits in (24, 16, 8, 0))
+    return F.concat(F.concat_ws(".", *octets), F.lit("/"), _prefix_length(block))
+
+
+def _prefix_length(block: Column) -> Column:
+    return F.length(F.bin(block)) - 1
+
+
+def _shifted_right(number: Column, bits: Column) -> Column:
+    return F.call_function("shiftright", number, bits.cast("int"))

@@ -40,13 +40,14 @@ def sync_identities(spark: SparkSession, input_dir: str, run: Run | None = None)
 def replicate_grants(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
     """Issue the source's grants that the destination lacks, where their principal and object exist there.
 
-    Principals that `sync_identities` has created count as existing. The decisions and statements go to the
-    export table `access/grants`, the outcome to the destination table `grants`.
+    Principals and objects that earlier steps have created count as existing. The decisions and statements go to
+    the export table `access/grants`, the outcome to the destination table `grants`.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
-    principals = lower_principals(MovedEstate(input_dir, run).destination("workspace_identities"))
+    moved = MovedEstate(input_dir, run)
+    principals = lower_principals(moved.destination("workspace_identities"))
     principals = principals.selectExpr("workspace_id", "principal", "true AS has_principal").distinct()
-    objects = estate.destination("catalog_objects").selectExpr("workspace_id", "full_name", "true AS has_object")
+    objects = moved.destination("catalog_objects").selectExpr("workspace_id", "full_name", "true AS has_object")
     destination = run.destination("grants")
     grantee = F.replace("principal", F.lit("`"), F.lit("``"))
     statement = F.format_string("GRANT %s ON %s %s TO `%s`", "privilege", "object_type", "full_name", grantee)

@@ -1,4 +1,4 @@
-"""Recreate the exported catalog: its statements, and its locations without mount points."""
+"""Recreate the exported catalog: its statements, its objects and grants, and its locations without mount points."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,14 +6,19 @@ from pyspark.sql import functions as F
 from lakeferry.functions.columns import translated
 from lakeferry.functions.paths import mount_path, without_trailing_slashes
 from lakeferry.functions.text import non_empty
+from lakeferry.functions.totals import count_where
+from lakeferry.migration.access import replicate_grants, sync_identities
+from lakeferry.migration.outcome import MovedEstate
+from lakeferry.operators.graph import levels
 from lakeferry.operators.joins import join_per_workspace, lookup
 from lakeferry.operators.lineage import materialize
 from lakeferry.operators.prefixes import longest_prefixes, replace_prefixes
 from lakeferry.plans.ordering import catalog_replay_order
 from lakeferry.run import Run
-from lakeferry.session import shuffle_partitions
+from lakeferry.session import concurrently, shuffle_partitions
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.folders import open_folder, write_files
+from lakeferry.sources.overlays import CATALOG
 from lakeferry.sources.requests import account_moves, with_new_account
 
 # The phase in which each type of object is created; anything else, such as a view, comes last.
@@ -78,6 +83,65 @@ def _write_scripts(statements: DataFrame, order: list[Column | str], run: Run) -
     )
 
 
+def rebuild_catalog_with_grants(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
+    """Move the identities, create every catalog object that can stand at the destination, and issue its grants.
+
+    An object needs its parent and what it reads. It `exists`, has `no_ddl`, is `created` if all it needs is there or
+    can be created, or else is `blocked`. The new objects enter the destination table `catalog` in one write, on the
+    new account; no statement is executed. Returns each source object with its URL at the destination and the
+    number of pending grants that were `granted` and `withheld`. The export tables `catalog/not_created` and
+    `access/withheld_grants` give the reasons.
+    """
+    run = (run or Run.start(spark)).part("catalog")
+    estate = MovedEstate(input_dir, run, before_run=True)
+    objects = estate.source("catalog_objects").where("object_type != 'MOUNT'")
+    _, statuses = concurrently(
+        spark,
+        lambda: sync_identities(spark, input_dir, run),
+        lambda: _creation_statuses(objects, estate.destination("catalog_objects")),
+    )
+    created = objects.join(statuses.where("status = 'created'"), _OBJECT, "left_semi")
+    moving = join_per_workspace(created, account_moves(estate.requests()), "full_name", how="left")
+    rewritten = moving.withColumns({name: with_new_account(name) for name in ("storage_url", "ddl")})
+    CATALOG.store(Estate(spark, input_dir), run, rewritten)
+
+    grants, withheld = replicate_grants(spark, input_dir, run), "action IN ('no_principal', 'no_object')"
+    concurrently(
+        spark,
+        lambda: run.export("catalog/not_created").replace(statuses.where("status IN ('no_ddl', 'blocked')")),
+        lambda: run.export("access/withheld_grants").replace(grants.where(withheld).drop("statement")),
+    )
+    tallies = [count_where("action = 'grant'").alias("granted"), count_where(withheld).alias("withheld")]
+    stored = MovedEstate(input_dir, run).destination("catalog_objects")
+    return (
+        statuses.join(stored.selectExpr(*_OBJECT, "storage_url AS stored_url"), _OBJECT, "left")
+        .join(grants.groupBy(*_OBJECT).agg(*tallies), _OBJECT, "left")
+        .fillna(0)
+    )
+
+
+def _creation_statuses(objects: DataFrame, destination: DataFrame) -> DataFrame:
+    """An object that needs what can never be there is made to need itself, and so blocks others as a cycle does."""
+    present = destination.selectExpr(*_OBJECT, "'exists' AS status")
+    judged = objects.join(present, _OBJECT, "left").selectExpr(
+        *_OBJECT,
+        "coalesce(status, IF(ddl != '', NULL, 'no_ddl')) AS status",
+        r"""array_append(coalesce(depends_on, array()),
+            IF(object_type = 'LOCATION', NULL, get(regexp_extract_all(full_name, r'(?s)\A(.*)\.'), 0))) AS needs""",
+    )
+    judged = materialize(judged)
+    candidates, needed = judged.where("status IS NULL"), ["workspace_id", "target"]
+    edges = materialize(
+        candidates.selectExpr("workspace_id", "full_name AS node", "explode(array_compact(needs)) AS target")
+        .join(present.withColumnRenamed("full_name", "target"), needed, "left_anti")
+        .join(candidates.selectExpr("workspace_id", "full_name AS target", "true AS can_come"), needed, "left")
+        .selectExpr("workspace_id", "node", "IF(can_come, target, node) AS target")
+    )
+    blocked = levels(edges).where("level IS NULL").selectExpr("workspace_id", "node AS full_name", "'blocked' AS fate")
+    decided = judged.join(blocked, _OBJECT, "left")
+    return materialize(decided.selectExpr(*_OBJECT, "coalesce(status, fate, 'created') AS status"))
+
+
 def resolve_mount_locations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn each external table's location into a direct URL, and find the external location covering it."""
     objects = Estate(spark, input_dir).source("catalog_objects")

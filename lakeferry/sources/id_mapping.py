@@ -56,3 +56,9 @@ def current_ids_of(lines: DataFrame, kind: str) -> DataFrame:
 def current_job_ids(lines: DataFrame) -> DataFrame:
     """The jobs that the mapping knows, with their new ids. A line without an old id names no job."""
     return current_ids_of(lines, "job").where("old_id != ''")
+
+
+def original_ids(lines: DataFrame) -> DataFrame:
+    """The `old_id` behind each job's `new_id`: that of the last line which records it."""
+    created = parse_lines(lines.where("kind = 'job'")).where("well_formed AND new_id IS NOT NULL")
+    return created.groupBy("workspace_id", "new_id").agg(F.max_by("old_id", "line_id").alias("old_id"))

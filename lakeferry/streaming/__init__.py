@@ -1,5 +1,6 @@
 """Follow both sides during the weeks in which they run side by side."""
 
+from lakeferry.streaming.cutover import cutover_workspace
 from lakeferry.streaming.job_runs import (
     stream_archive_events,
     stream_double_runs,
@@ -11,6 +12,7 @@ from lakeferry.streaming.job_runs import (
 from lakeferry.streaming.storage import stream_catch_up, stream_copy_progress
 
 __all__ = [
+    "cutover_workspace",
     "stream_archive_events",
     "stream_catch_up",
     "stream_copy_progress",

@@ -11,7 +11,7 @@ from lakeferry.verification.definitions import (
 from lakeferry.verification.files import check_init_scripts, diff_file_trees, job_notebook_closure
 from lakeferry.verification.rehearsal import rehearse_migration
 from lakeferry.verification.reports import count_drift, summary_report, validation_checklist
-from lakeferry.verification.runs import compare_job_runs, copy_log_tails, copy_run_outcomes
+from lakeferry.verification.runs import compare_job_runs, copy_log_tails, copy_run_outcomes, triage_run_failures
 from lakeferry.verification.secrets import reconcile_secrets
 from lakeferry.verification.storage import reconcile_containers, sample_for_verification, table_data_coverage
 from lakeferry.verification.structure import reconcile_network, reconcile_storage_accounts, reconcile_table_schemas
@@ -44,5 +44,6 @@ __all__ = [
     "smoke_test",
     "summary_report",
     "table_data_coverage",
+    "triage_run_failures",
     "validation_checklist",
 ]

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeferry.migration.access import replicate_grants, sync_identities
+from lakeferry.migration.catalog import rebuild_catalog_with_grants
+from lakeferry.migration.creation import create_destination_assets
 from lakeferry.migration.estate import migrate_workspace_data
 from lakeferry.migration.outcome import MovedEstate
 from lakeferry.operators.lineage import materialize
@@ -13,22 +14,18 @@ from lakeferry.verification.reports import checklist
 
 
 def rehearse_migration(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Move data, identities and grants into scratch folders, and give the acceptance checklist before and after.
+    """Move data, assets, catalog and access into scratch folders, and give the checklist before and after.
 
     Whatever does not pass afterwards will need other steps, or work by hand, in the real move too. No bytes
     of objects are copied.
     """
     run = Run.start(spark)
-
-    def move_access() -> None:
-        sync_identities(spark, input_dir, run)
-        replicate_grants(spark, input_dir, run)
-
     before, *_ = concurrently(
         spark,
         lambda: materialize(checklist(Estate(spark, input_dir))),
         lambda: migrate_workspace_data(spark, input_dir, run.export_dir, run.destination_dir, run.run_id),
-        move_access,
+        lambda: create_destination_assets(spark, input_dir, run),
+        lambda: rebuild_catalog_with_grants(spark, input_dir, run),
     )
     check = ["workspace_id", "check_name"]
     after = checklist(MovedEstate(input_dir, run)).drop("expected")

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.times import elapsed_text, minute_start, minute_text, seconds_between
 from lakeferry.functions.totals import count_where, total
+from lakeferry.operators.joins import lookup
 from lakeferry.operators.numbering import number_rows
 from lakeferry.sources.copy_logs import distinct_lines
 from lakeferry.sources.estate import Estate
-from lakeferry.sources.id_mapping import current_job_ids
+from lakeferry.sources.id_mapping import current_job_ids, original_ids
 from lakeferry.sources.objects import CONTAINER_KEY
 from lakeferry.sources.run_events import FAILURE_STATES, summarise_runs
 
@@ -98,3 +99,40 @@ def compare_job_runs(spark: SparkSession, input_dir: str) -> DataFrame:
         .fillna(0, ["source_runs", "source_failures", "destination_runs", "destination_failures"])
     )
     return compared.select(*jobs.columns, *compared.drop(*jobs.columns).columns)
+
+
+def triage_run_failures(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Group the destination's job failures by cause, the first line of their error, and tell new trouble from old.
+
+    Of the jobs with a cause, the `unmapped_jobs` have no original, the original of the `regressed_jobs` never failed
+    that way, and the `open_jobs` have not succeeded since they last did.
+    """
+    estate, job = Estate(spark, input_dir), ["workspace_id", "job_id"]
+    events = estate.table("run_events").where("job_id IS NOT NULL AND event_time IS NOT NULL")
+    cause = F.trim(F.regexp_extract(F.coalesce("error_text", F.lit("")), r"\A[^\r\n]*", 0))
+    failures = events.where(F.col("run_state").isin(*FAILURE_STATES)).withColumn("cause", cause)
+    known = failures.where("side = 'source'").selectExpr("workspace_id", "job_id AS old_id", "cause", "true AS known")
+    originals = original_ids(estate.table("mapping_lines")).withColumnRenamed("new_id", "job_id")
+    successes = events.where("side = 'destination' AND run_state = 'SUCCESS'").groupBy(*job)
+    return (
+        failures.where("side = 'destination'")
+        .groupBy(*job, "cause")
+        .agg(
+            F.count_distinct("event_id").alias("times"),
+            F.min("event_time").alias("since"),
+            F.max("event_time").alias("until"),
+        )
+        .transform(lookup, originals, job, "left")
+        .transform(lookup, successes.agg(F.max("event_time").alias("last_success")), job, "left")
+        .join(known.distinct(), ["workspace_id", "old_id", "cause"], "left")
+        .groupBy("workspace_id", "cause")
+        .agg(
+            F.sum("times").alias("failures"),
+            F.count("*").alias("jobs"),
+            F.min("since").alias("first_seen"),
+            F.max("until").alias("last_seen"),
+            count_where("old_id IS NULL").alias("unmapped_jobs"),
+            count_where("old_id IS NOT NULL AND known IS NULL").alias("regressed_jobs"),
+            count_where("(last_success > until) IS NOT TRUE").alias("open_jobs"),
+        )
+    )

@@ -35,6 +35,7 @@ URLS = [
     "",
     None,
 ]
+ERRORS = [None, "", "disk full", " disk full \r\nat line 1", "disk full\t", "\nlate", "Disk full\nagain"]
 SUBNETS = ["host", "workers", "links", "Host", ""]
 LONG_NAME = "Ö-\N{KELVIN SIGN}-Very-Long-Name-Of-25-Letters"
 # Spans the hour that daylight saving skips in North America.
@@ -353,6 +354,7 @@ class OddEstate:
                 "event_time": self.time() if self.chance(0.95) else None,
                 "received_at": self.time(),
                 "trigger_type": self.pick("SCHEDULE", None),
+                "error_text": ERRORS[number % len(ERRORS)],
             }
-            for _ in self.times(150)
+            for number in self.times(150)
         ]

@@ -2,9 +2,9 @@
 
 import json
 
-from lakeferry import migration, verification
+from lakeferry import migration, streaming, verification
 from lakeferry.expected import expected_sql
-from tests.support import assert_matches_sql, complete_request, read_input, rows_of
+from tests.support import NOON, assert_matches_sql, complete_request, read_input, rows_of
 
 NIGHTLY = {"name": "a, b", "schedule": {"quartz_cron_expression": "c"}, "tasks": [{"run_job_task": {"job_id": 2}}]}
 # The secret value is made up for the test.
@@ -17,6 +17,7 @@ SOURCE = {
     "api_listings": [
         {"kind": "scopes", "body": ["db", "empty"]},
         {"kind": "secrets", "scope_name": "db", "body": ["user", 'a "quoted" key']},
+        {"kind": "secrets", "scope_name": "empty", "body": {}},
         {"kind": "jobs", "body": [{"job_id": 1}, {"job_id": 2}]},
     ],
     "asset_definitions": [
@@ -57,6 +58,48 @@ def test_later_steps_build_on_earlier_ones_and_the_outcome_passes_the_checks(spa
     assert rows_of(migration.cutover_schedules(spark, folder, run)) == [(1, "1", "3", "c", "none")]
 
 
+def test_a_complete_move_passes_every_check_and_leaves_no_source_id_or_path(spark, estate, run, tmp_path):
+    task = {"task_key": "t", "existing_cluster_id": "old-c", "pipeline_task": {"pipeline_id": "old-f"}}
+    looping = {"for_each_task": {"task": {"sql_task": {"warehouse_id": "old-w"}, "run_job_task": {"job_id": 2}}}}
+    assets = {
+        ("job", "1"): NIGHTLY | {"tasks": [task, looping]},
+        ("job", "2"): {},
+        ("policy", "old-p"): {},
+        ("cluster", "old-c"): {"policy_id": "old-p"},
+        ("pipeline", "old-f"): {},
+        ("warehouse", "old-w"): {},
+        ("alert", "old-a"): {"warehouse_id": "old-w"},
+    }
+    objects = {"c": ("CATALOG", None), "c.s": ("SCHEMA", None), "c.s.t": ("EXTERNAL", "/mnt/raw/t")}
+    objects["/mnt/raw"] = ("MOUNT", "abfss://raw@old.dfs.example")
+    tables = {
+        "migration_requests": [complete_request(sync_storage=True, freeze_at=NOON)],
+        "asset_definitions": [{"kind": kind, "asset_id": name, "body": body} for (kind, name), body in assets.items()],
+        "catalog_objects": [
+            {"full_name": name, "object_type": kind, "storage_url": url, "ddl": f"CREATE {name} AT {url}"}
+            for name, (kind, url) in objects.items()
+        ],
+    }
+    folder, moved = estate(**SOURCE | tables), str(tmp_path / "moved")
+    migration.migrate_workspace_data(spark, folder, run.export_dir, run.destination_dir)
+    migration.create_destination_assets(spark, folder, run)
+    migration.relink_destination_jobs(spark, folder, run)
+    migration.rebuild_catalog_with_grants(spark, folder, run)
+    migration.retire_source_paths(spark, folder, run)
+    assert rows_of(streaming.cutover_workspace(spark, folder, run)) == [(1, 1, 0, 1, 0, "CUTOVER")]
+    assert len(run.destination("objects").current_versions()) == 1
+
+    migration.snapshot_estate(spark, folder, moved, run)
+    checks = rows_of(
+        verification.validation_checklist(spark, moved).where("check_name != 'runs'"), "status", "expected"
+    )
+    assert len(checks) == 9 and all(status == "PASS" and expected for status, expected in checks)
+    assert set(rows_of(verification.reconcile_asset_definitions(spark, moved), "status")) == {("identical",)}
+    for table in ("asset_definitions", "catalog_objects"):
+        arrived = str([row for row in read_input(moved, table) if row["side"] == "destination"])
+        assert not any(trace in arrived for trace in ("old", "/mnt/", '"job_id":2'))
+
+
 def test_a_rehearsal_completes_what_a_data_run_moves_and_touches_nothing_else(spark, odd_dir):
     rehearsed = verification.rehearse_migration(spark, odd_dir)
     before = rehearsed.selectExpr(*rehearsed.columns[:3], "actual_before AS actual", "status_before AS status")
@@ -64,7 +107,7 @@ def test_a_rehearsal_completes_what_a_data_run_moves_and_touches_nothing_else(sp
     requests = {request["workspace_id"]: request for request in read_input(odd_dir, "migration_requests")}
     needs = {"notebooks": [], "storage": ["sync_storage", "src_account", "dst_account"]}
     for row in rehearsed.collect():
-        if row.check_name in ("secrets", "job", "permissions"):
+        if row.check_name in ("secrets", "job", "permissions", "catalog", "cluster", "pipeline", "warehouse"):
             assert row.actual_after >= row.actual_before
             continue
         parameters = ["src_profile", "dst_profile", *needs.get(row.check_name, [])]
