@@ -2,7 +2,7 @@
 
 Within every string of the minimum length, the substring with the least hash is an anchor (winnowing; Schleimer,
 Wilkerson and Aiken, 2003). Equal strings have their anchor at the same place, so only suffixes that begin at an
-anchor matter, and of these only the ones whose anchor occurs twice. That is found out from fingerprints. A
+anchor matter, and of these only the ones whose anchor two texts have. That is found out from fingerprints. A
 false alarm costs a little sorting and changes no result.
 """
 
@@ -13,16 +13,18 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lakeferry.llm.arrays import Texts, lists, run_bounds, scrambled, starts_run
+from lakeferry.llm.arrays import Texts, count_per_run, lists, run_bounds, scrambled, starts_run
 from lakeferry.llm.repeats.records import PARCELS, per_bucket, to_parcels
 
 _BLOCK_BYTES = 2**23
 # Strings are hashed a stretch at a time that fits the processor's cache. Their positions fill a hash's low bits.
 _STRETCH = 2**15
 _POSITION_MASK = np.uint64(2**20 - 1)
-_SIGHTING = np.dtype([("key", "<i8"), ("position", "<i4"), ("fingerprint", "<u4"), ("repeats", "?")])
+# A block shows one anchor to its bucket this often at most.
+_MAX_SIGHTINGS = 16
+_PLACE = np.dtype([("key", "<i8"), ("position", "<i4")])
+_SIGHTING = np.dtype([*_PLACE.descr, ("fingerprint", "<u4"), ("settled", "?")])
 
 
 @dataclass(frozen=True)
@@ -45,10 +47,10 @@ class Shape:
 
 
 def repeated_anchors(texts: DataFrame, shape: Shape, buckets: int) -> DataFrame:
-    """For the `key` of each binary `content` that has any, the `positions` of the anchors that occur twice."""
+    """For the `key` of each binary `content` that has any, the `positions` of the anchors that other texts have."""
     sightings = texts.select("key", "content").mapInArrow(partial(_sight, shape, buckets), PARCELS)
-    found = per_bucket(sightings, buckets, _SIGHTING, _keep_repeated, "key long, positions array<int>")
-    return found.groupBy("key").agg(F.flatten(F.collect_set("positions")).alias("positions"))
+    shared = per_bucket(sightings, buckets, _SIGHTING, partial(_keep_shared, buckets), PARCELS)
+    return per_bucket(shared, buckets, _PLACE, _positions_per_text, "key long, positions array<int>")
 
 
 def _sight(shape: Shape, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,12 +65,13 @@ def _sight(shape: Shape, buckets: int, batches: Iterator[pa.RecordBatch]) -> Ite
             sightings["position"] = positions - texts.offsets[owners]
             sightings["fingerprint"] = hashes.astype(np.uint32)
 
-            # An anchor that repeats within the block is settled. It is shown to its bucket once, and its other
-            # places travel to any bucket, so that no bucket grows with the frequency of a passage.
-            order = np.argsort(hashes)
-            again = np.flatnonzero(~starts_run(hashes[order]))
-            sightings["repeats"][order[again]] = sightings["repeats"][order[again - 1]] = True
-            hashes[order[again]] = scrambled(owners[order[again]].astype(np.uint64) + hashes.sum())
+            # An anchor that is shared or frequent within the block is settled. It is shown to its bucket once, and
+            # its other places travel to any bucket, so that no bucket grows with the frequency of a passage.
+            order, bounds, is_shared = _grouped(hashes, sightings["key"])
+            settled = np.repeat(is_shared | (np.diff(bounds) > _MAX_SIGHTINGS), np.diff(bounds))
+            sightings["settled"][order[settled]] = True
+            settled[bounds[:-1]] = False
+            hashes[order[settled]] = scrambled(owners[order[settled]].astype(np.uint64) + hashes.sum())
             yield to_parcels(sightings, (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32))
 
 
@@ -96,12 +99,24 @@ def _anchors(data: np.ndarray, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
     return positions[new], anchor_hashes[new]
 
 
-def _keep_repeated(sightings: np.ndarray) -> pa.Table:
-    order = np.argsort(sightings["fingerprint"].copy())
-    again = np.flatnonzero(~starts_run(sightings["fingerprint"][order]))
-    sightings["repeats"][order[again]] = sightings["repeats"][order[again - 1]] = True
-    keys, positions = sightings["key"][sightings["repeats"]], sightings["position"][sightings["repeats"]]
-    order = np.lexsort((positions, keys))
-    order = order[starts_run(keys[order], positions[order])]
-    bounds = run_bounds(keys[order])
-    return pa.table({"key": keys[order[bounds[:-1]]], "positions": lists(positions[order], bounds)})
+def _grouped(hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that brings equal hashes together, the bounds of their runs, and which runs have several texts."""
+    order = np.argsort(hashes)
+    is_first = starts_run(hashes[order])
+    bounds = np.append(np.flatnonzero(is_first), len(order))
+    return order, bounds, count_per_run(starts_run(keys[order]) & ~is_first, bounds) > 0
+
+
+def _keep_shared(buckets: int, sightings: np.ndarray) -> pa.RecordBatch:
+    """Send the places of shared anchors on to the buckets of their texts."""
+    order, bounds, is_shared = _grouped(sightings["fingerprint"].copy(), sightings["key"].copy())
+    sightings["settled"][order[np.repeat(is_shared, np.diff(bounds))]] = True
+    places = sightings[sightings["settled"]][list(_PLACE.names)].astype(_PLACE)
+    return to_parcels(places, places["key"] % buckets)
+
+
+def _positions_per_text(places: np.ndarray) -> pa.RecordBatch:
+    places = places[np.lexsort((places["position"], places["key"]))]
+    places = places[starts_run(places["key"], places["position"])]
+    bounds = run_bounds(places["key"])
+    return pa.record_batch({"key": places["key"][bounds[:-1]], "positions": lists(places["position"].copy(), bounds)})

@@ -7,32 +7,48 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeferry.llm.arrays import Texts, distinct, lists, merge_intervals, owners_of, row_keys, scrambled, starts_run
+from lakeferry.llm.arrays import (
+    Texts,
+    distinct,
+    lists,
+    merge_intervals,
+    owners_of,
+    row_keys,
+    scrambled,
+    starts_run,
+    structs,
+)
 from lakeferry.llm.repeats.anchors import Shape
-from lakeferry.llm.repeats.records import PARCELS, per_bucket, to_parcels
+from lakeferry.llm.repeats.records import PARCELS, pack, per_bucket, to_parcels
 from lakeferry.llm.repeats.sorting import common_prefixes, multikey_quicksort
+from lakeferry.operators.lineage import materialize
 
 LAST_RANK = 2**63 - 1
+RUNS = "array<struct<start: int, end: int>>"
 
 _SAMPLES_PER_BUCKET = 32
 _MAX_SAMPLES = 1_000_000
 _SUFFIXES_PER_BATCH = 2**17
+_RUN = np.dtype([("rank", "<i8"), ("key", "<i8"), ("start", "<i4"), ("end", "<i4")])
 
 
-def repeats_in_buckets(anchored: DataFrame, suffixes: int, shape: Shape, buckets: int) -> DataFrame:
-    """Sort the suffixes of each `content` at its `positions`, and find what a smaller `rank` has too.
+def repeated_runs(anchored: DataFrame, suffixes: int, shape: Shape, buckets: int) -> DataFrame:
+    """Sort the suffixes of each `content` at its `positions`, and find the `runs` that a smaller `rank` has too.
 
-    Returns `rank`, `key`, and byte ranges as `starts` and `ends`. Where `string` is null, they are repeats. An
-    anchor too frequent for one bucket is spread over several. Each of these then names the first holder of every
-    `string` around that anchor, and whether it is the first of all has to be compared across the buckets.
+    An anchor too frequent for one bucket is spread over several. Each of these then names its first holder of every
+    string around that anchor, and the holders are compared across the buckets: only the earliest is spared.
     """
     splitters = anchored.sparkSession.sparkContext.broadcast(_sample_splitters(anchored, suffixes, shape, buckets))
     parcels = anchored.mapInArrow(partial(_deal, shape, splitters), PARCELS)
-    schema = "rank long, key long, starts array<int>, ends array<int>, string binary"
-    return per_bucket(parcels, buckets, _suffix_record(shape), partial(_find_repeats, shape), schema)
+    search, schema = partial(_find_repeats, shape, buckets), f"{PARCELS}, string binary, rank long"
+    found = materialize(per_bucket(parcels, buckets, _suffix_record(shape), search, schema))
+    earliest = F.min("rank").over(Window.partitionBy("string"))
+    outranked = found.where("string IS NOT NULL").withColumn("earliest", earliest).where("rank > earliest")
+    repeats = found.where("string IS NULL").union(outranked.drop("earliest"))
+    return per_bucket(repeats, buckets, _RUN, _runs_per_text, f"rank long, key long, runs {RUNS}")
 
 
 def _suffix_record(shape: Shape) -> np.dtype:
@@ -96,7 +112,7 @@ def _suffixes(
     return suffixes
 
 
-def _find_repeats(shape: Shape, suffixes: np.ndarray) -> pa.Table:
+def _find_repeats(shape: Shape, buckets: int, suffixes: np.ndarray) -> pa.RecordBatch:
     """Two suffixes lie `shift` bytes into equal strings if they agree that far back and on the rest ahead."""
     surroundings = suffixes.view(np.uint8).reshape(len(suffixes), -1)[:, : suffixes.dtype.fields["rank"][1]]
     order = multikey_quicksort(surroundings)
@@ -112,8 +128,8 @@ def _find_repeats(shape: Shape, suffixes: np.ndarray) -> pa.Table:
     least_shift, most_shift = np.full(len(suffixes), shape.length), np.full(len(suffixes), -1)
     spread, found = np.flatnonzero(suffixes["spread"]), []
     for shift in range(shape.reach + 1):
-        pairs = row_keys(np.cumsum(agree_ahead < shape.length - shift), np.cumsum(agree_behind < shift)[places_backwards])
-        strings = np.unique(pairs, return_inverse=True)[1]
+        same_ahead, same_behind = np.cumsum(agree_ahead < shape.length - shift), np.cumsum(agree_behind < shift)
+        strings = np.unique(row_keys(same_ahead, same_behind[places_backwards]), return_inverse=True)[1]
         is_whole = (behind >= shift) & (ahead >= shape.length - shift)
         earliest = np.full(len(strings), LAST_RANK)
         np.minimum.at(earliest, strings[is_whole], least_ranks[is_whole])
@@ -121,34 +137,49 @@ def _find_repeats(shape: Shape, suffixes: np.ndarray) -> pa.Table:
         np.minimum(least_shift, shift, out=least_shift, where=repeated)
         most_shift[repeated] = shift
         if len(first_here := spread[is_whole[kinds[spread]] & ~repeated[spread]]):
-            found.append(_first_holders(shape, suffixes[first_here], strings[kinds[first_here]], shift))
+            found.append(_first_holders(shape, buckets, suffixes[first_here], strings[kinds[first_here]], shift))
 
     chosen = most_shift >= 0
-    positions = suffixes["position"][chosen]
-    starts, ends = positions - most_shift[chosen], positions - least_shift[chosen] + shape.length
-    repeats, _ = _ranges_per_text(suffixes[chosen], np.zeros(len(starts), int), starts, ends)
-    return pa.concat_tables([repeats.append_column("string", pa.nulls(len(repeats), pa.binary())), *found])
+    runs, _, _ = _merged(_runs_around(suffixes[chosen], -most_shift[chosen], shape.length - least_shift[chosen]))
+    parcels = to_parcels(runs, runs["key"] % buckets)
+    no_strings, no_ranks = (pa.nulls(len(parcels), kind) for kind in (pa.binary(), pa.int64()))
+    return pa.concat_batches([parcels.append_column("string", no_strings).append_column("rank", no_ranks), *found])
 
 
-def _first_holders(shape: Shape, suffixes: np.ndarray, strings: np.ndarray, shift: int) -> pa.Table:
-    starts = suffixes["position"] - shift
-    holders, examples = _ranges_per_text(suffixes, strings, starts, starts + shape.length)
+def _first_holders(shape: Shape, buckets: int, suffixes: np.ndarray, strings: np.ndarray, shift: int) -> pa.RecordBatch:
+    """One parcel for each text and string, labelled with the string and the text's rank."""
+    runs, bounds, examples = _merged(_runs_around(suffixes, -shift, shape.length - shift), strings)
+    holders = suffixes[examples]
     columns = [*range(shape.length + shift - 1, shape.length - 1, -1), *range(shape.length - shift)]
-    spelled = [string.tobytes() for string in suffixes["context"][examples][:, columns]]
-    return holders.append_column("string", pa.array(spelled, pa.binary()))
+    spelled = pa.array([string.tobytes() for string in holders["context"][:, columns]], pa.binary())
+    parcels = pack(runs, bounds, holders["key"] % buckets)
+    return parcels.append_column("string", spelled).append_column("rank", pa.array(holders["rank"].copy()))
 
 
-def _ranges_per_text(
-    suffixes: np.ndarray, strings: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> tuple[pa.Table, np.ndarray]:
-    """One row of merged ranges for each text and string, and one suffix of each row."""
-    identity = (strings, suffixes["key"], suffixes["rank"])
+def _runs_around(suffixes: np.ndarray, first: np.ndarray | int, last: np.ndarray | int) -> np.ndarray:
+    runs = np.empty(len(suffixes), _RUN)
+    runs["rank"], runs["key"] = suffixes["rank"], suffixes["key"]
+    runs["start"], runs["end"] = suffixes["position"] + first, suffixes["position"] + last
+    return runs
+
+
+def _merged(runs: np.ndarray, *apart: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join the runs that touch within each group of one text and the same `apart` values.
+
+    Returns the joined runs, the bounds of the groups among them, and one index of `runs` for each group.
+    """
+    identity = (*apart, runs["key"], runs["rank"])
     order = np.lexsort(identity)
     is_first = starts_run(*(column[order] for column in identity))
-    # Moving each row's ranges far apart lets one pass merge them all.
-    origins = (np.cumsum(is_first) - 1) << 32
-    starts, ends = merge_intervals(origins + starts[order], origins + ends[order])
-    bounds, examples = np.append(np.searchsorted(starts, origins[is_first]), len(starts)), order[is_first]
-    columns = {name: suffixes[name][examples] for name in ("rank", "key")}
-    columns |= {"starts": lists(starts.astype(np.int32), bounds), "ends": lists(ends.astype(np.int32), bounds)}
-    return pa.table(columns), examples
+    # Moving the groups far apart lets one pass merge them all.
+    origins, examples = (np.cumsum(is_first) - 1) << 32, order[is_first]
+    starts, ends = merge_intervals(origins + runs["start"][order], origins + runs["end"][order])
+    joined = runs[examples[starts >> 32]]
+    joined["start"], joined["end"] = starts.astype(np.int32), ends.astype(np.int32)
+    return joined, np.append(np.searchsorted(starts, origins[is_first]), len(starts)), examples
+
+
+def _runs_per_text(runs: np.ndarray) -> pa.RecordBatch:
+    joined, bounds, examples = _merged(runs)
+    listed = lists(structs(start=joined["start"].copy(), end=joined["end"].copy()), bounds)
+    return pa.record_batch({"rank": runs["rank"][examples], "key": runs["key"][examples], "runs": listed})

@@ -14,25 +14,29 @@ PARCELS = "bucket int, parcel binary"
 
 
 def to_parcels(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One row for the records of each bucket, laid out field by field."""
+    """One row for the records of each bucket."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    buckets, fields = buckets[order], [records[name][order] for name in records.dtype.names]
-    bounds, compressor = run_bounds(buckets), zstandard.ZstdCompressor(level=1)
-    parcels = [
-        compressor.compress(b"".join(field[start:end].tobytes() for field in fields)) for start, end in pairwise(bounds)
-    ]
-    return pa.record_batch({"bucket": buckets[bounds[:-1]].astype(np.int32), "parcel": pa.array(parcels, pa.binary())})
+    bounds = run_bounds(buckets[order])
+    return pack(records[order], bounds, buckets[order[bounds[:-1]]])
+
+
+def pack(records: np.ndarray, bounds: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    """One row for each run of records, laid out field by field and addressed to the run's bucket."""
+    compress, fields = zstandard.ZstdCompressor(level=1).compress, [records[name] for name in records.dtype.names]
+    parcels = [compress(b"".join(field[start:end].tobytes() for field in fields)) for start, end in pairwise(bounds)]
+    return pa.record_batch({"bucket": buckets.astype(np.int32), "parcel": pa.array(parcels, pa.binary())})
 
 
 def per_bucket(
-    parcels: DataFrame, buckets: int, record: np.dtype, work: Callable[[np.ndarray], pa.Table], schema: str
+    parcels: DataFrame, buckets: int, record: np.dtype, work: Callable[[np.ndarray], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Give each bucket a task of its own, and apply `work` to its records."""
 
     def unpack(rows: pa.Table) -> pa.Table:
-        return work(_from_parcels(rows["parcel"].to_pylist(), record))
+        return pa.table(work(_from_parcels(rows["parcel"].to_pylist(), record)))
 
-    return parcels.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(unpack, schema)
+    addressed = parcels.select("bucket", "parcel").repartitionById(buckets, "bucket")
+    return addressed.groupBy("bucket").applyInArrow(unpack, schema)
 
 
 def _from_parcels(parcels: list[bytes], record: np.dtype) -> np.ndarray:

@@ -5,13 +5,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.llm.arrays import Texts, bounds_of, lists, merge_intervals, owners_of, ranges, structs
-from lakeferry.llm.frames import free_names, text_or_empty, with_fields
+from lakeferry.functions.columns import with_once
+from lakeferry.llm.arrays import Texts, bounds_of, owners_of, ranges
+from lakeferry.llm.frames import free_names, text_or_empty
 from lakeferry.llm.repeats.anchors import Shape, repeated_anchors
-from lakeferry.llm.repeats.buckets import LAST_RANK, repeats_in_buckets
+from lakeferry.llm.repeats.buckets import LAST_RANK, RUNS, repeated_runs
 from lakeferry.operators.lineage import materialize, materialize_and_measure
 from lakeferry.session import apply_job_settings, releasing_shuffles
 
@@ -41,15 +42,12 @@ def remove_repeated_passages(
         total_bytes = texts.agg(F.sum(F.length("content"))).first()[0]
         anchors = materialize(repeated_anchors(texts, shape, tasks(total_bytes, bucket_bytes)))
         anchored, suffixes = materialize_and_measure(texts.join(anchors, "key"), "coalesce(sum(size(positions)), 0)")
-        found = materialize(repeats_in_buckets(anchored, suffixes, shape, tasks(suffixes, bucket_suffixes)))
+        repeats = materialize(repeated_runs(anchored, suffixes, shape, tasks(suffixes, bucket_suffixes)))
 
-    rank, key, starts, ends = free_names(docs, "rank", "key", "starts", "ends")
-    repeats = _compare_across_buckets(found).toDF(rank, key, starts, ends)
-    joined = docs.withColumns({rank: _rank(), key: _key()}).join(repeats, [rank, key], "left")
-    cut = F.arrow_udf(_cut, "removed array<struct<start: long, end: long>>, kept_bytes binary")
-    none = F.array().cast("array<int>")
-    outcome = cut(text_or_empty(), F.coalesce(starts, none), F.coalesce(ends, none))
-    return with_fields(joined, outcome).drop(rank, key, starts, ends)
+    rank, key, runs = free_names(docs, "rank", "key", "runs")
+    joined = docs.withColumns({rank: _rank(), key: _key()}).join(repeats.toDF(rank, key, runs), [rank, key], "left")
+    marked = joined.withColumn("removed", F.coalesce(runs, F.array().cast(RUNS))).drop(rank, key, runs)
+    return with_once(marked, "kept_bytes", F.arrow_udf(_cut, "binary")(text_or_empty(), "removed"))
 
 
 def _rank() -> Column:
@@ -61,24 +59,10 @@ def _key() -> Column:
     return F.xxhash64(_rank(), text_or_empty())
 
 
-def _compare_across_buckets(found: DataFrame) -> DataFrame:
-    """All repeats of each text. Of the holders that came first in their own buckets, only the earliest is spared."""
-    earliest = F.min("rank").over(Window.partitionBy("string"))
-    outranked = found.where("string IS NOT NULL").withColumn("earliest", earliest).where("rank > earliest")
-    repeats = found.where("string IS NULL").union(outranked.drop("earliest"))
-    gathered = repeats.groupBy("rank", "key").agg(F.collect_list(F.struct("starts", "ends")).alias("parts"))
-    return gathered.select("rank", "key", F.flatten("parts.starts"), F.flatten("parts.ends"))
-
-
-def _cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for contents, all_starts, all_ends in batches:
+def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for contents, removed in batches:
         for rows, texts in Texts.of(contents).blocks():
-            # A gap after each text keeps the runs of neighbours apart.
-            origins = texts.offsets + np.arange(texts.size + 1)
-            shifts = origins[owners_of(all_starts[rows].offsets.to_numpy())]
-            starts, ends = merge_intervals(*(shifts + side[rows].flatten().to_numpy() for side in (all_starts, all_ends)))
-            bounds = np.searchsorted(starts, origins)
-            owners, sizes = owners_of(bounds), ends - starts
-            kept = Texts(np.delete(texts.data, ranges(starts - owners, sizes)), texts.offsets - bounds_of(sizes)[bounds])
-            removed = structs(start=starts - origins[owners], end=ends - origins[owners])
-            yield structs(removed=lists(removed, bounds), kept_bytes=kept.to_arrow().cast(pa.binary()))
+            starts, ends = (side.to_numpy() for side in removed[rows].flatten().flatten())
+            bounds = bounds_of(np.diff(removed[rows].offsets))
+            kept = np.delete(texts.data, ranges(texts.offsets[owners_of(bounds)] + starts, ends - starts))
+            yield Texts(kept, texts.offsets - bounds_of(ends - starts)[bounds]).to_arrow().cast(pa.binary())
