@@ -6,15 +6,16 @@ still too far from its target. The rounds read only keys and sizes; the document
 
 import math
 from bisect import bisect_right
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Mapping, Sequence
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.llm.frames import constant, free_names, text_or_empty
-from lakeferry.operators.lineage import materialize
+from lakeferry.operators.lineage import materialize, release
+from lakeferry.operators.numbering import number_rows
 
 ROW_OVERHEAD_BYTES = 16
 
@@ -31,18 +32,30 @@ class _Cell(NamedTuple):
     size: int
 
 
+class _Splitters(NamedTuple):
+    """Target `i` is nearest to the start of `cells[cuts[i]]`, unless it lies among the rows of one of the `ties`.
+
+    Those are given as the bytes below each key.
+    """
+
+    cells: list[_Cell]
+    cuts: list[int]
+    ties: dict[int, int]
+
+
 def assign_shards(
-    docs: DataFrame, shards: int, key: Column | None = None, tolerance: float = 0.001, task_bytes: int = 2**28
+    docs: DataFrame, shards: int, key: Column | None = None, tolerance: float = 0.001, task_bytes: int = 2**30
 ) -> DataFrame:
     """Add each row's `size` in bytes, its `shard`, and its `slot`, which counts from 0 within the shard.
 
     Shards are consecutive ranges of the integer `key`, by default a hash of `doc_id` and `text` that shuffles the
     corpus. Every boundary lies within `tolerance` of a shard's size from its ideal place, or else at the
-    nearest gap between two keys. A shard larger than `task_bytes` is sorted and numbered by several tasks.
+    nearest gap between two rows. A shard larger than `task_bytes` is sorted and numbered by several tasks.
 
     The size is the text's UTF-8 bytes, none for null, plus 16. A null key comes first. Rows with the same key,
-    such as repeated rows, share a shard and get consecutive slots. Shards stay empty if there are too few rows,
-    or beside a text longer than a shard. No rows give no rows. Columns with the three names are replaced.
+    such as repeated rows, follow each other by `doc_id`, and are divided where a boundary needs it. Shards stay
+    empty if there are too few rows, or beside a text longer than a shard. No rows give no rows. Columns with the
+    three names are replaced.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -58,15 +71,24 @@ def assign_shards(
     cells = _histogram(sizes, [-(2**63)])
     shard_bytes = sum(cell.size for cell in cells) / shards
     per_shard = max(1, math.ceil(shard_bytes / task_bytes))
-    targets = [shard_bytes * number / per_shard for number in range(1, shards * per_shard)]
+    boundaries = range(1, shards * per_shard)
+    targets = [shard_bytes * number / per_shard for number in boundaries]
     # A boundary inside a shard only balances tasks, and need not be precise.
-    slack = [shard_bytes * (0.1 / per_shard if number % per_shard else tolerance) for number in range(1, len(targets) + 1)]
-    cells, cuts = _refine(sizes, cells, targets, slack)
+    slack = [shard_bytes * (0.1 / per_shard if number % per_shard else tolerance) for number in boundaries]
+    cells, cuts, ties = _refine(sizes, cells, targets, slack)
+    release(sizes)
 
-    rows_before = [0, *accumulate(cell.rows for cell in cells)]
-    first_rows = [rows_before[cut] for cut in [0, *cuts]]
-    first_slots = [first - first_rows[number - number % per_shard] for number, first in enumerate(first_rows)]
     placed = _with_rank(keyed, piece, key_name, [cells[cut].low for cut in cuts if cut < len(cells)])
+    rows_before = [0, *accumulate(0 if cell.low in ties else cell.rows for cell in cells)]
+    piece_rows = [rows_before[end] - rows_before[start] for start, end in pairwise([0, *cuts, len(cells)])]
+    if ties:
+        is_tied = F.col(key_name).isin(*ties)
+        divided = _divide_ties(keyed.where(is_tied), key_name, size_name, ties, targets)
+        placed = placed.where(~is_tied).union(divided.select("row.*", "piece"))
+        for number, rows in divided.groupBy("piece").count().collect():
+            piece_rows[number] += rows
+    first_rows = [0, *accumulate(piece_rows[:-1])]
+    first_slots = [first - first_rows[number - number % per_shard] for number, first in enumerate(first_rows)]
     in_piece = F.row_number().over(Window.partitionBy(piece).orderBy(key_name, "doc_id")) - 1
     added = {
         "size": F.col(size_name),
@@ -76,20 +98,19 @@ def assign_shards(
     return placed.repartitionById(len(first_slots), piece).withColumns(added).drop(key_name, size_name, piece)
 
 
-def _refine(
-    sizes: DataFrame, cells: list[_Cell], targets: Sequence[float], slack: Sequence[float]
-) -> tuple[list[_Cell], list[int]]:
-    """Split cells until one begins near enough to each target. Returns them, and that cell for each target."""
+def _refine(sizes: DataFrame, cells: list[_Cell], targets: Sequence[float], slack: Sequence[float]) -> _Splitters:
+    """Split cells until one begins near enough to each target, or the target's cell has only one key left."""
     while True:
         below = [0, *accumulate(cell.size for cell in cells)]
-        cuts, too_wide = [], set()
+        cuts, missed = [], {}
         for target, allowed in zip(targets, slack):
             inside = bisect_right(below, target) - 1
             cuts.append(inside + (inside < len(cells) and below[inside + 1] - target < target - below[inside]))
-            if abs(below[cuts[-1]] - target) > allowed and cells[inside].low < cells[inside].high:
-                too_wide.add(cells[inside])
+            if abs(below[cuts[-1]] - target) > allowed:
+                missed[cells[inside]] = below[inside]
+        too_wide = {cell for cell in missed if cell.low < cell.high}
         if not too_wide:
-            return cells, cuts
+            return _Splitters(cells, cuts, {cell.low: offset for cell, offset in missed.items() if cell.rows > 1})
         cells = sorted([*(cell for cell in cells if cell not in too_wide), *_split(sizes, sorted(too_wide))])
 
 
@@ -109,6 +130,17 @@ def _histogram(sizes: DataFrame, probes: list[int]) -> list[_Cell]:
     return [_Cell(*cell) for probe, *cell in totals if probe]
 
 
+def _divide_ties(rows: DataFrame, key: str, size: str, ties: Mapping[int, int], targets: Sequence[float]) -> DataFrame:
+    """Each `row` with its `piece`, by the exact offset of its middle byte, since no key can tell them apart."""
+    # The serial number is stored, so that repeated tasks agree on the order of rows that are equal in everything.
+    described = [F.struct("*"), key, size, "doc_id", F.xxhash64("text"), F.monotonically_increasing_id()]
+    stored = materialize(rows.select(*described).toDF("row", "key", "size", "doc_id", "text_hash", "number"))
+    numbered = number_rows(stored, ["key"], ["doc_id", "text_hash", "number"], weight="size")
+    below = F.element_at(constant(dict(ties), "map<string, bigint>"), F.col("key").cast("string"))
+    centred = numbered.withColumn("middle", below + F.expr("weight_before + size div 2"))
+    return _with_rank(centred, "piece", "middle", list(map(math.ceil, targets)))
+
+
 def _with_rank(rows: DataFrame, name: str, key: str, boundaries: list[int]) -> DataFrame:
     """Add how many of the sorted boundaries are at most the key, by a binary search with one step per projection."""
     table = constant(boundaries, "array<bigint>")
