@@ -59,7 +59,7 @@ def with_similarity_classes(docs: DataFrame, forest: Forest = Forest(), block_by
     whole. Every row is returned, and no rows give none. Columns with the two names are replaced.
     """
     digest, class_id, n_links = free_names(docs, "digest", "class_id", "n_links")
-    classes = _classes(docs, forest, block_bytes).select("digest", "class_id", "n_links").toDF(digest, class_id, n_links)
+    classes = _classes(docs, forest, block_bytes).drop("leads").toDF(digest, class_id, n_links)
     added = {"class_id": F.coalesce(class_id, "doc_id"), "n_links": F.coalesce(n_links, F.lit(0))}
     joined = docs.withColumn(digest, text_digest()).join(classes, digest, "left")
     return joined.withColumns(added).drop(digest, class_id, n_links)

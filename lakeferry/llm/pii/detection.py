@@ -20,7 +20,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     A column named `pii_spans` is replaced.
     """
     scored = _finding(let("measured", features("wide"), model.probability("measured")), certain=False)
-    accepted = f"filter(transform(proposed, span -> {scored}), span -> span.probability >= {model.threshold('span.kind')})"
+    threshold = model.threshold("span.kind")
+    accepted = f"filter(transform(proposed, span -> {scored}), span -> span.probability >= {threshold})"
     likely = let(
         "proposed",
         proposals("body", POSSIBLE),

@@ -75,12 +75,16 @@ _PATTERNS = (
     _Pattern("secret", _like("AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32), ("", "", *_ASSIGNED)),
     _Pattern("secret", _HEXADECIMAL, _ASSIGNED, ('"', "'", "")),
     _Pattern("secret", _like("*" * 24, "*" * 40, "^" * 40), _ASSIGNED, ('"', "'", "")),
-    _Pattern("secret", _like("~~~~~~##", "**********", "~~~~_~~~#\\!"), ("password: ", "pwd=", 'passwd = "'), ("", '"')),
+    _Pattern(
+        "secret", _like("~~~~~~##", "**********", "~~~~_~~~#\\!"), ("password: ", "pwd=", 'passwd = "'), ("", '"')
+    ),
     _Pattern(None, _like("<your-key>", "${~~~~~~}", "\\*" * 8, "required", "get_~~~~()", "xxxxxxxx"), _ASSIGNED[:4]),
     _Pattern(None, _HEXADECIMAL, ("", "commit ", "sha256: ", "checksum = ", "md5 ", "build ")),
     _Pattern(None, _like("%%%%%%%%-%%%%-4%%%-a%%%-%%%%%%%%%%%%", "~~~~~-~~~~~~-20##-~~~~~", "*" * 22), ("", "id=")),
     _Pattern(None, _like("~~~/~~~~~_v#/~~~~~~~~~~", "~~~~~~~~~~~~~~~~~~~~##"), ("", "file: ")),
-    _Pattern("ip", _like("2%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "2%%%:%%%::%%%%:%%", "fe80::%%%:%%%%"), ("", "IP ")),
+    _Pattern(
+        "ip", _like("2%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "2%%%:%%%::%%%%:%%", "fe80::%%%:%%%%"), ("", "IP ")
+    ),
     _Pattern(None, _like("1#:3#:4#", "0#:1#:2#:###", "!#:!:!#", "!###:!#:!#"), ("", "at ", "server time ")),
     _Pattern("card", _card(valid=True), ("", "", "card ", "Visa: ", "tarjeta ")),
     _Pattern("card", _card(valid=False), ("card number: ", "Mastercard ", "Kreditkarte ", "carte ")),

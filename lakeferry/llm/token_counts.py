@@ -59,7 +59,9 @@ def chars_within(budget: Column | int, prefix_tokens: Column | str = "prefix_tok
     return (F.size(prefix_tokens) - F.array_position(F.reverse(fits), True)).cast("int")
 
 
-def truncated(budget: Column | int, text: Column | str = "text", prefix_tokens: Column | str = "prefix_tokens") -> Column:
+def truncated(
+    budget: Column | int, text: Column | str = "text", prefix_tokens: Column | str = "prefix_tokens"
+) -> Column:
     """The longest prefix of the text that has at most `budget` tokens when it is encoded again."""
     return F.left(text, chars_within(budget, prefix_tokens))
 
