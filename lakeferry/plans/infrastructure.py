@@ -36,10 +36,11 @@ def write_infra_plan(estate: Estate, configs: DataFrame, lakes: DataFrame, run:
     requests = estate.requests().drop("secret_values")
     moves = materialize(
         requests.where(is_given(*DESTINATION_PARAMETERS))
-        .join(configs, "workspace_id")
+        .join(configs.withColumn("has_connector", F.col("storage.hasAccessConnector")).drop("storage"), "workspace_id")
+        .join(lakes.where("account_index = 0").select("workspace_id", "lake_count"), "workspace_id", "left")
         .withColumn("location", overridden("dst_location", "workspace.location"))
-        .withColumn("needs_connector", F.expr("storage.hasAdlsGen2 OR storage.hasAccessConnector"))
-        .drop("storage")
+        .withColumn("needs_connector", F.expr("lake_count IS NOT NULL OR has_connector"))
+        .drop("lake_count", "has_connector")
     )
     existing = with_document(estate.destination("cloud_resources")).where("readable")
     plan = (
