@@ -38,6 +38,11 @@ def folder_transfer(source: Folder, destination: Folder) -> Transfer:
     return transfer
 
 
+def copying_part(run: Run, transfer: Transfer | None) -> Run:
+    """The part of a run that copies. Moving bytes is never the restart of a pass that synced only the listing."""
+    return run if transfer is None else run.part("bytes")
+
+
 def stored_copies(run: Run, transfer: Transfer | None, before_run: bool = False) -> DataFrame | None:
     """The copies that a run may rely on. One that moves bytes does not trust those made in the listing only."""
     copies = _objects(run).before() if before_run else _objects(run).current()

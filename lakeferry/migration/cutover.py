@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.documents import DOCUMENT, MEMBERS, RAW, Json, to_text, with_document, with_member
 from lakeferry.functions.totals import count_where
-from lakeferry.migration.copies import Transfer, copy_objects, latest_try, pending_copies, stored_copies
+from lakeferry.migration.copies import Transfer, copy_objects, copying_part, latest_try, pending_copies, stored_copies
 from lakeferry.migration.outcome import MovedEstate
 from lakeferry.operators.joins import join_per_workspace
 from lakeferry.run import Run
@@ -35,7 +35,7 @@ def cutover_storage(
     entries = join_per_workspace(estate.table("storage_objects"), freezes, spread_by="object_path")
     is_late = F.expr("side = 'source' AND modified_at > freeze_at")
 
-    frozen, run = entries.where(~is_late), run.part("cutover")
+    frozen, run = entries.where(~is_late), copying_part(run.part("cutover"), transfer)
     pending = pending_copies(object_pairs(frozen, stored_copies(run, transfer, before_run=True)))
     done = copy_objects(run.export("cutover/last_sync").replace(pending).written(), run, transfer)
     copied = done.groupBy("workspace_id").agg(count_where("arrived").alias("copied"))

@@ -15,7 +15,7 @@ from lakeferry.functions.text import is_given
 from lakeferry.functions.times import elapsed_text
 from lakeferry.functions.totals import count_where, total, whole_units
 from lakeferry.inventory.config import config_table, configured_lakes, write_configs
-from lakeferry.migration.copies import Transfer, latest_try
+from lakeferry.migration.copies import Transfer, copying_part, latest_try
 from lakeferry.migration.jobs import move_jobs
 from lakeferry.migration.notebooks import move_files
 from lakeferry.migration.secrets import move_secrets
@@ -92,8 +92,7 @@ def migrate_estate(
 
     finished = [execute(stage) for stage in INFRA_STAGES]
     finished += concurrently(spark, *(partial(execute, stage) for stage in DATA_STAGES))
-    storage = _storage_part(run, transfer)
-    failures = synced_containers(storage).groupBy("workspace_id").agg(_failed_copies())
+    failures = synced_containers(run, transfer).groupBy("workspace_id").agg(_failed_copies())
     failures = failures.withColumn("stage", F.lit(STORAGE.name))
     plan = plan.join(failures, ["workspace_id", "stage"], "left").selectExpr(
         "workspace_id", "stage_no", "stage", "IF(failed_copies > 0, 'failed', status) AS status", "failed_copies"
@@ -104,7 +103,7 @@ def migrate_estate(
         total("failed_copies").alias("failed_copies"),
         elapsed_text(F.lit(time.monotonic() - began)).alias("elapsed"),
     )
-    latest_try(storage).log("run/summary", summary)
+    latest_try(copying_part(run, transfer)).log("run/summary", summary)
     stages = plan.join(union_all(finished), ["workspace_id", "stage"], "left")
     return stages.select("workspace_id", "stage_no", "stage", "status", "input_rows")
 
@@ -132,8 +131,8 @@ def migrate_workspace_data(
         return _run_stage(stage, estate, syncing if stage is STORAGE else requests, run, transfer)
 
     concurrently(spark, *(partial(execute, stage) for stage in DATA_STAGES))
-    storage = _storage_part(run, transfer)
-    return latest_try(storage).log("run/data_summary", _data_summary(estate, requests, synced_containers(storage)))
+    summary = _data_summary(estate, requests, synced_containers(run, transfer))
+    return latest_try(copying_part(run, transfer)).log("run/data_summary", summary)
 
 
 def _requests_digest(estate: Estate) -> str:
@@ -176,9 +175,7 @@ def _status(stage: Stage) -> Column:
 
 def _run_stage(stage: Stage, estate: Estate, workspaces: DataFrame, run: Run, transfer: Transfer | None) -> DataFrame:
     """Do a stage for these workspaces unless this run has finished it, and return its record."""
-    if stage is STORAGE:
-        run = _storage_part(run, transfer)
-    record = run.export(f"run/finished/{stage.name}")
+    record = (copying_part(run, transfer) if stage is STORAGE else run).export(f"run/finished/{stage.name}")
     if record.is_written():
         return record.written()
     if not workspaces.isEmpty():
@@ -188,16 +185,11 @@ def _run_stage(stage: Stage, estate: Estate, workspaces: DataFrame, run: Run, tr
     handled = workspaces.join(counts, "workspace_id", "left").selectExpr(
         "workspace_id", f"'{stage.name}' AS stage", "coalesce(count, 0) AS input_rows"
     )
-    if stage is STORAGE and not synced_containers(run).where("failed > 0").isEmpty():
+    if stage is STORAGE and not synced_containers(run, transfer).where("failed > 0").isEmpty():
         return handled
     return record.replace(handled).written()
 
 
-def _storage_part(run: Run, transfer: Transfer | None) -> Run:
-    """A storage stage that synced only the listing has not finished the one that moves bytes."""
-    return run if transfer is None else run.part("bytes")
-
-
 def _failed_copies() -> Column:
     return total("failed").alias("failed_copies")
 

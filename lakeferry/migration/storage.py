@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.totals import count_where, total
-from lakeferry.migration.copies import Transfer, copy_objects, latest_try, pending_copies, stored_copies
+from lakeferry.migration.copies import Transfer, copy_objects, copying_part, latest_try, pending_copies, stored_copies
 from lakeferry.operators.compare import by_presence
 from lakeferry.operators.lineage import materialize
 from lakeferry.plans.accounts import renamed_lakes
@@ -44,7 +44,7 @@ def move_objects(estate: Estate, run: Run, transfer: Transfer | None = None) ->
     and stops nothing else, and a restart retries it. Without one, the listing alone is synced. The export folder
     `storage` gets the objects to copy, and for each try a log entry per container and the totals.
     """
-    entries = estate.table("storage_objects")
+    entries, run = estate.table("storage_objects"), copying_part(run, transfer)
     pending = pending_copies(object_pairs(entries, stored_copies(run, transfer, before_run=True)))
     done = copy_objects(run.export("storage/sync_plan").replace(pending).written(), run, transfer)
     this_try = latest_try(run)
@@ -54,10 +54,10 @@ def move_objects(estate: Estate, run: Run, transfer: Transfer | None = None) ->
     return report
 
 
-def synced_containers(run: Run) -> DataFrame:
+def synced_containers(run: Run, transfer: Transfer | None) -> DataFrame:
     """Every container that `move_objects` synced in this run, with its `source_bytes` and its `failed` copies."""
     schema = "workspace_id bigint, container string, source_bytes bigint, failed bigint"
-    log = latest_try(run).export(_CONTAINER_LOG, schema=schema)
+    log = latest_try(copying_part(run, transfer)).export(_CONTAINER_LOG, schema=schema)
     return log.written() if log.is_written() else small_table(run.spark, [], schema)
 
 
@@ -111,7 +111,8 @@ def against_destination(changes: DataFrame, entries: DataFrame, copies: DataFram
 
 def apply_changes(changes: DataFrame, entries: DataFrame, run: Run, transfer: Transfer | None) -> None:
     """Copy the objects whose `changes` are pending, whatever order they come in."""
-    planned = against_destination(changes, entries, stored_copies(run, transfer, before_run=True))
+    touched = entries.join(changes.select(*OBJECT_KEY), OBJECT_KEY, "left_semi")
+    planned = against_destination(changes, touched, stored_copies(run, transfer, before_run=True))
     copy_objects(materialize(planned.where("pending").drop("standing")), run, transfer)
 
 
@@ -124,7 +125,7 @@ def merge_by_checksum(
     done to each object. Where the `transfer` fails to move an object's bytes, an older copy stays as `failed`.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
-    entries, run = estate.table("storage_objects"), run.part("checksum")
+    entries, run = estate.table("storage_objects"), copying_part(run.part("checksum"), transfer)
     action = (
         by_presence("inserted", "kept")
         .when(F.expr("source_content_md5 IS NULL OR destination_content_md5 IS NULL"), "recopied")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.totals import count_where
-from lakeferry.migration.copies import Transfer, latest_try, stored_copies
+from lakeferry.migration.copies import Transfer, copying_part, latest_try, stored_copies
 from lakeferry.migration.cutover import hand_over_schedules
 from lakeferry.migration.outcome import MovedEstate
 from lakeferry.migration.storage import against_destination, apply_changes
@@ -17,7 +17,7 @@ from lakeferry.sources.estate import Estate
 from lakeferry.sources.id_mapping import current_ids_of
 from lakeferry.sources.objects import OBJECT_KEY
 from lakeferry.sources.requests import freeze_times
-from lakeferry.streaming.feeds import Feed
+from lakeferry.streaming.storage import copy_as_stream
 
 
 def cutover_workspace(
@@ -37,8 +37,8 @@ def cutover_workspace(
         changes = rows.where("side = 'source'")
         return join_per_workspace(changes, freezes, spread_by="object_path").where("modified_at <= freeze_at")
 
-    feed, last_sync = Feed(estate, "storage_objects", run), run.part("last-sync")
-    feed.drain("freeze", until_freeze(feed.rows), lambda rows, batch: apply_changes(rows, entries, batch, transfer))
+    copy_as_stream(estate, run, transfer, "freeze", until_freeze)
+    last_sync = copying_part(run.part("last-sync"), transfer)
     apply_changes(until_freeze(entries), entries, last_sync, transfer)
 
     closing = latest_try(last_sync)

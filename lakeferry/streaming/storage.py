@@ -3,12 +3,14 @@
 No result depends on arrival order, batch boundaries or repeated deliveries.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.times import time_slot
 from lakeferry.functions.totals import count_where, total
-from lakeferry.migration.copies import Transfer, stored_copies
+from lakeferry.migration.copies import Transfer, copying_part, stored_copies
 from lakeferry.migration.storage import apply_changes
 from lakeferry.operators.lineage import materialize
 from lakeferry.run import Run
@@ -30,12 +32,20 @@ def stream_catch_up(
     undoes nothing. An object that the `transfer` fails to move is left to the next sync.
     """
     estate, run = Estate(spark, input_dir), run or Run.start(spark)
-    feed, entries = Feed(estate, "storage_objects", run), estate.table("storage_objects")
-    changes = feed.rows.where("side = 'source'")
-    feed.drain("catch_up", changes, lambda rows, batch: apply_changes(rows, entries, batch, transfer))
+    entries = estate.table("storage_objects")
+    copy_as_stream(estate, run, transfer, "catch_up", lambda rows: rows.where("side = 'source'"))
     return destination_objects(entries, stored_copies(run, transfer)).drop("planned_against")
 
 
+def copy_as_stream(
+    estate: Estate, run: Run, transfer: Transfer | None, name: str, changes: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Copy the `changes` among the listed objects batch by batch. Moving bytes has a checkpoint of its own."""
+    feed, entries = Feed(estate, "storage_objects", run), estate.table("storage_objects")
+    stream = copying_part(run.next(name), transfer).run_id
+    feed.drain(stream, changes(feed.rows), lambda rows, batch: apply_changes(rows, entries, batch, transfer))
+
+
 def stream_copy_progress(
     spark: SparkSession, input_dir: str, run: Run | None = None, gap_minutes: int = 30
 ) -> DataFrame:

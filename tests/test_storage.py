@@ -97,14 +97,14 @@ def transfer(spark, tmp_path):
     return folder_transfer(open_folder(spark, f"{tmp_path}/old"), open_folder(spark, f"{tmp_path}/new"))
 
 
-@pytest.mark.parametrize("job", [sync_storage, merge_by_checksum, cutover_storage])
+@pytest.mark.parametrize("job", [sync_storage, merge_by_checksum, cutover_storage, stream_catch_up])
 def test_a_real_pass_after_a_listing_only_pass_copies_the_bytes(spark, estate, run, transfer, tmp_path, job):
     folder = estate(
         migration_requests=[complete_request(sync_storage=True, freeze_at=NOON)],
         storage_objects=[{"object_path": "x", "content_md5": "aa"}],
     )
-    sync_storage(spark, folder, run)
-    job(spark, folder, run.next(), transfer)
+    job(spark, folder, run)
+    job(spark, folder, run, transfer)
     assert (tmp_path / "new/1/raw/x").read_text() == "abc"
     assert rows_of(run.destination("objects").read(), "bytes_moved") == [(True,)]
 
