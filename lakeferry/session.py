@@ -36,6 +36,8 @@ SESSION_SETTINGS = {
 JOB_SETTINGS = {
     # Split a hot join key even when the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ten thousand long texts in one Arrow batch would be held several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # A JSON object that repeats a key is still an object; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams accept events however late, so their state must be able to outgrow the heap.
