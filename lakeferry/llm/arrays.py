@@ -1,6 +1,7 @@
 """Array helpers with which a task works on a few megabytes of text at a time."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -37,22 +38,19 @@ class Texts(NamedTuple):
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), self.size, buffers)
 
-    def blocks(self, limit: int = BLOCK_BYTES) -> Iterator[tuple[slice, Self]]:
-        """Runs of whole texts with at most `limit` bytes, and their rows. A longer text is a run of its own."""
-        first = 0
-        while first < self.size:
-            begin = self.offsets[first]
-            last = max(first + 1, int(np.searchsorted(self.offsets, begin + limit, "right")) - 1)
-            yield slice(first, last), type(self)(
-                self.data[begin : self.offsets[last]], self.offsets[first : last + 1] - begin
-            )
-            first = last
+    def blocks(self, size: int = BLOCK_BYTES) -> Iterator[tuple[slice, Self]]:
+        """Even runs of whole texts with about `size` bytes, and their rows. A long text makes its run longer."""
+        count = max(1, round(len(self.data) / size))
+        cuts = np.searchsorted(self.offsets, np.arange(count) * len(self.data) // count)
+        for first, last in pairwise(distinct(np.append(cuts, self.size)).tolist()):
+            begin, end = self.offsets[[first, last]]
+            yield slice(first, last), type(self)(self.data[begin:end], self.offsets[first : last + 1] - begin)
 
 
-def text_blocks(batches: Iterable[pa.Array], limit: int = BLOCK_BYTES) -> Iterator[Texts]:
+def text_blocks(batches: Iterable[pa.Array], size: int = BLOCK_BYTES) -> Iterator[Texts]:
     """The texts of a stream of batches, in order, cut into runs of bounded size."""
     for batch in batches:
-        for _, block in Texts.of(batch).blocks(limit):
+        for _, block in Texts.of(batch).blocks(size):
             yield block
 
 

@@ -53,6 +53,5 @@ def lookup_table(rows: DataFrame, row_bytes: str) -> DataFrame:
     `row_bytes` is a SQL expression for the size of one row in memory. A larger table is joined by a shuffle,
     in which adaptive execution splits the hot keys.
     """
-    apply_job_settings(rows.sparkSession)
     table, size = materialize_and_measure(rows, f"coalesce(sum({row_bytes}), 0)")
     return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
