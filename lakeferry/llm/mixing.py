@@ -79,7 +79,7 @@ def fit_mixture(
     A target is `Tempered`, or weights by the column's values as strings; there, null and unlisted values share
     the weight of `OTHER`, by default none. Weights are scaled to the categories that have tokens. No document is
     repeated, so no rate exceeds 1: a category that is too small for its share is kept whole, and `expected`
-    shows the shortfall. Null or negative tokens count as none. The driver holds one number per combination of
+    shows the shortfall. Null or negative tokens count as none. One number is collected per combination of
     the categories that have a target, whatever the size of the corpus.
     """
     if not 0 <= budget_share <= 1:

@@ -52,7 +52,7 @@ def train_span_model(
 ) -> SpanModel:
     """Fit a model on texts (`text`) whose true `spans` (`kind`, `start`, `end`) are known.
 
-    The generators propose spans in every text, and at most `max_spans` of them, chosen by hash, reach the driver.
+    The generators propose spans in every text, and at most `max_spans` of them, chosen by hash, are collected.
     The trees are fitted on three quarters of the texts. The rest calibrates the probabilities (Platt, 1999) and
     sets each kind's threshold: the lowest, from one half up, at which its precision is at least `precision`.
     """

@@ -48,7 +48,9 @@ class Shape:
 
 def repeated_anchors(texts: DataFrame, shape: Shape, buckets: int) -> DataFrame:
     """For the `key` of each binary `content` that has any, the `positions` of the anchors that other texts have."""
-    sightings = texts.select("key", "content").mapInArrow(partial(_sight, shape, buckets), PARCELS)
+    # What a block sends depends on its texts, so a task that is run again must form the same blocks.
+    ordered = texts.select("key", "content").sortWithinPartitions("key")
+    sightings = ordered.mapInArrow(partial(_sight, shape, buckets), PARCELS)
     shared = per_bucket(sightings, buckets, _SIGHTING, partial(_keep_shared, buckets), PARCELS)
     return per_bucket(shared, buckets, _PLACE, _positions_per_text, "key long, positions array<int>")
 

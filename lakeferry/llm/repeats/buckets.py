@@ -27,10 +27,12 @@ from lakeferry.llm.repeats.sorting import common_prefixes, multikey_quicksort
 from lakeferry.operators.lineage import materialize
 
 LAST_RANK = 2**63 - 1
+# Bounds the sample that is collected and the splitters that are broadcast. Beyond it, the buckets grow instead.
+MAX_BUCKETS = 2**19
 RUNS = "array<struct<start: int, end: int>>"
 
 _SAMPLES_PER_BUCKET = 32
-_MAX_SAMPLES = 1_000_000
+_MAX_SAMPLES = 4 * MAX_BUCKETS
 _SUFFIXES_PER_BATCH = 2**17
 _RUN = np.dtype([("rank", "<i8"), ("key", "<i8"), ("start", "<i4"), ("end", "<i4")])
 
@@ -68,7 +70,7 @@ def _suffix_record(shape: Shape) -> np.dtype:
 
 def _sample_splitters(anchored: DataFrame, suffixes: int, shape: Shape, buckets: int) -> np.ndarray:
     """One anchor per bucket boundary, at the quantiles of a sample whose size depends only on `buckets`."""
-    stride = max(1, suffixes // max(2 * buckets, min(_SAMPLES_PER_BUCKET * buckets, _MAX_SAMPLES)))
+    stride = max(1, suffixes // min(_SAMPLES_PER_BUCKET * buckets, _MAX_SAMPLES))
     drawn = f"explode(filter(positions, position -> pmod(xxhash64(draw, position), {stride}) = 0)) AS position"
     sample = (
         anchored.withColumn("draw", F.rand(0))
@@ -86,12 +88,11 @@ def _deal(shape: Shape, splitters: Broadcast, batches: Iterator[pa.RecordBatch])
         owners, positions = owners_of(batch["positions"].offsets.to_numpy()), batch["positions"].flatten().to_numpy()
         places = distinct((texts.offsets[owners] + positions)[positions < np.diff(texts.offsets)[owners]])
         for first in range(0, len(places), _SUFFIXES_PER_BATCH):
-            chosen = places[first : first + _SUFFIXES_PER_BATCH]
-            suffixes = _suffixes(shape, batch, texts.offsets, padded, chosen)
+            suffixes = _suffixes(shape, batch, texts.offsets, padded, places[first : first + _SUFFIXES_PER_BATCH])
             anchors = suffixes["context"][:, : shape.anchor].copy().view(splitters.value.dtype).ravel()
             low, high = (np.searchsorted(splitters.value, anchors, side) for side in ("left", "right"))
             suffixes["spread"] = high - low > 1
-            draws = scrambled((suffixes["key"] + chosen).astype(np.uint64)) >> np.uint64(1)
+            draws = scrambled((suffixes["key"] + suffixes["position"]).astype(np.uint64)) >> np.uint64(1)
             yield to_parcels(suffixes, low + draws.astype(np.int64) % np.maximum(high - low, 1))
 
 

@@ -12,8 +12,8 @@ from lakeferry.functions.columns import with_once
 from lakeferry.llm.arrays import Texts, bounds_of, owners_of, ranges
 from lakeferry.llm.frames import free_names, text_or_empty
 from lakeferry.llm.repeats.anchors import Shape, repeated_anchors
-from lakeferry.llm.repeats.buckets import LAST_RANK, RUNS, repeated_runs
-from lakeferry.operators.lineage import materialize, materialize_and_measure
+from lakeferry.llm.repeats.buckets import LAST_RANK, MAX_BUCKETS, RUNS, repeated_runs
+from lakeferry.operators.lineage import materialize, materialize_and_measure, release
 from lakeferry.session import apply_job_settings, releasing_shuffles
 
 
@@ -36,13 +36,14 @@ def remove_repeated_passages(
     texts = docs.select(_rank().alias("rank"), _key().alias("key"), text_or_empty().cast("binary").alias("content"))
 
     def tasks(work: int | None, per_task: int) -> int:
-        return max(spark.sparkContext.defaultParallelism, math.ceil((work or 0) / per_task))
+        return min(max(spark.sparkContext.defaultParallelism, math.ceil((work or 0) / per_task)), MAX_BUCKETS)
 
     with releasing_shuffles(spark):
         total_bytes = texts.agg(F.sum(F.length("content"))).first()[0]
         anchors = materialize(repeated_anchors(texts, shape, tasks(total_bytes, bucket_bytes)))
         anchored, suffixes = materialize_and_measure(texts.join(anchors, "key"), "coalesce(sum(size(positions)), 0)")
         repeats = materialize(repeated_runs(anchored, suffixes, shape, tasks(suffixes, bucket_suffixes)))
+    release(anchors, anchored)
 
     rank, key, runs = free_names(docs, "rank", "key", "runs")
     joined = docs.withColumns({rank: _rank(), key: _key()}).join(repeats.toDF(rank, key, runs), [rank, key], "left")

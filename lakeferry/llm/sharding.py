@@ -1,7 +1,7 @@
 """Shards of equal bytes, by histogram sort (Kale and Krishnan, 1993).
 
-Each round counts the exact bytes below some candidate boundaries, and puts new candidates where a splitter is
-still too far from its target. The rounds read only keys and sizes; the documents are exchanged once.
+Each pass counts the exact bytes below some candidate boundaries, and puts new candidates where a splitter is
+still too far from its target. The passes read only keys and sizes; the documents are exchanged once.
 """
 
 import math
@@ -20,7 +20,9 @@ from lakeferry.operators.numbering import number_rows
 ROW_OVERHEAD_BYTES = 16
 
 _PROBES_PER_SPLITTER = 64
-_PROBES_PER_ROUND = 2**16
+_PROBES_PER_PASS = 2**16
+# Shards are cut into no more pieces than this in all, which bounds the histogram whatever the size of the corpus.
+_MAX_PIECES = 2**16
 
 
 class _Cell(NamedTuple):
@@ -70,7 +72,7 @@ def assign_shards(
     sizes = materialize(keyed.select(F.col(key_name).alias("key"), F.col(size_name).alias("size")))
     cells = _histogram(sizes, [-(2**63)])
     shard_bytes = sum(cell.size for cell in cells) / shards
-    per_shard = max(1, math.ceil(shard_bytes / task_bytes))
+    per_shard = max(1, min(math.ceil(shard_bytes / task_bytes), _MAX_PIECES // shards))
     boundaries = range(1, shards * per_shard)
     targets = [shard_bytes * number / per_shard for number in boundaries]
     # A boundary inside a shard only balances tasks, and need not be precise.
@@ -115,7 +117,7 @@ def _refine(sizes: DataFrame, cells: list[_Cell], targets: Sequence[float], slac
 
 
 def _split(sizes: DataFrame, cells: list[_Cell]) -> list[_Cell]:
-    parts = max(4, min(_PROBES_PER_SPLITTER, _PROBES_PER_ROUND // len(cells)))
+    parts = max(4, min(_PROBES_PER_SPLITTER, _PROBES_PER_PASS // len(cells)))
     probes = {cell.low + (cell.high - cell.low + 1) * part // parts for cell in cells for part in range(parts)}
     highs = constant([cell.high for cell in cells], "array<bigint>")
     ranked = _with_rank(sizes, "cell", "key", [cell.low for cell in cells])
