@@ -2,8 +2,13 @@
 
 Every stage is written as Parquet to the shared folder and read again, so a lost executor repeats only tasks of
 the current stage. A stage takes the session, what its predecessor kept, and the input folder.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py INPUT OUTPUT
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +16,7 @@ from lakeferry.llm import assign_shards, drop_near_duplicates, filter_by_quality
 from lakeferry.llm.frames import read_table
 from lakeferry.llm.jobs import SHARDS, draw_mixture
 from lakeferry.operators.lineage import materialize
-from lakeferry.session import releasing_shuffles
+from lakeferry.session import build_session, releasing_shuffles
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("input", help="folder with the tables documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder that gets one subfolder per shard")
+    arguments = parser.parse_args(argv)
+    shards = run(build_session(), arguments.input).sortWithinPartitions("shard", "slot")
+    shards.write.partitionBy("shard").parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

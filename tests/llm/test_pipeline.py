@@ -28,7 +28,7 @@ def input_dir(spark, tmp_path_factory):
     return write_inputs(spark, tmp_path_factory.mktemp("corpus"), docs)
 
 
-def test_each_stage_takes_out_what_it_should(spark, input_dir):
+def test_each_stage_takes_out_what_it_should(spark, input_dir, tmp_path):
     stages = dict(corpus_pipeline.STAGES)
     docs = original = spark.read.parquet(f"{input_dir}/documents.parquet")
     for name, others in [
@@ -44,8 +44,9 @@ def test_each_stage_takes_out_what_it_should(spark, input_dir):
 
     mixed = materialize(stages["mixing"](spark, docs, input_dir))
     assert mixed.dtypes == original.dtypes and set() < set(rows_of(mixed)) <= set(rows_of(docs))
-    result = corpus_pipeline.run(spark, input_dir)
-    assert rows_of(result) == rows_of(stages["sharding"](spark, mixed, input_dir))
+    corpus_pipeline.main([input_dir, str(tmp_path / "shards")])
+    result, placed = spark.read.parquet(str(tmp_path / "shards")), ("doc_id", "size", "shard", "slot")
+    assert rows_of(result, *placed) == rows_of(stages["sharding"](spark, mixed, input_dir), *placed)
     assert rows_of(result.drop("size", "shard", "slot")) == rows_of(mixed)
     assert_clashing_columns_survive(result)
 
