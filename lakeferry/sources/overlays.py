@@ -41,8 +41,7 @@ class Overlay:
         if stored is None:
             return rows
         current = self._revisions(exported).withColumnRenamed("planned_against", "revision")
-        outdated = stored.join(current, [*self.key]).where("NOT planned_against <=> revision")
-        standing = stored.join(outdated.select(*self.key), [*self.key], "left_anti")
+        standing = stored.join(current, [*self.key], "left").where("planned_against <=> revision")
         standing = standing.withColumn("side", F.lit("destination")).select(*rows.columns)
         return rows.join(standing, [*self.key], "left_anti").unionByName(standing).select(*rows.columns)
 

@@ -51,6 +51,7 @@ def test_edits_at_the_destination_outrank_what_earlier_imports_stored(spark, est
     assert tree_after({}, {"/a": "edited too"}) == [("kept", "edited too")]
     assert files_below(run.destination_dir) == stored
     assert tree_after({"/a": "ours"}, {"/a": "edited too"}) == [("overwritten", "ours")]
+    assert tree_after({"/a": "ours"}, {}) == [("created", "ours")]
 
 
 def test_paths_are_rewritten_as_a_scan_of_each_text_would(spark, input_dir):
