@@ -44,7 +44,7 @@ def assess_quality(docs: DataFrame, host: str = "source", rules: QualityRules =
       word that equal an earlier line), `n_repeat_words` (words in a run of three that the text has twice).
     - `base_failed`: too few words, or too many of them repeated.
     - `n_removed_lines`, `n_removed_words`, `clean_text`: the boilerplate, and what is left without it.
-    - `kept`: neither failed nor depleted, that is, with too large a share of its words removed.
+    - `kept`: neither failed nor depleted, that is, left with too few words or too small a share of them.
 
     Lines are compared in lower case, with all digits alike and blanks collapsed. Documents are distinct if their
     texts are, so copies and repeated rows count once and do not turn each other into boilerplate. Documents
@@ -59,9 +59,10 @@ def assess_quality(docs: DataFrame, host: str = "source", rules: QualityRules =
 
     n_words, removed_words = F.col("n_words"), F.coalesce(words, F.lit(0))
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
+    depleted = (n_words - removed_words < rules.min_words) | (100 * removed_words > rules.max_removed_percent * n_words)
     added = {
         "base_failed": failed,
-        "kept": ~failed & (100 * removed_words <= rules.max_removed_percent * n_words),
+        "kept": ~failed & ~depleted,
         "n_removed_lines": F.coalesce(F.array_size(numbers), F.lit(0)).cast("long"),
         "n_removed_words": removed_words,
         "clean_text": F.when(F.isnull(numbers), F.col("text")).otherwise(_without_lines(F.col(numbers))),

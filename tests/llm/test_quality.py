@@ -48,6 +48,13 @@ def test_boilerplate_goes_per_host_and_depleted_documents_are_rejected(
     ]
 
 
+def test_a_document_is_depleted_by_the_words_left_or_by_the_share_removed(spark):
+    sizes = [(1, 50), (1, 49), (60, 60), (60, 59)]
+    texts = [f"{prose('menu', menu)}\n{prose((menu, own), own)}" for menu, own in sizes]
+    assessed = assess_quality(numbered(spark, texts), rules=QualityRules(min_line_documents=2))
+    assert rows_of(assessed, "doc_id", "base_failed", "kept") == [(n, False, n % 2 == 0) for n in range(4)]
+
+
 def test_a_line_must_pass_the_share_or_the_absolute_limit(spark):
     rows = [(n, f"{prose(n, 3)}\n{'rare' * (n < 5)}\n{'common' * (n < 9)}", "en", None) for n in range(20)]
     for rules, removed in [
