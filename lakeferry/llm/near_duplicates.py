@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.arrays import BLANK_SEPARATED, Texts, distinct, owners_of, row_keys
@@ -31,6 +31,8 @@ BLOCK_BYTES = 2**20
 # A text weighs at least this much in its block, which bounds the side of a tile's matrix.
 _LEAST_TEXT_BYTES = 2**10
 _SHINGLES_PER_PRODUCT = 2048
+# The `party` of nodes that are to be compared with all their candidates.
+_NO_PARTY = -1
 
 
 class _Links(NamedTuple):
@@ -47,8 +49,8 @@ def similar_pairs(docs: DataFrame, forest: Forest = Forest(), block_bytes: int =
     A text goes by the smallest id among its copies, and `doc_id` is the smaller of the two. There can be as many
     links as pairs in a group of near copies; `with_similarity_classes` counts them without listing them.
     """
-    tiles = _tiles(docs, *_distinct_texts(docs, forest), forest, block_bytes)
-    return _verified(tiles, forest, _list_links, "doc_id long, other_id long, jaccard double")
+    candidates = _Candidates(docs, forest, block_bytes)
+    return candidates.verify(candidates.nodes, _list_links, "doc_id long, other_id long, jaccard double")
 
 
 def with_similarity_classes(docs: DataFrame, forest: Forest = Forest(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -59,15 +61,28 @@ def with_similarity_classes(docs: DataFrame, forest: Forest = Forest(), block_by
     whole. Every row is returned, and no rows give none. Columns with the two names are replaced.
     """
     digest, class_id, n_links = free_names(docs, "digest", "class_id", "n_links")
-    classes = _classes(docs, forest, block_bytes).drop("leads").toDF(digest, class_id, n_links)
+    candidates = _Candidates(docs, forest, block_bytes)
+    summaries = candidates.summarize(candidates.nodes)
+    classes = (
+        _classes(candidates.texts, components(summaries, scope=()))
+        .join(summaries.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .selectExpr("digest", "class_id", "coalesce(links, 0) + copies - 1")
+        .toDF(digest, class_id, n_links)
+    )
     added = {"class_id": F.coalesce(class_id, "doc_id"), "n_links": F.coalesce(n_links, F.lit(0))}
-    joined = docs.withColumn(digest, text_digest()).join(classes, digest, "left")
+    joined = docs.withColumn(digest, text_digest()).join(lookup_table(classes, "80"), digest, "left")
     return joined.withColumns(added).drop(digest, class_id, n_links)
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Exactly one row of each class, unchanged: the one with the least `doc_id`, and among ties a fixed one."""
-    classes = _classes(docs, forest, block_bytes)
+    """Exactly one row of each class, unchanged: the one with the least `doc_id`, and among ties a fixed one.
+
+    Links are not counted here, so texts that are already connected are not compared, and a huge group of near
+    copies takes time in proportion to its size.
+    """
+    candidates = _Candidates(docs, forest, block_bytes)
+    classes = _classes(candidates.texts, candidates.connect())
+    classes = lookup_table(classes.select("digest", "class_id", "leads"), "80")
     rows = docs.select(F.struct("*").alias("row"), text_digest().alias("text_digest"), F.col("doc_id").alias("id"))
     same_text = F.col("text_digest") == F.col("digest")
     leading = rows.join(classes.where("leads"), same_text & F.expr("id <=> class_id"), "left_semi")
@@ -75,9 +90,81 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), block_bytes
     return rows.join(classes, same_text, "left_anti").select("row.*").union(first.select("row.*"))
 
 
+class _Candidates:
+    """The distinct `texts` of some documents, and as `nodes` those that share a bucket with another."""
+
+    def __init__(self, docs: DataFrame, forest: Forest, block_bytes: int):
+        apply_job_settings(docs.sparkSession)
+        self._forest, self._block_bytes = forest, block_bytes
+        self.texts, text_count = _distinct_texts(docs, forest)
+        members = candidate_buckets(self.texts, text_count, forest)
+        buckets = members.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
+        self._members = materialize(lookup(members, buckets.where("size > 1").drop("size"), ["bucket"]))
+        # Nodes with the same anchor, the least node that they meet, are likely to be similar.
+        anchors = self._members.groupBy("node").agg(F.min("anchor").alias("anchor"))
+        anchored = lookup_table(anchors.join(self.texts.drop("labels"), "node"), "96")
+        self.nodes = materialize(
+            docs.select(F.col("doc_id").alias("id"), text_or_empty().alias("text"))
+            .join(anchored, F.expr("id <=> first_id") & (text_digest() == F.col("digest")))
+            .select("node", "first_id", "copies", "weight", "anchor", "text")
+            .dropDuplicates(["node"])
+        ).withColumn("party", F.lit(_NO_PARTY))
+
+    def connect(self) -> DataFrame:
+        """The `root` of every `node` that is linked to a smaller one, without comparing more than that takes.
+
+        Of the nodes of one anchor, only the first block is compared with the others at first. That connects nearly
+        all of a group of near copies. Then the rest is compared, except within the large components found so far.
+        """
+        parted = self._with_parts(self.nodes).withColumn("party", F.expr(f"IF(part = 0, {_NO_PARTY}, 0)"))
+        parted, postponed = materialize_and_measure(parted.drop("part"), f"count_if(party != {_NO_PARTY})")
+        roots = components(self.summarize(parted), scope=())
+        if not postponed:
+            return roots
+        rest = parted.where(F.col("party") != _NO_PARTY).join(roots, "node", "left")
+        rest = rest.withColumn("root", F.coalesce("root", "node")).drop("party")
+        party = F.expr(f"IF(sum(weight) > {self._block_bytes}, root, {_NO_PARTY}) AS party")
+        links = self.summarize(lookup(rest, rest.groupBy("root").agg(party), ["root"]))
+        return components(links.select("node", "target").union(roots), scope=())
+
+    def summarize(self, nodes: DataFrame) -> DataFrame:
+        """Per tile, each linked `node` with its `links` in rows, and a `target` that keeps the links' components."""
+        return materialize(self.verify(nodes, _summarize_links, "node long, target long, links long"))
+
+    def verify(self, nodes: DataFrame, report: Callable[[pa.Table, _Links], pa.Table], schema: str) -> DataFrame:
+        """`report` the links among some nodes, tile by tile. Two nodes of the same `party` are not compared."""
+        forest, tile = self._forest, {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+
+        def verify_tile(texts: pa.Table) -> pa.Table:
+            texts = texts.sort_by("node")
+            return report(texts, _links(texts, forest))
+
+        routed = self.nodes.select("node", "first_id", "copies", "text").join(self._routes(nodes), "node")
+        tiles = routed.withColumns(tile).repartition(shuffle_partitions(nodes.sparkSession), *tile)
+        return tiles.groupBy(*tile).applyInArrow(verify_tile, schema)
+
+    def _routes(self, nodes: DataFrame) -> DataFrame:
+        """Each `node` with its `block`, once for every `other` block in which it has a candidate."""
+        placed = self._with_parts(nodes).selectExpr("node", "party", "xxhash64(anchor, party, part) AS block")
+        located = materialize(self._members.drop("anchor").join(placed, "node"))
+        others = located.selectExpr("bucket", "party AS other_party", "block AS other")
+        return (
+            located.join(others.drop("other").distinct(), "bucket")
+            .where(f"party = {_NO_PARTY} OR party != other_party")
+            .join(others.distinct(), ["bucket", "other_party"])
+            .select("node", "block", "other")
+            .distinct()
+        )
+
+    def _with_parts(self, nodes: DataFrame) -> DataFrame:
+        """Deal the nodes of each anchor and party into as many blocks (`part`) as their weight needs."""
+        nodes, crowd = nodes.select("node", "weight", "anchor", "party"), ["anchor", "party"]
+        parts = nodes.groupBy(*crowd).agg(F.ceil(F.sum("weight") / self._block_bytes).alias("parts"))
+        return lookup(nodes, parts, crowd).selectExpr(*nodes.columns, "pmod(xxhash64(node, parts), parts) AS part")
+
+
 def _distinct_texts(docs: DataFrame, forest: Forest) -> tuple[DataFrame, int]:
     """A numbered `node` for each text, with its `digest`, `first_id`, `copies`, `weight` and `labels`."""
-    apply_job_settings(docs.sparkSession)
     labelled = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         text_digest().alias("digest"),
@@ -89,65 +176,19 @@ def _distinct_texts(docs: DataFrame, forest: Forest) -> tuple[DataFrame, int]:
     return materialize_and_measure(texts.withColumn("node", F.monotonically_increasing_id()), "count(*)")
 
 
-def _tiles(docs: DataFrame, texts: DataFrame, text_count: int, forest: Forest, block_bytes: int) -> GroupedData:
-    """The texts of each tile. A text goes only to the tiles in which it has a candidate."""
-    members = candidate_buckets(texts, text_count, forest)
-    shared = members.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("size")).where("size > 1")
-    members = materialize(lookup(members, shared.drop("size"), ["bucket"]))
-
-    anchored = members.groupBy("node").agg(F.min("anchor").alias("anchor")).join(texts.drop("labels"), "node")
-    parts = anchored.groupBy("anchor").agg(F.ceil(F.sum("weight") / block_bytes).alias("parts"))
-    placed = lookup(anchored, parts, ["anchor"]).selectExpr(
-        "node", "digest", "first_id", "copies", "xxhash64(anchor, pmod(xxhash64(digest), parts)) AS block"
-    )
-    placed = lookup_table(placed, "96")
-
-    located = members.join(placed.select("node", "block"), "node")
-    neighbours = located.selectExpr("bucket", "block AS other_block").distinct()
-    routes = located.join(neighbours, "bucket").select("node", "other_block").distinct()
-    bodies = (
-        docs.select(F.col("doc_id").alias("id"), text_or_empty().alias("text"))
-        .join(placed, F.expr("id <=> first_id") & (text_digest() == F.col("digest")))
-        .select("node", "first_id", "copies", "block", "text")
-        .dropDuplicates(["node"])
-    )
-    tile = {"low": F.least("block", "other_block"), "high": F.greatest("block", "other_block")}
-    routed = bodies.join(routes, "node").withColumns(tile)
-    return routed.repartition(shuffle_partitions(docs.sparkSession), *tile).groupBy(*tile)
-
-
-def _classes(docs: DataFrame, forest: Forest, block_bytes: int) -> DataFrame:
-    """For each `digest` with a link or a copy: `class_id`, `n_links`, and whether that text `leads` its class."""
-    texts, text_count = _distinct_texts(docs, forest)
-    tiles = _tiles(docs, texts, text_count, forest, block_bytes)
-    summaries = materialize(_verified(tiles, forest, _summarize_links, "node long, target long, links long"))
-    roots = components(summaries.select("node", "target"), scope=())
-    linked = (
-        summaries.selectExpr("node", "node AS root", "links")
-        .union(roots.selectExpr("node", "root", "0"))
-        .groupBy("node")
-        .agg(F.min("root").alias("root"), F.sum("links").alias("links"))
-    )
+def _classes(texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """The texts that have a link or a copy, with their `class_id` and whether they are the one that `leads` it."""
+    linked = roots.union(roots.select("root", "root").distinct())
     grouped = (
-        texts.join(linked, "node", "left")
-        .where("copies > 1 OR links > 0")
-        .selectExpr("digest", "first_id", "coalesce(root, node) AS root", "coalesce(links, 0) + copies - 1 AS n_links")
+        texts.drop("labels")
+        .join(linked, "node", "left")
+        .where("copies > 1 OR root IS NOT NULL")
+        .withColumn("root", F.coalesce("root", "node"))
     )
     leaders = grouped.groupBy("root").agg(F.expr("min(struct(first_id IS NULL, first_id, digest)) AS leader"))
-    classes = lookup(grouped, leaders, ["root"]).selectExpr(
-        "digest", "leader.first_id AS class_id", "n_links", "digest = leader.digest AS leads"
+    return lookup(grouped, leaders, ["root"]).selectExpr(
+        "node", "digest", "copies", "leader.first_id AS class_id", "digest = leader.digest AS leads"
     )
-    return lookup_table(classes, "80")
-
-
-def _verified(
-    tiles: GroupedData, forest: Forest, report: Callable[[pa.Table, _Links], pa.Table], schema: str
-) -> DataFrame:
-    def verify(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
-        return report(tile, _links(tile, forest))
-
-    return tiles.applyInArrow(verify, schema)
 
 
 def _links(tile: pa.Table, forest: Forest) -> _Links:

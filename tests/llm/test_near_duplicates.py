@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from lakeferry.llm import Forest, drop_near_duplicates, frames, similar_pairs, with_similarity_classes
+from lakeferry.llm import Forest, drop_near_duplicates, frames, near_duplicates, similar_pairs, with_similarity_classes
 from lakeferry.llm.jobs import similarity_report
 from tests.llm.corpus import assert_clashing_columns_survive, documents, numbered, prose, with_clashing_columns
 from tests.support import in_order, read_input, rows_of
@@ -66,12 +66,26 @@ def test_classes_and_link_counts_match_brute_force(spark, odd_rows, as_if_large,
 def test_one_row_of_each_class_stays(spark, odd_rows):
     rows = [*odd_rows, odd_rows[-1]]
     docs = with_clashing_columns(documents(spark, rows), "class_id", "leads")
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, block_bytes=4000)
     leaders = {class_id for _, class_id, _ in brute_force_classes(rows[:-4])}
     assert rows_of(kept, "doc_id", "text") == in_order([*(rows[doc_id] for doc_id in leaders), rows[-4], rows[-1]])
     assert kept.columns == docs.columns
 
 
+def test_a_huge_group_is_connected_without_comparing_all_its_blocks(spark, monkeypatch):
+    routed, routes = [], near_duplicates._Candidates._routes
+
+    def counting(*arguments):
+        table = routes(*arguments)
+        routed.append(table.count())
+        return table
+
+    monkeypatch.setattr(near_duplicates._Candidates, "_routes", counting)
+    docs = numbered(spark, [f"{prose('crowd', 100)} {number}" for number in range(1000)])
+    assert rows_of(drop_near_duplicates(docs, block_bytes=20_000), "doc_id") == [(0,)]
+    assert sum(routed) < 5 * 1000
+
+
 def test_pairs_at_the_threshold_are_found_and_those_below_are_not(spark):
     """With 44 words a text has 40 shingles, of which its first 36 words have 32 and its first 35 have 31."""
     texts = [" ".join(prose(seed, 44).split()[:size]) for seed in range(600) for size in (44, 36 - seed % 2)]
