@@ -34,8 +34,9 @@ def with_prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Each entry is what the tokenizer would give for that prefix alone, so the entries may go down as well as up.
     The tokenizer must be a byte-level BPE in the format of the `tokenizers` library; special strings in a text
-    count as one token, and none are added. A null or empty text gives `[0]`. Every row is kept and treated by
-    itself, in time and memory linear in its text. A column named `prefix_tokens` is replaced.
+    count as one token, and none are added. A null or empty text gives `[0]`, and bytes that are not UTF-8 read as
+    U+FFFD. Every row is kept and treated by itself, in time and memory linear in its text. A column named
+    `prefix_tokens` is replaced.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     _require_byte_level_bpe(json.loads(definition))
@@ -47,7 +48,7 @@ def with_prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         counter = _PrefixCounter(Tokenizer.from_str(shared.value))
         return map(counter.count, text_blocks(batches, _BLOCK_BYTES))
 
-    return docs.withColumn("prefix_tokens", count_prefixes(text_or_empty()))
+    return docs.withColumn("prefix_tokens", count_prefixes(F.make_valid_utf8(text_or_empty())))
 
 
 def token_count(prefix_tokens: Column | str = "prefix_tokens") -> Column:

@@ -56,6 +56,7 @@ def write_token_files(
     comes first; rows with the same one are all written, ordered by a hash of their text. A document is never
     split, however long. No rows give no files and an empty manifest. Other columns are ignored. Files appear
     under their names only when complete, so a lost task is harmless. A finished corpus is never overwritten.
+    Bytes that are not UTF-8 read as U+FFFD.
     """
     spark = docs.sparkSession
     if Location(spark, folder).contains("manifest"):
@@ -64,7 +65,7 @@ def write_token_files(
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
     order = ["doc_id", F.xxhash64("text")]
     written = (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(text_or_empty()).alias("text"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(

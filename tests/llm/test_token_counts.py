@@ -48,6 +48,12 @@ def test_null_empty_repeated_and_very_long_texts(spark, path, count):
     assert rows_of(counted) == [(doc_id, count(text)) for doc_id, text in rows]
 
 
+def test_bytes_that_are_not_utf8_count_as_a_replacement_character(spark, path, count):
+    # The broken text is made up for the test.
+    broken = spark.sql("SELECT string(X'61FF62') AS text")
+    assert rows_of(with_prefix_counts(broken, path).select(token_count())) == [(count("a\ufffdb"),)]
+
+
 def test_no_rows_and_clashing_columns(spark, path):
     assert with_prefix_counts(documents(spark, []), path).count() == 0
     docs = with_clashing_columns(numbered(spark, ["a b"]), "prefix_tokens")
