@@ -33,6 +33,7 @@ _LEAST_TEXT_BYTES = 2**10
 _SHINGLES_PER_PRODUCT = 2048
 # The `party` of nodes that are to be compared with all their candidates.
 _NO_PARTY = -1
+_CROWD = ["anchor", "party"]
 
 
 class _Links(NamedTuple):
@@ -144,23 +145,26 @@ class _Candidates:
         return tiles.groupBy(*tile).applyInArrow(verify_tile, schema)
 
     def _routes(self, nodes: DataFrame) -> DataFrame:
-        """Each `node` with its `block`, once for every `other` block in which it has a candidate."""
-        placed = self._with_parts(nodes).selectExpr("node", "party", "xxhash64(anchor, party, part) AS block")
-        located = materialize(self._members.drop("anchor").join(placed, "node"))
-        others = located.selectExpr("bucket", "party AS other_party", "block AS other")
+        """Each `node` with its `block`, once for every `other` block in which it may have a candidate.
+
+        A bucket names the range of parts that it has of each anchor, so nodes are multiplied only at the end.
+        """
+        located = materialize(self._members.drop("anchor").join(self._with_parts(nodes).drop("weight"), "node"))
+        ours = located.selectExpr("bucket", "node", "party AS own_party", "xxhash64(anchor, party, part) AS block")
+        theirs = located.groupBy("bucket", *_CROWD).agg(F.min("part").alias("first"), F.max("part").alias("last"))
         return (
-            located.join(others.drop("other").distinct(), "bucket")
-            .where(f"party = {_NO_PARTY} OR party != other_party")
-            .join(others.distinct(), ["bucket", "other_party"])
-            .select("node", "block", "other")
-            .distinct()
+            ours.join(theirs, "bucket")
+            .where(f"party = {_NO_PARTY} OR party != own_party")
+            .groupBy("node", "block", *_CROWD)
+            .agg(F.explode(F.sequence(F.min("first"), F.max("last"))).alias("part"))
+            .selectExpr("node", "block", "xxhash64(anchor, party, part) AS other")
         )
 
     def _with_parts(self, nodes: DataFrame) -> DataFrame:
         """Deal the nodes of each anchor and party into as many blocks (`part`) as their weight needs."""
-        nodes, crowd = nodes.select("node", "weight", "anchor", "party"), ["anchor", "party"]
-        parts = nodes.groupBy(*crowd).agg(F.ceil(F.sum("weight") / self._block_bytes).alias("parts"))
-        return lookup(nodes, parts, crowd).selectExpr(*nodes.columns, "pmod(xxhash64(node, parts), parts) AS part")
+        nodes = nodes.select("node", "weight", *_CROWD)
+        parts = nodes.groupBy(*_CROWD).agg(F.ceil(F.sum("weight") / self._block_bytes).alias("parts"))
+        return lookup(nodes, parts, _CROWD).selectExpr(*nodes.columns, "pmod(xxhash64(node, parts), parts) AS part")
 
 
 def _distinct_texts(docs: DataFrame, forest: Forest) -> tuple[DataFrame, int]:
