@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeferry.functions.columns import with_once
 from lakeferry.llm.frames import constant, free_names, text_or_empty
 from lakeferry.operators.lineage import materialize, release
 from lakeferry.operators.numbering import number_rows
@@ -150,4 +151,5 @@ def _with_rank(rows: DataFrame, name: str, key: str, boundaries: list[int]) -> D
     for bit in reversed(range(len(boundaries).bit_length())):
         further = F.col(name) + 2**bit
         rows = rows.withColumn(name, F.when(F.get(table, further - 1) <= F.col(key), further).otherwise(F.col(name)))
-    return rows
+    # A filter pushed below these steps would triple in size with each of them.
+    return with_once(rows, name, F.col(name))

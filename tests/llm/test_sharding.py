@@ -61,6 +61,12 @@ def test_a_key_that_fills_several_shards_is_divided(spark, as_if_large):
     assert_gapless(sharded)
 
 
+def test_one_of_very_many_shards_can_be_picked(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'' AS text")
+    picked = assign_shards(docs, 1500, F.col("doc_id")).where("shard = 1234")
+    assert rows_of(picked, "doc_id", "slot") == [(2468, 0), (2469, 1)]
+
+
 def test_few_rows_no_rows_and_clashing_columns(spark):
     assert assign_shards(documents(spark, []), 4).count() == 0
     assert rows_of(assign_shards(numbered(spark, ["a", "b"]), 1), "shard", "slot") == [(0, 0), (0, 1)]
