@@ -7,8 +7,13 @@ put after every `<` that leads to a `|` over nothing but backslashes, and the ro
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.session import shuffle_partitions
+
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
+# The examples of a conversation with more turns are made by several tasks, each for one stretch of it.
+LONG_CONVERSATION_TURNS = 1024
+STRETCH_TURNS = 64
 
 
 def expand_prefix_targets(
@@ -23,19 +28,23 @@ def expand_prefix_targets(
 
     A null text or role is empty. Turns without a number come last, and ties go by role and text. Repeated rows are
     separate turns. Rows without a `conv_id` form one conversation. No rows give no rows. Nothing is shortened,
-    so a conversation must fit into one row, as its last example does; it is shuffled once, before it is expanded.
+    so a conversation must fit into one row, as its last example does; it is shuffled before it is expanded.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     conversations = turns.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text))).alias("turns")
+        F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text))).alias("turns"),
+        F.count("*").alias("length"),
+        F.lit(1).alias("first"),
     )
-    numbers = F.sequence(F.lit(1), F.size("turns"))
+    if not conversations.select("length").where(F.col("length") > LONG_CONVERSATION_TURNS).isEmpty():
+        conversations = _in_stretches(conversations)
+    numbers = F.sequence("first", F.size("turns"))
 
     def is_reply(number: Column) -> Column:
         return F.element_at("turns", number)["role"] == trained_role
 
     def ends_example(number: Column) -> Column:
-        return is_reply(number) | (F.lit(keep_unanswered) & (number == F.size("turns")))
+        return is_reply(number) | (F.lit(keep_unanswered) & (number == F.col("length")))
 
     n_turns = F.col("n_turns")
     examples = (
@@ -79,6 +88,21 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(?=\\*+\|)", "<")
 
 
+def _in_stretches(conversations: DataFrame) -> DataFrame:
+    """Spread the long conversations, whose examples grow with the square of their length.
+
+    Each stretch gets the turns up to its end, and makes the examples from its `first` turn on.
+    """
+    is_long = F.col("length") > LONG_CONVERSATION_TURNS
+    stretches = (
+        conversations.where(is_long)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("turns"), F.lit(STRETCH_TURNS))))
+        .withColumn("turns", F.slice("turns", 1, F.col("first") + STRETCH_TURNS - 1))
+        .repartition(shuffle_partitions(conversations.sparkSession), "conv_id", "first")
+    )
+    return conversations.where(~is_long).union(stretches)
+
+
 def _formatted(turn: Column) -> Column:
     return F.concat(
         F.lit(TURN_START), F.url_encode(turn["role"]), F.lit("\n"), escaped(turn["text"]), F.lit(TURN_END + "\n")

@@ -48,13 +48,19 @@ def test_report_on_nulls_ties_repeats_and_long_texts(spark, tmp_path):
         *[(None, 0, "user", None), (None, None, "assistant", "last"), (None, 5, None, "who")],
         *[(2, 0, "system", ""), (3, 0, "assistant", None), (3, 0, "assistant", "tie")],
         *[(4, 0, "user", "<|\\ " * 500_000), (4, 1, "assistant", "<" + "\\" * 500_000 + "|")],
-        *((5, turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(600)),
+        *((5, turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(1153)),
     ]
     turns(spark, rows).write.parquet(str(tmp_path / "conversations.parquet"))
     assert_matches_sql(chat_example_report(turns(spark, rows)), str(tmp_path), CHAT_READ_BACK)
     assert chat_example_report(turns(spark, [])).count() == 0
 
 
+def test_a_long_conversation_is_expanded_by_several_tasks(spark):
+    examples = expand_prefix_targets(turns(spark, [(1, turn, "assistant", "") for turn in range(1100)]))
+    made = rows_of(examples.select("n_turns", F.spark_partition_id()))
+    assert [n_turns for n_turns, _ in made] == list(range(1, 1101)) and len({task for _, task in made}) > 2
+
+
 def test_report_matches_its_statement_with_one_shuffle(spark, sample_dir):
     report = chat_example_report(spark.read.parquet(f"{sample_dir}/conversations.parquet"))
     plan = report._jdf.queryExecution().executedPlan().toString()
