@@ -21,8 +21,9 @@ from lakeferry.sources.stored import KeyedTable
 # Moves the bytes of the given objects (`OBJECT_KEY`, `bytes`); returns their keys with an `error` or null.
 Transfer = Callable[[DataFrame], DataFrame]
 
-COPY_COLUMNS = [*OBJECT_KEY, "entry_id", *OBJECT_VALUES, "planned_against"]
-
+_PLANNED = [*OBJECT_KEY, "entry_id", *OBJECT_VALUES, "planned_against"]
+_COPIES = """workspace_id bigint, container string, object_path string, entry_id bigint, bytes bigint,
+    modified_at timestamp_ntz, content_md5 string, planned_against bigint, bytes_moved boolean"""
 _FAILED_COPIES = "storage/failed_copies"
 
 _log = logging.getLogger(__name__)
@@ -61,7 +62,7 @@ def copy_objects(plan: DataFrame, run: Run, transfer: Transfer | None) -> DataFr
     Without a `transfer` only the listing is synced. A restart copies just the objects that have not arrived. Each
     failure is appended to the export table `storage/failed_copies`.
     """
-    outstanding = _with_arrivals(plan, run).where("NOT arrived").select(*COPY_COLUMNS)
+    outstanding = _with_arrivals(plan, run).where("NOT arrived").select(*_PLANNED)
     if not outstanding.isEmpty():
         if transfer is not None:
             outstanding = outstanding.join(_failures(outstanding, run, transfer), OBJECT_KEY, "left_anti")
@@ -106,4 +107,4 @@ def _finished_tries(run: Run) -> list[Run]:
 
 
 def _objects(run: Run) -> KeyedTable:
-    return run.keyed_destination("objects", OBJECT_KEY)
+    return run.destination("objects", schema=_COPIES).keyed(OBJECT_KEY)

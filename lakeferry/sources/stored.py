@@ -73,7 +73,7 @@ class StoredTable:
 
     def keyed(self, key: Sequence[str]) -> "KeyedTable":
         """The same table, for upserts."""
-        return KeyedTable(self.spark, self.path, self.label, key=key)
+        return KeyedTable(self.spark, self.path, self.label, schema=self.schema, key=key)
 
     def before(self) -> DataFrame | None:
         """The table as it stood before this label wrote to it, or None if there was none.
@@ -147,7 +147,7 @@ class StoredTable:
         upserts = [version for version in versions if version.kind == "upsert"]
         if not upserts:
             return self._scan(versions, self.schema)
-        schema = self._scan(upserts[:1], None).schema
+        schema = self._upsert_schema(upserts[0])
         key = schema[_REMOVED].metadata["key"]
         changes = self._scan(upserts, schema)
         columns = list(map(quoted, changes.drop(_REMOVED).columns))
@@ -163,6 +163,9 @@ class StoredTable:
             rows = base.join(changed, F.struct(*map(quoted, key)) == F.col(_REMOVED), "left_anti").union(rows)
         return rows
 
+    def _upsert_schema(self, upsert: Version) -> StructType:
+        return self._scan([upsert], None).schema
+
     def _scan(self, versions: list[Version], schema: StructType | str | None) -> DataFrame:
         folders = [f"{self.path}/{version.folder}" for version in versions]
         return self.spark.read.load(folders, format=self.file_format, schema=schema, **self.options)
@@ -188,3 +191,9 @@ class KeyedTable(StoredTable):
         if len(self.current_versions()) >= self.max_versions and not self.is_written():
             StoredTable(self.spark, self.path, f"{self.label}.fold").replace(self.read())
         return self._write(changes.withMetadata(_REMOVED, {"key": list(self.key)}), "upsert")
+
+    def _upsert_schema(self, upsert: Version) -> StructType:
+        """A schema that is declared as text spares every read the job that would infer it."""
+        if not isinstance(self.schema, str):
+            return super()._upsert_schema(upsert)
+        return StructType.fromDDL(self.schema).add(_REMOVED, "boolean", metadata={"key": list(self.key)})
