@@ -33,7 +33,7 @@ def sync_identities(spark: SparkSession, input_dir: str, run: Run | None = None)
         *FACT_KEY, by_presence("create", "extra").otherwise("exists").alias("action")
     )
     decisions = run.export("access/identities").replace(decisions).read()
-    destination.replace(decisions.select(*FACT_KEY))
+    destination.add_missing(decisions.select(*FACT_KEY))
     return decisions
 
 
@@ -64,5 +64,5 @@ def replicate_grants(spark: SparkSession, input_dir: str, run: Run | None = None
         .withColumn("statement", F.when(F.col("action") == "grant", statement))
     )
     decisions = run.export("access/grants").replace(decisions).read()
-    destination.replace(decisions.where("action IN ('same', 'extra', 'grant')").select(*GRANT_KEY))
+    destination.add_missing(decisions.where("action IN ('same', 'extra', 'grant')").select(*GRANT_KEY))
     return decisions

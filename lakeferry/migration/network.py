@@ -113,8 +113,7 @@ def migrate_security_rules(spark: SparkSession, input_dir: str, run: Run | None
     moving = _rules(estate.source("cloud_resources"), groups).withColumnRenamed("name", "source_group")
     own = _rules(estate.destination("cloud_resources"), requests.selectExpr(*_GROUP, "target_group AS name"))
     table, own = run.destination("security_rules"), own.select(*_GROUP, "rule")
-    stored = own.where("false") if (earlier := table.before()) is None else earlier
-    rules = materialize(_described(union_all([moving, own, stored])))
+    rules = materialize(_described(union_all(rows for rows in (moving, own, table.before()) if rows is not None)))
 
     order = F.struct("source_group", "position")
     traits = rules.selectExpr("*", "stack(3, 'whole', digest, 'name', rule_name, 'slot', slot) AS (trait, value)")
@@ -135,7 +134,7 @@ def migrate_security_rules(spark: SparkSession, input_dir: str, run: Run | None
     afterwards = union_all([rules.where("source_group IS NULL"), decided.where("action = 'create'")])
     concurrently(
         spark,
-        lambda: table.append(afterwards.select(*stored.columns).subtract(stored)),
+        lambda: table.add_missing(afterwards.select(*own.columns).distinct()),
         lambda: run.export("network/rules_to_review").replace(decided.where("action IN ('invalid', 'conflict')")),
     )
     return decided.drop("rule")

@@ -48,7 +48,7 @@ def move_secrets(estate: Estate, run: Run) -> DataFrame:
     keys, _ = concurrently(
         run.spark,
         lambda: run.export("secrets/keys").replace(wanted).read(),
-        lambda: scope_table.replace(scopes.where("moves OR in_destination").select(*SCOPE_KEY)),
+        lambda: scope_table.add_missing(scopes.where("moves OR in_destination").select(*SCOPE_KEY)),
     )
     stored = _store_values(keys.join(secret_values(requests), SECRET_KEY, "left"), run)
     return keys.join(stored.select(*SECRET_KEY, "status"), SECRET_KEY).selectExpr(
@@ -57,18 +57,14 @@ def move_secrets(estate: Estate, run: Run) -> DataFrame:
 
 
 def _store_values(keys: DataFrame, run: Run) -> DataFrame:
-    table = run.destination("secrets")
+    table = run.keyed_destination("secrets", SECRET_KEY)
     secrets = keys.selectExpr(
         *SECRET_KEY,
         "IF(secret_value IS NULL, 'placeholder', 'migrated') AS status",
         "coalesce(secret_value, placeholder) AS secret_value",
     )
     if (earlier := table.before()) is not None:
-        secrets = (
-            secrets.withColumn("is_new", F.lit(True))
-            .unionByName(earlier.withColumn("is_new", F.lit(False)))
-            .groupBy(*SECRET_KEY)
-            .agg(F.expr("max_by(struct(status, secret_value), struct(status = 'migrated', is_new)) AS best"))
-            .select(*SECRET_KEY, "best.*")
-        )
-    return table.replace(secrets).read()
+        known = earlier.selectExpr(*SECRET_KEY, "struct(status, secret_value) AS known")
+        is_news = "known IS NULL OR status = 'migrated' AND known != struct(status, secret_value)"
+        secrets = secrets.join(known, SECRET_KEY, "left").where(is_news).drop("known")
+    return table.upsert(secrets).read()

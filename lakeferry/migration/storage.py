@@ -177,5 +177,5 @@ def replicate_containers(spark: SparkSession, input_dir: str, run: Run | None =
     )
     decisions = run.export("storage/containers").replace(decisions).read()
     created = decisions.where("action = 'create'").select(*account, "container").distinct()
-    destination.replace(present.union(created).withColumnRenamed("new_account", "account"))
+    destination.add_missing(present.union(created).withColumnRenamed("new_account", "account"))
     return decisions

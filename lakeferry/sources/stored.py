@@ -60,6 +60,11 @@ class StoredTable:
         """Add `rows` to the table."""
         return self._write(rows, "delta")
 
+    def add_missing(self, rows: DataFrame) -> Self:
+        """Add those of the distinct `rows` that the table does not have yet."""
+        earlier = self.before()
+        return self.append(rows if earlier is None else rows.subtract(earlier))
+
     def read(self) -> DataFrame:
         """The table as it stands now; later writes do not affect the returned DataFrame."""
         if (rows := self.current()) is None:

@@ -11,7 +11,8 @@ from tests.support import NOON, assert_matches_sql, rows_of
 def test_a_second_identity_sync_creates_nothing_and_keeps_extras(spark, odd_dir, run):
     first = rows_of(sync_identities(spark, odd_dir, run))
     assert {"create", "exists", "extra"} == {row[-1] for row in first}
-    second = rows_of(sync_identities(spark, odd_dir, run.next()))
+    second = rows_of(sync_identities(spark, odd_dir, run.next("second")))
+    assert run.next("second").destination("identities").written().isEmpty()
     assert second == [(*row[:-1], row[-1].replace("create", "exists")) for row in first]
     assert rows_of(run.destination("identities").read()) == [row[:-1] for row in first]
 

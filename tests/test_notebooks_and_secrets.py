@@ -122,11 +122,12 @@ def test_real_values_reach_only_the_destination_secrets(spark, estate, run, tmp_
 
 
 def test_a_rerun_fills_placeholders_and_never_takes_a_value_away(spark, estate, run):
-    def stored_after(values):
+    def stored_after(values, run_id=None):
         folder = estate(migration_requests=[complete_request(secret_values={"db": values})], api_listings=LISTINGS)
-        migrate_secrets(spark, folder, run.next())
+        migrate_secrets(spark, folder, run.next(run_id))
         return rows_of(run.destination("secrets").read(), "secret_key", "secret_value")
 
     assert stored_after({"user": "a"}) == [("pass.word", "PLACEHOLDER_MIGRATE_ME_1741608000"), ("user", "a")]
     assert stored_after({"pass.word": "b"}) == [("pass.word", "b"), ("user", "a")]
-    assert stored_after({"user": "c"}) == [("pass.word", "b"), ("user", "c")]
+    assert stored_after({"user": "c"}, "last") == [("pass.word", "b"), ("user", "c")]
+    assert rows_of(run.next("last").destination("secrets").written(), "secret_key") == [("user",)]
