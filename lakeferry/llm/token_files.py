@@ -102,7 +102,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._id_type = np.dtype("<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
-        self._known, self._known_ids = pa.array([], pa.large_binary()), self._encode_each([])
+        self._known = pa.table({"segment": pa.array([], pa.large_binary()), "ids": self._encode_each([])})
         probe = split_segments(Texts.of(pa.array([_PROBE])))
         in_segments = self._encode_each(_strings(probe.vocabulary.take(probe.ids)))
         self._by_segments = in_segments.values == self._encode_each([_PROBE]).values
@@ -120,22 +120,20 @@ class _Encoder:
         return (ids[start:end] for start, end in pairwise((bounds + np.arange(len(bounds))).tolist()))
 
     def _look_up(self, segments: pa.LargeBinaryArray) -> pa.ListArray:
-        if self._known.nbytes + self._known_ids.nbytes > _MAX_KNOWN_BYTES:
+        """The ids of distinct segments. New ones join the known ones as a chunk, so those are never copied."""
+        if self._known.nbytes > _MAX_KNOWN_BYTES:
             # The segments that were met first are the most frequent.
-            half = len(self._known) // 2
-            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
-        places = np.full(len(segments), -1)
-        found = pc.index_in(self._known, value_set=segments)
-        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
-        new = np.flatnonzero(places < 0)
+            self._known = self._known[: len(self._known) // 2]
+        found = pc.index_in(self._known["segment"], value_set=segments)
+        places, ids = [found.drop_null().to_numpy()], [self._known["ids"].filter(found.is_valid()).combine_chunks()]
+        new = np.delete(np.arange(len(segments)), places[0])
         is_word = fully_matches(segments.take(new), f" {LETTERS}")
-        known, known_ids = [self._known], [self._known_ids]
         for chosen, encode in ((new[is_word], self._encode_words), (new[~is_word], self._encode_each)):
-            places[chosen] = sum(map(len, known)) + np.arange(len(chosen))
-            known.append(segments.take(chosen))
-            known_ids.extend(map(encode, batched(_strings(known[-1]), 256)))
-        self._known, self._known_ids = pa.concat_arrays(known), pa.concat_arrays(known_ids)
-        return self._known_ids.take(places)
+            if len(unknown := segments.take(chosen)):
+                places.append(chosen)
+                ids.append(pa.concat_arrays(list(map(encode, batched(_strings(unknown), 256)))))
+                self._known = pa.concat_tables([self._known, pa.table({"segment": unknown, "ids": ids[-1]})])
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate(places)))
 
     def _encode_words(self, words: tuple[str, ...]) -> pa.ListArray:
         """Words with a leading blank are encoded as one text, which takes half the time."""
