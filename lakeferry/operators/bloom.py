@@ -16,28 +16,39 @@ MIN_BLOCKS = 1024
 _WORDS = range(8)
 
 
-def build_filter(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Summarise the keys of `rows`. Every row of the summary repeats the number of `blocks`."""
-    keys = rows.select(F.approx_count_distinct(F.xxhash64(*key), rsd=0.03)).first()[0]
-    blocks = max(keys // KEYS_PER_BLOCK, MIN_BLOCKS)
-    words = (F.bit_or(_bit(word)).alias(f"word_{word}") for word in _WORDS)
-    return _hashed(rows, key, blocks).groupBy("block").agg(*words).withColumn("blocks", F.lit(blocks).cast("bigint"))
+def build_filter(rows: DataFrame, key: Sequence[str], blocks: int | None = None) -> DataFrame:
+    """Summarise the keys of `rows` in at most `blocks` rows, by default as many as the keys call for.
+
+    Every row of the summary repeats the number of `blocks`.
+    """
+    if blocks is None:
+        keys = rows.select(F.approx_count_distinct(F.xxhash64(*key), rsd=0.03)).first()[0]
+        blocks = max(keys // KEYS_PER_BLOCK, MIN_BLOCKS)
+    words = (F.bit_or(_bit(key, word)).alias(f"word_{word}") for word in _WORDS)
+    summary = rows.groupBy(_block(key, blocks).alias("block")).agg(*words)
+    return summary.withColumn("blocks", F.lit(blocks).cast("bigint"))
 
 
 def certainly_absent(rows: DataFrame, key: Sequence[str], summary: DataFrame) -> DataFrame:
     """The rows whose key was certainly not among those that the summary was built from."""
-    header = summary.select("blocks").first()
-    if header is None:
-        return rows
-    all_set = F.least(*(F.col(f"word_{word}").bitwiseAND(_bit(word)) != 0 for word in _WORDS))
-    probed = _hashed(rows, key, header.blocks).join(summary, "block", "left")
-    return probed.where(~all_set.eqNullSafe(True)).select(*rows.columns)
+    return rows.join(summary, _is_set(key, summary), "left_anti")
+
+
+def possibly_present(rows: DataFrame, key: Sequence[str], summary: DataFrame) -> DataFrame:
+    """All other rows: those whose key the summary was built from, and a few more."""
+    return rows.join(summary, _is_set(key, summary), "left_semi")
+
+
+def _is_set(key: Sequence[str], summary: DataFrame) -> Column:
+    (blocks,) = summary.select("blocks").first() or [1]
+    all_set = F.least(*(summary[f"word_{word}"].bitwiseAND(_bit(key, word)) != 0 for word in _WORDS))
+    return (summary["block"] == _block(key, blocks)) & all_set
 
 
-def _hashed(rows: DataFrame, key: Sequence[str], blocks: int) -> DataFrame:
-    block = F.pmod(F.xxhash64(F.lit("block"), *key), F.lit(blocks))
-    return rows.withColumns({"block": block, "bits": F.xxhash64(F.lit("bits"), *key)})
+def _block(key: Sequence[str], blocks: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit("block"), *key), F.lit(blocks))
 
 
-def _bit(word: int) -> Column:
-    return F.expr(f"shiftleft(1L, int(shiftright(bits, {6 * word}) & 63))")
+def _bit(key: Sequence[str], word: int) -> Column:
+    place = F.shiftright(F.xxhash64(F.lit("bits"), *key), 6 * word).bitwiseAND(63)
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
