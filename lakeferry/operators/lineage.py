@@ -1,5 +1,7 @@
 """Cut lineage by writing a table to shared storage, so that losing an executor loses nothing."""
 
+from collections.abc import Callable
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -10,6 +12,7 @@ from lakeferry.filesystem import Location
 from lakeferry.session import scratch_folder
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_step_tables: ContextVar[list[DataFrame]] = ContextVar("step_tables")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -22,6 +25,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     table = spark.read.schema(rows.schema).parquet(folder)
     _folders[table] = folder
+    _step_tables.get([]).append(table)
     return table
 
 
@@ -32,6 +36,23 @@ def materialize_and_measure(rows: DataFrame, aggregate: str) -> tuple[DataFrame,
     return table, observation.get["value"]
 
 
+def materialize_step(step: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `step` returns, then `release` the tables that its thread stored on the way there.
+
+    They are released if the step fails, too. Tables that existed before the step stay.
+    """
+    tables: list[DataFrame] = []
+    outer = _step_tables.set(tables)
+    try:
+        materialize(step())
+        result = tables.pop()
+    finally:
+        _step_tables.reset(outer)
+        release(*tables)
+    _step_tables.get([]).append(result)
+    return result
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that `materialize` returned and that nothing will read again. Any other is left alone."""
     for table in tables:

@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 
 from lakeferry import Run
-from lakeferry.operators.lineage import materialize, release
+from lakeferry.operators.lineage import materialize, materialize_step, release
 from lakeferry.session import SPARK_ERRORS, scratch_folder, small_table
 from lakeferry.sources.stored import KeyedTable
 from tests.support import files_below, rows_of
@@ -85,3 +85,31 @@ def test_only_scratch_tables_can_be_released(spark, run):
     kept, scratch = run.export("t").replace(spark.range(1)).read(), materialize(spark.range(1))
     release(kept, scratch, scratch)
     assert kept.count() == 1 and not Path(scratch.inputFiles()[0].removeprefix("file://")).parent.exists()
+
+
+def is_stored(table):
+    return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+
+def test_a_step_leaves_only_its_result_and_what_it_was_given(spark):
+    given, working = materialize(spark.range(3)), []
+
+    def step():
+        working.append(materialize(given.where("id > 0")))
+        working.append(materialize_step(lambda: working[0].where("id > 1")))
+        return working[1].union(given)
+
+    assert rows_of(materialize_step(step)) == [(0,), (1,), (2,), (2,)]
+    assert is_stored(given) and not any(map(is_stored, working))
+
+
+def test_a_failed_step_releases_its_tables(spark):
+    working = []
+
+    def step():
+        working.append(materialize(spark.range(3)))
+        raise RuntimeError("stopped by the test")
+
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        materialize_step(step)
+    assert not is_stored(working[0]) and is_stored(materialize(spark.range(1)))
