@@ -1,15 +1,22 @@
 """DataFrame helpers that the corpus operators share."""
 
 import json
+import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.operators.bloom import build_filter, certainly_absent, possibly_present
 from lakeferry.operators.joins import MAX_BROADCAST_BYTES
-from lakeferry.operators.lineage import materialize_and_measure
+from lakeferry.operators.lineage import materialize, materialize_and_measure
 from lakeferry.session import apply_job_settings
 from lakeferry.sources.estate import table_path
 
+# A Bloom filter this full lets about one absent key in 35 pass. One of its blocks takes at most 128 bytes in memory.
+KEYS_PER_FILTER_BLOCK = 64
+MAX_FILTER_BLOCKS = MAX_BROADCAST_BYTES // 128
+
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     apply_job_settings(spark)
@@ -22,7 +29,8 @@ def text_or_empty() -> Column:
 
 def text_digest() -> Column:
     """128 bits of the text's SHA-256, which stand for the text wherever texts are grouped or joined."""
-    return F.substring(F.unhex(F.sha2(text_or_empty(), 256)), 1, 16)
+    # A key that Spark knows is never null gets no null filter, so inner and outer joins can share its shuffle.
+    return F.coalesce(F.substring(F.unhex(F.sha2(text_or_empty(), 256)), 1, 16), F.lit(b""))
 
 
 def free_names(rows: DataFrame, *wanted: str) -> list[str]:
@@ -55,3 +63,31 @@ def lookup_table(rows: DataFrame, row_bytes: str) -> DataFrame:
     """
     table, size = materialize_and_measure(rows, f"coalesce(sum({row_bytes}), 0)")
     return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+
+
+def join_findings(
+    docs: DataFrame,
+    findings: DataFrame,
+    key: str,
+    row_bytes: str,
+    how: str = "left",
+    prepare: Callable[[DataFrame], DataFrame] = lambda docs: docs,
+) -> DataFrame:
+    """Join documents (`left` or `inner`) with findings that only some of them have, moving few texts.
+
+    The findings are stored and measured as in `lookup_table`, and broadcast if they fit. If only a Bloom filter of
+    their keys fits, the documents that it rules out bypass the shuffle. Beyond that, all are shuffled.
+    `docs` may be read twice, so costly columns are best added by `prepare`, which each document passes once.
+    """
+    table, (size, keys) = materialize_and_measure(findings, f"array(coalesce(sum({row_bytes}), 0), count(*))")
+    if size <= MAX_BROADCAST_BYTES:
+        return prepare(docs).join(F.broadcast(table), key, how)
+    # Spark judges by compressed bytes, and might broadcast what was just measured to be too large.
+    table, blocks = table.hint("merge"), max(math.ceil(keys / KEYS_PER_FILTER_BLOCK), 1)
+    if blocks > MAX_FILTER_BLOCKS:
+        return prepare(docs).join(table, key, how)
+    summary = F.broadcast(materialize(build_filter(table, [key], blocks)))
+    joined = prepare(possibly_present(docs, [key], summary)).join(table, key, how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(prepare(certainly_absent(docs, [key], summary)), allowMissingColumns=True)

@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.functions.columns import quoted, with_once
 from lakeferry.llm.arrays import BLANK_SEPARATED, Texts, distinct, owners_of, row_keys
 from lakeferry.llm.forest import Forest, candidate_buckets, shingles_of
-from lakeferry.llm.frames import free_names, lookup_table, text_digest, text_or_empty
+from lakeferry.llm.frames import free_names, join_findings, lookup_table, text_digest, text_or_empty
 from lakeferry.operators.graph import components
 from lakeferry.operators.joins import lookup
 from lakeferry.operators.lineage import materialize, materialize_and_measure
@@ -81,14 +82,14 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), block_bytes
     Links are not counted here, so texts that are already connected are not compared, and a huge group of near
     copies takes time in proportion to its size.
     """
+    digest, leads = free_names(docs, "digest", "leads")
     candidates = _Candidates(docs, forest, block_bytes)
-    classes = _classes(candidates.texts, candidates.connect())
-    classes = lookup_table(classes.select("digest", "class_id", "leads"), "80")
-    rows = docs.select(F.struct("*").alias("row"), text_digest().alias("text_digest"), F.col("doc_id").alias("id"))
-    same_text = F.col("text_digest") == F.col("digest")
-    leading = rows.join(classes.where("leads"), same_text & F.expr("id <=> class_id"), "left_semi")
-    first = leading.groupBy("text_digest").agg(F.expr("min_by(row, xxhash64(string(row))) AS row"))
-    return rows.join(classes, same_text, "left_anti").select("row.*").union(first.select("row.*"))
+    classes = _classes(candidates.texts, candidates.connect()).select("digest", "leads").toDF(digest, leads)
+    joined = join_findings(with_once(docs, digest, text_digest()), classes, digest, "80")
+    row = F.struct(*map(quoted, docs.columns))
+    precedence = F.struct(F.isnull("doc_id"), F.col("doc_id").cast("long"), F.xxhash64(row.cast("string")))
+    leaders = joined.where(F.col(leads)).groupBy(digest).agg(F.min_by(row, precedence).alias("row"))
+    return joined.where(F.isnull(leads)).drop(digest, leads).union(leaders.select("row.*"))
 
 
 class _Candidates:
@@ -103,10 +104,11 @@ class _Candidates:
         self._members = materialize(lookup(members, buckets.where("size > 1").drop("size"), ["bucket"]))
         # Nodes with the same anchor, the least node that they meet, are likely to be similar.
         anchors = self._members.groupBy("node").agg(F.min("anchor").alias("anchor"))
-        anchored = lookup_table(anchors.join(self.texts.drop("labels"), "node"), "96")
+        anchored = anchors.join(self.texts.drop("labels"), "node").withColumn("first", F.struct("first_id", "digest"))
+        identity = F.struct(F.col("doc_id").cast("long").alias("first_id"), text_digest().alias("digest"))
+        identified = with_once(docs.select("doc_id", text_or_empty().alias("text")), "first", identity)
         self.nodes = materialize(
-            docs.select(F.col("doc_id").alias("id"), text_or_empty().alias("text"))
-            .join(anchored, F.expr("id <=> first_id") & (text_digest() == F.col("digest")))
+            join_findings(identified, anchored.drop("digest"), "first", "128", "inner")
             .select("node", "first_id", "copies", "weight", "anchor", "text")
             .dropDuplicates(["node"])
         ).withColumn("party", F.lit(_NO_PARTY))

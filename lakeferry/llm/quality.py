@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +10,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.columns import quoted
+from lakeferry.functions.columns import quoted, with_once
 from lakeferry.llm.arrays import BLANK_SEPARATED, Texts, Words, count_per_run, owners_of, row_keys, structs, text_blocks
-from lakeferry.llm.frames import free_names, lookup_table, text_digest, text_or_empty, with_fields
+from lakeferry.llm.frames import free_names, join_findings, lookup_table, text_digest, text_or_empty, with_fields
 from lakeferry.operators.joins import lookup
 from lakeferry.operators.lineage import materialize
 from lakeferry.session import apply_job_settings
@@ -55,7 +56,9 @@ def assess_quality(docs: DataFrame, host: str = "source", rules: QualityRules =
     key, numbers, words = free_names(docs, "key", "numbers", "words")
     identity = F.struct(F.xxhash64(quoted(host)).alias("host"), text_digest().alias("digest"))
     removals = _boilerplate(docs.select(identity.alias("key"), "text"), rules).toDF(key, numbers, words)
-    counted = with_fields(docs.withColumn(key, identity), F.arrow_udf(_count, _COUNTS)(text_or_empty()))
+    with_counts = partial(with_fields, record=F.arrow_udf(_count, _COUNTS)(text_or_empty()))
+    keyed = with_once(docs, key, identity)
+    joined = join_findings(keyed, removals, key, f"96 + 4 * size({numbers})", prepare=with_counts)
 
     n_words, removed_words = F.col("n_words"), F.coalesce(words, F.lit(0))
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
@@ -67,7 +70,7 @@ def assess_quality(docs: DataFrame, host: str = "source", rules: QualityRules =
         "n_removed_words": removed_words,
         "clean_text": F.when(F.isnull(numbers), F.col("text")).otherwise(_without_lines(F.col(numbers))),
     }
-    return counted.join(removals, key, "left").withColumns(added).drop(key, numbers, words)
+    return joined.withColumns(added).drop(key, numbers, words)
 
 
 def filter_by_quality(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
@@ -92,13 +95,12 @@ def _boilerplate(texts: DataFrame, rules: QualityRules) -> DataFrame:
     limit = F.least(F.lit(rules.max_line_documents), rules.max_line_share * F.col("host_documents"))
     frequent = lookup(common, hosts, ["host"]).where(F.col("documents") > limit).select("host", "line")
     lines = hashed.selectExpr("key", "posexplode(arrays_zip(lines.hashes, lines.words)) AS (number, entry)")
-    removals = (
+    return (
         lines.selectExpr("key", "key.host", "entry.hashes AS line", "number", "entry.words")
         .join(lookup_table(frequent, "32"), ["host", "line"], "left_semi")
         .groupBy("key")
         .agg(F.collect_list("number").alias("numbers"), F.sum("words").alias("words"))
     )
-    return lookup_table(removals, "96 + 4 * size(numbers)")
 
 
 def _without_lines(numbers: Column) -> Column:

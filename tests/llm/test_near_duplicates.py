@@ -63,7 +63,7 @@ def test_classes_and_link_counts_match_brute_force(spark, odd_rows, as_if_large,
     assert_clashing_columns_survive(classes)
 
 
-def test_one_row_of_each_class_stays(spark, odd_rows):
+def test_one_row_of_each_class_stays(spark, odd_rows, join_plan):
     rows = [*odd_rows, odd_rows[-1]]
     docs = with_clashing_columns(documents(spark, rows), "class_id", "leads")
     kept = drop_near_duplicates(docs, block_bytes=4000)

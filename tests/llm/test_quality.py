@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from lakeferry.llm import QualityRules, assess_quality, filter_by_quality, frames
+from lakeferry.llm import QualityRules, assess_quality, filter_by_quality
 from lakeferry.llm.jobs import quality_report
 from tests.llm.corpus import assert_clashing_columns_survive, documents, jumbles, numbered, prose, with_clashing_columns
 from tests.support import read_input, rows_of
@@ -30,11 +30,7 @@ def test_counts_match_brute_force(spark):
     assert rows_of(assess_quality(numbered(spark, texts)), *COUNTS) == expected
 
 
-@pytest.mark.parametrize("broadcast_bytes", [frames.MAX_BROADCAST_BYTES, -1])
-def test_boilerplate_goes_per_host_and_depleted_documents_are_rejected(
-    spark, as_if_large, monkeypatch, broadcast_bytes
-):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
+def test_boilerplate_goes_per_host_and_depleted_documents_are_rejected(spark, join_plan):
     menu = prose("menu", 40)
     variants = [f"{menu} 2001", f"  {menu.upper()}\t1999\r", *[f"{menu} 2024"] * 4]
     rows = [(number, f"{line}\n{prose(number, 60)}\n\n{line}x", "en", "shop") for number, line in enumerate(variants)]
@@ -74,7 +70,7 @@ def test_copies_and_repeated_rows_do_not_deplete_each_other(spark):
     assert rows_of(filter_by_quality(docs)) == rows_of(documents(spark, rows))
 
 
-def test_no_rows_and_clashing_columns(spark):
+def test_no_rows_and_clashing_columns(spark, join_plan):
     assert assess_quality(documents(spark, [])).count() == filter_by_quality(documents(spark, [])).count() == 0
     docs = with_clashing_columns(numbered(spark, [f"Home\n{prose(n, 60)}" for n in range(6)]), "kept", "n_words")
     assert_clashing_columns_survive(assess_quality(docs, host="a.b"))
