@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry import Run, build_session, inventory, migration, plans, streaming, verification
 from lakeferry.migration.copies import failed_copy_count, folder_transfer
+from lakeferry.operators.lineage import releasing_tables
 from lakeferry.sources.folders import open_folder
 
 Job = Callable[..., DataFrame]
@@ -89,18 +90,11 @@ def _failed_copies(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return failed_copy_count(Run(spark, arguments.export, arguments.destination, "reader"))
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = available_jobs()
-    parser = _parser(jobs)
-    arguments = parser.parse_args(argv)
-    if misuse := _misuse(jobs[arguments.job], arguments):
-        parser.error(f"{arguments.job}: {misuse}")
-
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("lakeferry").setLevel(logging.INFO)
-    spark = build_session(arguments.master)
+@releasing_tables()
+def _run(job: Job, spark: SparkSession, arguments: argparse.Namespace) -> list[str]:
+    """Run the job, deliver its result, and return the reasons for exiting with an error."""
     failed_before = _failed_copies(spark, arguments)
-    result = _call(jobs[arguments.job], spark, arguments)
+    result = _call(job, spark, arguments)
     if arguments.result:
         result.write.parquet(arguments.result)
         result = spark.read.parquet(arguments.result)
@@ -111,7 +105,20 @@ def main(argv: Sequence[str] | None = None) -> None:
         complaints.append(f"{offending} rows meet the condition {arguments.fail_if}")
     if failed := _failed_copies(spark, arguments) - failed_before:
         complaints.append(f"{failed} objects were not copied")
-    if complaints:
+    return complaints
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    jobs = available_jobs()
+    parser = _parser(jobs)
+    arguments = parser.parse_args(argv)
+    if misuse := _misuse(jobs[arguments.job], arguments):
+        parser.error(f"{arguments.job}: {misuse}")
+
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("lakeferry").setLevel(logging.INFO)
+    spark = build_session(arguments.master)
+    if complaints := _run(jobs[arguments.job], spark, arguments):
         sys.exit("; ".join(complaints))
 
 

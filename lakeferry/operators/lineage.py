@@ -1,6 +1,7 @@
 """Cut lineage by writing a table to shared storage, so that losing an executor loses nothing."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -12,7 +13,7 @@ from lakeferry.filesystem import Location
 from lakeferry.session import scratch_folder
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-_step_tables: ContextVar[list[DataFrame]] = ContextVar("step_tables")
+_working_tables: ContextVar[list[DataFrame]] = ContextVar("working_tables")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     table = spark.read.schema(rows.schema).parquet(folder)
     _folders[table] = folder
-    _step_tables.get([]).append(table)
+    _working_tables.get([]).append(table)
     return table
 
 
@@ -37,20 +38,24 @@ def materialize_and_measure(rows: DataFrame, aggregate: str) -> tuple[DataFrame,
 
 
 def materialize_step(step: Callable[[], DataFrame]) -> DataFrame:
-    """`materialize` what `step` returns, then `release` the tables that its thread stored on the way there.
+    """`materialize` what `step` returns, then `release` the tables that it stored on the way there."""
+    with releasing_tables() as tables:
+        materialize(step())
+        result = tables.pop()
+    _working_tables.get([]).append(result)
+    return result
 
-    They are released if the step fails, too. Tables that existed before the step stay.
-    """
+
+@contextmanager
+def releasing_tables() -> Iterator[list[DataFrame]]:
+    """On leaving, even by an error, `release` the tables stored within. Those of unrelated threads stay."""
     tables: list[DataFrame] = []
-    outer = _step_tables.set(tables)
+    outer = _working_tables.set(tables)
     try:
-        materialize(step())
-        result = tables.pop()
+        yield tables
     finally:
-        _step_tables.reset(outer)
+        _working_tables.reset(outer)
         release(*tables)
-    _step_tables.get([]).append(result)
-    return result
 
 
 def release(*tables: DataFrame) -> None:

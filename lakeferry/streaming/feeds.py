@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from lakeferry.filesystem import Location
-from lakeferry.operators.lineage import materialize
+from lakeferry.operators.lineage import materialize, releasing_tables
 from lakeferry.run import Run
 from lakeferry.session import shuffle_partitions, using_shuffle_partitions
 from lakeferry.sources.estate import INPUT_TABLES, Estate, table_path
@@ -63,12 +63,13 @@ class Feed:
 
         `store` gets a run whose id names the batch. So if a batch is delivered again after a stop, the
         tables that it has already written skip the write. The checkpoint lies in the destination folder,
-        since it and those tables only make sense together.
+        since it and those tables only make sense together. A batch's working tables go when it ends.
         """
         run = self._run
         checkpoint = f"{run.destination_dir}/checkpoints/{name}"
         may_be_repeated = Location(run.spark, checkpoint).exists()
 
+        @releasing_tables()
         def handle(batch: DataFrame, batch_id: int) -> None:
             nonlocal may_be_repeated
             if may_be_repeated:

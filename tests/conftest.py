@@ -2,11 +2,13 @@ from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
 from lakeferry import Run, build_session
+from lakeferry.operators import lineage
 from lakeferry.sources.stored import StoredTable
 from tests.odd_estate import OddEstate
 from tests.support import data_folder, write_estate
@@ -43,6 +45,13 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def working_folder(tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> Path:
+    """Gives the test's working tables a folder of their own, which exists once one has been stored."""
+    monkeypatch.setattr(lineage, "scratch_folder", lambda *_: str(tmp_path / "working" / uuid4().hex))
+    return tmp_path / "working"
+
+
 @pytest.fixture
 def run(spark: SparkSession, tmp_path: Path) -> Run:
     return Run.start(spark, str(tmp_path / "export"), str(tmp_path / "destination"))

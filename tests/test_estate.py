@@ -138,6 +138,12 @@ def test_the_command_line_passes_folders_and_parameters(spark, folder, run, tmp_
     assert run.export("storage/manifest").read().count() == 7
 
 
+def test_the_command_line_leaves_no_working_tables(spark, odd_dir, tmp_path, working_folder):
+    main(["job_cutover_groups", "--input", odd_dir, "--result", f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").count() > 0
+    assert list(working_folder.iterdir()) == []
+
+
 def test_the_command_line_can_copy_bytes_and_gate_on_the_result(spark, folder, run, tmp_path):
     (tmp_path / "old/1/raw").mkdir(parents=True)
     (tmp_path / "old/1/raw/x").write_text("content")

@@ -1,10 +1,12 @@
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from lakeferry import Run
-from lakeferry.operators.lineage import materialize, materialize_step, release
-from lakeferry.session import SPARK_ERRORS, scratch_folder, small_table
+from lakeferry.operators.lineage import materialize, materialize_step, release, releasing_tables
+from lakeferry.session import SPARK_ERRORS, concurrently, scratch_folder, small_table
 from lakeferry.sources.stored import KeyedTable
 from tests.support import files_below, rows_of
 
@@ -113,3 +115,12 @@ def test_a_failed_step_releases_its_tables(spark):
     with pytest.raises(RuntimeError, match="stopped by the test"):
         materialize_step(step)
     assert not is_stored(working[0]) and is_stored(materialize(spark.range(1)))
+
+
+def test_tables_of_concurrent_actions_are_released_but_not_those_of_other_threads(spark):
+    store = partial(materialize, spark.range(1))
+    with ThreadPoolExecutor(1) as other_job:
+        other_job.submit(store).result()
+        with releasing_tables():
+            ours, theirs = concurrently(spark, store, store), other_job.submit(store).result()
+    assert is_stored(theirs) and not any(map(is_stored, ours))

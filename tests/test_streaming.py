@@ -30,7 +30,7 @@ def deliver(folder, table, rows):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_survives_stops_and_picks_up_later_files(spark, odd_dir, tmp_path, run, stop_at, name):
+def test_a_stream_survives_stops_and_picks_up_later_files(spark, odd_dir, tmp_path, run, stop_at, working_folder, name):
     job, (table, output), folder = getattr(streaming, name), STREAMS[name], str(tmp_path / "input")
     rows = read_input(odd_dir, table)
     starting_listing = [row for row in rows if table == "storage_objects" and row["side"] == "destination"]
@@ -46,6 +46,8 @@ def test_a_stream_survives_stops_and_picks_up_later_files(spark, odd_dir, tmp_pa
     with stop_at(f"destination/{output}", nth=1 if name == "stream_catch_up" else 2):
         job(spark, folder, run.next())
     assert_matches_sql(job(spark, folder, run.next()), odd_dir, expected_sql()[name])
+    # Only the twins that each of the three runs looks up outlive a batch.
+    assert len(list(working_folder.glob("*"))) == (3 if name == "stream_double_runs" else 0)
 
     stored = files_below(f"{run.destination_dir}/{output}")
     assert_matches_sql(job(spark, folder, run.next()), odd_dir, expected_sql()[name])
