@@ -1,13 +1,15 @@
 """From raw documents to training shards: clean, deduplicate, decontaminate, mix and shard.
 
 Every stage is written as Parquet to the shared folder and read again, so a lost executor repeats only tasks of
-the current stage. A stage takes the session, what its predecessor kept, and the input folder.
+the current stage. Once a stage is written, its working tables and the stage before it are removed from there.
+A stage takes the session, what its predecessor kept, and the input folder.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py INPUT OUTPUT
 """
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from lakeferry.llm import assign_shards, drop_near_duplicates, filter_by_quality, remove_contaminated
 from lakeferry.llm.frames import read_table
 from lakeferry.llm.jobs import SHARDS, draw_mixture
-from lakeferry.operators.lineage import materialize
+from lakeferry.operators.lineage import materialize_step, release, releasing_tables
 from lakeferry.session import build_session, releasing_shuffles
 
 
@@ -63,10 +65,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     with releasing_shuffles(spark):
         for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
+            previous, docs = docs, materialize_step(partial(stage, spark, docs, sf_dir))
+            release(previous)
     return docs
 
 
+@releasing_tables()
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("input", help="folder with the tables documents.parquet and benchmark.parquet")

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.filesystem import Location
 from lakeferry.llm.arrays import (
     Texts,
     WordRule,
@@ -34,7 +34,8 @@ from lakeferry.llm.arrays import (
 )
 from lakeferry.llm.frames import text_or_empty, with_fields
 from lakeferry.llm.suffix_array import Matches, SuffixArray
-from lakeferry.session import apply_job_settings, scratch_folder
+from lakeferry.operators.lineage import materialize
+from lakeferry.session import apply_job_settings
 from lakeferry.sources.folders import Folder, open_folder
 
 WINDOW_WORDS = 10
@@ -138,11 +139,10 @@ class _Benchmark:
 def _store(benchmark: DataFrame) -> _Benchmark:
     spark = benchmark.sparkSession
     apply_job_settings(spark)
-    path = scratch_folder(spark, "benchmark")
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), text_or_empty().alias("text"))
-    items.write.parquet(path)
-    files = [name for name in Location(spark, path).names() if name.endswith(".parquet")]
-    return _Benchmark(open_folder(spark, path), files)
+    # Even a table without rows is stored as one file.
+    folders, files = zip(*(unquote(uri).rsplit("/", 1) for uri in materialize(items).inputFiles()))
+    return _Benchmark(open_folder(spark, folders[0]), sorted(files))
 
 
 def _findings(shard: Texts, benchmark: _Benchmark, window: int) -> pa.StructArray:

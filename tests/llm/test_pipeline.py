@@ -28,7 +28,7 @@ def input_dir(spark, tmp_path_factory):
     return write_inputs(spark, tmp_path_factory.mktemp("corpus"), docs)
 
 
-def test_each_stage_takes_out_what_it_should(spark, input_dir, tmp_path):
+def test_each_stage_takes_out_what_it_should(spark, input_dir, tmp_path, working_folder):
     stages = dict(corpus_pipeline.STAGES)
     docs = original = spark.read.parquet(f"{input_dir}/documents.parquet")
     for name, others in [
@@ -44,12 +44,15 @@ def test_each_stage_takes_out_what_it_should(spark, input_dir, tmp_path):
 
     mixed = materialize(stages["mixing"](spark, docs, input_dir))
     assert mixed.dtypes == original.dtypes and set() < set(rows_of(mixed)) <= set(rows_of(docs))
+    stored = set(working_folder.iterdir())
     corpus_pipeline.main([input_dir, str(tmp_path / "shards")])
+    assert set(working_folder.iterdir()) == stored
     result, placed = spark.read.parquet(str(tmp_path / "shards")), ("doc_id", "size", "shard", "slot")
     assert rows_of(result, *placed) == rows_of(stages["sharding"](spark, mixed, input_dir), *placed)
     assert rows_of(result.drop("size", "shard", "slot")) == rows_of(mixed)
     assert_clashing_columns_survive(result)
 
 
-def test_an_empty_corpus_stays_empty(spark, tmp_path):
+def test_an_empty_corpus_stays_empty_and_only_the_last_stage_is_kept(spark, tmp_path, working_folder):
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, documents(spark, []))).count() == 0
+    assert len(list(working_folder.iterdir())) == 1
