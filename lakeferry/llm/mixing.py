@@ -1,24 +1,30 @@
 """Sample a corpus so that its tokens follow target shares along several dimensions at once.
 
 The tokens are summed per combination of categories. Iterative proportional fitting (Deming and Stephan, 1940)
-rakes that small table to the marginals, and each document is drawn with the resulting rate of its cell.
+rakes that table to the marginals, and each document is drawn with the resulting rate of its cell.
 """
 
 import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, partial, reduce
 from operator import or_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import quoted
 from lakeferry.llm.frames import constant, free_names, text_or_empty
-from lakeferry.operators.lineage import materialize
+from lakeferry.operators.joins import MAX_BROADCAST_BYTES
+from lakeferry.operators.lineage import materialize_and_measure, materialize_step, release
+from lakeferry.session import small_table
 
-# The category of null, and of all values that have no target of their own.
+# Cell totals up to this size are raked in memory, where a sweep costs no Spark jobs. Larger ones stay a table.
+MAX_COLLECTED_BYTES = 16 * 2**20
+
+# The category of null, and of the values that a target of fixed weights does not list.
 OTHER = None
 
 # Strings that mark a document's topic. The first topic with a hit counts.
@@ -31,6 +37,9 @@ TOPIC_KEYWORDS = {
 
 _Category = str | None
 _Cell = tuple[_Category, ...]
+_FITTED_CELL = "cell array<string>, tokens double, wanted array<double>, rate double"
+_CELL_BYTES = "48 + 24 * size(cell) + octet_length(array_join(cell, ''))"
+_CATEGORY_BYTES = "72 + octet_length(array_join(category, ''))"
 
 _log = logging.getLogger(__name__)
 
@@ -39,20 +48,49 @@ _log = logging.getLogger(__name__)
 class Tempered:
     """Shares in proportion to a power of the corpus's own tokens: 1 keeps them, and 0 makes them equal.
 
-    The `max_categories` largest values have a share each, and all others have one together.
+    Every value, null included, has a share of its own.
     """
 
     exponent: float
-    max_categories: int = 100
+
+
+_Target = Mapping[_Category, float] | Tempered
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """The sampling `rates` of the cells, and by dimension and category the `wanted` and `expected` tokens."""
+    """Sampling rates that were fitted to `targets`.
+
+    `cells` has a row per combination of categories: the `cell`, its `tokens`, the tokens `wanted` of each of its
+    categories, and its `rate`. The properties collect their figures for inspection; sampling uses none of them.
+    """
+
+    targets: Mapping[str, _Target]
+    cells: DataFrame
 
-    rates: Mapping[_Cell, float]
-    wanted: Mapping[str, Mapping[_Category, float]]
-    expected: Mapping[str, Mapping[_Category, float]]
+    def marginals(self) -> DataFrame:
+        """Per `dimension` and `category`, the `wanted` and `expected` tokens."""
+        spread = self.cells.select("*", F.posexplode("cell").alias("axis", "category"))
+        dimension = constant(list(self.targets), "array<string>")[F.col("axis")]
+        return spread.groupBy(dimension.alias("dimension"), "category").agg(
+            F.expr("max(wanted[axis]) AS wanted"), F.expr("sum(tokens * rate) AS expected")
+        )
+
+    @cached_property
+    def rates(self) -> Mapping[_Cell, float]:
+        return {tuple(cell): rate for cell, rate in self.cells.select("cell", "rate").collect()}
+
+    @cached_property
+    def wanted(self) -> Mapping[str, Mapping[_Category, float]]:
+        return self._by_category("wanted")
+
+    @cached_property
+    def expected(self) -> Mapping[str, Mapping[_Category, float]]:
+        return self._by_category("expected")
+
+    def _by_category(self, amount: str) -> dict[str, dict[_Category, float]]:
+        rows = self.marginals().dropna(subset=amount).collect()
+        return {name: {row.category: row[amount] for row in rows if row.dimension == name} for name in self.targets}
 
 
 def word_count() -> Column:
@@ -68,7 +106,7 @@ def keyword_topic(keywords: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS, defaul
 
 def fit_mixture(
     docs: DataFrame,
-    targets: Mapping[str, Mapping[_Category, float] | Tempered],
+    targets: Mapping[str, _Target],
     tokens: Column,
     budget_share: float,
     tolerance: float = 1e-9,
@@ -79,60 +117,58 @@ def fit_mixture(
     A target is `Tempered`, or weights by the column's values as strings; there, null and unlisted values share
     the weight of `OTHER`, by default none. Weights are scaled to the categories that have tokens. No document is
     repeated, so no rate exceeds 1: a category that is too small for its share is kept whole, and `expected`
-    shows the shortfall. Null or negative tokens count as none. One number is collected per combination of
-    the categories that have a target, whatever the size of the corpus.
+    shows the shortfall. Null or negative tokens count as none. There may be any number of categories: their
+    totals are collected only if they are measured to be small, and the rates are the same either way, up to rounding.
     """
     if not 0 <= budget_share <= 1:
         raise ValueError("The budget must be a share between 0 and 1")
-    names = [f"dimension_{number}" for number in range(len(targets))]
-    values = [F.col(quoted(column)).cast("string").alias(name) for column, name in zip(targets, names)]
-    totals = materialize(docs.groupBy(*values).agg(F.sum(F.greatest(tokens, F.lit(0))).cast("double").alias("tokens")))
-    pooled = [_category(F.col(name), _listed(totals, name, target)) for name, target in zip(names, targets.values())]
-    supply = {tuple(cell): amount for *cell, amount in totals.groupBy(*pooled).sum("tokens").collect()}
-    supply = dict(sorted(supply.items(), key=repr))
+    goals = list(targets.values())
+    if any(weight < 0 for target in goals if not isinstance(target, Tempered) for weight in target.values()):
+        raise ValueError("Target weights cannot be negative")
+    amount = F.sum(F.greatest(tokens, F.lit(0))).cast("double")
+    totals = docs.groupBy(_cell(targets).alias("cell")).agg(amount.alias("tokens"))
+    totals, size = materialize_and_measure(totals, f"coalesce(sum({_CELL_BYTES}), 0)")
+    rake = _rake_in_memory if size <= MAX_COLLECTED_BYTES else _rake_as_table
+    mixture = Mixture(dict(targets), rake(totals, goals, float(budget_share), tolerance, max_sweeps))
+    release(totals)
 
-    budget = budget_share * sum(supply.values())
-    wanted = [_wanted(_marginal(supply, axis), target, budget) for axis, target in enumerate(targets.values())]
-    rates = _rake(supply, wanted, budget_share, tolerance, max_sweeps)
-    drawn = {cell: supply[cell] * rate for cell, rate in rates.items()}
-    expected = [_marginal(drawn, axis) for axis in range(len(targets))]
-    for column, goal, outcome in zip(targets, wanted, expected):
-        if missed := [category for category, amount in goal.items() if abs(outcome[category] - amount) > amount / 100]:
-            _log.warning("The corpus cannot meet the targets of %s for %s", column, missed)
-    return Mixture(rates, dict(zip(targets, wanted)), dict(zip(targets, expected)))
+    missed = mixture.marginals().withColumn("gap", F.expr("abs(expected - wanted)")).where("gap > wanted / 100")
+    for column, count, worst in missed.groupBy("dimension").agg(F.count("*"), F.max_by("category", "gap")).collect():
+        _log.warning("The corpus cannot meet %d of the targets of %s; the widest gap is for %r", count, column, worst)
+    return mixture
 
 
 def sample_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """The documents that are drawn, each with the `probability` that it had.
 
     A draw depends only on `seed`, `doc_id` and `text`, any of which may be null, so reruns agree and repeated rows
-    stay or go together. A cell that the mixture has never seen is left out. No rows give no rows. Nothing is
-    shuffled. A column named `probability` is replaced.
+    stay or go together. A cell that the mixture has never seen is left out. No rows give no rows. The documents
+    are shuffled only if the rates are too large to broadcast. A column named `probability` is replaced.
     """
-    cell, rate = free_names(docs, "cell", "rate")
-    entries = [{cell: categories, rate: value} for categories, value in mixture.rates.items()]
-    rates = docs.sparkSession.range(0, 1, 1, 1).select(
-        F.inline(constant(entries, f"array<struct<{cell}: array<string>, {rate}: double>>"))
-    )
-    categories = [
-        _category(F.col(quoted(column)).cast("string"), [name for name in amounts if name is not OTHER])
-        for column, amounts in mixture.expected.items()
-    ]
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"mix-{seed}"), "doc_id", "text"), 11) / float(2**53)
-    drawn = docs.join(F.broadcast(rates), F.array(*categories) == F.col(cell)).where(draw < F.col(rate))
-    return drawn.withColumn("probability", F.col(rate)).drop(cell, rate)
+    cell, rate, draw = free_names(docs, "cell", "rate", "draw")
+    rates = _join_side(mixture.cells.select("cell", "rate"), _CELL_BYTES).toDF(cell, rate)
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(f"mix-{seed}"), "doc_id", "text"), 11) / float(2**53)
+    rated = docs.withColumn(draw, chance).join(rates, _cell(mixture.targets) == F.col(cell))
+    return rated.where(F.col(draw) < F.col(rate)).withColumn("probability", F.col(rate)).drop(cell, rate, draw)
+
+
+def _cell(targets: Mapping[str, _Target]) -> Column:
+    """A document's category in each dimension."""
+    return F.array(*(_category(column, target) for column, target in targets.items())).cast("array<string>")
 
 
-def _listed(totals: DataFrame, name: str, target: Mapping[_Category, float] | Tempered) -> list[str]:
-    """The values of a dimension that are a category of their own."""
-    if not isinstance(target, Tempered):
-        return [value for value in target if value is not OTHER]
-    sizes = totals.where(F.col(name).isNotNull()).groupBy(name).agg(F.sum("tokens").alias("tokens"))
-    return [value for value, _ in sizes.orderBy(F.desc("tokens"), name).take(target.max_categories)]
+def _category(column: str, target: _Target) -> Column:
+    value = F.col(quoted(column)).cast("string")
+    if isinstance(target, Tempered):
+        return value
+    listed = {name: name for name in target if name is not OTHER}
+    return F.try_element_at(constant(listed, "map<string, string>"), value)
 
 
-def _category(value: Column, listed: list[str]) -> Column:
-    return F.try_element_at(constant({name: name for name in listed}, "map<string, string>"), value)
+def _join_side(rows: DataFrame, row_bytes: str) -> DataFrame:
+    """Store a table and choose its join by its measured size. Spark would judge by compressed bytes."""
+    table, size = materialize_and_measure(rows, f"coalesce(sum({row_bytes}), 0)")
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table.hint("merge")
 
 
 def _marginal(amounts: Mapping[_Cell, float], axis: int) -> dict[_Category, float]:
@@ -142,35 +178,90 @@ def _marginal(amounts: Mapping[_Cell, float], axis: int) -> dict[_Category, floa
     return dict(sums)
 
 
-def _wanted(
-    supply: Mapping[_Category, float], target: Mapping[_Category, float] | Tempered, budget: float
-) -> dict[_Category, float]:
+def _wanted(supply: Mapping[_Category, float], target: _Target, budget: float) -> dict[_Category, float]:
     weights = {
         category: amount**target.exponent if isinstance(target, Tempered) else target.get(category, 0)
         for category, amount in supply.items()
         if amount
     }
-    if any(weight < 0 for weight in weights.values()):
-        raise ValueError("Target weights cannot be negative")
     total = sum(weights.values())
     return {category: weight and budget * weight / total for category, weight in weights.items()}
 
 
-def _rake(
-    supply: Mapping[_Cell, float],
-    wanted: Sequence[Mapping[_Category, float]],
-    initial_rate: float,
-    tolerance: float,
-    max_sweeps: int,
-) -> dict[_Cell, float]:
+def _rake_in_memory(
+    totals: DataFrame, targets: Sequence[_Target], budget_share: float, tolerance: float, max_sweeps: int
+) -> DataFrame:
     """Scale the rates to each marginal in turn, never above 1, until a sweep changes next to nothing."""
-    rates = dict.fromkeys(supply, float(initial_rate))
+    supply = dict(sorted(((tuple(cell), amount) for cell, amount in totals.collect()), key=repr))
+    budget = budget_share * sum(supply.values())
+    codes, wanted = [], []
+    for axis, target in enumerate(targets):
+        sizes = _marginal(supply, axis)
+        numbers, goal = {category: number for number, category in enumerate(sizes)}, _wanted(sizes, target, budget)
+        codes.append(np.array([numbers[cell[axis]] for cell in supply], int))
+        wanted.append([goal.get(cell[axis]) for cell in supply])
+
+    tokens, goals = np.array(list(supply.values())), np.array(wanted, float)
+    rates = np.full(len(supply), budget_share)
     for _ in range(max_sweeps):
         before = rates
-        for axis, goal in enumerate(wanted):
-            current = _marginal({cell: supply[cell] * rate for cell, rate in rates.items()}, axis)
-            factors = {category: goal[category] / amount for category, amount in current.items() if amount}
-            rates = {cell: min(1.0, rate * factors.get(cell[axis], 1)) for cell, rate in rates.items()}
-        if all(abs(rate - before[cell]) <= tolerance for cell, rate in rates.items()):
+        for code, goal in zip(codes, goals):
+            current = np.bincount(code, tokens * rates)[code]
+            rates = np.minimum(1.0, rates * np.divide(goal, current, out=np.ones_like(rates), where=current > 0))
+        if np.all(np.abs(rates - before) <= tolerance):
+            break
+    rows = ((cell, supply[cell], amounts, rate) for cell, rate, *amounts in zip(supply, rates.tolist(), *wanted))
+    return small_table(totals.sparkSession, rows, _FITTED_CELL)
+
+
+def _rake_as_table(
+    totals: DataFrame, targets: Sequence[_Target], budget_share: float, tolerance: float, max_sweeps: int
+) -> DataFrame:
+    """The sweeps of `_rake_in_memory`, as one aggregation and one join per dimension. Only the last table is kept."""
+    cells = materialize_step(partial(_initial_cells, totals, targets, budget_share))
+    for _ in range(max_sweeps):
+        for axis in range(len(targets)):
+            previous, cells = cells, materialize_step(partial(_scaled_cells, cells, axis))
+            release(previous)
+        if cells.where(F.expr("abs(rate - before)") > tolerance).isEmpty():
             break
-    return rates
+    return cells.drop("before")
+
+
+def _initial_cells(totals: DataFrame, targets: Sequence[_Target], budget_share: float) -> DataFrame:
+    """The cells at equal rates, each with the tokens that are `wanted` of its categories."""
+    cells, names = totals, [f"wanted_{axis}" for axis in range(len(targets))]
+    for axis, target in enumerate(targets):
+        sizes = _with_category(totals, axis).groupBy("category").agg(F.sum("tokens").alias("amount"))
+        weights, (supplied, total) = materialize_and_measure(
+            sizes.where("amount > 0").withColumn("weight", _weight(target)),
+            "array(coalesce(sum(amount), 0), coalesce(sum(weight), 0))",
+        )
+        wanted = budget_share * supplied * F.col("weight") / (total or 1)
+        goal = _join_side(weights.select("category", wanted.alias(names[axis])), _CATEGORY_BYTES)
+        cells = _with_category(cells, axis).join(goal, "category", "left")
+    wanted, rate = F.array(*names).cast("array<double>"), F.lit(budget_share)
+    return cells.select("cell", "tokens", wanted.alias("wanted"), rate.alias("rate"), rate.alias("before"))
+
+
+def _weight(target: _Target) -> Column:
+    if isinstance(target, Tempered):
+        return F.pow("amount", float(target.exponent))
+    listed = {name: float(weight) for name, weight in target.items() if name is not OTHER}
+    own = F.try_element_at(constant(listed, "map<string, double>"), F.col("category")[0])
+    return F.coalesce(own, F.lit(float(target.get(OTHER, 0))))
+
+
+def _scaled_cells(cells: DataFrame, axis: int) -> DataFrame:
+    """Scale the rates to one marginal. `before` keeps the rate with which the sweep began."""
+    keyed = _with_category(cells, axis)
+    factor = F.expr(f"coalesce(try_divide(max(wanted[{axis}]), sum(tokens * rate)), 1) AS factor")
+    factors = _join_side(keyed.groupBy("category").agg(factor), _CATEGORY_BYTES)
+    return keyed.join(factors, "category").selectExpr(
+        "cell", "tokens", "wanted", "least(rate * factor, 1) AS rate", "before" if axis else "rate AS before"
+    )
+
+
+def _with_category(cells: DataFrame, axis: int) -> DataFrame:
+    """Add one dimension's `category` as an array of one value, so that null joins with null."""
+    return cells.withColumn("category", F.slice("cell", axis + 1, 1))

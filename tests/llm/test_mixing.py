@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lakeferry.llm import OTHER, Tempered, fit_mixture, keyword_topic, sample_mixture, word_count
+from lakeferry.llm import OTHER, Tempered, fit_mixture, keyword_topic, mixing, sample_mixture, word_count
 from lakeferry.llm.jobs import draw_mixture, mixture_report
 from tests.llm.corpus import assert_clashing_columns_survive, documents, numbered, with_clashing_columns
 from tests.support import read_input, rows_of
@@ -25,6 +25,11 @@ def corpus(spark):
     )
 
 
+def treat_as_large(monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_COLLECTED_BYTES", -1)
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_BYTES", -1)
+
+
 def shares(rows, column):
     tokens = dict(rows_of(rows.groupBy(F.col(column).cast("string")).sum("n_tokens")))
     return {value: amount / sum(tokens.values()) for value, amount in tokens.items()}
@@ -62,11 +67,60 @@ def test_draws_depend_on_the_seed_and_not_on_partitions(corpus):
     assert first != rows_of(sample_mixture(corpus, mixture, seed=1), "doc_id")
 
 
-def test_small_and_null_categories_are_pooled(spark):
+def test_small_and_null_categories_have_a_share_each(spark):
     sources = ["big"] * 6 + ["medium"] * 3 + ["small", "tiny", None]
     docs = documents(spark, [(number, "two words", None, source) for number, source in enumerate(sources)])
-    mixture = fit_mixture(docs, {"source": Tempered(0, max_categories=2), "lang": Tempered(1)}, word_count(), 0.5)
-    assert mixture.rates == pytest.approx({("big", OTHER): 1 / 3, ("medium", OTHER): 2 / 3, (OTHER, OTHER): 2 / 3})
+    mixture = fit_mixture(docs, {"source": Tempered(0), "lang": Tempered(1)}, word_count(), 0.5)
+    # Three sources have only 2 of their 2.4 tokens, so the language's target raises the other two by 12 / 10.8.
+    rates = {"big": 2 / 9, "medium": 4 / 9, "small": 1, "tiny": 1, OTHER: 1}
+    assert mixture.wanted["source"] == pytest.approx(dict.fromkeys(rates, 2.4))
+    assert mixture.rates == pytest.approx({(source, OTHER): rate for source, rate in rates.items()})
+
+
+def test_each_of_a_thousand_sources_gives_equally_many_tokens(spark):
+    words = {f"site-{number}": 3 + number % 5 for number in range(1000)}
+    rows = [(number, "word " * words[source], "en", source) for number, source in enumerate([*words] * 40)]
+    drawn = draw_mixture(documents(spark, rows))
+    rates = dict(rows_of(drawn.select("source", "probability").distinct()))
+    assert rates == pytest.approx({source: 2.5 / count for source, count in words.items()})
+
+
+def test_raking_a_table_agrees_with_raking_in_memory(corpus, monkeypatch, as_if_large, working_folder):
+    docs = corpus.withColumns(
+        {
+            "source": F.expr("nullif(int(sqrt(doc_id * 17)), 7)"),
+            "n_tokens": F.expr("IF(doc_id < 2, NULL, n_tokens)"),
+        }
+    )
+    targets = {"topic": {"0": 2, "1": 0, OTHER: 3}, "lang": Tempered(0.7), "source": Tempered(0)}
+    in_memory = fit_mixture(docs, targets, F.col("n_tokens"), 0.3, max_sweeps=3)
+    drawn = rows_of(sample_mixture(docs, in_memory), "doc_id")
+    assert len(in_memory.wanted["source"]) > 1000 and {0, 1} < set(in_memory.rates.values())
+
+    treat_as_large(monkeypatch)
+    stored = set(working_folder.iterdir())
+    as_table = fit_mixture(docs, targets, F.col("n_tokens"), 0.3, max_sweeps=3)
+    assert len(set(working_folder.iterdir()) - stored) == 1
+    assert as_table.rates == pytest.approx(in_memory.rates, rel=1e-12)
+    for column in targets:
+        assert as_table.wanted[column] == pytest.approx(in_memory.wanted[column], rel=1e-12)
+    assert rows_of(sample_mixture(docs, as_table), "doc_id") == drawn
+
+
+def test_raking_a_table_settles_on_the_targets(corpus, monkeypatch, as_if_large):
+    treat_as_large(monkeypatch)
+    targets = {"topic": TARGETS["topic"], "source": Tempered(0)}
+    mixture = fit_mixture(corpus, targets, F.col("n_tokens"), 0.3)
+    for column in targets:
+        assert mixture.expected[column] == pytest.approx(mixture.wanted[column], rel=1e-8)
+    nothing = corpus.where("doc_id < 0")
+    assert sample_mixture(nothing, fit_mixture(nothing, targets, F.col("n_tokens"), 0.3)).count() == 0
+
+
+def test_rates_that_are_measured_to_be_large_are_not_broadcast(corpus, monkeypatch, capsys):
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_BYTES", -1)
+    sample_mixture(corpus, fit_mixture(corpus, TARGETS, F.col("n_tokens"), 0.3)).explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
 
 
 def test_null_empty_long_and_repeated_rows_stay_when_everything_is_kept(spark):
