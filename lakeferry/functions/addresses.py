@@ -28,9 +28,10 @@ def address_block(entry: Column | str) -> Column:
     return _shifted_right(marked, 32 - F.coalesce(F.get(numbers, 4), F.lit(32)))
 
 
-def enclosing_blocks(block: Column) -> Column:
-    """The block itself and all larger ones that contain it."""
-    return F.transform(F.sequence(F.lit(0), _prefix_length(block)), lambda bits: _shifted_right(block, bits))
+def enclosing_block(block: Column, prefix_length: int) -> Column:
+    """The block with a prefix of this length that contains the given one; null if that one is larger."""
+    spare_bits = _prefix_length(block) - prefix_length
+    return F.when(spare_bits >= 0, _shifted_right(block, spare_bits))
 
 
 def block_size(block: Column) -> Column:

@@ -1,9 +1,9 @@
 """Carry over who may connect: the address lists of a workspace, and the rules of its security groups."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeferry.functions.addresses import address_block, block_size, block_text, enclosing_blocks
+from lakeferry.functions.addresses import address_block, block_size, block_text, enclosing_block
 from lakeferry.functions.documents import DIGITS, DOCUMENT, RAW, canonical_text, to_text, with_document
 from lakeferry.functions.paths import last_segment
 from lakeferry.functions.text import is_given
@@ -19,7 +19,11 @@ from lakeferry.sources.overlays import ADDRESS_LISTS
 from lakeferry.sources.resources import requested_networks
 
 _LIST = ["workspace_id", "list_type", "label"]
-_BLOCK = ["workspace_id", "list_type", "block"]
+_LIST_TYPE = ["workspace_id", "list_type"]
+_BLOCK = [*_LIST_TYPE, "block"]
+_ZONE = [*_LIST_TYPE, "zone"]
+# A zone is a block with a prefix of this length, so there are as many zones as addresses in each.
+_ZONE_PREFIX = 16
 _GROUP = ["workspace_id", "target_group"]
 _RULE = ["workspace_id", "source_group", "position"]
 
@@ -78,23 +82,61 @@ def _entries(lists: DataFrame) -> DataFrame:
 
 
 def _covered_addresses(wanted: DataFrame, present: DataFrame) -> DataFrame:
-    """How many addresses of each wanted block are `covered` by present ones.
+    """How many addresses of each wanted block are `covered` by present ones, if any are.
 
-    Two blocks are nested or disjoint, so they meet by equi-joins on the 32 or fewer blocks around each.
+    Small blocks are compared within their zone. The zones, each with its total, are then compared with the larger
+    blocks. So a group has fewer than 2**17 blocks, however many a workspace lists.
     """
-    wanted, present = (rows.select(*_BLOCK).where("block IS NOT NULL").distinct() for rows in (wanted, present))
+    block = F.col("block")
+    marked = [
+        wanted.select(*_BLOCK, F.lit(0).alias("covered"), F.lit(True).alias("is_wanted")),
+        present.select(*_BLOCK, block_size(block).alias("covered"), F.lit(False).alias("is_wanted")),
+    ]
+    blocks = union_all(marked).where("block IS NOT NULL").withColumn("zone", enclosing_block(block, _ZONE_PREFIX))
+    small = blocks.where("zone IS NOT NULL")
+    zones = small.withColumns({"block": F.col("zone"), "covered": F.lit(0), "is_wanted": F.lit(False)})
+    within = materialize(_sweep(small.union(zones), _ZONE).where("is_wanted OR block = zone"))
+    large = blocks.where("zone IS NULL").unionByName(within.where("block = zone"))
+    across = materialize(
+        _sweep(large, _LIST_TYPE)
+        .withColumn("is_full", F.col("covered") == block_size(block))
+        .where("is_full OR is_wanted AND covered > 0")
+    )
+    return (
+        within.where("block != zone")
+        .join(across.where("is_full").selectExpr(*_LIST_TYPE, "block AS zone", "is_full"), _ZONE, "left")
+        .select(*_BLOCK, F.when(F.col("is_full"), block_size(block)).otherwise(F.col("covered")).alias("covered"))
+        .where("covered > 0")
+        .union(across.where("is_wanted").select(*_BLOCK, "covered"))
+    )
 
-    def outwards(blocks: DataFrame) -> DataFrame:
-        around = F.explode(enclosing_blocks(F.col("inner")))
-        return blocks.withColumnRenamed("block", "inner").withColumn("block", around)
 
-    def held(pairs: DataFrame) -> DataFrame:
-        return lookup(pairs, present, _BLOCK, "left_semi").drop("block").withColumnRenamed("inner", "block")
+def _sweep(blocks: DataFrame, group: list[str]) -> DataFrame:
+    """Each distinct block of a group, with its addresses that are `covered` in it or in any other of the group.
 
-    outermost = present.join(held(outwards(present).where("block != inner")), _BLOCK, "left_anti")
-    in_part = outwards(outermost).groupBy(*_BLOCK).agg(F.sum(block_size(F.col("inner"))).alias("covered"))
-    in_full = held(outwards(wanted)).withColumn("covered", block_size(F.col("block")))
-    return in_part.unionByName(in_full).groupBy(*_BLOCK).agg(F.max("covered").alias("covered"))
+    The starts and ends of the blocks are passed in order, with a running count of covered addresses. A block that is
+    covered only in part must contain no other, and adds to the count where it ends.
+    """
+    edges = (
+        blocks.groupBy(*group, "block")
+        .agg(F.max("covered").alias("covered"), F.bool_or("is_wanted").alias("is_wanted"))
+        .repartition(*group)
+        .withColumn("size", block_size(F.col("block")))
+        .withColumn("step", F.explode(F.lit([1, -1])))
+        .withColumn("address", F.expr("IF(step = 1, block, block + 1) * size"))
+    )
+    # At one address, ends come before starts, and the smallest block first.
+    in_order = Window.partitionBy(*group).orderBy("address", "step", F.desc("block"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opened = F.expr("IF(covered = size, step, 0)")
+    passed = F.col("address") - F.lag("address").over(in_order)
+    gained = F.when(F.sum(opened).over(so_far) > opened, passed).otherwise(F.expr("IF(step = 1, 0, covered)"))
+    return (
+        edges.withColumn("gained", gained)
+        .withColumn("reached", F.sum("gained").over(so_far))
+        .groupBy(*group, "block", "is_wanted")
+        .agg(F.expr("max(reached) - min(reached) AS covered"))
+    )
 
 
 def migrate_security_rules(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:

@@ -5,13 +5,21 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.totals import count_where, total
 from lakeferry.migration.copies import Transfer, copy_objects, copying_part, latest_try, pending_copies, stored_copies
-from lakeferry.operators.compare import by_presence
+from lakeferry.operators.compare import by_presence, union_all
+from lakeferry.operators.joins import MAX_BROADCAST_ROWS
 from lakeferry.operators.lineage import materialize
 from lakeferry.plans.accounts import renamed_lakes
 from lakeferry.run import Run
 from lakeferry.session import concurrently, small_table
 from lakeferry.sources.estate import Estate
-from lakeferry.sources.objects import CONTAINER_KEY, OBJECT_KEY, OBJECT_VALUES, destination_objects, object_pairs
+from lakeferry.sources.objects import (
+    CONTAINER_KEY,
+    OBJECT_KEY,
+    OBJECT_VALUES,
+    destination_versions,
+    object_pairs,
+    standing,
+)
 from lakeferry.sources.requests import ACCOUNT_PARAMETERS, has_accounts, missing_parameters
 from lakeferry.sources.resources import container_names, storage_accounts
 
@@ -93,16 +101,17 @@ def against_destination(changes: DataFrame, entries: DataFrame, copies: DataFram
     """The latest of the source's `changes` to each object, with what the destination has for it as `standing`.
 
     A change is `pending` if the destination has nothing, something older, or an earlier change of the same time.
+    Both sides meet in one aggregation, so each is read and shuffled once.
     """
-    described = F.struct("entry_id", *OBJECT_VALUES)
-    latest = changes.groupBy(*OBJECT_KEY).agg(F.max_by(described, F.struct("modified_at", "entry_id")).alias("latest"))
-    standing = destination_objects(entries, copies).select(
-        *OBJECT_KEY, "planned_against", F.struct("origin", "entry_id", *OBJECT_VALUES).alias("standing")
-    )
-    return latest.join(standing, OBJECT_KEY, "left").selectExpr(
+    described = ["entry_id", *OBJECT_VALUES]
+    arrived = changes.select(*OBJECT_KEY, *described)
+    latest = F.max_by(F.struct(*described), F.when(F.isnull("origin"), F.struct("modified_at", "entry_id")))
+    versions = union_all([destination_versions(entries, copies), arrived])
+    paired = versions.groupBy(*OBJECT_KEY).agg(latest.alias("latest"), standing())
+    return paired.where("latest IS NOT NULL").selectExpr(
         *OBJECT_KEY,
         "latest.*",
-        "planned_against",
+        "standing.planned_against",
         "standing",
         """standing IS NULL OR latest.modified_at > standing.modified_at OR standing.origin = 'source'
            AND latest.modified_at = standing.modified_at AND latest.entry_id > standing.entry_id AS pending""",
@@ -111,7 +120,7 @@ def against_destination(changes: DataFrame, entries: DataFrame, copies: DataFram
 
 def apply_changes(changes: DataFrame, entries: DataFrame, run: Run, transfer: Transfer | None) -> None:
     """Copy the objects whose `changes` are pending, whatever order they come in."""
-    touched = entries.join(changes.select(*OBJECT_KEY), OBJECT_KEY, "left_semi")
+    touched = entries
     planned = against_destination(changes, touched, stored_copies(run, transfer, before_run=True))
     copy_objects(materialize(planned.where("pending").drop("standing")), run, transfer)
 

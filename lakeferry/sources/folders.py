@@ -2,11 +2,11 @@
 
 import errno
 import hashlib
+import io
 import math
 import os
 import posixpath
 import re
-import uuid
 from collections import deque
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import batched, groupby
 from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -36,7 +37,7 @@ PARTIAL_SUFFIX = ".lakeferry-partial"
 # Why a listed file is quarantined instead of loaded.
 OUTSIDE_LAYOUT = "outside the expected layout"
 # A task lists this many folders and hands the rest back, to be spread again.
-FOLDERS_PER_TASK = 2000
+FOLDERS_PER_TASK = 10_000
 # A task moves about this much, where opening a file counts as much as moving FILE_COST_BYTES.
 BYTES_PER_TASK = 2**32
 FILE_COST_BYTES = 2**20
@@ -45,16 +46,22 @@ _CHUNK_BYTES = 2**20
 _BYTES_PER_BATCH = 2**26
 _MAX_VALUE_BYTES = 2**31 - 2**27
 _RESULTS_PER_BATCH = 10_000
+_REMEMBERED_FOLDERS = 10_000
 _ENTRY = pa.schema([("side", pa.string()), ("path", pa.string()), ("bytes", pa.int64()), ("modified_ns", pa.int64())])
 _WRITTEN = pa.schema([("path", pa.string()), ("bytes", pa.int64()), ("error", pa.string())])
 # The errors by which a file system says that it cannot hold a path.
 _REFUSALS = (errno.ENAMETOOLONG, errno.EINVAL, errno.EILSEQ, errno.ENOTDIR, errno.EISDIR, errno.EEXIST)
+# The errors by which it says that a listed name leads to nothing, as a broken link does.
+_ABSENCES = (errno.ENOENT, errno.ENOTDIR, errno.ELOOP)
 _OUTCOME = pa.schema([("destination_bytes", pa.int64()), ("content_md5", pa.string()), ("error", pa.string())])
 
 
 @dataclass(frozen=True)
 class Folder:
-    """The root of a file tree. Paths inside it are relative and use `/`."""
+    """The root of a file tree. Paths inside it are relative and use `/`.
+
+    Mounted files are listed, read and written through `os`, since an Arrow stream costs more than a small file does.
+    """
 
     uri: str
 
@@ -68,45 +75,78 @@ class Folder:
     def files(self) -> fs.FileSystem:
         return self._opened[0]
 
+    @cached_property
+    def _is_mounted(self) -> bool:
+        return isinstance(self.files, fs.LocalFileSystem)
+
+    @cached_property
+    def _made_folders(self) -> set[str]:
+        return set()
+
     def resolve(self, path: str) -> str:
         if ".." in path.split("/") or "\0" in path:
             raise PermissionError(f"{path} leads out of {self.uri}")
         return f"{self._opened[1]}/{path}"
 
-    def entries(self, folder: str) -> Iterator[list[fs.FileInfo]]:
-        """What lies directly in a folder, in batches of bounded size where the file system can list it so."""
-        if isinstance(self.files, fs.LocalFileSystem):
-            with os.scandir(self.resolve(folder)) as listing:
-                for batch in batched(listing, _RESULTS_PER_BATCH):
-                    yield self.files.get_file_info([entry.path for entry in batch])
-        else:
-            yield self.files.get_file_info(fs.FileSelector(self.resolve(folder)))
+    def entries(self, folder: str) -> Iterator[tuple[str, int | None, int | None]]:
+        """The name, bytes and time of what lies directly in a folder. Subfolders have neither bytes nor a time."""
+        if self._is_mounted:
+            yield from _mounted_entries(self.resolve(folder))
+            return
+        for info in self.files.get_file_info(fs.FileSelector(self.resolve(folder))):
+            if info.type == fs.FileType.Directory:
+                yield info.base_name, None, None
+            elif info.is_file:
+                yield info.base_name, info.size, info.mtime_ns
+
+    def modified_ns(self, path: str) -> int | None:
+        if self._is_mounted:
+            return os.stat(self.resolve(path)).st_mtime_ns
+        return self.files.get_file_info(self.resolve(path)).mtime_ns
 
     def chunks(self, path: str) -> Iterator[bytes]:
         """A file's bytes as they are, whatever its name says about compression."""
-        with self.files.open_input_stream(self.resolve(path), compression=None) as reader:
+        opened = io.FileIO if self._is_mounted else partial(self.files.open_input_stream, compression=None)
+        with opened(self.resolve(path)) as reader:
             while chunk := reader.read(_CHUNK_BYTES):
                 yield chunk
 
     def create(self, path: str) -> pa.NativeFile:
         return self.files.open_output_stream(self.resolve(path), compression=None)
 
+    def writer(self, path: str) -> BinaryIO | pa.NativeFile:
+        """Like `create`, for callers that need no Arrow stream."""
+        return io.BufferedWriter(io.FileIO(self.resolve(path), "w")) if self._is_mounted else self.create(path)
+
     @contextmanager
     def replacing(self, path: str, modified_ns: int | None) -> Iterator[str]:
         """A new temporary path, whose file takes the place of `path` if the block succeeds and is removed if not."""
         final = self.resolve(path)
-        unfinished = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}{PARTIAL_SUFFIX}")
-        self.files.create_dir(posixpath.dirname(final))
+        folder, slash, _ = path.rpartition("/")
+        unfinished = f"{folder}{slash}.{os.urandom(16).hex()}{PARTIAL_SUFFIX}"
+        temporary = self.resolve(unfinished)
+        self._make_folder(posixpath.dirname(final))
         try:
             yield unfinished
-            if modified_ns is not None and isinstance(self.files, fs.LocalFileSystem):
-                os.utime(self.resolve(unfinished), ns=(modified_ns, modified_ns))
-            self.files.move(self.resolve(unfinished), final)
+            if self._is_mounted:
+                if modified_ns is not None:
+                    os.utime(temporary, ns=(modified_ns, modified_ns))
+                os.replace(temporary, final)
+            else:
+                self.files.move(temporary, final)
         except Exception:
             with suppress(OSError):
-                self.files.delete_file(self.resolve(unfinished))
+                self.files.delete_file(temporary)
             raise
 
+    def _make_folder(self, resolved: str) -> None:
+        """A task makes a folder once, however many files it puts there."""
+        if resolved not in self._made_folders:
+            if len(self._made_folders) >= _REMEMBERED_FOLDERS:
+                self._made_folders.clear()
+            self.files.create_dir(resolved)
+            self._made_folders.add(resolved)
+
 
 def open_folder(spark: SparkSession, path: str) -> Folder:
     """Resolve a path as the session would, so that it means the same on every executor."""
@@ -175,24 +215,42 @@ def _task_count(spark: SparkSession, items: int, wanted: float) -> int:
     return max(1, min(items, max(spark.sparkContext.defaultParallelism, math.ceil(wanted))))
 
 
+def _mounted_entries(folder: str) -> Iterator[tuple[str, int | None, int | None]]:
+    """The listing itself tells subfolders from files, so only files and links are looked up."""
+    with os.scandir(folder) as listing:
+        for entry in listing:
+            try:
+                if entry.is_dir():
+                    yield entry.name, None, None
+                elif entry.is_file():
+                    status = entry.stat()
+                    yield entry.name, status.st_size, status.st_mtime_ns
+            except OSError as error:
+                if error.errno not in _ABSENCES:
+                    raise
+
+
 def _walk(roots: dict[str, Folder], budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Many folders share a batch, since handing one on costs more than listing a small folder."""
+    for found in batched(_breadth_first(roots, budget, batches), _RESULTS_PER_BATCH):
+        yield pa.record_batch(list(zip(*found)), schema=_ENTRY)
+
+
+def _breadth_first(roots: dict[str, Folder], budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """List folders breadth first; those beyond the budget come back as entries without a size."""
+    is_unfinished = re.compile(UNFINISHED_NAME).fullmatch
     for batch in batches:
         queue = deque(zip(batch["side"].to_pylist(), batch["path"].to_pylist()))
         while queue and budget:
             side, folder = queue.popleft()
             budget -= 1
-            for entries in roots[side].entries(folder):
-                found = []
-                for info in entries:
-                    path = posixpath.join(folder, info.base_name)
-                    if info.type == fs.FileType.Directory:
-                        queue.append((side, path))
-                    elif info.is_file and not re.fullmatch(UNFINISHED_NAME, info.base_name):
-                        found.append({"side": side, "path": path, "bytes": info.size, "modified_ns": info.mtime_ns})
-                if found:
-                    yield pa.RecordBatch.from_pylist(found, _ENTRY)
-        yield pa.RecordBatch.from_pylist([{"side": side, "path": path} for side, path in queue], _ENTRY)
+            prefix = posixpath.join(folder, "")
+            for name, size, modified_ns in roots[side].entries(folder):
+                if size is None:
+                    queue.append((side, prefix + name))
+                elif not is_unfinished(name):
+                    yield side, prefix + name, size, modified_ns
+        yield from ((side, path, None, None) for side, path in queue)
 
 
 def _read(root: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +280,7 @@ def _content_or_error(root: Folder, path: str) -> tuple[bytes | None, str | None
 def _write(root: Folder, report_refusals: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def write(path: str, modified_ns: int | None, pieces: Iterable[dict]) -> dict[str, int | str]:
         try:
-            with root.replacing(path, modified_ns) as unfinished, root.create(unfinished) as writer:
+            with root.replacing(path, modified_ns) as unfinished, root.writer(unfinished) as writer:
                 return {"path": path, "bytes": sum(writer.write(piece["content"]) for piece in pieces)}
         except OSError as error:
             if report_refusals and error.errno in _REFUSALS:
@@ -251,9 +309,9 @@ def _transfer(source: Folder, destination: Folder, batches: Iterator[pa.RecordBa
 
 def _copy(source: Folder, destination: Folder, path: str) -> dict[str, int | str]:
     # Taken before reading, so that a change made during the copy still counts as newer next time.
-    modified_ns = source.files.get_file_info(source.resolve(path)).mtime_ns
+    modified_ns = source.modified_ns(path)
     with destination.replacing(path, modified_ns) as unfinished:
-        with destination.create(unfinished) as writer:
+        with destination.writer(unfinished) as writer:
             original = _measure(source.chunks(path), copy_to=writer)
         copy = _measure(destination.chunks(unfinished))
         if copy != original:
@@ -261,7 +319,7 @@ def _copy(source: Folder, destination: Folder, path: str) -> dict[str, int | str
     return copy
 
 
-def _measure(chunks: Iterable[bytes], copy_to: pa.NativeFile | None = None) -> dict[str, int | str]:
+def _measure(chunks: Iterable[bytes], copy_to: BinaryIO | pa.NativeFile | None = None) -> dict[str, int | str]:
     digest, size = hashlib.md5(usedforsecurity=False), 0
     for chunk in chunks:
         digest.update(chunk)

@@ -1,6 +1,6 @@
 """Listings of the two storage accounts. A path may be listed many times; its last entry counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.operators.compare import pair_sides, sync_action
@@ -24,14 +24,24 @@ def destination_objects(entries: DataFrame, copies: DataFrame | None) -> DataFra
 
     `origin` is the side whose entry describes the object; `planned_against` is the last destination entry.
     """
+    return destination_versions(entries, copies).groupBy(*OBJECT_KEY).agg(standing()).select(*OBJECT_KEY, "standing.*")
+
+
+def destination_versions(entries: DataFrame, copies: DataFrame | None) -> DataFrame:
+    """Every destination entry and stored copy, in the columns of `destination_objects`."""
     described = ["entry_id", *OBJECT_VALUES]
     rows = entries.where("side = 'destination'").selectExpr(
         *OBJECT_KEY, "'destination' AS origin", *described, "entry_id AS planned_against"
     )
     if copies is not None:
         rows = rows.union(copies.selectExpr(*OBJECT_KEY, "'source'", *described, "planned_against"))
-    standing = F.max_by(F.struct("origin", *described, "planned_against"), F.struct("planned_against", "origin"))
-    return rows.groupBy(*OBJECT_KEY).agg(standing.alias("standing")).select(*OBJECT_KEY, "standing.*")
+    return rows
+
+
+def standing() -> Column:
+    """Aggregates an object's `destination_versions` to the one that counts. Rows without an `origin` are ignored."""
+    version = F.struct("origin", "entry_id", *OBJECT_VALUES, "planned_against")
+    return F.max_by(version, F.when(F.isnotnull("origin"), F.struct("planned_against", "origin"))).alias("standing")
 
 
 def object_pairs(entries: DataFrame, copies: DataFrame | None = None) -> DataFrame:

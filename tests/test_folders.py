@@ -2,7 +2,9 @@ import hashlib
 import os
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from lakeferry import Estate
@@ -51,6 +53,45 @@ def test_listing_goes_on_where_a_task_left_off(spark, tmp_path, monkeypatch):
     assert dict(rows_of(folders.list_files(spark, root), "path", "bytes")) == {name: len(TREE[name]) for name in TREE}
 
 
+def test_small_folders_are_listed_in_shared_batches_of_bounded_size(tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "_RESULTS_PER_BATCH", 100)
+    files = {f"{number}/file": b"x" for number in range(250)}
+    roots = {"source": folders.Folder(f"file:{write_tree(tmp_path, files)}")}
+    batches = list(folders._walk(roots, 1000, [pa.record_batch({"side": ["source"], "path": [""]})]))
+    assert [batch.num_rows for batch in batches] == [100, 100, 50]
+    assert {path for batch in batches for path in batch["path"].to_pylist()} == set(files)
+
+
+def test_links_are_followed_and_names_without_a_file_are_not_listed(spark, tmp_path):
+    root = folders.open_folder(spark, write_tree(tmp_path, {"real/file": b"abc"}))
+    for name, target in {"folder": "real", "file": "real/file", "broken": "absent", "loop": "loop"}.items():
+        (tmp_path / name).symlink_to(target)
+    os.mkfifo(tmp_path / "pipe")
+    listed = rows_of(folders.list_files(spark, root), "path", "bytes")
+    assert listed == [("file", 3), ("folder/file", 3), ("real/file", 3)]
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_task_makes_each_folder_once(tmp_path, monkeypatch, mounted):
+    made = []
+
+    class Counting(fs.LocalFileSystem if mounted else fs.SubTreeFileSystem):
+        def create_dir(self, path):
+            made.append(path)
+            super().create_dir(path)
+
+    system = Counting() if mounted else Counting("/", fs.LocalFileSystem())
+    monkeypatch.setattr(folders.Folder, "_opened", property(lambda root: (system, root.uri)))
+    files = {f"{folder}/{number}": b"x" * number for folder in "ab" for number in range(20)}
+    write_tree(tmp_path / "old", files)
+    base = tmp_path if mounted else tmp_path.relative_to("/")
+    old, new = folders.Folder(f"{base}/old"), folders.Folder(f"{base}/new")
+    listed = folders._walk({"source": old}, 10, [pa.record_batch({"side": ["source"], "path": [""]})])
+    list(folders._transfer(old, new, (batch.append_column("pending", [True] * len(batch)) for batch in listed)))
+    assert read_tree(tmp_path / "new") == files
+    assert sorted(made) == [f"{base}/new/a", f"{base}/new/b"]
+
+
 def test_a_sync_copies_new_and_newer_files_once(spark, tmp_path, run):
     source = write_tree(tmp_path / "old", {"same time": b"1", "new": b"22"})
     write_tree(tmp_path / "old", {"from the future": b"4444"}, seconds=5_000_000_000)
