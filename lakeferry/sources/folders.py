@@ -9,10 +9,11 @@ import posixpath
 import re
 from collections import deque
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from typing import BinaryIO
 
@@ -41,12 +42,15 @@ FOLDERS_PER_TASK = 10_000
 # A task moves about this much, where opening a file counts as much as moving FILE_COST_BYTES.
 BYTES_PER_TASK = 2**32
 FILE_COST_BYTES = 2**20
+# Copying a small file is mostly waiting for the storage, so a task has this many under way.
+COPIES_AT_ONCE = 4
 
 _CHUNK_BYTES = 2**20
 _BYTES_PER_BATCH = 2**26
 _MAX_VALUE_BYTES = 2**31 - 2**27
 _RESULTS_PER_BATCH = 10_000
 _REMEMBERED_FOLDERS = 10_000
+_FILES_PER_TURN = 64
 _ENTRY = pa.schema([("side", pa.string()), ("path", pa.string()), ("bytes", pa.int64()), ("modified_ns", pa.int64())])
 _WRITTEN = pa.schema([("path", pa.string()), ("bytes", pa.int64()), ("error", pa.string())])
 # The errors by which a file system says that it cannot hold a path.
@@ -140,7 +144,7 @@ class Folder:
             raise
 
     def _make_folder(self, resolved: str) -> None:
-        """A task makes a folder once, however many files it puts there."""
+        """A task remembers the folders that it has made, so that further files there cost no call."""
         if resolved not in self._made_folders:
             if len(self._made_folders) >= _REMEMBERED_FOLDERS:
                 self._made_folders.clear()
@@ -293,16 +297,18 @@ def _write(root: Folder, report_refusals: bool, batches: Iterator[pa.RecordBatch
 
 
 def _transfer(source: Folder, destination: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each thread takes neighbouring files in one turn, so that threads seldom wait for each other's folders."""
+
+    def outcome(path: str, pending: bool) -> dict[str, int | str]:
+        try:
+            return _copy(source, destination, path) if pending else _measure(destination.chunks(path))
+        except (OSError, pa.ArrowException) as error:
+            return {"error": str(error)}
+
     for batch in batches:
-        outcomes = []
-        for path, pending in zip(batch["path"].to_pylist(), batch["pending"].to_pylist()):
-            try:
-                if pending:
-                    outcomes.append(_copy(source, destination, path))
-                else:
-                    outcomes.append(_measure(destination.chunks(path)))
-            except (OSError, pa.ArrowException) as error:
-                outcomes.append({"error": str(error)})
+        turns = batched(zip(batch["path"].to_pylist(), batch["pending"].to_pylist()), _FILES_PER_TURN)
+        with ThreadPoolExecutor(COPIES_AT_ONCE) as pool:
+            outcomes = list(chain.from_iterable(pool.map(lambda turn: [outcome(*file) for file in turn], turns)))
         added = pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
         yield pa.RecordBatch.from_arrays(batch.columns + added.columns, batch.column_names + added.column_names)
 

@@ -1,5 +1,6 @@
 import hashlib
 import os
+import threading
 from datetime import datetime
 
 import pyarrow as pa
@@ -92,6 +93,27 @@ def test_a_task_makes_each_folder_once(tmp_path, monkeypatch, mounted):
     assert sorted(made) == [f"{base}/new/a", f"{base}/new/b"]
 
 
+def test_a_slow_file_does_not_hold_up_the_rest_of_its_task(tmp_path, monkeypatch):
+    files = {f"{number // 7}/{number}": b"x" * number for number in range(300)}
+    first, *_, last = files
+    copy, last_is_done = folders._copy, threading.Event()
+
+    def slow_at_first(source, destination, path):
+        assert path != first or last_is_done.wait(10)
+        outcome = copy(source, destination, path)
+        if path == last:
+            last_is_done.set()
+        return outcome
+
+    monkeypatch.setattr(folders, "_copy", slow_at_first)
+    old, new = folders.Folder(f"file:{write_tree(tmp_path / 'old', files)}"), folders.Folder(f"file:{tmp_path}/new")
+    plan = pa.record_batch({"path": [*files, "absent"], "pending": [True] * 301})
+    (results,) = folders._transfer(old, new, [plan])
+    assert read_tree(tmp_path / "new") == files
+    assert results["destination_bytes"].to_pylist() == [*range(300), None]
+    assert results["error"].is_valid().to_pylist() == [False] * 300 + [True]
+
+
 def test_a_sync_copies_new_and_newer_files_once(spark, tmp_path, run):
     source = write_tree(tmp_path / "old", {"same time": b"1", "new": b"22"})
     write_tree(tmp_path / "old", {"from the future": b"4444"}, seconds=5_000_000_000)
