@@ -2,6 +2,7 @@ from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 from pathlib import Path
+from types import ModuleType
 from uuid import uuid4
 
 import pytest
@@ -11,7 +12,7 @@ from lakeferry import Run, build_session
 from lakeferry.operators import lineage
 from lakeferry.sources.stored import StoredTable
 from tests.odd_estate import OddEstate
-from tests.support import data_folder, write_estate
+from tests.support import data_folder, shuffled, write_estate
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +46,23 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def shuffles_of(as_if_large: None, monkeypatch: pytest.MonkeyPatch) -> Callable[[ModuleType, str], list[int]]:
+    """Gives a list that gains a shuffle metric's total for every working table that the module stores."""
+
+    def watch(module: ModuleType, metric: str) -> list[int]:
+        totals = []
+
+        def measure_and_store(rows):
+            totals.append(shuffled(rows, metric))
+            return lineage.materialize(rows)
+
+        monkeypatch.setattr(module, "materialize", measure_and_store)
+        return totals
+
+    return watch
+
+
 @pytest.fixture
 def working_folder(tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> Path:
     """Gives the test's working tables a folder of their own, which exists once one has been stored."""

@@ -108,6 +108,22 @@ def assert_matches_sql(table: DataFrame, folder: str, statement: str) -> None:
     assert_same_rows(rows_of(table), rows)
 
 
+def shuffled(table: DataFrame, metric: str) -> int:
+    """Compute the table and add up a metric of its shuffles, such as `shuffleRecordsWritten` or `dataSize`."""
+
+    def below(node: Any) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply(metric).value() if name == "Exchange" else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    table.collect()
+    return below(table._jdf.queryExecution().executedPlan())
+
+
 def files_below(folder: Path | str) -> dict[str, int]:
     """Every file with its time of last change, to show that nothing was written."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

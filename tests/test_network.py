@@ -4,10 +4,11 @@ import json
 import random
 import re
 from collections import defaultdict
-from ipaddress import IPv4Network, collapse_addresses
+from ipaddress import IPv4Address, IPv4Network, collapse_addresses
 
 import pytest
 
+from lakeferry import migration
 from lakeferry.migration import migrate_ip_access_lists, migrate_security_rules
 from lakeferry.migration.outcome import MovedEstate
 from tests.support import complete_request, in_order, json_object, read_input, rows_of
@@ -62,6 +63,34 @@ def test_lacking_addresses_match_brute_force(spark, request, estate, kind):
     assert rows_of(migrate_ip_access_lists(spark, folder)) == in_order(expected_entries(folder))
 
 
+def test_nested_and_adjoining_ranges_of_every_size_match_brute_force(spark, estate):
+    chance = random.Random(2)
+
+    def entry(shortest):
+        address = ".".join(chance.choice(["0", "1", "128", "255"]) for _ in range(4))
+        return f"{address}/{chance.choice([15, 16, 17, chance.randint(shortest, 32), chance.randint(shortest, 32)])}"
+
+    rows = [
+        {"workspace_id": w, "side": side, "list_type": "ALLOW", "label": label}
+        | {"address_ranges": [entry(shortest) for _ in range(count)]}
+        for w in range(24)
+        for side, shortest, count in (("source", 0, 40), ("destination", w, 6))
+        for label in "ab"
+    ]
+    folder = estate(ip_access_lists=rows)
+    assert rows_of(migrate_ip_access_lists(spark, folder)) == in_order(expected_entries(folder))
+
+
+def test_an_address_is_not_shuffled_once_for_every_range_around_it(spark, estate, shuffles_of):
+    chance = random.Random(3)
+    addresses = [str(IPv4Address(chance.getrandbits(32))) for _ in range(1000)]
+    sides = {"source": addresses[:500], "destination": addresses[500:]}
+    rows = [{"side": side, "list_type": "ALLOW", "label": "a", "address_ranges": own} for side, own in sides.items()]
+    totals = shuffles_of(migration.network, "shuffleRecordsWritten")
+    assert rows_of(migrate_ip_access_lists(spark, estate(ip_access_lists=rows)), "lacking_addresses") == [(1,)] * 500
+    assert len(addresses) <= sum(totals) < 12 * len(addresses)
+
+
 def test_lists_are_merged_once_and_keep_what_the_destination_had(spark, estate, run):
     lists = [
         ("source", "both", True, ["1.1.1.1", "2.2.2.9/24", "2.2.2.0/24", "nonsense"]),
