@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.totals import count_where, total
 from lakeferry.migration.copies import Transfer, copy_objects, copying_part, latest_try, pending_copies, stored_copies
-from lakeferry.operators.compare import by_presence, union_all
+from lakeferry.operators.compare import by_presence, group_few, union_all
 from lakeferry.operators.joins import MAX_BROADCAST_ROWS
 from lakeferry.operators.lineage import materialize
 from lakeferry.plans.accounts import renamed_lakes
@@ -101,13 +101,14 @@ def against_destination(changes: DataFrame, entries: DataFrame, copies: DataFram
     """The latest of the source's `changes` to each object, with what the destination has for it as `standing`.
 
     A change is `pending` if the destination has nothing, something older, or an earlier change of the same time.
-    Both sides meet in one aggregation, so each is read and shuffled once.
+    Both sides meet in one aggregation, so each is read, shuffled and sorted once.
     """
     described = ["entry_id", *OBJECT_VALUES]
     arrived = changes.select(*OBJECT_KEY, *described)
     latest = F.max_by(F.struct(*described), F.when(F.isnull("origin"), F.struct("modified_at", "entry_id")))
+    # A union runs in the session of its first table, and that of a stream's batch has only a few partitions.
     versions = union_all([destination_versions(entries, copies), arrived])
-    paired = versions.groupBy(*OBJECT_KEY).agg(latest.alias("latest"), standing())
+    paired = group_few(versions, OBJECT_KEY).agg(latest.alias("latest"), standing())
     return paired.where("latest IS NOT NULL").selectExpr(
         *OBJECT_KEY,
         "latest.*",
@@ -120,8 +121,17 @@ def against_destination(changes: DataFrame, entries: DataFrame, copies: DataFram
 
 def apply_changes(changes: DataFrame, entries: DataFrame, run: Run, transfer: Transfer | None) -> None:
     """Copy the objects whose `changes` are pending, whatever order they come in."""
-    touched = entries
-    planned = against_destination(changes, touched, stored_copies(run, transfer, before_run=True))
+    touched = changes.select(F.xxhash64(*OBJECT_KEY).alias("touched"))
+    are_few = touched.count() <= MAX_BROADCAST_ROWS
+
+    def deciding(objects: DataFrame) -> DataFrame:
+        """Leave out what has no say: sizes, checksums and, where that takes no shuffle, untouched objects."""
+        if are_few:
+            objects = objects.join(F.broadcast(touched), F.xxhash64(*OBJECT_KEY) == F.col("touched"), "left_semi")
+        return objects.withColumns({"bytes": F.lit(None).cast("bigint"), "content_md5": F.lit(None).cast("string")})
+
+    copies = stored_copies(run, transfer, before_run=True)
+    planned = against_destination(changes, deciding(entries), None if copies is None else deciding(copies))
     copy_objects(materialize(planned.where("pending").drop("standing")), run, transfer)
 
 

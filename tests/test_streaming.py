@@ -6,8 +6,9 @@ import pytest
 
 from lakeferry import streaming
 from lakeferry.expected import expected_sql
+from lakeferry.migration import storage
 from lakeferry.session import small_table
-from lakeferry.sources.estate import INPUT_TABLES
+from lakeferry.sources.estate import INPUT_TABLES, Estate
 from lakeferry.streaming.history import DailyHistory
 from tests.support import after_noon, assert_matches_sql, files_below, read_input, rows_of, write_table
 
@@ -61,6 +62,20 @@ def test_a_single_file_is_read_in_several_batches_and_again_when_replaced(spark,
     assert streaming.stream_archive_events(spark, estate(run_events=events), run.next()).count() == 12
 
 
+@pytest.mark.parametrize(("broadcast_rows", "compared"), [(10, 18), (9, 1010)])
+def test_catching_up_shuffles_only_what_decides(spark, estate, run, shuffles_of, monkeypatch, broadcast_rows, compared):
+    # The checksums are made up, and so long that they would stand out in a shuffle.
+    listed = [{"side": "destination", "object_path": str(n), "content_md5": "0" * 1000} for n in range(1000)]
+    changed = [{"object_path": str(n), "modified_at": after_noon(hours=n % 2), "bytes": 7} for n in range(-2, 7)]
+    entries = Estate(spark, estate(storage_objects=[*listed, *changed, {"object_path": "8"}])).table("storage_objects")
+    monkeypatch.setattr(storage, "MAX_BROADCAST_ROWS", broadcast_rows, raising=False)
+    totals = shuffles_of(storage, "dataSize")
+    storage.apply_changes(entries.where("side = 'source'"), entries, run, None)
+    copied = rows_of(run.destination("objects").read(), "object_path", "bytes", "planned_against")
+    assert copied == [("-1", 7, None), ("-2", 7, None), ("1", 7, 2), ("3", 7, 4), ("5", 7, 6)]
+    assert 0 < sum(totals) < 150 * compared
+
+
 def test_a_late_line_joins_two_sessions(spark, tmp_path, run):
     def sessions_after(*minutes):
         deliver(tmp_path, "copy_logs", [{"line_id": m, "logged_at": after_noon(minutes=m)} for m in minutes])
