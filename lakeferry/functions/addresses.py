@@ -22,10 +22,16 @@ def address_block(entry: Column | str) -> Column:
 
     Blanks around the entry and host bits are ignored. Null if the entry is malformed.
     """
-    well_formed = F.regexp_substr(F.trim(entry), F.lit(rf"\A{_ADDRESS}(?:{_LENGTH})?\z"))
-    numbers = F.split(well_formed, "[./]").cast("array<bigint>")
-    marked = F.aggregate(F.slice(numbers, 1, 4), F.lit(1).cast("bigint"), lambda total, octet: total * 256 + octet)
-    return _shifted_right(marked, 32 - F.coalesce(F.get(numbers, 4), F.lit(32)))
+    trimmed = F.trim(entry)
+    well_formed = F.when(trimmed.rlike(rf"\A{_ADDRESS}(?:{_LENGTH})?\z"), trimmed)
+    parts = F.split(F.concat(F.replace(well_formed, F.lit("."), F.lit("/")), F.lit("/32")), "/")
+    # The length is folded in as a fifth octet: within an array function, a second use would parse the text again.
+    return F.aggregate(
+        F.slice(parts, 1, 5),
+        F.lit(1).cast("bigint"),
+        lambda total, part: total * 256 + part.cast("bigint"),
+        lambda total: _shifted_right(total, 40 - total % 256),
+    )
 
 
 def enclosing_block(block: Column, prefix_length: int) -> Column:

@@ -1,6 +1,6 @@
 """Carry over who may connect: the address lists of a workspace, and the rules of its security groups."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.addresses import address_block, block_size, block_text, enclosing_block
@@ -13,7 +13,7 @@ from lakeferry.operators.joins import lookup
 from lakeferry.operators.lineage import materialize
 from lakeferry.plans.naming import derived_name
 from lakeferry.run import Run
-from lakeferry.session import concurrently
+from lakeferry.session import concurrently, shuffle_partitions
 from lakeferry.sources.estate import Estate
 from lakeferry.sources.overlays import ADDRESS_LISTS
 from lakeferry.sources.resources import requested_networks
@@ -38,34 +38,25 @@ def migrate_ip_access_lists(spark: SparkSession, input_dir: str, run: Run | None
     """
     run = run or Run.start(spark)
     estate = MovedEstate(input_dir, run, before_run=True)
-    lists = materialize(estate.table("ip_access_lists").dropDuplicates([*_LIST, "side"]))
-    source, destination = (lists.where(F.col("side") == side).drop("side") for side in ("source", "destination"))
-    wanted, present = concurrently(spark, lambda: _entries(source), lambda: _entries(destination))
+    lists = materialize(_paired_lists(estate.table("ip_access_lists")))
+    wanted = lists.select(*_LIST_TYPE, F.explode("blocks").alias("block"))
+    present = lists.where("own.enabled IS NOT FALSE").select(*_LIST_TYPE, F.explode("own_blocks").alias("block"))
+    moving = lists.where("source IS NOT NULL")
     decided = materialize(
-        lookup(wanted, _covered_addresses(wanted, present.where("enabled IS NOT FALSE")), _BLOCK, "left")
-        .join(destination.selectExpr(*_LIST, "true AS has_list"), _LIST, "left")
-        .join(present.selectExpr(*_LIST, "block", "true AS has_block").distinct(), [*_LIST, "block"], "left")
-        .select(
+        lookup(_entries(moving), _covered_addresses(wanted, present), _BLOCK, "left").select(
             *_LIST,
             "entry",
             block_text(F.col("block")).alias("cidr"),
-            F.expr(
-                """CASE WHEN block IS NULL THEN 'invalid' WHEN has_list IS NULL THEN 'create'
-                        WHEN has_block THEN 'exists' ELSE 'add' END AS action"""
-            ),
+            "action",
             (block_size(F.col("block")) - F.zeroifnull("covered")).alias("lacking_addresses"),
         )
     )
-    additions = decided.where("action IN ('create', 'add')").groupBy(*_LIST).agg(F.collect_set("cidr").alias("added"))
-    changed = (
-        source.join(additions, _LIST, "left")
-        .join(destination.selectExpr(*_LIST, "struct(enabled, address_ranges) AS own"), _LIST, "left")
-        .where("own IS NULL OR added IS NOT NULL")
-        .selectExpr(
-            *_LIST,
-            "IF(own IS NULL, enabled, own.enabled) AS enabled",
-            "concat(coalesce(own.address_ranges, array()), coalesce(sort_array(added), array())) AS address_ranges",
-        )
+    source = moving.select("workspace_id", "label", "list_type", "source.*")
+    added = F.array_except(F.array_compact("blocks"), "own_blocks")
+    changed = moving.where(F.isnull("own") | (F.size(added) > 0)).select(
+        *_LIST,
+        F.expr("IF(own IS NULL, source.enabled, own.enabled) AS enabled"),
+        F.concat(_ranges("own"), F.sort_array(F.transform(added, block_text))).alias("address_ranges"),
     )
     concurrently(
         spark,
@@ -76,9 +67,59 @@ def migrate_ip_access_lists(spark: SparkSession, input_dir: str, run: Run | None
     return decided
 
 
+def _paired_lists(lists: DataFrame) -> DataFrame:
+    """Each `source` list in one row with the destination's `own`, so that no entry is shuffled to meet its list.
+
+    `blocks` has the block of each distinct source entry, or null; `own_blocks` has the valid ones, in order.
+    A list whose key is incomplete has no counterpart.
+    """
+    side, content = F.col("side"), F.struct("enabled", "address_ranges")
+    apart = F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in _LIST)), side)
+    paired = lists.groupBy(*_LIST, apart).agg(
+        F.first(F.when(side == "source", content), ignorenulls=True).alias("source"),
+        F.first(F.when(side == "destination", content), ignorenulls=True).alias("own"),
+    )
+    return paired.select(
+        *_LIST,
+        "source",
+        "own",
+        F.transform(_distinct_ranges("source"), address_block).alias("blocks"),
+        F.sort_array(F.array_compact(F.transform(_distinct_ranges("own"), address_block))).alias("own_blocks"),
+    )
+
+
+def _ranges(side: str) -> Column:
+    return F.coalesce(f"{side}.address_ranges", F.array())
+
+
+def _distinct_ranges(side: str) -> Column:
+    return F.array_distinct(F.array_compact(_ranges(side)))
+
+
 def _entries(lists: DataFrame) -> DataFrame:
-    entry = F.explode(F.array_distinct(F.array_compact("address_ranges"))).alias("entry")
-    return materialize(lists.select(*_LIST, "enabled", entry).withColumn("block", address_block("entry")))
+    """Each distinct source `entry` of the paired lists, with its `block` and `action`."""
+
+    def judged(entry: Column, block: Column) -> Column:
+        action = (
+            F.when(block.isNull(), "invalid")
+            .when(F.isnull("own"), "create")
+            .when(_is_among(block, F.col("own_blocks")), "exists")
+            .otherwise("add")
+        )
+        return F.struct(entry.alias("entry"), block.alias("block"), action.alias("action"))
+
+    return lists.select(*_LIST, F.inline(F.zip_with(_distinct_ranges("source"), "blocks", judged)))
+
+
+def _is_among(block: Column, ordered: Column) -> Column:
+    """A binary search, since `array_contains` would read a long list once for each entry of its counterpart."""
+
+    def advance(place: Column, bit: Column) -> Column:
+        further = place + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ordered, further) <= block, further).otherwise(place)
+
+    bits = F.sequence(F.length(F.bin(F.size(ordered))) - 1, F.lit(0))
+    return F.get(ordered, F.aggregate(bits, F.lit(0), advance)) == block
 
 
 def _covered_addresses(wanted: DataFrame, present: DataFrame) -> DataFrame:
@@ -117,10 +158,11 @@ def _sweep(blocks: DataFrame, group: list[str]) -> DataFrame:
     The starts and ends of the blocks are passed in order, with a running count of covered addresses. A block that is
     covered only in part must contain no other, and adds to the count where it ends.
     """
+    # Blocks are small in a shuffle but not as sorted edges, so partitions coalesced by that size would spill.
     edges = (
         blocks.groupBy(*group, "block")
         .agg(F.max("covered").alias("covered"), F.bool_or("is_wanted").alias("is_wanted"))
-        .repartition(*group)
+        .repartition(shuffle_partitions(blocks.sparkSession), *group)
         .withColumn("size", block_size(F.col("block")))
         .withColumn("step", F.explode(F.lit([1, -1])))
         .withColumn("address", F.expr("IF(step = 1, block, block + 1) * size"))

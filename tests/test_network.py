@@ -91,6 +91,40 @@ def test_an_address_is_not_shuffled_once_for_every_range_around_it(spark, estate
     assert len(addresses) <= sum(totals) < 12 * len(addresses)
 
 
+def test_an_entry_is_shuffled_with_its_label_only_once(spark, estate, shuffles_of):
+    label, addresses = "a" * 4000, [str(IPv4Address(number)) for number in range(300)]
+    sides = {"source": addresses[:200], "destination": addresses[100:]}
+    rows = [{"side": side, "list_type": "ALLOW", "label": label, "address_ranges": own} for side, own in sides.items()]
+    totals = shuffles_of(migration.network, "dataSize")
+    decided = migrate_ip_access_lists(spark, estate(ip_access_lists=rows))
+    assert rows_of(decided, "action", "lacking_addresses") == [("add", 1)] * 100 + [("exists", 0)] * 100
+    assert len(label) < sum(totals) < 1.5 * len(label) * len(sides["source"])
+
+
+def test_entries_are_found_at_every_place_in_lists_of_any_length(spark, estate):
+    chance = random.Random(4)
+
+    def entries(side, length):
+        if side == "source":
+            return [f"{IPv4Address(number)}{suffix}" for number in range(2 * length + 1) for suffix in ("", "/32")]
+        own = [str(IPv4Address(2 * number + 1)) for number in range(length)] + [None, "nonsense"]
+        return chance.sample(own, len(own))
+
+    rows = [
+        {"side": side, "list_type": "ALLOW", "label": str(length), "address_ranges": entries(side, length)}
+        for length in (*range(10), 63, 64, 65)
+        for side in ("source", "destination")
+    ]
+    folder = estate(ip_access_lists=rows)
+    assert rows_of(migrate_ip_access_lists(spark, folder)) == in_order(expected_entries(folder))
+
+
+def test_lists_without_a_label_are_not_taken_for_each_other(spark, estate):
+    unlabelled = {"list_type": "ALLOW", "label": None, "address_ranges": ["10.0.0.1"]}
+    folder = estate(ip_access_lists=[unlabelled | {"side": side} for side in ("source", "destination")])
+    assert rows_of(migrate_ip_access_lists(spark, folder), "action", "lacking_addresses") == [("create", 0)]
+
+
 def test_lists_are_merged_once_and_keep_what_the_destination_had(spark, estate, run):
     lists = [
         ("source", "both", True, ["1.1.1.1", "2.2.2.9/24", "2.2.2.0/24", "nonsense"]),
