@@ -14,6 +14,11 @@ def row_hash(fields: Iterable[StructField]) -> Column:
     return F.xxhash64(*(part for f in fields for part in _hashed_parts(F.col(quoted(f.name)), f.dataType)))
 
 
+def struct_hash(row: Column, fields: Iterable[StructField]) -> Column:
+    """The `row_hash` of the columns that a struct holds."""
+    return F.xxhash64(*(part for f in fields for part in _hashed_parts(row[f.name], f.dataType)))
+
+
 def comparable_row(fields: Iterable[StructField]) -> Column:
     """These columns as a struct that is equal exactly for equal rows, even where they hold maps or VARIANT values."""
     return F.struct(*(_comparable(F.col(quoted(f.name)), f.dataType).alias(f.name) for f in fields))

@@ -2,6 +2,7 @@ from pathlib import Path
 
 import pytest
 
+from lakeferry.functions.hashing import fingerprint
 from lakeferry.migration import backup_tables, sync_tables, upsert_by_time
 from lakeferry.migration.tables import read_backup, upsert_by_content
 from lakeferry.session import small_table
@@ -112,6 +113,78 @@ def test_rows_are_reconciled_as_multisets(spark, run, by_hash):
     assert verdict.verdict == "PASS" and verdict.source_fingerprint == verdict.destination_fingerprint
 
 
+@pytest.mark.parametrize("lost, expected, rows_read", [(0, [], [100, 100]), (1, [(9, 10, 9, 1, 0)], [200, 99])])
+def test_only_the_source_is_read_again_and_only_if_the_copies_differ(spark, run, lost, expected, rows_read):
+    def table(count, counter):
+        def pass_on(batches):
+            for batch in batches:
+                counter.add(batch.num_rows)
+                yield batch
+
+        rows = spark.range(count, numPartitions=2).selectExpr("id div 10 AS k", "id")
+        return rows.mapInArrow(pass_on, rows.schema)
+
+    counters = [spark.sparkContext.accumulator(0) for _ in range(2)]
+    source, destination = map(table, [100, 100 - lost], counters)
+    assert rows_of(reconcile_rows(source, destination, ["k"], run, "t")) == expected
+    assert [counter.value for counter in counters] == rows_read
+
+
+def assert_verdict(run, source, destination, expected):
+    [verdict] = run.export("reconciliation/t/verdict").read().collect()
+    assert verdict.verdict == expected
+    for side, rows in {"source": source, "destination": destination}.items():
+        stored = f"{verdict[f'{side}_rows']}:{verdict[f'{side}_fingerprint']}"
+        assert rows_of(rows.agg(fingerprint(rows.schema))) == [(stored,)]
+
+
+@pytest.mark.parametrize(
+    "source, destination, expected",
+    [
+        ([], [], []),
+        ([(None, None, None)] * 2, [], [(None, 2, 0, 2, 0)]),
+        ([], [(1, "", NAN)] * 3, [(1, 0, 3, 0, 3)]),
+        ([(1, "a", -0.0), (1, None, NAN)] * 2, [(1, "a", 0.0), (1, None, NAN)] * 2, []),
+        ([(1, "", 1.0), (1, "a", 1.0), (1, "a", 1.0)], [(1, None, 1.0), (1, "a", 1.0)], [(1, 3, 2, 2, 1)]),
+    ],
+)
+def test_empty_null_and_repeated_rows_are_counted_and_fingerprinted(spark, run, source, destination, expected):
+    schema = "k int, side string, `a.b` double"
+    source, destination = small_table(spark, source, schema), small_table(spark, destination, schema)
+    assert rows_of(reconcile_rows(source, destination, ["k"], run, "t")) == expected
+    assert_verdict(run, source, destination, "FAIL" if expected else "PASS")
+
+
+def test_stored_tables_without_rows_are_equal(spark, store, run):
+    empty = spark.read.parquet(f"{store('t', [], 'k int, v string')}/t.parquet")
+    assert rows_of(reconcile_rows(empty, empty, ["k"], run, "t")) == []
+    assert_verdict(run, empty, empty, "PASS")
+
+
+@pytest.mark.parametrize(
+    "values",
+    [
+        ["array(struct(double('-0.0')), NULL)", "array(struct(0d), NULL)"],
+        ["map('a', 1, 'b', 2, 'c', NULL)", "map('c', NULL, 'b', 2, 'a', 1)"],
+        ["parse_json('[1]')", "parse_json('[ 1 ]')"],
+        ["collate('a', 'UTF8_LCASE')", "collate('A', 'UTF8_LCASE')"],
+        ["int(1)", "bigint(1)"],
+    ],
+)
+def test_fingerprints_are_those_of_the_rows_as_each_side_holds_them(spark, run, values):
+    source, destination = (spark.range(2).selectExpr("id", f"{value} AS v") for value in values)
+    assert rows_of(reconcile_rows(source, destination, ["id"], run, "t")) == []
+    assert_verdict(run, source, destination, "PASS")
+
+
+def test_a_reconciliation_stopped_before_its_verdict_is_finished_by_a_restart(spark, run, stop_at):
+    source, destination = spark.range(3), spark.range(1, 4)
+    with stop_at("t/verdict"):
+        reconcile_rows(source, destination, ["id"], run, "t")
+    assert rows_of(reconcile_rows(source, destination, ["id"], run, "t")) == [(0, 1, 0, 1, 0), (3, 0, 1, 0, 1)]
+    assert_verdict(run, source, destination, "FAIL")
+
+
 def test_rows_whose_hashes_collide_still_differ(spark, run):
     rows = [(1, 10, 5), (1, 11, 4938821721829209809)]
     source, destination = (small_table(spark, [row], "k long, a long, b long") for row in rows)
