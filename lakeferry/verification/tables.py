reconcile_table_rows: compare rows by their plain columns

Symptom: Counting the copies of each row was the largest stage of reconcile_rows, in shuffle and in memory.
Evidence: Its key was two structs that held the group's columns twice. That stage wrote 61 of the 63 MB shuffled, and its largest task took 151 MB.
Fix: Group by the row's columns, each once, and build the group and row structs after the shuffle. The stored differences keep their layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 917 -> 696 s, shuffle 4.35 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 4.55 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 877 -> 604 MB; at 6 GB of input CPU 6070 -> 4003 s, shuffle 25.91 -> 24.17 GB, spill 20.68 -> 16.32 GB, read 43.16 -> 30.25 GB, longest task 43 -> 28 s, peak JVM execution memory of a task 1225 -> 1040 MB; with hot keys, at 1 GB of input CPU 950 -> 782 s, shuffle 4.33 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 4.32 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 944 -> 604 MB.

@@ -1,7 +1,7 @@
 """Check ordinary tables before a move, and compare their copies after it."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -89,7 +89,7 @@ def reconcile_rows(
         suspects = rows.join(F.broadcast(disagreeing), "bucket", "left_semi")
         rows = suspects.join(materialize(_unbalanced_groups(suspects)), "group", "left_semi")
 
-    counted = rows.groupBy("group", "row").agg(*_side_counts())
+    counted = _count_copies(rows, group_by)
     differences = run.export(f"reconciliation/{name}/differences")
     # The comparison can give the verdict too, but only if it runs and sees every row as that row was read.
     if by_hash or differences.is_written() or not _hashes_survive_grouping(source, destination, counted):
@@ -107,6 +107,20 @@ def _side_counts() -> list[Column]:
     return [count_where(f"side = '{side}'").alias(f"{side}_rows") for side in SIDES]
 
 
+def _count_copies(rows: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """Each distinct `row` with its `group` and its copies on both sides.
+
+    Plain columns make a smaller key than structs do. They are numbered, since a table may use any name.
+    """
+    keys = {name: f"column_{place}" for place, name in enumerate(rows.schema["row"].dataType.names)}
+
+    def packed(names: Iterable[str]) -> Column:
+        return F.struct(*(F.col(keys[name]).alias(name) for name in names))
+
+    counted = rows.groupBy(*(F.col("row")[name].alias(key) for name, key in keys.items())).agg(*_side_counts())
+    return counted.select(packed(group_by).alias("group"), packed(keys).alias("row"), "source_rows", "destination_rows")
+
+
 def _verdict_columns(is_equal: Column) -> list[Column]:
     """Aggregates over the parts of a table, each of which has its `<side>_rows` and their summed `<side>_hash`."""
     return [

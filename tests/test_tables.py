@@ -9,7 +9,7 @@ from lakeferry.session import small_table
 from lakeferry.sources.stored import StoredTable
 from lakeferry.verification import preflight, reconcile_rows
 from lakeferry.verification.tables import round_trip
-from tests.support import NOON, after_noon, assert_same_rows, files_below, query_duckdb, rows_of
+from tests.support import NOON, after_noon, assert_same_rows, files_below, query_duckdb, rows_of, shuffled
 
 NAN = float("nan")
 
@@ -130,6 +130,24 @@ def test_only_the_source_is_read_again_and_only_if_the_copies_differ(spark, run,
     assert [counter.value for counter in counters] == rows_read
 
 
+def test_the_comparison_shuffles_each_column_once(spark, run, monkeypatch):
+    replace, sizes = StoredTable.replace, {}
+
+    def measure_and_replace(table, rows):
+        sizes[Path(table.path).name] = shuffled(rows, "dataSize")
+        return replace(table, rows)
+
+    monkeypatch.setattr(StoredTable, "replace", measure_and_replace)
+    source = spark.range(100).selectExpr("nullif(id, 0) AS column_1", "id % 3 AS column_0", "id AS row")
+    differing = reconcile_rows(source, source.where("row > 0"), ["column_0", "column_1"], run, "t")
+    assert rows_of(differing) == [(0, None, 1, 0, 1, 0)]
+    [difference] = run.export("reconciliation/t/differences").read().collect()
+    group = {"column_0": 0, "column_1": None}
+    assert difference.asDict(True) == dict(group=group, row=group | {"row": 0}, source_rows=1, destination_rows=0)
+    # Eight bytes each for the null flags, three columns and two counts.
+    assert sizes["differences"] <= 199 * 6 * 8
+
+
 def assert_verdict(run, source, destination, expected):
     [verdict] = run.export("reconciliation/t/verdict").read().collect()
     assert verdict.verdict == expected
