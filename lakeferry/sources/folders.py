@@ -7,9 +7,10 @@ import math
 import os
 import posixpath
 import re
+import time
 from collections import deque
 from collections.abc import Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -42,7 +43,7 @@ FOLDERS_PER_TASK = 10_000
 # A task moves about this much, where opening a file counts as much as moving FILE_COST_BYTES.
 BYTES_PER_TASK = 2**32
 FILE_COST_BYTES = 2**20
-# Copying a small file is mostly waiting for the storage, so a task has this many under way.
+# While a task mostly waits for the storage, it has up to this many copies under way.
 COPIES_AT_ONCE = 4
 
 _CHUNK_BYTES = 2**20
@@ -51,6 +52,9 @@ _MAX_VALUE_BYTES = 2**31 - 2**27
 _RESULTS_PER_BATCH = 10_000
 _REMEMBERED_FOLDERS = 10_000
 _FILES_PER_TURN = 64
+# A task counts as busy while it computes for this share of the time, which it checks at this interval.
+_BUSY_SHARE = 0.75
+_GLANCE_SECONDS = 0.02
 _ENTRY = pa.schema([("side", pa.string()), ("path", pa.string()), ("bytes", pa.int64()), ("modified_ns", pa.int64())])
 _WRITTEN = pa.schema([("path", pa.string()), ("bytes", pa.int64()), ("error", pa.string())])
 # The errors by which a file system says that it cannot hold a path.
@@ -307,12 +311,27 @@ def _transfer(source: Folder, destination: Folder, batches: Iterator[pa.RecordBa
 
     for batch in batches:
         turns = batched(zip(batch["path"].to_pylist(), batch["pending"].to_pylist()), _FILES_PER_TURN)
+        started = []
         with ThreadPoolExecutor(COPIES_AT_ONCE) as pool:
-            outcomes = list(chain.from_iterable(pool.map(lambda turn: [outcome(*file) for file in turn], turns)))
+            for turn in turns:
+                started.append(pool.submit(lambda files: [outcome(*file) for file in files], turn))
+                _wait_while_busy(started[-1])
+        outcomes = list(chain.from_iterable(turn.result() for turn in started))
         added = pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
         yield pa.RecordBatch.from_arrays(batch.columns + added.columns, batch.column_names + added.column_names)
 
 
+def _wait_while_busy(turn: Future) -> None:
+    """Wait until the turn is done or the storage leaves the process idle.
+
+    Only then does another thread help: busy ones would hand the interpreter lock around at every system call.
+    """
+    while True:
+        before = time.process_time()
+        if wait([turn], _GLANCE_SECONDS).done or time.process_time() - before < _BUSY_SHARE * _GLANCE_SECONDS:
+            return
+
+
 def _copy(source: Folder, destination: Folder, path: str) -> dict[str, int | str]:
     # Taken before reading, so that a change made during the copy still counts as newer next time.
     modified_ns = source.modified_ns(path)

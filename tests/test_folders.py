@@ -1,4 +1,5 @@
 import hashlib
+import itertools
 import os
 import threading
 from datetime import datetime
@@ -114,6 +115,36 @@ def test_a_slow_file_does_not_hold_up_the_rest_of_its_task(tmp_path, monkeypatch
     assert results["error"].is_valid().to_pylist() == [False] * 300 + [True]
 
 
+def test_a_task_that_never_waits_copies_one_file_at_a_time(tmp_path, monkeypatch):
+    files = {f"{number // 7}/{number}": b"x" * number for number in range(300)}
+    copy, events = folders._copy, []
+
+    def recorded(source, destination, path):
+        events.append((path, "begun"))
+        outcome = copy(source, destination, path)
+        events.append((path, "done"))
+        return outcome
+
+    monkeypatch.setattr(folders, "_copy", recorded)
+    # Whenever the task looks, it seems to have computed for another second.
+    monkeypatch.setattr("time.process_time", itertools.count().__next__)
+    old, new = folders.Folder(f"file:{write_tree(tmp_path / 'old', files)}"), folders.Folder(f"file:{tmp_path}/new")
+    list(folders._transfer(old, new, [pa.record_batch({"path": list(files), "pending": [True] * 300})]))
+    assert events == list(itertools.product(files, ["begun", "done"]))
+    assert read_tree(tmp_path / "new") == files
+
+
+def test_empty_batches_and_repeated_or_odd_files_keep_their_outcomes(tmp_path):
+    old = folders.Folder(f"file:{write_tree(tmp_path / 'old', {'twice': b'ab', 'empty': b'', 'kept': b'newer'})}")
+    new = folders.Folder(f"file:{write_tree(tmp_path / 'new', {'kept': b'k'})}")
+    paths = ["twice", "../out", "empty", "twice", "kept"]
+    plan = pa.record_batch({"path": paths, "pending": [True, True, True, True, None]})
+    nothing, results = folders._transfer(old, new, [plan[:0], plan])
+    assert nothing.num_rows == 0 and results["path"].to_pylist() == paths
+    assert results["destination_bytes"].to_pylist() == [2, None, 0, 2, 1]
+    assert results["error"].is_valid().to_pylist() == [False, True, False, False, False]
+
+
 def test_a_sync_copies_new_and_newer_files_once(spark, tmp_path, run):
     source = write_tree(tmp_path / "old", {"same time": b"1", "new": b"22"})
     write_tree(tmp_path / "old", {"from the future": b"4444"}, seconds=5_000_000_000)
